@@ -5,7 +5,6 @@ Pairs of texts are counted from the sizes of their variants, so a text with a mi
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from twinsift.operators.joins import jaccard_join
 from twinsift.operators.records import drop_short
 from twinsift.operators.scoring import with_estimate, with_shared_bands
 from twinsift.operators.search import Search, banded_sets, jaccard_search
+from twinsift.scaling.joins import union_all
 from twinsift.settings import Settings
 
 
@@ -142,7 +142,7 @@ def shingle_size_sweep(texts: DataFrame, settings: Settings, sizes: Sequence[int
         within = variants.where("shingles IS NOT NULL AND id.copies > 1").select("id.node", "id.node", "id.copies", "id.copies")
         return between.union(within).toDF("node_a", "node_b", "copies_a", "copies_b").withColumn("size", F.lit(size))
 
-    matches = reduce(lambda some, more: some.union(more), map(matches_at, sizes))
+    matches = union_all(map(matches_at, sizes))
     pairs = matches.groupBy("node_a", "node_b", "copies_a", "copies_b").agg(F.collect_set("size").alias("sizes"))
     counts = [
         F.struct(

@@ -6,14 +6,13 @@ Each method files every variant under a few block keys, chosen so that all pairs
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import fewest_equal_positions
 from twinsift.operators.copies import Sides
-from twinsift.scaling.joins import crowded_keys, lookup, tiled_join
+from twinsift.scaling.joins import crowded_keys, lookup, tiled_join, union_all
 from twinsift.scaling.limits import TILE_SIDE
 from twinsift.scaling.staging import Staged, stage
 
@@ -47,12 +46,6 @@ class Blocking:
     condition: str
     meetings: str = "1"
 
-    def candidates(self) -> DataFrame:
-        """Each pair (``node_a``, ``node_b``) that meets often enough, once."""
-        met = tiled_join(self.left, self.right, self.on, self.crowded).where(self.condition)
-        counted = met.groupBy("node_a", "node_b").agg(F.expr(f"count(*) >= min({self.meetings}) AS enough"))
-        return counted.where("enough").drop("enough")
-
     def skipping(self, marks: Staged, settled: str) -> "Blocking":
         """The same blocks, except that two settled entries do not meet.
 
@@ -73,9 +66,17 @@ class Blocking:
 
 
 def all_candidates(blockings: Sequence[Blocking]) -> DataFrame:
-    """The candidates of several blockings of the same variants, each once."""
-    found = reduce(lambda some, more: some.union(more), (blocking.candidates() for blocking in blockings))
-    return found.distinct() if len(blockings) > 1 else found
+    """Each pair (``node_a``, ``node_b``) that meets often enough in any of the blockings, once."""
+    # Blockings may disagree on which variant of a pair goes left. Left nodes are the greater between two tables.
+    ends = ("node_a", "node_b") if len(blockings) == 1 else ("greatest(node_a, node_b)", "least(node_a, node_b)")
+    met = union_all(
+        tiled_join(each.left, each.right, each.on, each.crowded)
+        .where(each.condition)
+        .selectExpr(f"{ends[0]} AS node_a", f"{ends[1]} AS node_b", f"{each.meetings} AS needed")
+        for each in blockings
+    )
+    counted = met.groupBy("node_a", "node_b").agg(F.expr("count(*) >= min(needed) AS enough"))
+    return counted.where("enough").drop("enough")
 
 
 def by_scope(sides: Sides) -> Blocking:

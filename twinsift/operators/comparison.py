@@ -1,7 +1,6 @@
 """The three methods side by side: exact Jaccard, the signature estimate, and banding."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from twinsift.operators.records import shingle_sets
 from twinsift.operators.scoring import with_estimate, with_jaccard, with_shared_bands
 from twinsift.operators.search import Search, banded_sets, banded_signatures
 from twinsift.operators.signatures import signatures
+from twinsift.scaling.joins import union_all
 from twinsift.settings import Settings
 
 METHODS = ("jaccard", "minhash", "lsh")
@@ -86,5 +86,4 @@ def compare_methods(
     ]
     if not results:
         raise ValueError("at least one method's result is needed")
-    pooled = reduce(lambda some, more: some.union(more), results)
-    return pooled.groupBy("id_a", "id_b").agg(*(F.max(method).alias(method) for method in METHODS))
+    return union_all(results).groupBy("id_a", "id_b").agg(*(F.max(method).alias(method) for method in METHODS))

@@ -3,14 +3,13 @@
 They work by joins until what is left has been counted as small enough for a task, and finish there.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.kernels.edges import hops_from_start, least_connected, outranked, per_partition
-from twinsift.scaling.joins import lookup, lookup_both
+from twinsift.scaling.joins import lookup, lookup_both, union_all
 from twinsift.scaling.limits import EDGES_PER_TASK
 from twinsift.scaling.staging import Staged, stage, stage_step
 
@@ -59,7 +58,7 @@ def outranked_ids(edges: DataFrame) -> DataFrame:
         remaining = stage_step(undecided, len(found))
         found.append(beaten.frame)
     rest = remaining.frame.coalesce(1).mapInArrow(per_partition(outranked), "id string")
-    return reduce(lambda some, more: some.union(more), found, rest)
+    return union_all([*found, rest])
 
 
 def roots(parents: DataFrame) -> Staged:
@@ -97,7 +96,7 @@ def farthest_hops(edges: DataFrame) -> DataFrame:
             found = [_farthest_hops_by_joins(lookup(staged.frame, large, ["start_id"], "left_semi"), large)]
     by_group = small.repartition(staged.rows // limit + 1, "start_id")
     searched = by_group.mapInArrow(per_partition(hops_from_start), "start_id string, max_hops int")
-    return reduce(lambda some, more: some.union(more), found, searched)
+    return union_all([*found, searched])
 
 
 def _farthest_hops_by_joins(edges: DataFrame, starts: Staged) -> DataFrame:

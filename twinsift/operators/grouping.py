@@ -5,7 +5,6 @@ few leaders are compared with the flood first, and the variants that this settle
 """
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from twinsift.operators.blocking import Blocking
 from twinsift.operators.copies import Copies
 from twinsift.operators.graph import connected_components, outranked_ids
 from twinsift.operators.search import Search
-from twinsift.scaling.joins import lookup
+from twinsift.scaling.joins import lookup, union_all
 from twinsift.scaling.staging import Staged, stage
 
 # SQL for a variant's claim to lead; the least is best. The hash keeps the order within a chain random.
@@ -101,7 +100,7 @@ def _leaders(search: Search) -> Staged | None:
         .selectExpr("node", "TRUE AS mark")
         for blocking in crowded
     )
-    return stage(reduce(lambda some, more: some.union(more), best).distinct())
+    return stage(union_all(best).distinct())
 
 
 def _around(search: Search, leaders: Staged) -> Search:

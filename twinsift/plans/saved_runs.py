@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -12,6 +11,7 @@ from pyspark.util import inheritable_thread_target
 from twinsift.operators.comparison import METHODS, find_similar
 from twinsift.operators.records import unique_records
 from twinsift.operators.report import Report
+from twinsift.scaling.joins import union_all
 from twinsift.scaling.staging import scratch_folder, stage
 from twinsift.settings import Settings
 from twinsift.sources.store import Store
@@ -50,7 +50,7 @@ def run_saved_settings(saved: DataFrame, lines: DataFrame, output: str, concurre
             "id AS run_id", "'' AS id_a", "'' AS id_b", *(f"0D AS {method}" for method in METHODS)
         )
         with ThreadPoolExecutor(concurrent_runs) as pool:
-            found = reduce(lambda some, more: some.union(more), pool.map(run, runs), no_pairs)
+            found = union_all([no_pairs, *pool.map(run, runs)])
         reasons = {"run_id": pa.array(rejected.keys(), pa.int64()), "reason": pa.array(rejected.values(), pa.string())}
         draft.write("rejected", spark.createDataFrame(pa.table(reasons)).coalesce(1))
         return draft.write("pairs", found)

@@ -1,6 +1,7 @@
 """Equi-joins that spread a hot key over many tasks and keep every row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: St
     return joined.drop("_tile_left", "_tile_right")
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames whose columns are in the same order."""
+    return reduce(lambda some, more: some.union(more), frames)
+
+
 def _on_grid(rows: DataFrame, on: Sequence[str], crowded: Staged, dealt: str, copied: str) -> DataFrame:
     side = TILE_SIDE.of(rows)
     return (
