@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import sets_of, words_of
-from twinsift.functions.text import narrow_hash, run_text, word_runs
+from twinsift.functions.text import narrow_hash, run_text, wide_hash
 from twinsift.operators.buckets import BUCKET
-from twinsift.operators.records import drop_short, shingle
+from twinsift.operators.records import drop_short, exploded_runs, shingle
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
@@ -53,17 +53,14 @@ def common_shingles(texts: DataFrame, settings: Settings, count: int) -> DataFra
     A first pass counts hashes only. The second looks up the words and feeds of the winners, so the text of all
     other shingles is never shuffled.
     """
-    spread = sets_of(texts, settings).select(F.explode_outer("shingles").alias("shingle")).groupBy("shingle").count()
-    top = spread.orderBy(F.desc("count"), "shingle").limit(count)
-    ranking = top.agg(F.expr("sort_array(collect_list(struct(-count, shingle, count))) AS ranking"))
-    placed = ranking.selectExpr("posexplode(ranking) AS (i, entry)")
-    winners = stage(placed.selectExpr("i + 1 AS place", "entry.shingle", "entry.count AS n_articles"))
+    each = sets_of(texts, settings).select(F.explode_outer("shingles").alias("shingle"))
+    counted = each.groupBy("shingle").agg(F.count("*").alias("n_articles"))
+    winners = stage(top_rows(counted, ["-n_articles", "shingle"], count))
 
-    texts_of_runs = F.explode(word_runs("words", settings.shingle_size, run_text)).alias("text")
-    runs = words_of(texts, settings).select("id", "feed", texts_of_runs).withColumn("shingle", narrow_hash("text"))
-    return lookup(runs, winners, ["shingle"]).groupBy("place", "shingle", "n_articles").agg(
-        F.count_distinct("feed").alias("n_feeds"), F.min("text").alias("shingle_text")
-    )
+    runs, run = exploded_runs(words_of(texts, settings), settings.shingle_size)
+    runs = runs.select("id", "feed", narrow_hash(*run).alias("shingle"), run_text(*run).alias("text"))
+    uses = lookup(runs, winners, ["shingle"]).groupBy("place", "shingle", "n_articles")
+    return uses.agg(F.count_distinct("feed").alias("n_feeds"), F.min("text").alias("shingle_text"))
 
 
 def shingle_collisions(texts: DataFrame, settings: Settings) -> DataFrame:
@@ -71,11 +68,14 @@ def shingle_collisions(texts: DataFrame, settings: Settings) -> DataFrame:
 
     A first pass compares 64-bit hashes to find the shingles in question; only their runs are shuffled as text.
     """
-    each_run = F.explode(word_runs("words", settings.shingle_size, lambda run: run)).alias("run")
-    runs = words_of(texts, settings).select("id", each_run).select(
-        "id", narrow_hash("run").alias("shingle"), F.array_join("run", settings.separator).alias("run")
+    runs, run = exploded_runs(words_of(texts, settings), settings.shingle_size)
+    runs = runs.select(
+        "id",
+        narrow_hash(*run).alias("shingle"),
+        wide_hash(*run).alias("wide"),
+        F.concat_ws(settings.separator, *run).alias("run"),
     )
-    mixed = runs.groupBy("shingle").agg(F.expr("min(xxhash64(run)) != max(xxhash64(run)) AS mixed"))
+    mixed = runs.groupBy("shingle").agg(F.expr("min(wide) != max(wide) AS mixed"))
     clashing = stage(lookup(runs, stage(mixed.where("mixed").drop("mixed")), ["shingle"], "left_semi")).frame
     return clashing.groupBy("shingle").agg(
         F.count_distinct("run").alias("n_runs"),

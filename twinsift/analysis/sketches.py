@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from twinsift.analysis.texts import summary_rows, words_of
 from twinsift.functions.bands import band_hashes, wide_band_hash
 from twinsift.functions.minhash import HashFamily
-from twinsift.functions.text import shingle_set, wide_hash, word_runs
+from twinsift.functions.text import shingle_set, wide_hash
 from twinsift.operators.copies import Copies, Sides, collapse
-from twinsift.operators.records import shingle_sets
+from twinsift.operators.records import exploded_runs, shingle_sets
 from twinsift.operators.scoring import with_jaccard
 from twinsift.operators.search import confirmed_search, jaccard_search
 from twinsift.scaling.joins import lookup, lookup_both
-from twinsift.scaling.limits import task_count
 from twinsift.scaling.ordering import running_totals
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
@@ -47,10 +46,17 @@ def distinct_shingles(records: DataFrame, sizes: Sequence[int], precision: int =
 
     Counts are exact up to ``2 ** precision``; above, their relative standard error is ``2 ** (-precision / 2)``.
     """
-    by_size = [F.struct(F.lit(size).alias("shingle_size"), word_runs("words", size, wide_hash).alias("runs")) for size in sizes]
-    shingles = records.select("corpus", F.inline(F.array(*by_size))).selectExpr("corpus", "shingle_size", "explode(runs) AS shingle")
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("shingle", precision))
-    return shingles.groupBy("corpus", "shingle_size").agg(estimate.alias("n_distinct"))
+    runs, run = exploded_runs(records, max(sizes), whole=False)
+    shingles = {f"shingle_{size}": F.when(F.isnotnull(run[size - 1]), wide_hash(*run[:size])) for size in sizes}
+    estimates = [
+        F.struct(
+            F.lit(size).alias("shingle_size"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(name, precision)).alias("n_distinct"),
+        )
+        for size, name in zip(sizes, shingles)
+    ]
+    counts = runs.withColumns(shingles).groupBy("corpus").agg(F.array(*estimates).alias("counts"))
+    return counts.select("corpus", F.inline("counts")).where("n_distinct > 0")
 
 
 def mirror_feeds(texts: DataFrame, settings: Settings, bins: int = 1024) -> DataFrame:
@@ -60,9 +66,8 @@ def mirror_feeds(texts: DataFrame, settings: Settings, bins: int = 1024) -> Data
     least of each. The estimate is the share of agreeing bins among those that either feed fills. Its standard
     error is at most ``0.5 / sqrt(bins)``, and a feed of any size shuffles at most ``bins`` values per task.
     """
-    shingles = words_of(texts.where("feed IS NOT NULL"), settings).select(
-        "feed", F.explode(word_runs("words", settings.shingle_size, wide_hash)).alias("shingle")
-    )
+    runs, run = exploded_runs(words_of(texts.where("feed IS NOT NULL"), settings), settings.shingle_size)
+    shingles = runs.select("feed", wide_hash(*run).alias("shingle"))
     least = shingles.groupBy("feed", F.pmod("shingle", F.lit(bins))).agg(F.min("shingle").alias("least"))
     sketches = least.groupBy(F.col("feed").alias("id")).agg(F.expr("sort_array(collect_list(least)) AS shingles"))
     sides = Sides(collapse(sketches, "shingles", bins=F.expr(f"transform(shingles, least -> INT(pmod(least, {bins})))")))
@@ -100,7 +105,7 @@ def background_similarity(
     seated = ring.frame.selectExpr("size", "node AS node_a", f"explode(CASE size {' '.join(map(successors, sizes))} END) AS seat")
     drawn = lookup(seated, ring.select("size", "seat", node_b="node"), ["size", "seat"])
     named_sets = sets.select("node", "shingles")
-    scored = with_jaccard(lookup_both(drawn.repartition(task_count(drawn)), named_sets, named_sets, "node"))
+    scored = with_jaccard(lookup_both(drawn, named_sets, named_sets, "node"))
     histogram = scored.groupBy("size", F.expr("100L * n_shared DIV n_union AS percent")).count()
     rows = [
         F.expr(f"""named_struct(

@@ -19,9 +19,8 @@ def jaccard(set_a: str, set_b: str) -> Column:
 
 
 def equal_positions(array_a: str, array_b: str) -> Column:
-    """The number of positions, up to the shorter length, at which two array columns hold the same value."""
-    agreeing = f"filter({array_a}, (value, position) -> value = get({array_b}, position))"
-    return F.expr(f"CASE WHEN {array_b} IS NOT NULL THEN array_size({agreeing}) END")
+    """The number of positions, up to the shorter length, at which two arrays without nulls agree."""
+    return F.expr(f"array_size(array_remove(zip_with({array_a}, {array_b}, (a, b) -> a <=> b), FALSE))")
 
 
 def fewest_equal_positions(hash_count: int, threshold: float) -> int:

@@ -17,7 +17,8 @@ SHINGLE_JOINER = ";"
 
 _PATTERN_SYNTAX = r"[\\.^$|?*+()\[\]{}]"
 
-RunFunction = Callable[[Column], Column]
+# Takes the words of a run, one column each.
+RunFunction = Callable[..., Column]
 
 
 def split_words(text: Column | str, separator: Column | str = " ", *, regex: bool = False) -> Column:
@@ -29,19 +30,19 @@ def split_words(text: Column | str, separator: Column | str = " ", *, regex: boo
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), pattern), "")
 
 
-def run_text(run: Column | str) -> Column:
+def run_text(*words: Column | str) -> Column:
     """The text that is hashed for a run of words."""
-    return F.concat_ws(SHINGLE_JOINER, run)
+    return F.concat_ws(SHINGLE_JOINER, *words)
 
 
-def narrow_hash(run: Column | str) -> Column:
+def narrow_hash(*words: Column | str) -> Column:
     """The standard 32-bit shingle of a run of words."""
-    return signed_crc32(run_text(run))
+    return signed_crc32(run_text(*words))
 
 
-def wide_hash(run: Column | str) -> Column:
+def wide_hash(*words: Column | str) -> Column:
     """A 64-bit shingle, for corpora so large that 32-bit values collide."""
-    return F.xxhash64(run)
+    return F.xxhash64(*words)
 
 
 def word_runs(words: Column | str, size: int, each: RunFunction = narrow_hash) -> Column:
@@ -53,7 +54,7 @@ def word_runs(words: Column | str, size: int, each: RunFunction = narrow_hash) -
         return F.when(count > 0, F.arrays_zip(*(F.slice(all_words, start + 1, count) for start in range(size))))
 
     # The two lambdas stay side by side: Spark cannot pass the result of nested ones to an Arrow function.
-    return F.transform(bound(words, staggered), lambda run: each(F.array(*(run[str(i)] for i in range(size)))))
+    return F.transform(bound(words, staggered), lambda run: each(*(run[str(i)] for i in range(size))))
 
 
 def shingle_set(words: Column | str, size: int, run_hash: RunFunction = narrow_hash) -> Column:

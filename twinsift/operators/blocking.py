@@ -33,7 +33,7 @@ class Blocking:
     Attributes:
         left: Entries with ``node_a``.
         right: Entries with ``node_b``.
-        on: The columns of the block key.
+        on: The columns of the block key, the most varied first, since that is the one Spark sorts by fastest.
         crowded: The blocks too large for one task, if there are any.
         condition: SQL that two entries of a block must satisfy to meet.
         meetings: SQL for the number of blocks in which a pair must meet.
@@ -86,7 +86,7 @@ def by_scope(sides: Sides) -> Blocking:
 
 def by_bucket(sides: Sides) -> Blocking:
     """Every pair that shares a bucket, from the variants' ``bands``."""
-    return _by_keys(sides, _bucket_entries(sides), ["band_idx", "band_hash"])
+    return _by_keys(sides, _bucket_entries(sides), ["band_hash", "band_idx"])
 
 
 def by_bucket_and_estimate(sides: Sides, hash_count: int, threshold: float) -> list[Blocking]:
@@ -162,7 +162,7 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     A set therefore needs an entry only for tokens with enough behind them. The order is rarest first, which
     leaves widespread tokens out of almost every prefix; tokens that no possible partner has are dropped at once.
     """
-    on = [*sides.scope, "token"]
+    on = ["token", *sides.scope]
     has_partner = "count(*) > 1" if sides.right is None else "min(node) < 0 AND max(node) >= 0"
     counted = tokens.groupBy(*on).agg(F.expr(f"IF({has_partner}, count(*), NULL) AS frequency"))
     shared = lookup(tokens, stage(counted.where("frequency IS NOT NULL")), on)
@@ -209,9 +209,8 @@ def _variants(sides: Sides, column: str, among: Staged | None) -> DataFrame:
 
 
 def _shingle_tokens(sides: Sides, among: Staged | None = None) -> DataFrame:
-    tokens = _variants(sides, "shingles", among).selectExpr(
-        "node", *sides.scope, "size(shingles) AS size", "explode(shingles) AS token"
-    )
+    sized = _variants(sides, "shingles", among).withColumn("size", F.size("shingles"))
+    tokens = sized.selectExpr("node", *sides.scope, "size", "explode(shingles) AS token")
     if sides.right is None or sides.right.variants.fits_broadcast or not sides.left.variants.fits_broadcast:
         return tokens
     # A small batch against a large archive: only the batch's shingles ever enter a shuffle.
@@ -224,7 +223,7 @@ def _bucket_entries(sides: Sides) -> DataFrame:
 
 
 def _by_keys(sides: Sides, entries: DataFrame, keys: list[str]) -> Blocking:
-    on = [*sides.scope, *keys]
+    on = [*keys, *sides.scope]
     left, right = (entries, entries) if sides.right is None else map(entries.where, _side_tests(sides))
     renamed = left.withColumnRenamed("node", "node_a"), right.withColumnRenamed("node", "node_b")
     return Blocking(*renamed, on, crowded_keys(left, right, on), _each_once(sides))

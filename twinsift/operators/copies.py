@@ -112,13 +112,19 @@ class Sides:
 
         Between two tables, or if the pairs are ``ordered``, ``id_a`` is from variant a. Otherwise ``id_a < id_b``.
         """
-        narrow = pairs.select(*self.scope, "content_a", "slots_a", "content_b", "slots_b", *columns)
-        records = with_members(with_members(narrow, self.left, "_a"), self.right or self.left, "_b")
+        records = self.members(pairs, *columns)
         if ordered or self.right is not None:
             return records.select(*self.scope, "id_a", "id_b", *columns)
         once = records.where("content_a != content_b OR id_a < id_b")
         return once.selectExpr(*self.scope, "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *columns)
 
+    def members(
+        self, pairs: DataFrame, *columns: str, of_left: Sequence[str] = (), of_right: Sequence[str] = ()
+    ) -> DataFrame:
+        """Every member of variant a with every member of variant b, with columns of the pair and of the members."""
+        narrow = pairs.select(*self.scope, "content_a", "slots_a", "content_b", "slots_b", *columns)
+        return with_members(with_members(narrow, self.left, "_a", *of_left), self.right or self.left, "_b", *of_right)
+
     def _right_variants(self, *columns: str) -> Staged:
         if self.right is None:
             return self.left.variants.select(*columns)

@@ -64,13 +64,24 @@ def drop_short(records: DataFrame, shingle_size: int) -> DataFrame:
     return records.where(f"n_words >= {shingle_size}")
 
 
+def exploded_runs(records: DataFrame, size: int, *, whole: bool = True) -> tuple[DataFrame, list[str]]:
+    """One row for every run of ``size`` words in a record, and the names of the columns that hold the words.
+
+    Unless ``whole``, a run starts at every word and is padded with nulls past the end of the text.
+    Spark compiles this form, so it is several times faster than exploding an array of shingles.
+    """
+    require_positive(shingle_size=size)
+    run = [f"word_{place}" for place in range(1, size + 1)]
+    staggered = ", ".join(f"slice(words, {place}, n_words)" for place in range(1, size + 1))
+    rows = records.selectExpr("*", f"inline(arrays_zip({staggered})) AS ({', '.join(run)})").drop("words")
+    return rows.where(f"{run[-1]} IS NOT NULL") if whole else rows, run
+
+
 def shingle(records: DataFrame, shingle_size: int, run_hash: RunFunction = narrow_hash) -> DataFrame:
     """Replace ``words`` by ``shingles``, which is null for a record that is too short."""
     return records.withColumn("shingles", shingle_set("words", shingle_size, run_hash)).drop("words")
 
 
-def shingle_sets(
-    records: DataFrame, shingle_size: int, *keep: str, run_hash: RunFunction = narrow_hash
-) -> DataFrame:
+def shingle_sets(records: DataFrame, shingle_size: int, *keep: str, run_hash: RunFunction = narrow_hash) -> DataFrame:
     """``id``, the ``keep`` columns and ``shingles`` of the records that can be compared."""
     return shingle(drop_short(records, shingle_size), shingle_size, run_hash).select("id", *keep, "shingles")

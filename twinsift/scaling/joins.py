@@ -11,12 +11,15 @@ from twinsift.scaling.limits import ROWS_PER_KEY, TILE_SIDE, task_count
 from twinsift.scaling.staging import Staged, stage
 
 # The list of salted keys is broadcast, so it is bounded. A key that misses the list joins unsalted,
-# and holds less than this fraction's worth (one in 100,000) of the rows.
+# but it then holds less than one row in 100,000.
 _MOST_HOT_KEYS = 100_000
 
 # Cutting a key into more pieces than this per task would only add copies of the other side.
 _PIECES_PER_TASK = 4
 
+# Pairs get one task for every so many bytes of the table that they point into.
+_BYTES_PER_COMPARING_TASK = 1024**2
+
 
 def lookup(
     rows: DataFrame, table: Staged, on: Sequence[str], how: str = "inner", *, count_in: DataFrame | None = None
@@ -45,7 +48,11 @@ def lookup(
 
 def lookup_both(pairs: DataFrame, left: Staged, right: Staged, key: str, how: str = "inner") -> DataFrame:
     """Give each pair the row of ``left`` for ``<key>_a`` and that of ``right`` for ``<key>_b``, suffixed likewise."""
-    if not (left.fits_broadcast and right.fits_broadcast):
+    if left.fits_broadcast and right.fits_broadcast:
+        # Spark sizes tasks by the bytes of the bare pairs, and would leave all the comparing to a few of them.
+        tasks = min(task_count(pairs), max(left.bytes, right.bytes) // _BYTES_PER_COMPARING_TASK)
+        pairs = pairs.repartition(tasks) if tasks > 1 else pairs
+    else:
         pairs = stage(pairs).frame
     with_left = lookup(pairs, left.suffixed("_a"), [f"{key}_a"], how)
     return lookup(with_left, right.suffixed("_b"), [f"{key}_b"], how, count_in=pairs)

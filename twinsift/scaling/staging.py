@@ -20,6 +20,9 @@ from twinsift.scaling.limits import broadcast_bytes
 
 _STEPS_PER_TABLE = 5
 
+# What the hash table of a broadcast adds to each row.
+_HASH_ENTRY_BYTES = 24
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -52,10 +55,15 @@ class Staged:
     column_bytes: dict[str, int]
     measures: dict[str, Any]
 
+    @property
+    def bytes(self) -> int:
+        """The size of all columns in memory."""
+        return sum(self.column_bytes.values())
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the session's broadcast limit."""
-        return sum(self.column_bytes.values()) <= broadcast_bytes(self.frame)
+        return self.bytes + self.rows * _HASH_ENTRY_BYTES <= broadcast_bytes(self.frame)
 
     def select(self, *names: str, **renamed: str) -> "Staged":
         """Some of the columns; ``new="old"`` renames one."""

@@ -25,6 +25,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         session_builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.autoBroadcastJoinThreshold", "64m")
         .getOrCreate()

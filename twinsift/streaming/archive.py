@@ -23,9 +23,10 @@ def raise_alerts(submissions: DataFrame, archive: SignatureIndex, store: Store)
     """Append to ``alerts`` each (``submission_id``, ``article_id``) that matches, with ``feed`` and ``estimate``."""
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        matches = stage(_search(batch, archive).record_pairs("estimate")).frame
-        alerts = lookup(matches, stage(batch.selectExpr("id AS id_a", "feed")), ["id_a"])
-        draft.write("alerts", alerts.selectExpr("id_a AS submission_id", "id_b AS article_id", "feed", "estimate"))
+        search = _search(batch, archive, "feed")
+        alerts = search.sides.members(search.variant_pairs(), "estimate", of_left=["feed"])
+        named = alerts.selectExpr("id_a AS submission_id", "id_b AS article_id", "feed_a AS feed", "estimate")
+        draft.write("alerts", named)
 
     return commit_each_batch(submissions.select("id", "feed", "body").dropDuplicates(["id"]), store, write)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.analysis.texts import signatures_of
-from twinsift.operators.copies import Sides, with_members
+from twinsift.operators.copies import Sides
 from twinsift.operators.search import banded_search, banded_signatures
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage
@@ -57,8 +57,8 @@ def _new_pairs(new: DataFrame, earlier: DataFrame | None, settings: Settings) ->
     if earlier is not None:
         present = present.unionByName(earlier.withColumn("is_new", F.lit(False)))
     sides = Sides(*(banded_signatures(side, settings.band_size, scope=["day"]) for side in (visiting, present)))
-    found = banded_search(sides, settings).variant_pairs().select("content_a", "slots_a", "content_b", "slots_b", "estimate")
-    pairs = with_members(with_members(found, sides.left, "_a", "written_at"), sides.right, "_b", "written_at", "is_new")
+    found = banded_search(sides, settings).variant_pairs()
+    pairs = sides.members(found, "estimate", of_left=["written_at"], of_right=["written_at", "is_new"])
     gap = "abs(written_at_a - written_at_b)"
     return pairs.where(f"{gap} <= {_A_DAY} AND (id_a < id_b OR NOT is_new_b)").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "estimate", f"BIGINT({gap}) AS gap_seconds"
