@@ -121,6 +121,10 @@ class Tables:
     def near(self, threshold):
         return neighbours((pair.a, pair.b, pair.jaccard) for pair in self.pairs if pair.jaccard >= threshold)
 
+    def shingle_uses(self):
+        every_run = [(key, run) for key, body in self.bodies.items() for run in runs(words(body), 3)]
+        return grouped((crc(";".join(run)), (key, run)) for key, run in every_run)
+
     def when(self, key):
         return self.articles[key].published_at, key
 
@@ -154,6 +158,15 @@ class Expected(Tables):
     def loose_match_report(self):
         return self.corpus_report(size=2, threshold=0.15, count=20, band_size=3)
 
+    def similar_variants(self):
+        sets = line_sets(self.lines())
+        copies = grouped((found, key) for key, found in sets.items())
+        merged = Counter()
+        for a, b, *scores in comparison(sets):
+            (first, n_first), (second, n_second) = sorted((min(copies[sets[k]]), len(copies[sets[k]])) for k in (a, b))
+            merged[(first, second, n_first, n_second), tuple(scores)] += 1
+        return [(*ends, count, *scores) for (ends, scores), count in merged.items()]
+
     def delimited_records_report(self):
         return self.corpus_report(size=1, lines=[(row.line, row.sep) for row in self.rows("delimited_lines")])
 
@@ -206,6 +219,10 @@ class Expected(Tables):
         groups = grouped(((row.corpus, status(row.line)), row.line) for row in self.rows("corpus_lines"))
         return [(*key, len(lines), len(set(lines))) for key, lines in groups.items()]
 
+    def comparable_documents(self):
+        counted = [(str(row.doc_id), len(words(row.text))) for row in self.rows("documents")]
+        return [row for row in counted if row[1] >= 3]
+
     def shingle_articles(self):
         sets = {key: sorted(self.sets.get(key, ())) for key in self.bodies}
         return [(key, len(words(body)), len(sets[key]), listed(sets[key]) or None) for key, body in self.bodies.items()]
@@ -457,7 +474,8 @@ class Expected(Tables):
         ]
 
     def corpus_profile(self):
-        corpora = grouped((row.corpus, words(row.line)) for row in self.rows("corpus_lines") if len(words(row.line)) > 3)
+        pieces = [(row.corpus, words(row.line)) for row in self.rows("corpus_lines")]
+        corpora = grouped((corpus, found) for corpus, found in pieces if len(found) > 3)
         rows = []
         for corpus, records in corpora.items():
             lengths = [len(record) - 1 for record in records]
@@ -473,7 +491,7 @@ class Expected(Tables):
         return [(*key, len(ms), sum(ms), max(ms), sum(m * (m - 1) // 2 for m in ms)) for key, ms in classes.items()]
 
     def common_shingles(self):
-        uses = grouped((crc(";".join(run)), (key, run)) for key, body in self.bodies.items() for run in runs(words(body), 3))
+        uses = self.shingle_uses()
         ranking = sorted((-len({key for key, _ in found}), value) for value, found in uses.items())
         rows = []
         for place, (count, value) in enumerate(ranking[:1000], 1):
@@ -482,7 +500,7 @@ class Expected(Tables):
         return rows
 
     def shingle_collisions(self):
-        uses = grouped((crc(";".join(run)), (key, run)) for key, body in self.bodies.items() for run in runs(words(body), 3))
+        uses = self.shingle_uses()
         texts = {value: {" ".join(run) for _, run in found} for value, found in uses.items()}
         return [
             (value, len(found), min(found), max(found), len({key for key, _ in uses[value]}))
@@ -507,7 +525,8 @@ class Expected(Tables):
         levels = sorted((equal, len(found), sum(found)) for equal, found in verdicts.items())
 
         def rate(first, last):
-            return sum(level[2] for level in levels[first : last + 1]) / sum(level[1] for level in levels[first : last + 1])
+            _, reviews, copies = zip(*levels[first : last + 1])
+            return sum(copies) / sum(reviews)
 
         return [
             (*level, max(min(rate(first, last) for last in range(i, len(levels))) for first in range(i + 1)))
@@ -566,8 +585,8 @@ class Expected(Tables):
         return [(*key, len(found), sum(found), sum(found) / len(found)) for key, found in days.items()]
 
     def stream_similar_pairs(self):
-        rows = self.submissions.values()
-        time = {r.submission_id: r.written_at for r in rows if r.written_at and abs(r.received_at - r.written_at) <= DAY}
+        dated = [row for row in self.submissions.values() if row.written_at]
+        time = {row.submission_id: row.written_at for row in dated if abs(row.received_at - row.written_at) <= DAY}
         pairs = all_pairs({key: found for key, found in self.submission_sets.items() if key in time})
         gaps = [(p, abs(time[p.a] - time[p.b])) for p in pairs]
         return [(p.a, p.b, p.estimate(), gap // SECOND) for p, gap in gaps if gap <= DAY and p.is_banded_match]

@@ -129,8 +129,9 @@ def _time(rng, half_hours):
 def _families(rng):
     """Lists of related texts: a flood, a drifting chain, edits and excerpts, shared boilerplate, and oddities."""
     notice, story, sign_off = " ".join(_fresh(rng, 40)), _fresh(rng, 100), _fresh(rng, 14)
+    numbered = [f"{notice} no{number % 11}" for number in range(15)]
     families = [
-        [notice] * 9 + [f"{notice} no{number % 11}" for number in range(15)] + [_edited(rng, notice, 1) for _ in range(5)],
+        [notice] * 9 + numbered + [_edited(rng, notice, 1) for _ in range(5)],
         [" ".join(story[start : start + 32]) for start in [*range(0, 60, 3), 30, 30]],
     ]
     for _ in range(6):
@@ -140,8 +141,10 @@ def _families(rng):
         families.append([text, *others, *(_edited(rng, text, count) for count in (1, 1, 2, 3, 5))])
     families += [[" ".join(_fresh(rng, count) + sign_off)] for count in (1, 2, 4, 6, 8, 8, 12, 20)]
     oddities = [None, "", "   ", "one", "two words", "two words", "just three words", "la la la la la", "la la la"]
-    oddities += ["a;b c d", "a b;c d", "x y plumless", "x y buckeroo", "tab\there and\nline\rfeed no\N{NO-BREAK SPACE}break"]
-    oddities += ["caf\N{LATIN SMALL LETTER E WITH ACUTE} \N{GRINNING FACE} 字 \"q\"", "cafe\N{COMBINING ACUTE ACCENT} x 字"]
+    oddities += ["a;b c d", "a b;c d", "x y plumless", "x y buckeroo"]
+    oddities += ["tab\there and\nline\rfeed no\N{NO-BREAK SPACE}break"]
+    oddities += ["caf\N{LATIN SMALL LETTER E WITH ACUTE} \N{GRINNING FACE} 字 \"q\""]
+    oddities += ["cafe\N{COMBINING ACUTE ACCENT} x 字"]
     return families + [[text] for text in oddities]
 
 
@@ -179,7 +182,8 @@ def _corpus_lines(rng, bodies):
 
 def _delimited_lines(rng):
     topics = [[" ".join(_fresh(rng, 2)) for _ in range(10)] for _ in range(4)]
-    rows = [("", "k0,a,b"), (",", ",,,"), (",", ""), ("|", "k99"), (":", "k98::a:::b"), ("::", "k98::a:::b"), (",", "k97,a,b")]
+    rows = [("", "k0,a,b"), (",", ",,,"), (",", ""), ("|", "k99")]
+    rows += [(":", "k98::a:::b"), ("::", "k98::a:::b"), (",", "k97,a,b")]
     for number in range(45):
         sep = rng.choice(["\t", ",", "|", ".", "::", "\\", "/", "+", "%"])
         keywords = rng.sample(rng.choice(topics), rng.choice([8, 9, 10]))

@@ -1,6 +1,11 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests import bounds
 
@@ -10,12 +15,33 @@ TIGHT_LIMITS = {
     "spark.twinsift.rowsPerKey": "3",
     "spark.twinsift.tileSide": "4",
     "spark.twinsift.edgesPerTask": "25",
+    "spark.twinsift.commitsBeforeCompaction": "1",
 }
 
 
-def rows_of(frame):
-    """A frame's rows as tuples, in a fixed order."""
-    return in_order(tuple(row) for row in frame.collect())
+def new_session(spark, settings):
+    """A session beside the main one, with some settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def frame(spark, schema, rows):
+    """A small table from tuples."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def text_of(folder):
+    """The lines of a folder's text files, in the order of the files' names."""
+    parts = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    return "".join(part.read_text(encoding="utf-8") for part in parts).split("\n")[:-1]
+
+
+def rows_of(table):
+    """A table's rows as tuples, in a fixed order."""
+    return in_order(tuple(row) for row in table.collect())
 
 
 def in_order(rows):

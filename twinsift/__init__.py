@@ -2,7 +2,7 @@
 
 from twinsift.functions.minhash import HashFamily
 from twinsift.operators.buckets import bucket_pages, lsh_bands, lsh_buckets
-from twinsift.operators.comparison import compare_methods, find_similar, find_similar_sets
+from twinsift.operators.comparison import compare_methods, find_similar, find_similar_sets, find_similar_variants
 from twinsift.operators.joins import jaccard_join, lsh_candidates, lsh_matches, minhash_join
 from twinsift.operators.records import drop_short, parse_records, shingle, shingle_sets, tokenize, unique_records
 from twinsift.operators.report import Report
@@ -23,6 +23,7 @@ __all__ = [
     "drop_short",
     "find_similar",
     "find_similar_sets",
+    "find_similar_variants",
     "jaccard_join",
     "lsh_bands",
     "lsh_buckets",

@@ -8,6 +8,7 @@ from twinsift.functions.text import narrow_hash, run_text, wide_hash
 from twinsift.operators.buckets import BUCKET
 from twinsift.operators.records import drop_short, exploded_runs, shingle
 from twinsift.scaling.joins import lookup
+from twinsift.scaling.ordering import top_rows
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
 
@@ -22,8 +23,9 @@ def corpus_profile(records: DataFrame, shingle_size: int) -> DataFrame:
     histogram = sized.groupBy("corpus", "n_words").agg(
         F.count("*").alias("records"), F.sum("n_shingles").alias("shingles")
     )
-    past_middle = "2 * sum(records) OVER (PARTITION BY corpus ORDER BY n_words) >= sum(records) OVER (PARTITION BY corpus)"
-    profile = histogram.selectExpr("*", f"{past_middle} AS past_middle").groupBy("corpus").agg(
+    so_far = "sum(records) OVER (PARTITION BY corpus ORDER BY n_words)"
+    halved = histogram.selectExpr("*", f"2 * {so_far} >= sum(records) OVER (PARTITION BY corpus) AS past_middle")
+    profile = halved.groupBy("corpus").agg(
         F.expr("sum(records) AS n_records"),
         F.expr("sum(records * n_words) AS total_words"),
         F.expr("min(n_words) FILTER (WHERE past_middle) AS median_words"),

@@ -104,29 +104,23 @@ def revision_drift(texts: DataFrame, changes: DataFrame, settings: Settings) ->
     """How far each put has moved: ``change_id``, ``id``, ``version_no``, ``jaccard_previous``, ``jaccard_first``.
 
     An id's versions are its text, if any, and then its puts in order. A score is null for version 1, and when
-    either version is too short. Versions are numbered without their bodies, so a busy id is cheap to sort.
+    either version is too short. The versions of a busy id are numbered and compared by many tasks.
     """
     puts = changes.where("op = 'put'").dropDuplicates(["change_id"]).select("id", *VERSION, "body")
     edited = stage(changes.where("op = 'put'").select("id").distinct())
     versions = first_versions(lookup(texts, edited, ["id"], "left_semi")).drop("deleted").unionByName(puts)
-    # A put is named by its change and a first version by its id, which gives every set a key of its own.
-    name = F.expr("coalesce(concat('change ', change_id), concat('text ', id))")
-    sets = stage(shingle(words_of(versions, settings), settings.shingle_size).withColumn("name", name))
+    sets = stage(shingle(words_of(versions, settings), settings.shingle_size)).frame
+    numbered = stage(running_totals(sets, ["id"], VERSION, version_no="1"))
 
-    numbered = stage(running_totals(sets.frame.select("id", *VERSION, "name"), ["id"], VERSION, version_no="1"))
-    firsts = stage(lookup(numbered.frame.where("version_no = 1"), sets.select("name", "shingles"), ["name"]))
+    previous = numbered.select("id", previous_no="version_no", previous_shingles="shingles")
+    first = stage(numbered.frame.where("version_no = 1").selectExpr("id", "shingles AS first_shingles"))
     current = numbered.frame.where("change_id IS NOT NULL").selectExpr("*", "version_no - 1 AS previous_no")
-    earlier = numbered.select("id", previous_no="version_no", name_b="name")
-    pairs = lookup(current.withColumnRenamed("name", "name_a"), earlier, ["id", "previous_no"], "left")
-    named_sets = sets.select("name", "shingles")
-    compared = lookup_both(pairs, named_sets, named_sets, "name", "left")
-    compared = compared.withColumn("jaccard_previous", jaccard("shingles_a", "shingles_b"))
-    return lookup(compared, firsts.select("id", first_shingles="shingles"), ["id"], count_in=current).select(
+    return lookup(lookup(current, previous, ["id", "previous_no"], "left"), first, ["id"], count_in=current).select(
         "change_id",
         "id",
         F.col("version_no").cast("int"),
-        "jaccard_previous",
-        F.when(F.col("version_no") > 1, jaccard("shingles_a", "first_shingles")).alias("jaccard_first"),
+        jaccard("shingles", "previous_shingles").alias("jaccard_previous"),
+        F.when(F.col("version_no") > 1, jaccard("shingles", "first_shingles")).alias("jaccard_first"),
     )
 
 

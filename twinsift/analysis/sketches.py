@@ -33,7 +33,7 @@ def similar_pairs(texts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def best_sources(texts: DataFrame, sources: DataFrame, settings: Settings) -> DataFrame:
-    """For each text ``id``, the most similar ``source_id`` that 64-bit banding proposes, and their exact ``jaccard``."""
+    """For each text ``id``, the most similar ``source_id`` that 64-bit banding proposes, and their ``jaccard``."""
     sides = Sides(_wide_copies(texts, settings), _wide_copies(sources, settings))
     found = confirmed_search(sides, settings.threshold).variant_pairs()
     best = found.groupBy("content_a").agg(F.expr("min(struct(-jaccard, first_id_b, jaccard)) AS best"))
@@ -70,7 +70,8 @@ def mirror_feeds(texts: DataFrame, settings: Settings, bins: int = 1024) -> Data
     shingles = runs.select("feed", wide_hash(*run).alias("shingle"))
     least = shingles.groupBy("feed", F.pmod("shingle", F.lit(bins))).agg(F.min("shingle").alias("least"))
     sketches = least.groupBy(F.col("feed").alias("id")).agg(F.expr("sort_array(collect_list(least)) AS shingles"))
-    sides = Sides(collapse(sketches, "shingles", bins=F.expr(f"transform(shingles, least -> INT(pmod(least, {bins})))")))
+    filled_bins = F.expr(f"transform(shingles, least -> INT(pmod(least, {bins})))")
+    sides = Sides(collapse(sketches, "shingles", bins=filled_bins))
     # Two feeds fill at least half as many bins as they hold values, which bounds the Jaccard of their sketches.
     close = jaccard_search(sides, settings.threshold / (2 - settings.threshold)).variant_pairs("bins")
     scored = close.selectExpr("*", "n_shared / size(array_union(bins_a, bins_b)) AS similarity")
@@ -87,7 +88,9 @@ def background_similarity(
     takes to score at least ``pairs`` pairs. Every text weighs the same, and a small corpus is scored exhaustively.
     The standard error is at most ``0.5 / sqrt(pairs)``.
     """
-    by_size = [F.struct(F.lit(size).alias("size"), shingle_set("words", size, wide_hash).alias("shingles")) for size in sizes]
+    by_size = [
+        F.struct(F.lit(size).alias("size"), shingle_set("words", size, wide_hash).alias("shingles")) for size in sizes
+    ]
     each = words_of(texts, settings).select("id", F.inline(F.array(*by_size))).where("shingles IS NOT NULL")
     sets = stage(
         each.selectExpr("monotonically_increasing_id() AS node", "xxhash64(id) AS draw", "*"),
@@ -98,11 +101,12 @@ def background_similarity(
     def successors(size: int) -> str:
         seats = sets.measures[f"texts_{size}"]
         steps = min(math.ceil(pairs / max(seats, 1)), seats // 2)
-        # Half-way round an even ring, two seats would name each other; only the first of them does.
+        # Across an even ring, two seats would name each other; only the first of them does.
         taken = f"filter(sequence(0, {steps}), step -> step > 0 AND (2 * step < {seats} OR seat <= step))"
         return f"WHEN {size} THEN transform({taken}, step -> (seat - 1 + step) % {max(seats, 1)} + 1)"
 
-    seated = ring.frame.selectExpr("size", "node AS node_a", f"explode(CASE size {' '.join(map(successors, sizes))} END) AS seat")
+    partner_seats = f"CASE size {' '.join(map(successors, sizes))} END"
+    seated = ring.frame.selectExpr("size", "node AS node_a", f"explode({partner_seats}) AS seat")
     drawn = lookup(seated, ring.select("size", "seat", node_b="node"), ["size", "seat"])
     named_sets = sets.select("node", "shingles")
     scored = with_jaccard(lookup_both(drawn, named_sets, named_sets, "node"))
@@ -120,8 +124,6 @@ def background_similarity(
 
 
 def _wide_copies(texts: DataFrame, settings: Settings) -> Copies:
-    return collapse(
-        shingle_sets(words_of(texts, settings), settings.shingle_size, run_hash=wide_hash),
-        "shingles",
-        bands=band_hashes(HashFamily.wide(settings.hash_count).signature("shingles"), settings.band_size, wide_band_hash),
-    )
+    sets = shingle_sets(words_of(texts, settings), settings.shingle_size, run_hash=wide_hash)
+    signature = HashFamily.wide(settings.hash_count).signature("shingles")
+    return collapse(sets, "shingles", bands=band_hashes(signature, settings.band_size, wide_band_hash))

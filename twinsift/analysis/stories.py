@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.analysis.texts import both_ways, copies_of, signatures_of
 from twinsift.operators.copies import Sides
 from twinsift.operators.graph import connected_components, farthest_hops
-from twinsift.operators.grouping import members_with, nearest_centres, spanning_links, with_group
+from twinsift.operators.grouping import members_with, nearest_centres, spanning_links, spanning_links_at, with_group
 from twinsift.operators.search import banded_search, banded_signatures, jaccard_search
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage
@@ -32,8 +32,7 @@ def nested_groups(texts: DataFrame, settings: Settings, thresholds: Mapping[str,
     copies = copies_of(texts, settings)
     search = jaccard_search(Sides(copies), min(thresholds.values()))
     variants = copies.variants.frame.select("content", "first_id")
-    for name, threshold in thresholds.items():
-        links = spanning_links(search.where(F.col("jaccard") >= threshold))
+    for name, links in zip(thresholds, spanning_links_at(search, "jaccard", thresholds.values())):
         variants = with_group(variants, connected_components(links), name)
     return lookup(copies.members.frame, stage(variants), ["content"]).select("id", *thresholds)
 
@@ -63,8 +62,8 @@ def group_summary(texts: DataFrame, settings: Settings) -> DataFrame:
     links = near.where("first_id_a < first_id_b").selectExpr("first_id_a AS id_a", "first_id_b AS id_b")
 
     degree = F.expr("sum(copies_b - INT(first_id_a = first_id_b))")
-    degrees = near.groupBy("content_a", "first_id_a", "copies_a").agg(degree).toDF("content", "first_id", "copies", "degree")
-    variants = stage(with_group(degrees, connected_components(links)))
+    degrees = near.groupBy("content_a", "first_id_a", "copies_a").agg(degree)
+    variants = stage(with_group(degrees.toDF("content", "first_id", "copies", "degree"), connected_components(links)))
     totals = stage(
         variants.frame.groupBy("group_id").agg(
             F.expr("sum(copies) AS n_articles"),
@@ -77,7 +76,8 @@ def group_summary(texts: DataFrame, settings: Settings) -> DataFrame:
     feeds = stage(members.groupBy("group_id").agg(F.count_distinct("feed").alias("n_feeds")))
     centres = stage(lookup(variants.frame, totals.select("group_id", "centre_id"), ["group_id"]))
     reach = stage(farthest_hops(lookup(links, centres.select(id_a="first_id", start_id="centre_id"), ["id_a"])))
-    summary = lookup(lookup(totals.frame, feeds, ["group_id"]), reach.select("max_hops", centre_id="start_id"), ["centre_id"], "left")
+    summary = lookup(totals.frame, feeds, ["group_id"])
+    summary = lookup(summary, reach.select("max_hops", centre_id="start_id"), ["centre_id"], "left")
     # A group without links between variants is one text and its copies, all one link apart.
     return summary.selectExpr(
         "group_id", "n_articles", "n_links", "n_feeds", "centre_id", "coalesce(max_hops, 1) AS max_hops"

@@ -20,7 +20,7 @@ from twinsift.operators.joins import jaccard_join
 from twinsift.operators.records import drop_short
 from twinsift.operators.scoring import with_estimate, with_shared_bands
 from twinsift.operators.search import Search, banded_sets, jaccard_search
-from twinsift.scaling.joins import union_all
+from twinsift.scaling.joins import lookup_both
 from twinsift.settings import Settings
 
 
@@ -134,27 +134,26 @@ def shingle_size_sweep(texts: DataFrame, settings: Settings, sizes: Sequence[int
     sets = {f"shingles_{size}": shingle_set("words", size) for size in sizes}
     copies = collapse(drop_short(words_of(texts, settings), min(sizes)).withColumns(sets).select("id", *sets), *sets)
 
-    def matches_at(size: int) -> DataFrame:
-        """Variants of all sizes together are the records of this search, so equal sets at one size collapse again."""
-        variants = copies.variants.frame.selectExpr("struct(node, copies) AS id", f"shingles_{size} AS shingles")
-        found = jaccard_join(variants.where("shingles IS NOT NULL"), settings.threshold)
-        between = found.selectExpr("id_a.node", "id_b.node", "id_a.copies", "id_b.copies")
-        within = variants.where("shingles IS NOT NULL AND id.copies > 1").select("id.node", "id.node", "id.copies", "id.copies")
-        return between.union(within).toDF("node_a", "node_b", "copies_a", "copies_b").withColumn("size", F.lit(size))
-
-    matches = union_all(map(matches_at, sizes))
-    pairs = matches.groupBy("node_a", "node_b", "copies_a", "copies_b").agg(F.collect_set("size").alias("sizes"))
+    # The variants of all sizes together are the records of one search, which keeps the sizes apart as scopes.
+    by_size = ", ".join(f"{size}, {name}" for size, name in zip(sizes, sets))
+    each = copies.variants.frame.selectExpr("node AS id", "copies", f"stack({len(sets)}, {by_size}) AS (k, shingles)")
+    each = each.where("shingles IS NOT NULL")
+    between = jaccard_join(each.drop("copies"), settings.threshold, scope=["k"]).select("k", "id_a", "id_b")
+    matches = between.union(each.where("copies > 1").select("k", "id", "id")).toDF("k", "node_a", "node_b")
+    weights = copies.variants.select("node", "copies")
+    sizes_per_pair = matches.groupBy("node_a", "node_b").agg(F.collect_set("k").alias("ks"))
+    pairs = lookup_both(sizes_per_pair, weights, weights, "node")
     counts = [
         F.struct(
             F.lit(size).alias("shingle_size"),
-            F.expr(f"zeroifnull(sum(IF(shingles_{size} IS NULL, 0, copies))) AS n_articles"),
-            F.expr(f"zeroifnull(sum(copies * array_size(shingles_{size}))) AS n_shingles"),
-            _pairs_where(F.array_contains("sizes", size)).alias("n_pairs"),
-            _pairs_where(F.expr(f"sizes = array({size})")).alias("n_pairs_only"),
+            F.expr(f"zeroifnull(sum(copies) FILTER (WHERE k = {size})) AS n_articles"),
+            F.expr(f"zeroifnull(sum(copies * size(shingles)) FILTER (WHERE k = {size})) AS n_shingles"),
+            _pairs_where(F.array_contains("ks", size)).alias("n_pairs"),
+            _pairs_where(F.expr(f"ks = array({size})")).alias("n_pairs_only"),
         )
         for size in sizes
     ]
-    return summary_rows(copies.variants.frame.unionByName(pairs, allowMissingColumns=True), counts)
+    return summary_rows(each.unionByName(pairs, allowMissingColumns=True), counts)
 
 
 def _all_methods(texts: DataFrame, settings: Settings) -> Search:

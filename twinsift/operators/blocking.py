@@ -81,7 +81,8 @@ def all_candidates(blockings: Sequence[Blocking]) -> DataFrame:
 
 def by_scope(sides: Sides) -> Blocking:
     """Every pair within a scope. Only a threshold of zero, at which unrelated pairs are results too, needs this."""
-    return _by_keys(sides, sides.variants().withColumn("block", F.lit(0)), ["block"])
+    # The key is the same for all, but comes from the data: Spark would turn a constant one into a nested loop.
+    return _by_keys(sides, sides.variants("copies").selectExpr("node", *sides.scope, "copies > 0 AS block"), ["block"])
 
 
 def by_bucket(sides: Sides) -> Blocking:
@@ -123,7 +124,7 @@ def by_estimate(sides: Sides, hash_count: int, threshold: float, among: Staged |
 
 
 def by_jaccard(sides: Sides, threshold: float, among: Staged | None = None) -> Blocking:
-    """At least every pair whose ``shingles`` have a Jaccard similarity of ``threshold``, ``among`` some nodes or all."""
+    """At least every pair whose ``shingles`` have a similarity of ``threshold``, ``among`` some nodes or all."""
     if threshold <= 0:
         return by_scope(sides)
     threshold = min(threshold, 1.0)
@@ -170,7 +171,8 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     # The greatest overlap that is possible if this token is among the first that a pair shares.
     reach = f"least(size, row_number() OVER (PARTITION BY node ORDER BY frequency DESC, token) + {_MEETINGS - 1})"
     is_left, is_right = _side_tests(sides)
-    in_left, in_right = f"{is_left} AND reach >= {overlap.fewest_left}", f"{is_right} AND reach >= {overlap.fewest_right}"
+    in_left = f"{is_left} AND reach >= {overlap.fewest_left}"
+    in_right = f"{is_right} AND reach >= {overlap.fewest_right}"
     entries = shared.withColumn("reach", F.expr(reach)).where(f"{in_left} OR {in_right}")
     prefixes = stage(entries, largest_block="coalesce(max(frequency), 0)")
 

@@ -25,7 +25,11 @@ def newer_versions(changes: DataFrame, known: DataFrame) -> Staged:
     fall away here, provided that the caller keeps the versions of deleted ids among the known ones.
     """
     edits = changes.where("op IN ('put', 'delete')").selectExpr(
-        "id", *VERSION, "op = 'delete' AS deleted", "IF(op = 'put', body, NULL) AS body"
+        "id",
+        "CAST(changed_at AS TIMESTAMP_NTZ) AS changed_at",
+        "BIGINT(change_id) AS change_id",
+        "op = 'delete' AS deleted",
+        "IF(op = 'put', body, NULL) AS body",
     )
     last = stage(first_rows(edits, ["id"], [F.desc(name) for name in VERSION]).drop("place"))
     rivals = lookup(known.where("change_id IS NOT NULL").select("id", *VERSION), last.select("id"), ["id"], "left_semi")

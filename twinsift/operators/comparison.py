@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators import blocking
-from twinsift.operators.copies import Sides
+from twinsift.operators.copies import RECORD_PAIRS, Sides
 from twinsift.operators.records import shingle_sets
 from twinsift.operators.scoring import with_estimate, with_jaccard, with_shared_bands
 from twinsift.operators.search import Search, banded_sets, banded_signatures
@@ -29,17 +29,24 @@ def find_similar(records: DataFrame, settings: Settings = Settings(), scope: Seq
 def find_similar_sets(shingled: DataFrame, settings: Settings = Settings(), scope: Sequence[str] = ()) -> DataFrame:
     """``find_similar`` for ready shingle sets, as from ``shingle_sets`` or ``usable_sets``."""
     search = method_search(shingled, settings, scope)
+    return search.sides.expand(_with_method_scores(search.variant_pairs(), settings), *METHODS)
 
-    def reaching(score: str, switched_on: bool = True) -> Column:
-        value = F.expr(score if switched_on else "CAST(NULL AS DOUBLE)")
-        return F.when(value >= settings.threshold, value)
 
-    scores = {
-        "jaccard": reaching("jaccard", settings.do_jaccard),
-        "minhash": reaching("estimate", settings.do_all_minhash),
-        "lsh": reaching("IF(n_bands > 0, estimate, NULL)"),
-    }
-    return search.sides.expand(search.variant_pairs().withColumns(scores), *METHODS)
+def find_similar_variants(records: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """``find_similar`` with one row for all pairs of copies, for corpora whose full list of pairs would be too long.
+
+    Records that the methods cannot tell apart go by their least id. ``copies_a`` and ``copies_b`` count them,
+    and ``n_pairs`` the rows of ``find_similar`` that a row stands for. Equal ids mean the copies among themselves.
+    """
+    search = method_search(shingle_sets(records, settings.shingle_size), settings)
+    return _with_method_scores(search.variant_pairs(), settings).selectExpr(
+        "least(first_id_a, first_id_b) AS id_a",
+        "greatest(first_id_a, first_id_b) AS id_b",
+        "IF(first_id_a < first_id_b, copies_a, copies_b) AS copies_a",
+        "IF(first_id_a < first_id_b, copies_b, copies_a) AS copies_b",
+        f"{RECORD_PAIRS} AS n_pairs",
+        *METHODS,
+    )
 
 
 def method_search(shingled: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Search:
@@ -79,11 +86,26 @@ def compare_methods(
 
     This is for results made at different times. It takes one shuffle, where two outer joins would take two.
     """
+    nothing = F.lit(None).cast("double")
     results = [
-        result.selectExpr("id_a", "id_b", *(f"DOUBLE({score if name == method else 'NULL'}) AS {name}" for name in METHODS))
+        result.select("id_a", "id_b", *((F.col(score) if name == method else nothing).alias(name) for name in METHODS))
         for method, score, result in zip(METHODS, ("jaccard", "estimate", "estimate"), (jaccard, minhash, lsh))
         if result is not None
     ]
     if not results:
         raise ValueError("at least one method's result is needed")
     return union_all(results).groupBy("id_a", "id_b").agg(*(F.max(method).alias(method) for method in METHODS))
+
+
+def _with_method_scores(pairs: DataFrame, settings: Settings) -> DataFrame:
+    def reaching(score: str, switched_on: bool = True) -> Column:
+        value = F.expr(score if switched_on else "DOUBLE(NULL)")
+        return F.when(value >= settings.threshold, value)
+
+    return pairs.withColumns(
+        {
+            "jaccard": reaching("jaccard", settings.do_jaccard),
+            "minhash": reaching("estimate", settings.do_all_minhash),
+            "lsh": reaching("IF(n_bands > 0, estimate, NULL)"),
+        }
+    )

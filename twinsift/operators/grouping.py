@@ -4,6 +4,7 @@ A group needs only enough links to hold it together. In a flood of near copies a
 few leaders are compared with the flood first, and the variants that this settles are not compared with each other.
 """
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,14 @@ def spanning_links(search: Search) -> DataFrame:
     return early.union(_links(replace(search, blockings=thinned)))
 
 
+def spanning_links_at(search: Search, score: str, thresholds: Iterable[float]) -> list[DataFrame]:
+    """``spanning_links`` for several thresholds of a score, none of them under that of the search."""
+    if any(blocking.crowded for blocking in search.blockings):
+        return [spanning_links(search.where(F.col(score) >= threshold)) for threshold in thresholds]
+    scored = stage(_links(search, score)).frame
+    return [scored.where(F.col(score) >= threshold).drop(score) for threshold in thresholds]
+
+
 def with_group(rows: DataFrame, groups: Staged, name: str = "group_id") -> DataFrame:
     """Add each row's group, from ``connected_components``, by its ``first_id``. An unlinked variant names itself."""
     grouped = lookup(rows, groups.select(first_id="id", **{name: "group_id"}), ["first_id"], "left")
@@ -66,8 +75,8 @@ def nearest_centres(search: Search, score: str) -> DataFrame:
     return best.select("first_id", "best.centre_id", f"best.{score}")
 
 
-def _links(search: Search) -> DataFrame:
-    return search.variant_pairs().selectExpr("first_id_a AS id_a", "first_id_b AS id_b")
+def _links(search: Search, *scores: str) -> DataFrame:
+    return search.variant_pairs().selectExpr("first_id_a AS id_a", "first_id_b AS id_b", *scores)
 
 
 def _ranked_links(search: Search, score: str) -> DataFrame:

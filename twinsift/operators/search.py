@@ -65,7 +65,7 @@ def jaccard_search(sides: Sides, threshold: float) -> Search:
 
 
 def containment_search(sides: Sides, threshold: float) -> Search:
-    """Every pair whose ``containment``, the share of the left set within the larger right one, reaches the threshold."""
+    """Every pair whose ``containment``, the share of the left set in the larger right one, reaches the threshold."""
 
     def verify(pairs: DataFrame) -> DataFrame:
         scored = with_jaccard(pairs.where("size(shingles_a) < size(shingles_b)"))

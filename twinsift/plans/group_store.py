@@ -51,13 +51,9 @@ class GroupStore:
         before = stage(self.groups())
         with self.store.append() as draft:
             placed = self._placed(before, versions.select("id"), self._write_sets(draft, versions.frame))
-            nodes = placed.selectExpr("first_id AS id", "shingles", "loose")
-            everything = collapse(nodes, "shingles")
-            search = jaccard_search(Sides(collapse(nodes.where("loose"), "shingles"), everything), self.settings.threshold)
-            links = spanning_links(search).union(members_with(everything, "first_id").select("id", "first_id"))
-            after = with_group(placed.select("id", "first_id"), connected_components(links), "new_group")
-            both = before.frame.join(after.hint("merge"), "id", "full").selectExpr("id", "group_id AS old_group", "new_group")
-            return draft.write("groups", both.where("old_group IS DISTINCT FROM new_group"))
+            both = before.frame.join(self._regrouped(placed).hint("merge"), "id", "full")
+            moves = both.selectExpr("id", "group_id AS old_group", "new_group")
+            return draft.write("groups", moves.where("old_group IS DISTINCT FROM new_group"))
 
     def _parameters(self) -> dict:
         return {name: getattr(self.settings, name) for name in ("separator", "shingle_size", "threshold")}
@@ -72,6 +68,14 @@ class GroupStore:
         )
         return stage(kept.union(new_sets.selectExpr("id", "id", "TRUE", "shingles"))).frame
 
+    def _regrouped(self, placed: DataFrame) -> DataFrame:
+        """``id`` and ``new_group``, from a search of the loose texts against all."""
+        nodes = placed.selectExpr("first_id AS id", "shingles", "loose")
+        sides = Sides(collapse(nodes.where("loose"), "shingles"), collapse(nodes, "shingles"))
+        equal_sets = members_with(sides.right, "first_id").select("id", "first_id")
+        links = spanning_links(jaccard_search(sides, self.settings.threshold)).union(equal_sets)
+        return with_group(placed.select("id", "first_id"), connected_components(links), "new_group").drop("first_id")
+
     def _write_sets(self, draft: Draft, versions: DataFrame) -> DataFrame:
         """Shingle and store some versions, and return ``id`` and ``shingles`` of those that have any."""
         shingled = shingle(words_of(versions, self.settings), self.settings.shingle_size)

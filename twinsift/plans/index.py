@@ -74,7 +74,7 @@ class SignatureIndex:
         return Sides(probes, banded_signatures(self._near(probes), self.settings.band_size))
 
     def probe(self, texts: DataFrame) -> DataFrame:
-        """For every text: ``id``, ``n_candidates``, ``n_matches``, and its best match ``best_id``, ``best_estimate``."""
+        """Every text's ``id``, ``n_candidates``, ``n_matches`` and best match (``best_id``, ``best_estimate``)."""
         sides = self.against(signatures_of(texts, self.settings))
         scored = with_estimate(bucket_search(sides).variant_pairs("signature"))
         verdicts = (
@@ -123,7 +123,7 @@ class SignatureIndex:
         return rows.where("last_commit IS NULL OR commit = last_commit").drop("commit", "last_commit")
 
     def _near(self, probes: Copies) -> DataFrame:
-        """``id`` and ``signature`` of the texts in the probes' buckets. For a small batch, the index is only scanned."""
+        """``id`` and ``signature`` of the texts in the probes' buckets. A small batch only scans the index."""
         self._require_same_parameters()
         buckets = stage(probes.variants.frame.select(F.posexplode("bands").alias(*BUCKET)).distinct())
         ids = stage(lookup(self.store.read("bands"), buckets, BUCKET, "left_semi").select("id").distinct())

@@ -47,26 +47,35 @@ class ResumableRun:
             "candidates": self._candidates,
             "matches": self._matches,
         }
-        made_from, computed = self._input_state(), []
-        for name, parameters in STAGES.items():
-            made_from |= {parameter: getattr(self._settings, parameter) for parameter in parameters}
-            if self._stores[name].properties != made_from:
-                with self._stores[name].replace(**made_from) as draft:
-                    draft.write("rows", steps[name]())
+        computed = []
+        for name, step in steps.items():
+            if not self.is_finished(name):
+                with self._stores[name].replace(**self._made_from[name]) as draft:
+                    draft.write("rows", step())
                 computed.append(name)
             if name == stop_after:
                 break
         return computed
 
+    def is_finished(self, name: str) -> bool:
+        """Whether a stage is stored for this input and these settings."""
+        return self._stores[name].properties == self._made_from[name]
+
     def read(self, name: str = "matches") -> DataFrame:
-        """A stored stage. The ``matches`` are ``id_a``, ``id_b``, ``n_bands`` and ``estimate``."""
+        """A finished stage. The ``matches`` are ``id_a``, ``id_b``, ``n_bands`` and ``estimate``."""
+        if not self.is_finished(name):
+            raise FileNotFoundError(f"the stage {name!r} has not been run on this input with these settings")
         return self._stores[name].read("rows")
 
-    def _input_state(self) -> dict[str, Any]:
-        """A digest of the input files' names, sizes and times, taken without reading them."""
+    @cached_property
+    def _made_from(self) -> dict[str, dict[str, Any]]:
+        """What each stage depends on. The input files count by name, size and time, so they need not be read."""
         files = self._spark.read.format("binaryFile").load(self._input_path, recursiveFileLookup=True)
         digest = "bit_xor(xxhash64(path, length, modificationTime)) AS input_digest"
-        return files.selectExpr("count(*) AS input_files", digest).first().asDict()
+        so_far, by_stage = files.selectExpr("count(*) AS input_files", digest).first().asDict(), {}
+        for name, parameters in STAGES.items():
+            by_stage[name] = so_far = so_far | {each: getattr(self._settings, each) for each in parameters}
+        return by_stage
 
     @cached_property
     def _sides(self) -> Sides:

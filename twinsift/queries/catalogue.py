@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from twinsift.queries import indexing, learning, matches, pairs, preparation, reports, sketches, stories, streams, tuning
+from twinsift.queries import (
+    indexing,
+    learning,
+    matches,
+    pairs,
+    preparation,
+    reports,
+    sketches,
+    stories,
+    streams,
+    tuning,
+)
 
 _MODULES = (reports, preparation, pairs, matches, stories, tuning, sketches, learning, indexing, streams)
 

@@ -39,7 +39,8 @@ def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle sets made elsewhere, once each and as they were sent: ``id`` and ``shingles``."""
-    return read_table(spark, data_dir, "shingled_records", once_per="record_id").selectExpr("record_id AS id", "shingles")
+    table = read_table(spark, data_dir, "shingled_records", once_per="record_id")
+    return table.selectExpr("record_id AS id", "shingles")
 
 
 def signature_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def validate_corpus_lines(spark: SparkSession, data_dir: str, work_dir: str | No
     return screen_lines(read_table(spark, data_dir, "corpus_lines"), work_folder(spark, work_dir), Settings())
 
 
+def comparable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are long enough for a three-word shingle, with their word counts."""
+    words = records.tokenize(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return records.drop_short(words, 3).select("id", "n_words")
+
+
 def shingle_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's three-word shingles in ascending order; null for an article that is too short."""
     shingled = records.shingle(records.tokenize(articles(spark, data_dir)), 3)
@@ -44,7 +50,9 @@ def shingle_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def minhash_signatures(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
+def minhash_signatures(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """The 100 standard min-hashes of every shingle set. Records without shingles are stored as ``set_aside``."""
     sets, set_aside = usable_sets(shingled_records(spark, data_dir), strict=strict)
     with Store(spark, work_folder(spark, work_dir)).replace() as draft:
@@ -68,5 +76,6 @@ def signatures_custom_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_position(signed: DataFrame) -> DataFrame:
+    # Exploding makes Spark filter on the array first, which would otherwise sign every set twice.
     signature = computed_once(signed, "signature", F.col("signature"))
     return signature.selectExpr("id AS record_id", "posexplode(signature) AS (pos, min_hash)")

@@ -1,6 +1,7 @@
 """Equi-joins that spread a hot key over many tasks and keep every row."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,11 @@ def lookup(
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), on, how)
 
-    hot = F.broadcast(_hot_keys(rows if count_in is None else count_in, on))
+    hot_keys = _hot_keys(rows if count_in is None else count_in, on)
+    if not hot_keys.rows:
+        return rows.join(table.frame.hint("merge"), on, how)
+
+    hot = F.broadcast(hot_keys.frame)
     salts = F.coalesce("_salts", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
@@ -53,7 +58,12 @@ def lookup_both(pairs: DataFrame, left: Staged, right: Staged, key: str, how: st
         tasks = min(task_count(pairs), max(left.bytes, right.bytes) // _BYTES_PER_COMPARING_TASK)
         pairs = pairs.repartition(tasks) if tasks > 1 else pairs
     else:
-        pairs = stage(pairs).frame
+        staged = stage(pairs)
+        pairs = staged.frame
+        if staged.select(f"{key}_a", f"{key}_b").fits_broadcast:
+            # Few pairs name few rows, and the rest of a large table need not be shuffled.
+            named = F.broadcast(pairs.selectExpr(f"explode(array({key}_a, {key}_b)) AS {key}"))
+            left, right = (replace(side, frame=side.frame.join(named, key, "left_semi")) for side in (left, right))
     with_left = lookup(pairs, left.suffixed("_a"), [f"{key}_a"], how)
     return lookup(with_left, right.suffixed("_b"), [f"{key}_b"], how, count_in=pairs)
 
@@ -99,10 +109,10 @@ def _on_grid(rows: DataFrame, on: Sequence[str], crowded: Staged, dealt: str, co
     )
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: list[str]) -> Staged:
     limit = ROWS_PER_KEY.of(rows)
     busiest = rows.groupBy(*on).count().where(f"count > {limit}").orderBy(F.desc("count"), *on)
-    return busiest.limit(_MOST_HOT_KEYS).select(*on, _pieces(rows, "count", limit).alias("_salts"))
+    return stage(busiest.limit(_MOST_HOT_KEYS).select(*on, _pieces(rows, "count", limit).alias("_salts")))
 
 
 def _pieces(rows: DataFrame, size: str, limit: int) -> Column:

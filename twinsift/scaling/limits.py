@@ -27,6 +27,9 @@ TILE_SIDE = Limit("spark.twinsift.tileSide", 500)
 # The most edges of one graph that a single task may work through.
 EDGES_PER_TASK = Limit("spark.twinsift.edgesPerTask", 250_000)
 
+# A stream rewrites its upserted tables without their replaced rows once they consist of more commits than this.
+COMMITS_BEFORE_COMPACTION = Limit("spark.twinsift.commitsBeforeCompaction", 50)
+
 
 def broadcast_bytes(frame: DataFrame) -> int:
     """Spark's own limit on the size of a broadcast table; negative if broadcasting is off."""

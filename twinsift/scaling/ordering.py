@@ -39,7 +39,7 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | s
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows of the whole table in ascending order of some SQL values, with their ``place`` from 1."""
+    """The table's first ``count`` rows in ascending order of some SQL values, with their ``place`` from 1."""
     top = rows.orderBy(*map(F.expr, order)).limit(count)
     ranking = F.expr(f"sort_array(collect_list(struct({', '.join(order)}, struct(*) AS row))).row AS ranking")
     return top.agg(ranking).selectExpr("posexplode(ranking) AS (i, row)").selectExpr("i + 1 AS place", "row.*")

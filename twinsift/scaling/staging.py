@@ -5,14 +5,14 @@ Joins rely on that size, never on an estimate, to decide whether a table may be
 """
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,35 +79,29 @@ class Staged:
 def stage(frame: DataFrame, **measures: str) -> Staged:
     """Compute a frame now and checkpoint it. Each measure is a SQL aggregate over its rows."""
     shared_folder(frame.sparkSession)
-    return _measured(frame, measures, lambda observed: observed.checkpoint())
+    fields = frame.schema.fields
+    sizes = ", ".join(f"zeroifnull(sum({_value_bytes(field)}))" for field in fields)
+    totals = {"rows": "count(*)", "sizes": f"array({sizes})", **measures}
+    summary = ", ".join(f"{total} AS {name}" for name, total in totals.items())
+    observed = frame.observe("staged", F.expr(f"struct({summary}) AS totals"))
+    stored = observed.checkpoint()
+    # An Observation would wait for a listener event instead, which a busy cluster may drop.
+    found = json.loads(observed._jdf.queryExecution().observedMetrics().apply("staged").json())["totals"]
+    return Staged(stored, found.pop("rows"), dict(zip(frame.columns, found.pop("sizes"))), found)
 
 
 def stage_step(frame: DataFrame, step: int, **measures: str) -> Staged:
     """``stage`` for one step of a loop.
 
     A checkpoint keeps the planner's size estimate, whose digits multiply with every self-join until planning
-    stalls. Every few steps the result is written as a table instead, which starts the estimate afresh.
+    stalls. Every few steps the result is also written as a table, which starts the estimate afresh.
     """
+    staged, spark = stage(frame, **measures), frame.sparkSession
     if (step + 1) % _STEPS_PER_TABLE:
-        return stage(frame, **measures)
-    return _measured(frame, measures, _written)
-
-
-def _written(frame: DataFrame) -> DataFrame:
-    folder = scratch_folder(frame.sparkSession)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-def _measured(frame: DataFrame, measures: dict[str, str], store: Callable[[DataFrame], DataFrame]) -> Staged:
-    fields = frame.schema.fields
-    totals = ["count(*)", *(f"coalesce(sum({_value_bytes(field)}), 0)" for field in fields), *measures.values()]
-    observation = Observation()
-    stored = store(frame.observe(observation, *(F.expr(f"{total} AS m{i}") for i, total in enumerate(totals))))
-    observed = observation.get
-    rows, *values = (observed[f"m{i}"] for i in range(len(totals)))
-    column_bytes = {field.name: size for field, size in zip(fields, values)}
-    return Staged(stored, rows, column_bytes, dict(zip(measures, values[len(fields) :])))
+        return staged
+    folder = scratch_folder(spark)
+    staged.frame.write.parquet(folder)
+    return replace(staged, frame=spark.read.schema(frame.schema).parquet(folder))
 
 
 def _value_bytes(field: T.StructField) -> str:

@@ -19,8 +19,8 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("twinsift").config(map=_DEFAULTS)
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
+def local_builder(cores: int = 8, memory: str = "8g") -> SparkSession.Builder:
+    """A builder for a session on this machine, with one shuffle partition per core."""
     return (
         session_builder()
         .master(f"local[{cores}]")
@@ -28,5 +28,4 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.autoBroadcastJoinThreshold", "64m")
-        .getOrCreate()
     )

@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of this name."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def read_text(self, name: str) -> str:
         """The contents of a small file in it."""
         stream = self._fs.open(self._path.suffix(f"/{name}"))

@@ -46,6 +46,10 @@ class Draft:
         """Where this commit keeps a table, or output in another format."""
         return self.store.path(table, self.commit)
 
+    def record(self, **properties: Any) -> None:
+        """Add properties that were not known when the commit was begun."""
+        self.commit.properties.update(properties)
+
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table's rows, and return them as read back from their files."""
         rows.write.partitionBy(list(partition_by)).parquet(self.path(table))
@@ -60,6 +64,7 @@ class Store:
         self.spark = spark
         self.folder = str(folder)
         self._manifests = Folder(spark, f"{folder}/_commits")
+        self._live: list[Commit] = []
 
     @contextmanager
     def replace(self, **properties: Any) -> Iterator[Draft]:
@@ -79,15 +84,29 @@ class Store:
 
     def commits(self, table: str | None = None) -> list[Commit]:
         """The commits that count, newest first; only those that wrote ``table`` if it is given."""
-        return [commit for commit in self._live() if table is None or table in commit.schemas]
+        self._refresh()
+        return [commit for commit in self._live if table is None or table in commit.schemas]
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and unfinished commits. No reader needs them once all writers have stopped."""
+        needed = {f"commit={commit.name}" for commit in self.commits()}
+        return [
+            f"{self.folder}/{table}/{name}"
+            for table in Folder(self.spark, self.folder).names()
+            for name in Folder(self.spark, f"{self.folder}/{table}").names()
+            if name.startswith("commit=") and name not in needed
+        ]
 
     def path(self, table: str, commit: Commit | None = None) -> str:
         """The folder of a table in a commit, by default the newest."""
-        return f"{self.folder}/{table}/commit={(commit or self._newest()).name}"
-
-    def history(self, table: str) -> DataFrame:
-        """All rows written to a table since it was last replaced, each with the name of its ``commit``."""
-        commits = self.commits(table)
+        commit = commit or self._newest()
+        if commit is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        return f"{self.folder}/{table}/commit={commit.name}"
+
+    def history(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows that the commits (by default all that count) wrote to a table, each with its ``commit``."""
+        commits = self.commits(table) if commits is None else commits
         if not commits:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r}")
         schema = T.StructType.fromJson(commits[0].schemas[table]).add("commit", "string")
@@ -104,23 +123,34 @@ class Store:
 
     def _write(self, replaces_all: bool, properties: dict[str, Any]) -> Iterator[Draft]:
         newest = self._newest()
-        number = f"{newest.number + 1 if newest else 1:09d}"
-        commit = Commit(f"{number}-{uuid.uuid4().hex[:8]}", replaces_all, properties)
+        number = newest.number + 1 if newest else 1
+        commit = Commit(f"{number:09d}-{uuid.uuid4().hex[:8]}", replaces_all, properties)
         yield Draft(self, commit)
-        self._manifests.create_text(f"{number}.json", json.dumps(asdict(commit), indent=2))
+        self._manifests.create_text(_manifest_name(number), json.dumps(asdict(commit), indent=2))
 
     def _newest(self) -> Commit | None:
-        return next(self._live(), None)
+        return next(iter(self.commits()), None)
+
+    def _refresh(self) -> None:
+        """Manifests never change, so each is read once: back to the last replacement at first, then as they come."""
+        if not self._live:
+            for name in reversed(self._manifests.names()):
+                if name.endswith(".json"):
+                    self._live.append(self._manifest(name))
+                    if self._live[-1].replaces_all:
+                        break
+        while self._live and self._manifests.has(name := _manifest_name(self._live[0].number + 1)):
+            commit = self._manifest(name)
+            self._live = [commit] if commit.replaces_all else [commit, *self._live]
 
-    def _live(self) -> Iterator[Commit]:
-        for name in reversed(self._manifests.names()):
-            if name.endswith(".json"):
-                commit = Commit(**json.loads(self._manifests.read_text(name)))
-                yield commit
-                if commit.replaces_all:
-                    return
+    def _manifest(self, name: str) -> Commit:
+        return Commit(**json.loads(self._manifests.read_text(name)))
 
 
 def newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key in some rows of ``Store.history``, the row of the newest commit."""
     return first_rows(history, key, [F.desc("commit")]).drop("commit", "place")
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:09d}.json"

@@ -12,6 +12,7 @@ from twinsift.analysis.texts import signatures_of
 from twinsift.operators.search import Search, banded_search
 from twinsift.plans.index import SignatureIndex
 from twinsift.scaling.joins import lookup
+from twinsift.scaling.limits import COMMITS_BEFORE_COMPACTION
 from twinsift.scaling.staging import stage
 from twinsift.sources.store import Draft, Store, newest_rows
 from twinsift.streaming.sink import commit_each_batch, for_each_batch
@@ -43,14 +44,14 @@ def count_daily_copies(submissions: DataFrame, archive: SignatureIndex, store: S
         copies = lookup(search.sides.left.members.frame, matched, ["content"], "left_semi")
         arrived = stage(batch.groupBy(*_FEED_DAY).agg(F.count("*").alias("n_submissions")))
         counts = arrived.frame.selectExpr("*", "0 AS n_copies").union(copies.selectExpr(*_FEED_DAY, "0", "1"))
-        if store.properties:
+        if store.commits():
             touched = lookup(store.history("figures"), arrived.select(*_FEED_DAY), _FEED_DAY, "left_semi")
             counts = counts.unionByName(newest_rows(touched, _FEED_DAY).drop("copy_rate"))
         totals = counts.groupBy(*_FEED_DAY).agg(*(F.sum(name).alias(name) for name in ("n_submissions", "n_copies")))
         draft.write("figures", totals.selectExpr("*", "n_copies / n_submissions AS copy_rate"))
 
     dated = submissions.selectExpr("id", "feed", "DATE(written_at) AS day", "body").dropna(subset=list(_FEED_DAY))
-    return commit_each_batch(dated.dropDuplicates(["id"]), store, write)
+    return commit_each_batch(dated.dropDuplicates(["id"]), store, write, upserted={"figures": _FEED_DAY})
 
 
 def daily_copy_rates(store: Store) -> DataFrame:
@@ -58,14 +59,14 @@ def daily_copy_rates(store: Store) -> DataFrame:
     return store.latest("figures", _FEED_DAY)
 
 
-def follow_changes(changes: DataFrame, index: SignatureIndex, compact_after: int = 50) -> DataStreamWriter:
+def follow_changes(changes: DataFrame, index: SignatureIndex) -> DataStreamWriter:
     """Merge arriving edits and deletes into an index, pairs included if it keeps them, and compact it now and then.
 
     A merge ignores changes that it already has, so handling a batch twice does no harm.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        if index.merge(batch) and len(index.store.commits()) > compact_after:
+        if index.merge(batch) and len(index.store.commits()) > COMMITS_BEFORE_COMPACTION.of(batch):
             index.compact()
 
     return for_each_batch(changes, index.store, merge)

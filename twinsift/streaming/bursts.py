@@ -27,7 +27,8 @@ def watch_buckets(submissions: DataFrame, store: Store, settings: Settings, leas
     def write(batch: DataFrame, draft: Draft) -> None:
         draft.write("bursts", batch)
 
-    return commit_each_batch(sizes.where(f"n_submissions >= {least_size}"), store, write).outputMode("update")
+    bursts = sizes.where(f"n_submissions >= {least_size}")
+    return commit_each_batch(bursts, store, write, upserted={"bursts": _BURST}).outputMode("update")
 
 
 def current_bursts(store: Store) -> DataFrame:

@@ -32,18 +32,17 @@ def pair_recent(submissions: DataFrame, store: Store, settings: Settings) -> Dat
 
     def write(batch: DataFrame, draft: Draft) -> None:
         judged = batch.dropDuplicates(["id"]).selectExpr("*", _REASON)
-        arrived = stage(
-            judged.selectExpr("*", "DATE(IF(reason IS NULL, written_at, received_at)) AS day"),
-            first_day="min(day) - 1",
-            last_day="max(day) + 1",
-        )
+        dated = judged.selectExpr("*", "unix_date(DATE(IF(reason IS NULL, written_at, received_at))) AS day")
+        arrived = stage(dated, days="collect_set(day)")
+        days = arrived.measures["days"]
+        draft.record(days=days)
+        around = {day + step for day in days for step in (-1, 0, 1)}
         new, earlier = arrived.frame, None
-        if store.properties:
-            around = F.col("day").between(arrived.measures["first_day"], arrived.measures["last_day"])
-            earlier = store.read("seen").where(around)
-            known = earlier.select("id").union(store.read("set_aside").where(around).select("id"))
-            new = lookup(new, stage(lookup(known, arrived.select("id"), ["id"], "left_semi")), ["id"], "left_anti")
-        draft.write("set_aside", new.where("reason IS NOT NULL"))
+        if recent := [commit for commit in store.commits() if around.intersection(commit.properties["days"])]:
+            earlier = store.history("seen", recent).where(F.col("day").isin(around)).drop("commit")
+            known = earlier.select("id").union(store.history("set_aside", recent).select("id"))
+            new = lookup(new, stage(known), ["id"], "left_anti")
+        draft.write("set_aside", new.where("reason IS NOT NULL").drop("day"))
         signed = draft.write("seen", signatures_of(new.where("reason IS NULL"), settings, "day", "written_at"))
         draft.write("pairs", _new_pairs(signed, earlier, settings))
 

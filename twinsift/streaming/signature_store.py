@@ -30,4 +30,15 @@ def sign_lines(lines: DataFrame, store: Store, settings: Settings) -> DataStream
 
 def current_signatures(store: Store) -> DataFrame:
     """``id``, ``n_words`` and ``signature`` of the line that counts for each id."""
-    return first_rows(store.read("signatures"), ["id"], ["line"]).select("id", "n_words", "signature")
+    return _least_lines(store).select("id", "n_words", "signature")
+
+
+def compact_signatures(store: Store) -> None:
+    """Rewrite the store without the lines that a lesser one has replaced. Call this while the stream is stopped."""
+    with store.replace(**store.properties) as draft:
+        draft.write("quarantine", store.read("quarantine"))
+        draft.write("signatures", _least_lines(store))
+
+
+def _least_lines(store: Store) -> DataFrame:
+    return first_rows(store.read("signatures"), ["id"], ["line"]).drop("place")

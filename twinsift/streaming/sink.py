@@ -1,11 +1,12 @@
 """Handing micro-batches to batch code, with each batch's output stored exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from twinsift.scaling.limits import COMMITS_BEFORE_COMPACTION
 from twinsift.scaling.staging import stage
 from twinsift.sources.store import Draft, Store
 
@@ -19,13 +20,28 @@ def for_each_batch(stream: DataFrame, store: Store, handle: Callable[[DataFrame,
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{store.folder}/_stream")
 
 
-def commit_each_batch(stream: DataFrame, store: Store, write: Callable[[DataFrame, Draft], None]) -> DataStreamWriter:
-    """A writer that stores what ``write`` makes of each batch as one commit, and skips batches already stored."""
+def commit_each_batch(
+    stream: DataFrame,
+    store: Store,
+    write: Callable[[DataFrame, Draft], None],
+    upserted: Mapping[str, Sequence[str]] | None = None,
+) -> DataStreamWriter:
+    """A writer that stores what ``write`` makes of each batch as one commit, and skips batches already stored.
+
+    If all the job's tables are ``upserted``, name them with their keys, and they are compacted now and then.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.properties.get("last_batch", -1):
-            with store.append(last_batch=batch_id) as draft:
+        stream_id, stored = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), store.properties
+        if stored.get("stream_id", stream_id) != stream_id:
+            raise ValueError(f"{store.folder} was written by a stream whose progress has been lost")
+        if batch_id > stored.get("last_batch", -1):
+            with store.append(stream_id=stream_id, last_batch=batch_id) as draft:
                 write(batch, draft)
+        if upserted and len(store.commits()) > COMMITS_BEFORE_COMPACTION.of(batch):
+            with store.replace(**store.properties) as draft:
+                for table, key in upserted.items():
+                    draft.write(table, store.latest(table, key))
 
     return for_each_batch(stream, store, commit)
 
