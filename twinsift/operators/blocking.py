@@ -174,18 +174,18 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     in_left = f"{is_left} AND reach >= {overlap.fewest_left}"
     in_right = f"{is_right} AND reach >= {overlap.fewest_right}"
     entries = shared.withColumn("reach", F.expr(reach)).where(f"{in_left} OR {in_right}")
-    prefixes = stage(entries, largest_block="coalesce(max(frequency), 0)")
+    is_frequent = f"frequency > {TILE_SIDE.of(tokens)}"
+    prefixes = stage(entries, may_crowd=f"count_if({is_frequent}) > {TILE_SIDE.of(tokens)}")
+    left, right = prefixes.frame.where(in_left), prefixes.frame.where(in_right)
 
-    left, right = (
-        prefixes.frame.where(test).selectExpr(*on, *(f"{name} AS {name}{suffix}" for name in ("node", "size", "reach")))
-        for test, suffix in ((in_left, "_a"), (in_right, "_b"))
-    )
-    may_crowd = prefixes.measures["largest_block"] > TILE_SIDE.of(tokens)
+    crowded = None
+    if prefixes.measures["may_crowd"]:
+        crowded = crowded_keys(left.where(is_frequent), right.where(is_frequent), on)
     return Blocking(
-        left,
-        right,
+        left.selectExpr(*on, "node AS node_a", "size AS size_a", "reach AS reach_a"),
+        right.selectExpr(*on, "node AS node_b", "size AS size_b", "reach AS reach_b"),
         on,
-        crowded=crowded_keys(left, right, on) if may_crowd else None,
+        crowded,
         condition=f"{overlap.condition} AND least(reach_a, reach_b) >= {overlap.needed}",
         meetings=f"least({_MEETINGS}, {overlap.needed})",
     )
