@@ -76,8 +76,9 @@ def test_the_index_commands(spark, tmp_path):
     assert rows_of(Store(spark, output).read("result")) == [("a", 2, 2, "a", 1.0)]
 
 
-def test_stored_pairs_follow_changes_once(spark, tmp_path):
-    index = PairIndex(spark, tmp_path)
+@pytest.mark.parametrize("wide_hashes", [False, True])
+def test_stored_pairs_follow_changes_once(spark, tmp_path, wide_hashes):
+    index = PairIndex(spark, tmp_path, Settings(wide_hashes=wide_hashes))
     index.build(texts(spark, a=ONE, b=ONE, c=OTHER))
     batch = changes(spark, (1, "b", OTHER))
     assert rows_of(index.apply(batch)) == [("a", "b", "removed", 1.0, None), ("b", "c", "added", None, 1.0)]

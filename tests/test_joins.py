@@ -64,6 +64,14 @@ def test_ids_pair_as_strings_and_short_copies_do_not_match(spark, switched_off):
     assert rows_of(find_similar(tokenize(texts), Settings(do_jaccard=True))) == [("10", "9", 1.0, None, 1.0)]
 
 
+def test_wide_hashes_tell_apart_what_narrow_ones_confuse(either_spark):
+    bodies = {"a": "x y plumless", "b": "x y buckeroo", "c": "x y plumless"}
+    records = tokenize(frame(either_spark, "id string, body string", bodies.items()))
+    assert find_similar(records, Settings(do_jaccard=True)).count() == 3
+    wide = Settings(do_jaccard=True, do_all_minhash=True, band_size=10, wide_hashes=True)
+    assert rows_of(find_similar(records, wide)) == [("a", "c", 1.0, 1.0, 1.0)]
+
+
 @pytest.mark.parametrize(
     "fault",
     [{"shingle_size": 0}, {"hash_count": -1}, {"band_size": 0}, {"separator": ""}, {"threshold": float("nan")}],

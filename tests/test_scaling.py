@@ -115,11 +115,18 @@ def test_a_flood_of_near_copies_is_grouped_with_few_links(cluster):
 
 def test_buckets_crowded_by_boilerplate_are_not_paired_off(cluster):
     signed = signatures_of(texts(cluster, 600, words("n", 20) + " || ' ' || " + words("'footer'", 40)), Settings())
-    sides = Sides(banded_signatures(signed, 4))
+    sides = Sides(banded_signatures(signed, Settings()))
     proposed = all_candidates(banded_search(sides, Settings()).blockings).count()
     assert proposed < all_candidates([by_bucket(sides)]).count() / 20
 
 
+def test_records_that_share_a_bucket_by_chance_are_not_proposed(spark):
+    same_first_band = "transform(sequence(1, 100), i -> IF(i > 4, hash(id, i), 0)) AS signature"
+    sides = Sides(banded_signatures(spark.range(200).selectExpr("id", same_first_band), Settings()))
+    assert all_candidates([by_bucket(sides)]).count() == 200 * 199 // 2
+    assert all_candidates(banded_search(sides, Settings()).blockings).count() == 0
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0])
 def test_no_search_is_planned_as_a_nested_loop(cluster, threshold):
     two = frame(cluster, "id string, body string", [("1", "a b c"), ("2", "a b c d")])

@@ -1,14 +1,12 @@
 """Which texts match which, and the evidence for it."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import both_ways, copies_of, sets_of, words_of
-from twinsift.functions.bands import band_hashes
 from twinsift.functions.hashing import fingerprint
-from twinsift.functions.text import shingle_set, word_runs
-from twinsift.kernels.lists import hit_runs
+from twinsift.functions.scores import runs_within
+from twinsift.functions.text import word_runs
 from twinsift.operators.copies import Sides, collapse
 from twinsift.operators.grouping import members_with
 from twinsift.operators.records import drop_short
@@ -24,8 +22,8 @@ def score_text_pairs(pairs: DataFrame, texts: DataFrame, settings: Settings) ->
     """Add ``jaccard``, ``estimate`` and ``n_bands`` to each pair; null if either text is unknown or too short."""
     prepared = (
         sets_of(named_in(texts, pairs), settings)
-        .withColumn("signature", settings.family.signature("shingles"))
-        .withColumn("bands", band_hashes("signature", settings.band_size))
+        .withColumn("signature", settings.signature())
+        .withColumn("bands", settings.bands())
     )
     scored = with_shared_bands(with_estimate(with_jaccard(with_records(pairs, prepared))))
     return scored.select(*pairs.columns, "jaccard", "estimate", "n_bands")
@@ -38,7 +36,7 @@ def similarity_matrix(texts: DataFrame, group_col: str, settings: Settings) -> D
     A large group is still spread over many tasks.
     """
     grouped = sets_of(texts.where(F.col(group_col).isNotNull()), settings, group_col)
-    sides = Sides(collapse(grouped, "shingles", scope=[group_col], signature=settings.family.signature("shingles")))
+    sides = Sides(collapse(grouped, "shingles", scope=[group_col], signature=settings.signature()))
     scored = with_estimate(jaccard_search(sides, 0).variant_pairs("signature"))
     return sides.expand(scored, "jaccard", "estimate")
 
@@ -97,15 +95,11 @@ def shared_passages(texts: DataFrame, sources: DataFrame, settings: Settings) ->
     size = settings.shingle_size
     # Texts with one shingle set may differ in word order, so only equal words make a variant here.
     worded = drop_short(words_of(texts, settings), size).select("id", "words")
-    sides = Sides(collapse(worded, "words", shingles=shingle_set("words", size)), copies_of(sources, settings))
+    sides = Sides(collapse(worded, "words", shingles=settings.shingles()), copies_of(sources, settings))
     matches = jaccard_search(sides, settings.threshold).variant_pairs()
     narrow = stage(matches.select("content_a", "slots_a", "content_b", "slots_b", "shingles_b")).frame
     with_words = lookup(narrow, sides.left.variants.select("words", content_a="content"), ["content_a"])
-
-    def find_runs(sequences: pa.Array, sets: pa.Array) -> pa.Array:
-        return hit_runs(sequences, sets)
-
-    runs = F.arrow_udf(find_runs, "array<struct<first: int, last: int>>")(word_runs("words", size), "shingles_b")
+    runs = runs_within(word_runs("words", size, settings.run_hash), "shingles_b")
     passages = with_words.withColumn("run", F.explode(runs)).selectExpr(
         "*",
         "run.first AS first_word",

@@ -60,7 +60,7 @@ def common_shingles(texts: DataFrame, settings: Settings, count: int) -> DataFra
     winners = stage(top_rows(counted, ["-n_articles", "shingle"], count))
 
     runs, run = exploded_runs(words_of(texts, settings), settings.shingle_size)
-    runs = runs.select("id", "feed", narrow_hash(*run).alias("shingle"), run_text(*run).alias("text"))
+    runs = runs.select("id", "feed", settings.run_hash(*run).alias("shingle"), run_text(*run).alias("text"))
     uses = lookup(runs, winners, ["shingle"]).groupBy("place", "shingle", "n_articles")
     return uses.agg(F.count_distinct("feed").alias("n_feeds"), F.min("text").alias("shingle_text"))
 

@@ -109,7 +109,7 @@ def revision_drift(texts: DataFrame, changes: DataFrame, settings: Settings) ->
     puts = changes.where("op = 'put'").dropDuplicates(["change_id"]).select("id", *VERSION, "body")
     edited = stage(changes.where("op = 'put'").select("id").distinct())
     versions = first_versions(lookup(texts, edited, ["id"], "left_semi")).drop("deleted").unionByName(puts)
-    sets = stage(shingle(words_of(versions, settings), settings.shingle_size)).frame
+    sets = stage(shingle(words_of(versions, settings), settings.shingle_size, settings.run_hash)).frame
     numbered = stage(running_totals(sets, ["id"], VERSION, version_no="1"))
 
     previous = numbered.select("id", previous_no="version_no", previous_shingles="shingles")

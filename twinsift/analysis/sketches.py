@@ -6,16 +6,15 @@ All sketches are seeded: the same input gives the same answer.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.analysis.texts import summary_rows, words_of
-from twinsift.functions.bands import band_hashes, wide_band_hash
-from twinsift.functions.minhash import HashFamily
+from twinsift.analysis.texts import sets_of, summary_rows, words_of
 from twinsift.functions.text import shingle_set, wide_hash
 from twinsift.operators.copies import Copies, Sides, collapse
-from twinsift.operators.records import exploded_runs, shingle_sets
+from twinsift.operators.records import exploded_runs
 from twinsift.operators.scoring import with_jaccard
 from twinsift.operators.search import confirmed_search, jaccard_search
 from twinsift.scaling.joins import lookup, lookup_both
@@ -124,6 +123,5 @@ def background_similarity(
 
 
 def _wide_copies(texts: DataFrame, settings: Settings) -> Copies:
-    sets = shingle_sets(words_of(texts, settings), settings.shingle_size, run_hash=wide_hash)
-    signature = HashFamily.wide(settings.hash_count).signature("shingles")
-    return collapse(sets, "shingles", bands=band_hashes(signature, settings.band_size, wide_band_hash))
+    wide = replace(settings, wide_hashes=True)
+    return collapse(sets_of(texts, wide), "shingles", bands=wide.bands(wide.signature()))

@@ -17,7 +17,7 @@ from twinsift.settings import Settings
 
 def banded_groups(texts: DataFrame, settings: Settings) -> DataFrame:
     """``id``, ``group_id`` (the least id) and ``group_size`` of every text, with banded matches as links."""
-    copies = banded_signatures(signatures_of(texts, settings), settings.band_size)
+    copies = banded_signatures(signatures_of(texts, settings), settings)
     groups = connected_components(spanning_links(banded_search(Sides(copies), settings)))
     grouped = stage(with_group(members_with(copies, "first_id"), groups).select("id", "group_id")).frame
     sizes = stage(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"))

@@ -18,7 +18,7 @@ def words_of(texts: DataFrame, settings: Settings) -> DataFrame:
 
 def sets_of(texts: DataFrame, settings: Settings, *keep: str) -> DataFrame:
     """``id``, the ``keep`` columns and ``shingles`` of the texts that are long enough to compare."""
-    return shingle_sets(words_of(texts, settings), settings.shingle_size, *keep)
+    return shingle_sets(words_of(texts, settings), settings.shingle_size, *keep, run_hash=settings.run_hash)
 
 
 def signatures_of(texts: DataFrame, settings: Settings, *keep: str) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import both_ways, copies_of, sets_of, signatures_of, summary_rows, words_of
-from twinsift.functions.bands import band_hashes
 from twinsift.functions.scores import equal_positions
-from twinsift.functions.text import shingle_set
 from twinsift.operators import blocking
 from twinsift.operators.comparison import method_search
 from twinsift.operators.copies import RECORD_PAIRS, Sides, collapse
@@ -58,7 +56,7 @@ def disagreements(texts: DataFrame, settings: Settings) -> DataFrame:
 
 def estimate_error(texts: DataFrame, settings: Settings, hash_counts: Sequence[int]) -> DataFrame:
     """How far the estimates of matching pairs lie from exact Jaccard, per hash count and ``tenth`` of similarity."""
-    signed = {f"signature_{n}": replace(settings, hash_count=n).family.signature("shingles") for n in hash_counts}
+    signed = {f"signature_{n}": replace(settings, hash_count=n).signature() for n in hash_counts}
     sides = Sides(collapse(sets_of(texts, settings), "shingles", **signed))
     estimates = [
         F.struct(F.lit(n).alias("hash_count"), (equal_positions(f"{name}_a", f"{name}_b") / n).alias("estimate"))
@@ -92,7 +90,7 @@ def banding_curve(texts: DataFrame, settings: Settings) -> DataFrame:
 
 def band_size_sweep(texts: DataFrame, settings: Settings, band_sizes: Sequence[int]) -> DataFrame:
     """Per band size, over the same signatures: the candidates to score, the matches kept and the matches missed."""
-    banded = {f"bands_{size}": band_hashes("signature", size) for size in band_sizes}
+    banded = {f"bands_{size}": replace(settings, band_size=size).bands() for size in band_sizes}
     # Laid end to end, the bands of all sizes go through one bucket join.
     sides = Sides(collapse(signatures_of(texts, settings), "signature", **banded, bands=F.concat(*banded)))
     blockings = [blocking.by_bucket(sides), blocking.by_estimate(sides, settings.hash_count, settings.threshold)]
@@ -131,7 +129,7 @@ def threshold_sweep(texts: DataFrame, settings: Settings, percentages: Sequence[
 
 def shingle_size_sweep(texts: DataFrame, settings: Settings, sizes: Sequence[int]) -> DataFrame:
     """Per shingle size: the comparable texts, their shingles, the matching pairs, and those that match at no other."""
-    sets = {f"shingles_{size}": shingle_set("words", size) for size in sizes}
+    sets = {f"shingles_{size}": replace(settings, shingle_size=size).shingles() for size in sizes}
     copies = collapse(drop_short(words_of(texts, settings), min(sizes)).withColumns(sets).select("id", *sets), *sets)
 
     # The variants of all sizes together are the records of one search, which keeps the sizes apart as scopes.

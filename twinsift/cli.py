@@ -31,8 +31,9 @@ _SETTINGS = {
     "band_size": (int, "positions per band"),
     "do_jaccard": (_switch, "true to also search by exact Jaccard similarity"),
     "do_all_minhash": (_switch, "true to also search by estimate, with no loss from banding"),
+    "wide_hashes": (_switch, "true for 64-bit hashes, which very large corpora need"),
 }
-_BANDING_SETTINGS = ("separator", "threshold", "shingle_size", "hash_count", "band_size")
+_BANDING_SETTINGS = [name for name in _SETTINGS if not name.startswith("do_")]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -70,10 +71,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("text_col", help="its text column")
         return sub
 
-    report = command("report", _report, "compare the lines of text files and write a text report")
+    report = command("report", _report, "compare the lines of text files and write a text report", ["wide_hashes"])
     report.add_argument("input", help="a text file or a folder of them, with an id and words on each line")
     for name, (kind, meaning) in _SETTINGS.items():
-        report.add_argument(name, type=kind, help=meaning)
+        if name != "wide_hashes":
+            report.add_argument(name, type=kind, help=meaning)
     report.add_argument("write_coefficients", type=_switch, help="true to also store the hash coefficients")
 
     staged = command("staged", _staged, "band text files in stages that a rerun reuses", _BANDING_SETTINGS)

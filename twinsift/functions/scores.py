@@ -2,10 +2,12 @@
 
 from bisect import bisect_left
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import bound
+from twinsift.kernels.lists import hit_runs
 
 
 def shared_count(set_a: Column | str, set_b: Column | str) -> Column:
@@ -23,6 +25,18 @@ def equal_positions(array_a: str, array_b: str) -> Column:
     return F.expr(f"array_size(array_remove(zip_with({array_a}, {array_b}, (a, b) -> a <=> b), FALSE))")
 
 
+def runs_within(sequence: Column | str, members: Column | str) -> Column:
+    """The maximal runs (``first`` and ``last`` position, from 1) in which a sequence holds only members of a set.
+
+    This is an Arrow function because ``array_contains`` would scan the set again for every position.
+    """
+
+    def find_runs(sequences: pa.Array, sets: pa.Array) -> pa.Array:
+        return hit_runs(sequences, sets)
+
+    return F.arrow_udf(find_runs, "array<struct<first: int, last: int>>")(sequence, members)
+
+
 def fewest_equal_positions(hash_count: int, threshold: float) -> int:
     """The fewest equal positions whose estimate reaches the threshold; ``hash_count + 1`` if none does.
 

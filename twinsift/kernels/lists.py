@@ -54,7 +54,7 @@ def min_hashes(sets: pa.Array, a: Sequence[int], b: Sequence[int], modulus: int
 
 
 def hit_runs(sequences: pa.Array, sets: pa.Array) -> pa.Array:
-    """For each row, the maximal runs of positions (from 1) at which the 32-bit sequence holds a member of the set."""
+    """For each row, the maximal runs of positions (from 1) at which the sequence holds a member of the set."""
     values, lengths = _flattened(sequences)
     members, set_sizes = _flattened(sets)
     rows = np.repeat(np.arange(len(lengths)), lengths)

@@ -25,6 +25,12 @@ _TOLERANCE = 1e-6
 # Under this threshold a signature's prefix is most of the signature, and prunes less than its bands do.
 _LEAST_PRUNING_THRESHOLD = 0.5
 
+# Of a longer signature, the bits of these first positions are enough to rule out chance pairs.
+_MOST_CARRIED_BITS = 256
+
+_BUCKET_KEY = ["band_hash", "band_idx"]
+_EACH_BUCKET = "posexplode(bands) AS (band_idx, band_hash)"
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -87,21 +93,34 @@ def by_scope(sides: Sides) -> Blocking:
 
 def by_bucket(sides: Sides) -> Blocking:
     """Every pair that shares a bucket, from the variants' ``bands``."""
-    return _by_keys(sides, _bucket_entries(sides), ["band_hash", "band_idx"])
+    return _by_keys(sides, _bucket_entries(sides), _BUCKET_KEY)
 
 
 def by_bucket_and_estimate(sides: Sides, hash_count: int, threshold: float) -> list[Blocking]:
-    """At least every pair that both shares a bucket and has an estimate of ``threshold``."""
+    """At least every pair that both shares a bucket and has an estimate of ``threshold``.
+
+    Among billions of texts, most that share a bucket do so by chance. So every entry carries the lowest bit of each
+    signature value. Where the bits differ the values do, which rules such pairs out before they are shuffled.
+    """
+    words = {
+        f"bits_{start}": F.expr(f"aggregate(slice(signature, {start}, 64), 0L, (bits, v) -> (bits << 1) | (v & 1))")
+        for start in range(1, min(hash_count, _MOST_CARRIED_BITS) + 1, 64)
+    }
+    variants = sides.variants("signature", "bands").withColumns(words)
+    buckets = _by_keys(sides, variants.selectExpr("node", *sides.scope, *words, _EACH_BUCKET), _BUCKET_KEY)
+    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in words)
+    allowed = hash_count - fewest_equal_positions(hash_count, threshold)
+    buckets = replace(buckets, condition=f"{buckets.condition} AND {differing} <= {allowed}")
     if threshold < _LEAST_PRUNING_THRESHOLD:
-        return [by_bucket(sides)]
-    return _by_bucket_or(sides, lambda in_crowd: by_estimate(sides, hash_count, threshold, in_crowd))
+        return [buckets]
+    return _relieved(sides, buckets, lambda in_crowd: by_estimate(sides, hash_count, threshold, in_crowd))
 
 
 def by_bucket_and_jaccard(sides: Sides, threshold: float) -> list[Blocking]:
     """At least every pair that both shares a bucket and has a Jaccard similarity of ``threshold``."""
     if threshold <= 0:
         return [by_bucket(sides)]
-    return _by_bucket_or(sides, lambda in_crowd: by_jaccard(sides, threshold, in_crowd))
+    return _relieved(sides, by_bucket(sides), lambda in_crowd: by_jaccard(sides, threshold, in_crowd))
 
 
 def by_estimate(sides: Sides, hash_count: int, threshold: float, among: Staged | None = None) -> Blocking:
@@ -191,13 +210,12 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     )
 
 
-def _by_bucket_or(sides: Sides, by_score: Callable[[Staged], Blocking]) -> list[Blocking]:
+def _relieved(sides: Sides, buckets: Blocking, by_score: Callable[[Staged], Blocking]) -> list[Blocking]:
     """Pair off the ordinary buckets, and search the variants of the crowded ones ``by_score`` instead.
 
     Boilerplate crowds some buckets with unrelated texts. A search by score finds the matches among them from
     each text's rarest values, without proposing all their pairs.
     """
-    buckets = by_bucket(sides)
     if buckets.crowded is None:
         return [buckets]
     crowded = buckets.crowded.select(*buckets.on)
@@ -221,13 +239,16 @@ def _shingle_tokens(sides: Sides, among: Staged | None = None) -> DataFrame:
 
 
 def _bucket_entries(sides: Sides) -> DataFrame:
-    return sides.variants("bands").selectExpr("node", *sides.scope, "posexplode(bands) AS (band_idx, band_hash)")
+    return sides.variants("bands").selectExpr("node", *sides.scope, _EACH_BUCKET)
 
 
 def _by_keys(sides: Sides, entries: DataFrame, keys: list[str]) -> Blocking:
     on = [*keys, *sides.scope]
     left, right = (entries, entries) if sides.right is None else map(entries.where, _side_tests(sides))
-    renamed = left.withColumnRenamed("node", "node_a"), right.withColumnRenamed("node", "node_b")
+    renamed = (
+        side.toDF(*(name if name in on else name + suffix for name in entries.columns))
+        for side, suffix in ((left, "_a"), (right, "_b"))
+    )
     return Blocking(*renamed, on, crowded_keys(left, right, on), _each_once(sides))
 
 

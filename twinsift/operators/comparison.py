@@ -23,7 +23,8 @@ def find_similar(records: DataFrame, settings: Settings = Settings(), scope: Seq
     The columns are ``id_a``, ``id_b``, ``jaccard``, ``minhash`` and ``lsh``. A score is null where its method is
     switched off, puts the pair under the threshold, or (for banding) never brings the pair together.
     """
-    return find_similar_sets(shingle_sets(records, settings.shingle_size, *scope), settings, scope)
+    shingled = shingle_sets(records, settings.shingle_size, *scope, run_hash=settings.run_hash)
+    return find_similar_sets(shingled, settings, scope)
 
 
 def find_similar_sets(shingled: DataFrame, settings: Settings = Settings(), scope: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +39,7 @@ def find_similar_variants(records: DataFrame, settings: Settings = Settings()) -
     Records that the methods cannot tell apart go by their least id. ``copies_a`` and ``copies_b`` count them,
     and ``n_pairs`` the rows of ``find_similar`` that a row stands for. Equal ids mean the copies among themselves.
     """
-    search = method_search(shingle_sets(records, settings.shingle_size), settings)
+    search = method_search(shingle_sets(records, settings.shingle_size, run_hash=settings.run_hash), settings)
     return _with_method_scores(search.variant_pairs(), settings).selectExpr(
         "least(first_id_a, first_id_b) AS id_a",
         "greatest(first_id_a, first_id_b) AS id_b",
@@ -60,7 +61,7 @@ def method_search(shingled: DataFrame, settings: Settings, scope: Sequence[str]
         sides = Sides(banded_sets(shingled, settings, scope))
         blockings, columns = [blocking.by_jaccard(sides, threshold)], ["shingles"]
     else:
-        sides = Sides(banded_signatures(signatures(shingled, settings.family), settings.band_size, scope))
+        sides = Sides(banded_signatures(signatures(shingled, settings.family), settings, scope))
         blockings, columns = [], []
     if settings.do_all_minhash and not settings.banding_is_lossless:
         blockings.append(blocking.by_estimate(sides, settings.hash_count, threshold))

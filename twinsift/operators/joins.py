@@ -36,7 +36,7 @@ def lsh_candidates(
     signed: DataFrame, band_size: int, other: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs that share a bucket, once each, with the number ``n_bands`` of buckets shared."""
-    sides = _sides(signed, other, lambda table: banded_signatures(table, band_size, scope))
+    sides = _sides(signed, other, lambda table: banded_signatures(table, Settings(band_size=band_size), scope))
     return bucket_search(sides).record_pairs("n_bands")
 
 
@@ -44,7 +44,7 @@ def lsh_matches(
     signed: DataFrame, settings: Settings, other: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs that share a bucket and whose ``estimate`` reaches the threshold."""
-    sides = _sides(signed, other, lambda table: banded_signatures(table, settings.band_size, scope))
+    sides = _sides(signed, other, lambda table: banded_signatures(table, settings, scope))
     return banded_search(sides, settings).record_pairs("estimate")
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.bands import band_hashes
 from twinsift.operators import blocking
 from twinsift.operators.blocking import Blocking
 from twinsift.operators.copies import Copies, Sides, collapse
@@ -46,13 +45,12 @@ class Search:
 
 def banded_sets(shingled: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Copies:
     """Records collapsed by ``shingles``, with the ``signature`` and ``bands`` of each variant."""
-    signature, bands = settings.family.signature("shingles"), band_hashes("signature", settings.band_size)
-    return collapse(shingled, "shingles", scope=scope, signature=signature, bands=bands)
+    return collapse(shingled, "shingles", scope=scope, signature=settings.signature(), bands=settings.bands())
 
 
-def banded_signatures(signed: DataFrame, band_size: int, scope: Sequence[str] = ()) -> Copies:
+def banded_signatures(signed: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Copies:
     """Records collapsed by ``signature``, with the ``bands`` of each variant."""
-    return collapse(signed, "signature", scope=scope, bands=band_hashes("signature", band_size))
+    return collapse(signed, "signature", scope=scope, bands=settings.bands())
 
 
 def jaccard_search(sides: Sides, threshold: float) -> Search:

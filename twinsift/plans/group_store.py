@@ -7,7 +7,6 @@ from twinsift.operators.changes import VERSION, first_versions, newer_versions
 from twinsift.operators.copies import Sides, collapse
 from twinsift.operators.graph import connected_components
 from twinsift.operators.grouping import members_with, spanning_links, with_group
-from twinsift.operators.records import shingle
 from twinsift.operators.search import jaccard_search
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged, stage
@@ -56,7 +55,8 @@ class GroupStore:
             return draft.write("groups", moves.where("old_group IS DISTINCT FROM new_group"))
 
     def _parameters(self) -> dict:
-        return {name: getattr(self.settings, name) for name in ("separator", "shingle_size", "threshold")}
+        names = ("separator", "shingle_size", "wide_hashes", "threshold")
+        return {name: getattr(self.settings, name) for name in names}
 
     def _placed(self, before: Staged, changed_ids: Staged, new_sets: DataFrame) -> DataFrame:
         """The texts after the change, each with its node ``first_id``: itself if it is ``loose``, else its group."""
@@ -78,6 +78,6 @@ class GroupStore:
 
     def _write_sets(self, draft: Draft, versions: DataFrame) -> DataFrame:
         """Shingle and store some versions, and return ``id`` and ``shingles`` of those that have any."""
-        shingled = shingle(words_of(versions, self.settings), self.settings.shingle_size)
+        shingled = words_of(versions, self.settings).withColumn("shingles", self.settings.shingles())
         stored = draft.write("sets", shingled.select("id", *VERSION, "shingles"))
         return stored.where("shingles IS NOT NULL").select("id", "shingles")

@@ -7,10 +7,8 @@ from twinsift.analysis.texts import signatures_of, words_of
 from twinsift.operators.buckets import BUCKET, lsh_bands
 from twinsift.operators.changes import VERSION, first_versions, newer_versions
 from twinsift.operators.copies import Copies, Sides
-from twinsift.operators.records import shingle
 from twinsift.operators.scoring import with_estimate
 from twinsift.operators.search import banded_signatures, bucket_search
-from twinsift.operators.signatures import signatures
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged, stage
 from twinsift.settings import Settings
@@ -70,8 +68,8 @@ class SignatureIndex:
 
     def against(self, signed: DataFrame) -> Sides:
         """Some signatures on the left, and on the right the indexed texts that may share a bucket with them."""
-        probes = banded_signatures(signed, self.settings.band_size)
-        return Sides(probes, banded_signatures(self._near(probes), self.settings.band_size))
+        probes = banded_signatures(signed, self.settings)
+        return Sides(probes, banded_signatures(self._near(probes), self.settings))
 
     def probe(self, texts: DataFrame) -> DataFrame:
         """Every text's ``id``, ``n_candidates``, ``n_matches`` and best match (``best_id``, ``best_estimate``)."""
@@ -102,6 +100,7 @@ class SignatureIndex:
             "shingle_size": settings.shingle_size,
             "hash_count": settings.hash_count,
             "band_size": settings.band_size,
+            "wide_hashes": settings.wide_hashes,
             "coefficients": {"a": list(family.a), "b": list(family.b)},
         }
 
@@ -135,11 +134,11 @@ class SignatureIndex:
     def _write_versions(self, draft: Draft, versions: DataFrame) -> DataFrame:
         """Sign and store some versions, and return ``id`` and ``signature`` of those that have one."""
         settings = self.settings
-        signed = signatures(shingle(words_of(versions, settings), settings.shingle_size), settings.family)
+        signed = words_of(versions, settings).withColumn("signature", settings.signature(settings.shingles()))
         state = "CASE WHEN deleted THEN 'deleted' WHEN signature IS NULL THEN 'too_short' ELSE 'signed' END AS state"
         rows = signed.selectExpr("id", *VERSION, "n_words", "signature", state)
         stored = draft.write("signatures", rows, ["state"]).where("state = 'signed'").select("id", "signature")
-        draft.write("bands", lsh_bands(stored, settings.band_size))
+        draft.write("bands", lsh_bands(stored, settings.band_size, settings.band_hash))
         return stored
 
     def _write_first(self, draft: Draft, versions: DataFrame) -> None:

@@ -39,11 +39,11 @@ class PairIndex(SignatureIndex):
 
     def _write_changed(self, draft: Draft, versions: Staged) -> None:
         """Compare the changed texts with their buckets, and log how that differs from their stored pairs."""
-        changed_ids, band_size = versions.select("id"), self.settings.band_size
+        changed_ids, settings = versions.select("id"), self.settings
         signed = self._write_versions(draft, versions.frame)
-        changed = banded_signatures(signed, band_size)
+        changed = banded_signatures(signed, settings)
         unchanged = lookup(self._near(changed), changed_ids, ["id"], "left_anti")
-        search = banded_search(Sides(changed, banded_signatures(unchanged.union(signed), band_size)), self.settings)
+        search = banded_search(Sides(changed, banded_signatures(unchanged.union(signed), settings)), settings)
         found = search.record_pairs("estimate").where("id_a != id_b")
         after = _as_added(found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "estimate"))
 

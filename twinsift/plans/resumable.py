@@ -18,7 +18,7 @@ from twinsift.sources.text_files import read_lines
 
 # The stages in order, each with the settings that it adds to those of the stages before it.
 STAGES = {
-    "shingles": ("separator", "shingle_size"),
+    "shingles": ("separator", "shingle_size", "wide_hashes"),
     "signatures": ("hash_count",),
     "candidates": ("band_size", "threshold"),
     "matches": (),
@@ -79,12 +79,13 @@ class ResumableRun:
 
     @cached_property
     def _sides(self) -> Sides:
-        return Sides(banded_signatures(self.read("signatures"), self._settings.band_size))
+        return Sides(banded_signatures(self.read("signatures"), self._settings))
 
     def _shingles(self) -> DataFrame:
         size = self._settings.shingle_size
         lines = read_lines(self._spark, self._input_path)
-        return shingle_sets(unique_records(lines, size, self._settings.separator), size)
+        records = unique_records(lines, size, self._settings.separator)
+        return shingle_sets(records, size, run_hash=self._settings.run_hash)
 
     def _signatures(self) -> DataFrame:
         return signatures(self.read("shingles"), self._settings.family)

@@ -3,8 +3,12 @@
 import math
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
+from twinsift.functions.bands import BandHash, band_hashes, crc_band_hash, wide_band_hash
 from twinsift.functions.minhash import HashFamily
 from twinsift.functions.scores import fewest_equal_positions
+from twinsift.functions.text import RunFunction, narrow_hash, shingle_set, wide_hash
 from twinsift.validation import require_positive
 
 
@@ -20,6 +24,8 @@ class Settings:
         do_jaccard: Also find every pair whose exact Jaccard similarity reaches the threshold.
         do_all_minhash: Also find every pair whose estimate does, with no loss from banding.
         separator: The literal text between two words.
+        wide_hashes: Hash shingles, signatures and bands to 64 bits instead of the standard 32. From about a
+            billion different shingles on, 32-bit values collide so often that they distort scores and crowd joins.
     """
 
     threshold: float = 0.8
@@ -29,6 +35,7 @@ class Settings:
     do_jaccard: bool = False
     do_all_minhash: bool = False
     separator: str = " "
+    wide_hashes: bool = False
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -40,10 +47,32 @@ class Settings:
             raise ValueError("separator is empty")
         require_positive(shingle_size=self.shingle_size, hash_count=self.hash_count, band_size=self.band_size)
 
+    def shingles(self, words: Column | str = "words") -> Column:
+        """The shingle set of a text's words; null if they are too few."""
+        return shingle_set(words, self.shingle_size, self.run_hash)
+
+    def signature(self, shingles: Column | str = "shingles") -> Column:
+        """The signature of a shingle set."""
+        return self.family.signature(shingles)
+
+    def bands(self, signature: Column | str = "signature") -> Column:
+        """The band hashes of a signature."""
+        return band_hashes(signature, self.band_size, self.band_hash)
+
+    @property
+    def run_hash(self) -> RunFunction:
+        """What turns a run of words into a shingle."""
+        return wide_hash if self.wide_hashes else narrow_hash
+
     @property
     def family(self) -> HashFamily:
         """The hash functions behind the signatures."""
-        return HashFamily.seeded(self.hash_count)
+        return HashFamily.wide(self.hash_count) if self.wide_hashes else HashFamily.seeded(self.hash_count)
+
+    @property
+    def band_hash(self) -> BandHash:
+        """What turns a band into the key of its bucket."""
+        return wide_band_hash if self.wide_hashes else crc_band_hash
 
     @property
     def band_count(self) -> int:

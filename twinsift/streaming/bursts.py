@@ -21,7 +21,7 @@ def watch_buckets(submissions: DataFrame, store: Store, settings: Settings, leas
     """
     dated = submissions.where("written_at IS NOT NULL").dropDuplicates(["id"])
     hourly = dated.selectExpr("id", "DATE(written_at) AS day", "hour(written_at) AS hour", "body")
-    entries = lsh_bands(signatures_of(hourly, settings, "day", "hour"), settings.band_size)
+    entries = lsh_bands(signatures_of(hourly, settings, "day", "hour"), settings.band_size, settings.band_hash)
     sizes = entries.groupBy(*_BURST).agg(F.count("*").alias("n_submissions"), F.min("id").alias("first_id"))
 
     def write(batch: DataFrame, draft: Draft) -> None:

@@ -55,7 +55,7 @@ def _new_pairs(new: DataFrame, earlier: DataFrame | None, settings: Settings) ->
     present = new.withColumn("is_new", F.lit(True))
     if earlier is not None:
         present = present.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    sides = Sides(*(banded_signatures(side, settings.band_size, scope=["day"]) for side in (visiting, present)))
+    sides = Sides(*(banded_signatures(side, settings, scope=["day"]) for side in (visiting, present)))
     found = banded_search(sides, settings).variant_pairs()
     pairs = sides.members(found, "estimate", of_left=["written_at"], of_right=["written_at", "is_new"])
     gap = "abs(written_at_a - written_at_b)"

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from twinsift.operators.records import shingle, split_lines, unique_records
-from twinsift.operators.signatures import signatures
+from twinsift.operators.records import split_lines, unique_records
 from twinsift.scaling.ordering import first_rows
 from twinsift.settings import Settings
 from twinsift.sources.store import Draft, Store
@@ -23,7 +22,8 @@ def sign_lines(lines: DataFrame, store: Store, settings: Settings) -> DataStream
         unusable = split_lines(batch, settings.separator).where(f"n_words < {settings.shingle_size}")
         draft.write("quarantine", unusable.selectExpr("line", f"{reason} AS reason"))
         records = unique_records(batch, settings.shingle_size, settings.separator)
-        draft.write("signatures", signatures(shingle(records, settings.shingle_size), settings.family))
+        signed = records.withColumn("signature", settings.signature(settings.shingles()))
+        draft.write("signatures", signed.drop("words"))
 
     return commit_each_batch(lines, store, write)
 

@@ -1,6 +1,5 @@
 """Handing micro-batches to batch code, with each batch's output stored exactly once."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +52,4 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 def _adopted(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """The batch in the caller's session. A stateful stream's own session has adaptive execution switched off."""
-    name = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(name)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
+    return spark.range(0).drop("id").unionByName(batch, allowMissingColumns=True)
