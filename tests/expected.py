@@ -198,6 +198,9 @@ class Expected(Tables):
             if p.is_banded_match
         ]
 
+    def scan_corpus_files(self):
+        return [(row.corpus, row.line) for row in self.rows("corpus_lines")]
+
     def parse_records(self):
         pieces = [(row.corpus, words(row.line)) for row in self.rows("corpus_lines") if " " in row.line]
         return [(corpus, found[0], len(found) - 1, " ".join(found[1:])) for corpus, found in pieces if found]

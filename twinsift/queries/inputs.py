@@ -14,7 +14,7 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
 
 
 def empty_work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """``work_folder`` for a query that replays a backlog from its start, and so cannot build on an earlier run."""
+    """``work_folder`` for a query that lays a table out as files, which must not mix with earlier ones."""
     folder = work_folder(spark, work_dir)
     if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")

@@ -1,5 +1,7 @@
 """From raw text to words, shingles and signatures."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,24 @@ from twinsift.functions.text import WHITE_SPACE
 from twinsift.operators import records
 from twinsift.operators.signatures import custom_signatures, signatures, stored_family, usable_sets
 from twinsift.plans.screening import screen_lines
-from twinsift.queries.inputs import articles, shingled_records, work_folder
+from twinsift.queries.inputs import articles, empty_work_folder, shingled_records, work_folder
 from twinsift.settings import Settings
 from twinsift.sources.store import Store
 from twinsift.sources.tables import read_table
+from twinsift.sources.text_files import read_lines, write_lines
+
+
+def scan_corpus_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export the corpus lines to a folder per corpus, and read the tree back as lines with their corpus.
+
+    The lines are dealt over files with either line ending, plain and compressed, as a real tree mixes them.
+    """
+    tree, lines = empty_work_folder(spark, work_dir), read_table(spark, data_dir, "corpus_lines")
+    formats = list(product(("\n", "\r\n"), ("none", "gzip")))
+    for number, (line_ending, compression) in enumerate(formats):
+        share = lines.where(f"pmod(hash(line), {len(formats)}) = {number}")
+        write_lines(share, tree, "corpus", line_ending=line_ending, compression=compression)
+    return read_lines(spark, tree, "corpus")
 
 
 def parse_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
