@@ -17,7 +17,7 @@ from twinsift.operators.copies import Copies, Sides, collapse
 from twinsift.operators.records import exploded_runs
 from twinsift.operators.scoring import with_jaccard
 from twinsift.operators.search import confirmed_search, jaccard_search
-from twinsift.scaling.joins import lookup, lookup_both
+from twinsift.scaling.joins import lookup, lookup_both, union_all
 from twinsift.scaling.ordering import running_totals
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
@@ -91,21 +91,13 @@ def background_similarity(
         F.struct(F.lit(size).alias("size"), shingle_set("words", size, wide_hash).alias("shingles")) for size in sizes
     ]
     each = words_of(texts, settings).select("id", F.inline(F.array(*by_size))).where("shingles IS NOT NULL")
-    sets = stage(
-        each.selectExpr("monotonically_increasing_id() AS node", "xxhash64(id) AS draw", "*"),
-        **{f"texts_{size}": f"count_if(size = {size})" for size in sizes},
+    counts = {f"texts_{size}": f"count_if(size = {size})" for size in sizes}
+    sets = stage(each.withColumn("node", F.monotonically_increasing_id()), **counts)
+    shuffled = sets.frame.selectExpr("size", "id", "node", "xxhash64(id) AS draw")
+    ring = stage(running_totals(shuffled, ["size"], ["draw", "id"], seat="1"))
+    seated = union_all(
+        _partner_seats(ring.frame.where(f"size = {size}"), sets.measures[f"texts_{size}"], pairs) for size in sizes
     )
-    ring = stage(running_totals(sets.frame.drop("shingles"), ["size"], ["draw", "id"], seat="1"))
-
-    def successors(size: int) -> str:
-        seats = sets.measures[f"texts_{size}"]
-        steps = min(math.ceil(pairs / max(seats, 1)), seats // 2)
-        # Across an even ring, two seats would name each other; only the first of them does.
-        taken = f"filter(sequence(0, {steps}), step -> step > 0 AND (2 * step < {seats} OR seat <= step))"
-        return f"WHEN {size} THEN transform({taken}, step -> (seat - 1 + step) % {max(seats, 1)} + 1)"
-
-    partner_seats = f"CASE size {' '.join(map(successors, sizes))} END"
-    seated = ring.frame.selectExpr("size", "node AS node_a", f"explode({partner_seats}) AS seat")
     drawn = lookup(seated, ring.select("size", "seat", node_b="node"), ["size", "seat"])
     named_sets = sets.select("node", "shingles")
     scored = with_jaccard(lookup_both(drawn, named_sets, named_sets, "node"))
@@ -122,6 +114,15 @@ def background_similarity(
     return summary_rows(histogram, rows)
 
 
+def _partner_seats(ring: DataFrame, seats: int, pairs: int) -> DataFrame:
+    """Each ``node_a`` of a ring with the ``seat`` of enough successors to make up ``pairs`` different pairs."""
+    steps = min(math.ceil(pairs / max(seats, 1)), seats // 2)
+    stepped = ring.selectExpr("*", f"explode(sequence(0, {steps})) AS step").where("step > 0")
+    # Opposite seats of an even ring would name each other; only the first of them does.
+    once = stepped.where(f"2 * step < {seats} OR seat <= step")
+    return once.selectExpr("size", "node AS node_a", f"(seat - 1 + step) % {seats} + 1 AS seat")
+
+
 def _wide_copies(texts: DataFrame, settings: Settings) -> Copies:
     wide = replace(settings, wide_hashes=True)
     return collapse(sets_of(texts, wide), "shingles", bands=wide.bands(wide.signature()))

@@ -249,7 +249,8 @@ def _by_keys(sides: Sides, entries: DataFrame, keys: list[str]) -> Blocking:
         side.toDF(*(name if name in on else name + suffix for name in entries.columns))
         for side, suffix in ((left, "_a"), (right, "_b"))
     )
-    return Blocking(*renamed, on, crowded_keys(left, right, on), _each_once(sides))
+    may_crowd = max(sides.left.variants.rows, (sides.right or sides.left).variants.rows) > TILE_SIDE.of(entries)
+    return Blocking(*renamed, on, crowded_keys(left, right, on) if may_crowd else None, _each_once(sides))
 
 
 def _side_tests(sides: Sides) -> tuple[str, str]:

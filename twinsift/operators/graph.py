@@ -100,16 +100,14 @@ def farthest_hops(edges: DataFrame) -> DataFrame:
 
 
 def _farthest_hops_by_joins(edges: DataFrame, starts: Staged) -> DataFrame:
-    """Only the last two levels are kept, since a neighbour lies at most one level back."""
+    """Each level is checked only against the two before it, since a neighbour lies at most one level back."""
     steps = stage(edges.selectExpr("start_id", "stack(2, id_a, id_b, id_b, id_a) AS (id, next_id)")).frame
-    # The row without an id remembers how far a group's search has come, after its ids have been let go.
-    seen = stage(starts.frame.selectExpr("start_id", "explode(array(start_id, NULL)) AS id", "0 AS hops"))
-    for hops in count(1):
-        frontier = stage(seen.frame.where(f"hops = {hops - 1} AND id IS NOT NULL").select("start_id", "id"))
-        if not frontier.rows:
-            return seen.frame.groupBy("start_id").agg(F.max("hops").alias("max_hops"))
-        reached = lookup(steps, frontier.select("id"), ["id"], "left_semi").selectExpr("start_id", "next_id", str(hops))
-        progress = frontier.frame.selectExpr("start_id", "NULL", str(hops - 1))
-        known = seen.frame.where(f"hops >= {hops - 2} OR id IS NULL").union(reached).union(progress)
-        level = F.expr("IF(id IS NULL, max(hops), min(hops)) AS hops")
-        seen = stage_step(known.groupBy("start_id", "id").agg(level), hops)
+    levels = [starts.select("start_id", id="start_id")]
+    while levels[-1].rows:
+        reached = lookup(steps, levels[-1].select("id"), ["id"], "left_semi")
+        offered = reached.selectExpr("start_id", "next_id AS id", "TRUE AS is_new")
+        known = (level.frame.selectExpr("start_id", "id", "FALSE") for level in levels[-2:])
+        judged = union_all([offered, *known]).groupBy("start_id", "id").agg(F.bool_and("is_new").alias("is_new"))
+        levels.append(stage_step(judged.where("is_new").drop("is_new"), len(levels)))
+    depths = union_all(level.frame.selectExpr("start_id", f"{hops} AS hops") for hops, level in enumerate(levels))
+    return depths.groupBy("start_id").agg(F.max("hops").alias("max_hops"))

@@ -46,7 +46,10 @@ def stream_archive_alerts(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def stream_daily_copy_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The running share of each feed's submissions per day that copy the archive."""
+    """The running share of each feed's submissions per day that copy the archive.
+
+    A copy has an estimate of 0.8 with some article. It differs in at most 20 positions, so 25 bands miss none.
+    """
     store = Store(spark, empty_work_folder(spark, work_dir))
     archive = _indexed_archive(data_dir, store)
     _replay_submissions(data_dir, store, lambda arriving: count_daily_copies(arriving, archive, store))

@@ -18,8 +18,8 @@ _MOST_HOT_KEYS = 100_000
 # Cutting a key into more pieces than this per task would only add copies of the other side.
 _PIECES_PER_TASK = 4
 
-# Pairs get one task for every so many bytes of the table that they point into.
-_BYTES_PER_COMPARING_TASK = 1024**2
+# Pairs that point into a smaller table than this are compared before a further shuffle would pay off.
+_BYTES_WORTH_SPREADING = 2 * 1024**2
 
 
 def lookup(
@@ -54,9 +54,9 @@ def lookup(
 def lookup_both(pairs: DataFrame, left: Staged, right: Staged, key: str, how: str = "inner") -> DataFrame:
     """Give each pair the row of ``left`` for ``<key>_a`` and that of ``right`` for ``<key>_b``, suffixed likewise."""
     if left.fits_broadcast and right.fits_broadcast:
-        # Spark sizes tasks by the bytes of the bare pairs, and would leave all the comparing to a few of them.
-        tasks = min(task_count(pairs), max(left.bytes, right.bytes) // _BYTES_PER_COMPARING_TASK)
-        pairs = pairs.repartition(tasks) if tasks > 1 else pairs
+        if max(left.bytes, right.bytes) > _BYTES_WORTH_SPREADING:
+            # Spark sizes tasks by the bytes of the bare pairs, and would leave all the comparing to a few of them.
+            pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism)
     else:
         staged = stage(pairs)
         pairs = staged.frame
