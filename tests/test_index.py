@@ -92,5 +92,6 @@ def test_stored_groups_split_and_join(spark, tmp_path):
     groups.build(texts(spark, b=first, bridge=middle, c=last))
 
     assert rows_of(groups.apply(changes(spark, (5, "bridge", None)))) == [("bridge", "b", None), ("c", "b", "c")]
+    groups.compact()
     groups.apply(changes(spark, (1, "bridge", middle), (5, "bridge", None), (6, "a", middle)))
     assert rows_of(groups.groups()) == [("a", "a"), ("b", "a"), ("c", "a")]

@@ -15,7 +15,7 @@ from twinsift.operators.blocking import all_candidates, by_bucket
 from twinsift.operators.comparison import method_search
 from twinsift.operators.copies import Sides
 from twinsift.operators.graph import connected_components
-from twinsift.operators.grouping import spanning_links
+from twinsift.operators.grouping import less_similar_than, matched_on_left, spanning_links
 from twinsift.operators.search import banded_search, banded_signatures, jaccard_search
 from twinsift.queries.inputs import pair_requests
 from twinsift.scaling.joins import crowded_keys, lookup, tiled_join
@@ -61,6 +61,9 @@ def words(prefix, count):
     return f"array_join(transform(sequence(1, {count}), i -> concat({prefix}, '_', i)), ' ')"
 
 
+NOTICE = words("'notice'", 40)
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_spreads_a_hot_key(cluster, hot_key):
     rows = cluster.range(9000).selectExpr("id AS row", f"IF(id < 8000, {hot_key}, id % 100) AS key")
@@ -107,12 +110,28 @@ def test_a_text_with_many_copies_is_counted_not_paired(cluster):
 
 
 def test_a_flood_of_near_copies_is_grouped_with_few_links(cluster):
-    flood = texts(cluster, 600, words("'notice'", 40) + " || ' number' || n")
+    flood = texts(cluster, 600, NOTICE + " || ' number' || n")
     links = stage(spanning_links(jaccard_search(Sides(copies_of(flood, Settings())), 0.8)))
     assert links.rows < 3 * 600
     assert rows_of(connected_components(links.frame).frame.groupBy("group_id").count()) == [("0", 600)]
 
 
+def test_pairs_known_to_be_too_similar_are_not_compared(cluster):
+    ending = f"IF(n = 0, {words('n', 30)}, STRING(n))"
+    search = jaccard_search(Sides(copies_of(texts(cluster, 400, f"{NOTICE} || ' ' || {ending}"), Settings())), 0.5)
+    narrowed = less_similar_than(search, 0.8)
+    assert narrowed.variant_pairs().count() == 399
+    assert all_candidates(narrowed.blockings).count() < 3 * 400
+
+
+def test_a_flood_in_two_tables_is_linked_with_few_pairs(cluster):
+    left, right = (texts(cluster, 300, NOTICE + f" || ' {end}' || n") for end in ("left", "right"))
+    right = right.withColumn("id", F.concat(F.lit("r"), "id"))
+    search = jaccard_search(Sides(copies_of(left, Settings()), copies_of(right, Settings())), 0.8)
+    assert spanning_links(search).count() < 3 * 600
+    assert matched_on_left(search).count() == 300
+
+
 def test_buckets_crowded_by_boilerplate_are_not_paired_off(cluster):
     signed = signatures_of(texts(cluster, 600, words("n", 20) + " || ' ' || " + words("'footer'", 40)), Settings())
     sides = Sides(banded_signatures(signed, Settings()))

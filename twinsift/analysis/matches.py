@@ -8,7 +8,6 @@ from twinsift.functions.hashing import fingerprint
 from twinsift.functions.scores import runs_within
 from twinsift.functions.text import word_runs
 from twinsift.operators.copies import Sides, collapse
-from twinsift.operators.grouping import members_with
 from twinsift.operators.records import drop_short
 from twinsift.operators.scoring import named_in, with_estimate, with_jaccard, with_records, with_shared_bands
 from twinsift.operators.search import banded_sets, confirmed_search, containment_search, jaccard_search
@@ -70,7 +69,7 @@ def nearest_neighbours(texts: DataFrame, settings: Settings, count: int) -> Data
 def identical_sets(shingled: DataFrame) -> DataFrame:
     """Records whose shingle set another has too: ``id``, ``group_id`` (the least), ``group_size``, ``n_shingles``."""
     marked = shingled.select("id", fingerprint("shingles").alias("shingle_set"), F.size("shingles").alias("n_shingles"))
-    members = members_with(collapse(marked, "shingle_set"), "first_id", "copies").where("copies > 1")
+    members = collapse(marked, "shingle_set").members_with("first_id", "copies").where("copies > 1")
     return members.selectExpr("id", "first_id AS group_id", "copies AS group_size", "n_shingles")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.analysis.texts import both_ways, copies_of, signatures_of
 from twinsift.operators.copies import Sides
 from twinsift.operators.graph import connected_components, farthest_hops
-from twinsift.operators.grouping import members_with, nearest_centres, spanning_links, spanning_links_at, with_group
+from twinsift.operators.grouping import nearest_centres, spanning_links, spanning_links_at, with_group
 from twinsift.operators.search import banded_search, banded_signatures, jaccard_search
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage
@@ -19,7 +19,7 @@ def banded_groups(texts: DataFrame, settings: Settings) -> DataFrame:
     """``id``, ``group_id`` (the least id) and ``group_size`` of every text, with banded matches as links."""
     copies = banded_signatures(signatures_of(texts, settings), settings)
     groups = connected_components(spanning_links(banded_search(Sides(copies), settings)))
-    grouped = stage(with_group(members_with(copies, "first_id"), groups).select("id", "group_id")).frame
+    grouped = stage(with_group(copies.members_with("first_id"), groups).select("id", "group_id")).frame
     sizes = stage(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"))
     in_company = stage(lookup(grouped, sizes, ["group_id"]))
     return lookup(texts.select("id"), in_company, ["id"], "left").selectExpr(

@@ -133,8 +133,8 @@ def shingle_size_sweep(texts: DataFrame, settings: Settings, sizes: Sequence[int
     copies = collapse(drop_short(words_of(texts, settings), min(sizes)).withColumns(sets).select("id", *sets), *sets)
 
     # The variants of all sizes together are the records of one search, which keeps the sizes apart as scopes.
-    by_size = ", ".join(f"{size}, {name}" for size, name in zip(sizes, sets))
-    each = copies.variants.frame.selectExpr("node AS id", "copies", f"stack({len(sets)}, {by_size}) AS (k, shingles)")
+    by_size = ", ".join(f"struct({size} AS k, {name} AS shingles)" for size, name in zip(sizes, sets))
+    each = copies.variants.frame.selectExpr("node AS id", "copies", f"inline(array({by_size}))")
     each = each.where("shingles IS NOT NULL")
     between = jaccard_join(each.drop("copies"), settings.threshold, scope=["k"]).select("k", "id_a", "id_b")
     matches = between.union(each.where("copies > 1").select("k", "id", "id")).toDF("k", "node_a", "node_b")

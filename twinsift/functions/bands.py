@@ -15,8 +15,8 @@ BandHash = Callable[[Column, Column], Column]
 
 def crc_band_hash(index: Column, values: Column) -> Column:
     """The standard band hash: the signed CRC-32 of the text ``List(index, v1, v2, ...)``."""
-    listed = F.concat_ws(", ", index.cast("string"), values.cast("array<string>"))
-    return signed_crc32(F.concat(F.lit("List("), listed, F.lit(")")))
+    listed = F.array_join(values.cast("array<string>"), ", ")
+    return signed_crc32(F.concat(F.lit("List("), index.cast("string"), F.lit(", "), listed, F.lit(")")))
 
 
 def wide_band_hash(index: Column, values: Column) -> Column:

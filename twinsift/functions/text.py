@@ -32,7 +32,9 @@ def split_words(text: Column | str, separator: Column | str = " ", *, regex: boo
 
 def run_text(*words: Column | str) -> Column:
     """The text that is hashed for a run of words."""
-    return F.concat_ws(SHINGLE_JOINER, *words)
+    # Inside an array lambda, concat is markedly faster than concat_ws.
+    joiner = F.lit(SHINGLE_JOINER)
+    return F.concat(words[0], *(part for word in words[1:] for part in (joiner, word)))
 
 
 def narrow_hash(*words: Column | str) -> Column:
@@ -48,6 +50,8 @@ def wide_hash(*words: Column | str) -> Column:
 def word_runs(words: Column | str, size: int, each: RunFunction = narrow_hash) -> Column:
     """``each`` of every run of ``size`` consecutive words, in text order; null if there are too few words."""
     require_positive(shingle_size=size)
+    if size == 1:
+        return F.transform(bound(words, lambda kept: F.when(F.size(kept) > 0, kept)), lambda word: each(word))
 
     def staggered(all_words: Column) -> Column:
         count = F.size(all_words) - (size - 1)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.hashing import fingerprint
-from twinsift.scaling.joins import lookup_both
+from twinsift.scaling.joins import lookup, lookup_both
 from twinsift.scaling.limits import TILE_SIDE, task_count
 from twinsift.scaling.staging import Staged, stage
 
@@ -40,6 +40,10 @@ class Copies:
     variants: Staged
     scope: tuple[str, ...]
 
+    def members_with(self, *columns: str) -> DataFrame:
+        """Every record with the named columns of its variant."""
+        return lookup(self.members.frame, self.variants.select("content", *columns), ["content"])
+
 
 def collapse(records: DataFrame, *by: str, scope: Sequence[str] = (), **derived: Column) -> Copies:
     """Group the records that are equal in ``by`` and ``scope``.

@@ -1,6 +1,6 @@
-"""From a similarity search to groups of records.
+"""Answers that do not need every pair of a search: groups, centres, and whether there is any match at all.
 
-A group needs only enough links to hold it together. In a flood of near copies almost every pair is a link, so a
+In a flood of near copies almost every pair matches, but a group needs only enough links to hold it together. So a
 few leaders are compared with the flood first, and the variants that this settles are not compared with each other.
 """
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators.blocking import Blocking
-from twinsift.operators.copies import Copies
 from twinsift.operators.graph import connected_components, outranked_ids
 from twinsift.operators.search import Search
 from twinsift.scaling.joins import lookup, union_all
@@ -41,17 +40,40 @@ def spanning_links_at(search: Search, score: str, thresholds: Iterable[float]) -
     return [scored.where(F.col(score) >= threshold).drop(score) for threshold in thresholds]
 
 
+def less_similar_than(search: Search, ceiling: float) -> Search:
+    """The search for only those of its pairs whose ``jaccard`` is under the ceiling.
+
+    Jaccard distance obeys the triangle inequality, so two variants that are both within half that distance of one
+    leader are known to be too similar without being compared.
+    """
+    leaders, narrowed = _leaders(search), search.where(F.col("jaccard") < ceiling)
+    if leaders is None:
+        return narrowed
+    close = _around(search.where(F.col("jaccard") > (1 + ceiling) / 2), leaders).variant_pairs()
+    ends = stage(close.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, group_id)").distinct()).frame
+    circles = stage(lookup(ends, leaders.select(group_id="node"), ["group_id"], "left_semi"))
+    return replace(narrowed, blockings=[_without_largest_group(blocking, circles) for blocking in search.blockings])
+
+
+def matched_on_left(search: Search) -> DataFrame:
+    """The ``content`` of each variant of the left table that has any match in the right one."""
+    leaders, found = _leaders(search), []
+    if leaders is not None:
+        early = stage(_around(search, leaders).variant_pairs().select("node_a", "content_a").distinct())
+        still_open = [
+            replace(blocking, left=lookup(blocking.left, early.select("node_a"), ["node_a"], "left_anti"))
+            for blocking in search.blockings
+        ]
+        search, found = replace(search, blockings=still_open), [early.frame]
+    return union_all(pairs.selectExpr("content_a AS content") for pairs in (*found, search.variant_pairs())).distinct()
+
+
 def with_group(rows: DataFrame, groups: Staged, name: str = "group_id") -> DataFrame:
     """Add each row's group, from ``connected_components``, by its ``first_id``. An unlinked variant names itself."""
     grouped = lookup(rows, groups.select(first_id="id", **{name: "group_id"}), ["first_id"], "left")
     return grouped.withColumn(name, F.coalesce(name, "first_id"))
 
 
-def members_with(copies: Copies, *columns: str) -> DataFrame:
-    """Every record with the named columns of its variant."""
-    return lookup(copies.members.frame, copies.variants.select("content", *columns), ["content"])
-
-
 def nearest_centres(search: Search, score: str) -> DataFrame:
     """For each variant that is no centre: its ``first_id``, its best centre ``centre_id``, and their ``score``.
 
@@ -97,14 +119,14 @@ def _crowded_entries(blocking: Blocking) -> DataFrame:
 
 
 def _leaders(search: Search) -> Staged | None:
-    """The ``node`` of the best variant of every crowded block, marked; None if no block is crowded."""
+    """The marked ``node`` of each table's best variant in every crowded block; None if no block is crowded."""
     crowded = [blocking for blocking in search.blockings if blocking.crowded is not None]
     if not crowded:
         return None
     ranks = stage(search.sides.variants("copies", "first_id").selectExpr("node", f"{_RANK.format('')} AS rank"))
     best = (
         lookup(_crowded_entries(blocking), ranks, ["node"])
-        .groupBy(*blocking.on)
+        .groupBy(*blocking.on, F.col("node") < 0)
         .agg(F.min_by("node", "rank").alias("node"))
         .selectExpr("node", "TRUE AS mark")
         for blocking in crowded
@@ -123,6 +145,6 @@ def _without_largest_group(blocking: Blocking, node_groups: Staged) -> Blocking:
         return blocking
     entries = stage(lookup(_crowded_entries(blocking), node_groups, ["node"])).frame
     sizes = entries.groupBy(*blocking.on, "group_id").count()
-    largest = stage(sizes.groupBy(*blocking.on).agg(F.max_by("group_id", "count").alias("group_id")))
+    largest = stage(sizes.groupBy(*blocking.on).agg(F.expr("max(struct(count, group_id)).group_id AS group_id")))
     settled = lookup(entries, largest, [*blocking.on, "group_id"], "left_semi")
     return blocking.skipping(stage(settled.selectExpr(*blocking.on, "node", "TRUE AS mark")), "mark")

@@ -6,7 +6,7 @@ from twinsift.analysis.texts import words_of
 from twinsift.operators.changes import VERSION, first_versions, newer_versions
 from twinsift.operators.copies import Sides, collapse
 from twinsift.operators.graph import connected_components
-from twinsift.operators.grouping import members_with, spanning_links, with_group
+from twinsift.operators.grouping import spanning_links, with_group
 from twinsift.operators.search import jaccard_search
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged, stage
@@ -30,7 +30,7 @@ class GroupStore:
         with self.store.replace(groups=self._parameters()) as draft:
             copies = collapse(self._write_sets(draft, first_versions(texts)), "shingles")
             links = spanning_links(jaccard_search(Sides(copies), self.settings.threshold))
-            grouped = with_group(members_with(copies, "first_id"), connected_components(links), "new_group")
+            grouped = with_group(copies.members_with("first_id"), connected_components(links), "new_group")
             draft.write("groups", grouped.selectExpr("id", "STRING(NULL) AS old_group", "new_group"))
 
     def groups(self) -> DataFrame:
@@ -54,6 +54,12 @@ class GroupStore:
             moves = both.selectExpr("id", "group_id AS old_group", "new_group")
             return draft.write("groups", moves.where("old_group IS DISTINCT FROM new_group"))
 
+    def compact(self) -> None:
+        """Rewrite the store with only the last version and the last move of each text."""
+        with self.store.replace(**self.store.properties) as draft:
+            for table in ("sets", "groups"):
+                draft.write(table, self.store.latest(table, ["id"]))
+
     def _parameters(self) -> dict:
         names = ("separator", "shingle_size", "wide_hashes", "threshold")
         return {name: getattr(self.settings, name) for name in names}
@@ -72,7 +78,7 @@ class GroupStore:
         """``id`` and ``new_group``, from a search of the loose texts against all."""
         nodes = placed.selectExpr("first_id AS id", "shingles", "loose")
         sides = Sides(collapse(nodes.where("loose"), "shingles"), collapse(nodes, "shingles"))
-        equal_sets = members_with(sides.right, "first_id").select("id", "first_id")
+        equal_sets = sides.right.members_with("first_id").select("id", "first_id")
         links = spanning_links(jaccard_search(sides, self.settings.threshold)).union(equal_sets)
         return with_group(placed.select("id", "first_id"), connected_components(links), "new_group").drop("first_id")
 

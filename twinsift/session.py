@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
+# For throughput on one machine. Huge pages are ignored where the system has none.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder that leaves the master and the resources to ``spark-submit``."""
@@ -25,7 +28,7 @@ def local_builder(cores: int = 8, memory: str = "8g") -> SparkSession.Builder:
         session_builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.autoBroadcastJoinThreshold", "64m")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.analysis.texts import signatures_of
+from twinsift.operators.grouping import matched_on_left
 from twinsift.operators.search import Search, banded_search
 from twinsift.plans.index import SignatureIndex
 from twinsift.scaling.joins import lookup
@@ -40,7 +41,7 @@ def count_daily_copies(submissions: DataFrame, archive: SignatureIndex, store: S
 
     def write(batch: DataFrame, draft: Draft) -> None:
         search = _search(batch, archive, *_FEED_DAY)
-        matched = stage(search.variant_pairs().selectExpr("content_a AS content").distinct())
+        matched = stage(matched_on_left(search))
         copies = lookup(search.sides.left.members.frame, matched, ["content"], "left_semi")
         arrived = stage(batch.groupBy(*_FEED_DAY).agg(F.count("*").alias("n_submissions")))
         counts = arrived.frame.selectExpr("*", "0 AS n_copies").union(copies.selectExpr(*_FEED_DAY, "0", "1"))
