@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, new_session, rows_of
 from twinsift import HashFamily, custom_signatures, lsh_bands, signatures, usable_sets, usable_signatures
-from twinsift.functions.bands import per_band
 
 SETS = "id string, shingles array<int>"
 SIGNED = "id string, signature array<int>"
@@ -86,6 +85,6 @@ def test_a_band_wider_than_the_signature_is_the_whole_signature(spark):
 
 def test_each_band_can_have_its_own_hash_function(spark):
     signed, functions = frame(spark, SIGNED, [("d", [1, 2, 3, 4])]), [F.array_min, F.array_max]
-    assert rows_of(lsh_bands(signed, 2, per_band(functions))) == [("d", 0, 1), ("d", 1, 4)]
+    assert rows_of(lsh_bands(signed, 2, functions)) == [("d", 0, 1), ("d", 1, 4)]
     with pytest.raises(SparkRuntimeException, match="no hash function for band 2"):
-        lsh_bands(signed, 1, per_band(functions)).collect()
+        lsh_bands(signed, 1, functions).collect()

@@ -28,9 +28,6 @@ _LEAST_PRUNING_THRESHOLD = 0.5
 # Of a longer signature, the bits of these first positions are enough to rule out chance pairs.
 _MOST_CARRIED_BITS = 256
 
-_BUCKET_KEY = ["band_hash", "band_idx"]
-_EACH_BUCKET = "posexplode(bands) AS (band_idx, band_hash)"
-
 
 @dataclass(frozen=True)
 class Blocking:
@@ -88,12 +85,12 @@ def all_candidates(blockings: Sequence[Blocking]) -> DataFrame:
 def by_scope(sides: Sides) -> Blocking:
     """Every pair within a scope. Only a threshold of zero, at which unrelated pairs are results too, needs this."""
     # The key is the same for all, but comes from the data: Spark would turn a constant one into a nested loop.
-    return _by_keys(sides, sides.variants("copies").selectExpr("node", *sides.scope, "copies > 0 AS block"), ["block"])
+    return _by_block(sides, sides.variants("copies").selectExpr("node", *sides.scope, "copies > 0 AS block"))
 
 
 def by_bucket(sides: Sides) -> Blocking:
     """Every pair that shares a bucket, from the variants' ``bands``."""
-    return _by_keys(sides, _bucket_entries(sides), _BUCKET_KEY)
+    return _by_block(sides, _bucket_entries(sides.variants("bands")))
 
 
 def by_bucket_and_estimate(sides: Sides, hash_count: int, threshold: float) -> list[Blocking]:
@@ -106,8 +103,8 @@ def by_bucket_and_estimate(sides: Sides, hash_count: int, threshold: float) -> l
         f"bits_{start}": F.expr(f"aggregate(slice(signature, {start}, 64), 0L, (bits, v) -> (bits << 1) | (v & 1))")
         for start in range(1, min(hash_count, _MOST_CARRIED_BITS) + 1, 64)
     }
-    variants = sides.variants("signature", "bands").withColumns(words)
-    buckets = _by_keys(sides, variants.selectExpr("node", *sides.scope, *words, _EACH_BUCKET), _BUCKET_KEY)
+    variants = sides.variants("signature", "bands").withColumns(words).drop("signature")
+    buckets = _by_block(sides, _bucket_entries(variants))
     differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in words)
     allowed = hash_count - fewest_equal_positions(hash_count, threshold)
     buckets = replace(buckets, condition=f"{buckets.condition} AND {differing} <= {allowed}")
@@ -185,7 +182,8 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     on = ["token", *sides.scope]
     has_partner = "count(*) > 1" if sides.right is None else "min(node) < 0 AND max(node) >= 0"
     counted = tokens.groupBy(*on).agg(F.expr(f"IF({has_partner}, count(*), NULL) AS frequency"))
-    shared = lookup(tokens, stage(counted.where("frequency IS NOT NULL")), on)
+    frequencies = stage(counted.where("frequency IS NOT NULL"))
+    shared = lookup(tokens, frequencies, on, count_in=frequencies.frame, weight="frequency")
 
     # The greatest overlap that is possible if this token is among the first that a pair shares.
     reach = f"least(size, row_number() OVER (PARTITION BY node ORDER BY frequency DESC, token) + {_MEETINGS - 1})"
@@ -220,7 +218,8 @@ def _relieved(sides: Sides, buckets: Blocking, by_score: Callable[[Staged], Bloc
         return [buckets]
     crowded = buckets.crowded.select(*buckets.on)
     left, right = (lookup(entries, crowded, buckets.on, "left_anti") for entries in (buckets.left, buckets.right))
-    in_crowd = stage(lookup(_bucket_entries(sides), crowded, buckets.on, "left_semi").select("node").distinct())
+    crowd_entries = lookup(_bucket_entries(sides.variants("bands")), crowded, buckets.on, "left_semi")
+    in_crowd = stage(crowd_entries.select("node").distinct())
     return [replace(buckets, left=left, right=right, crowded=None), by_score(in_crowd)]
 
 
@@ -238,12 +237,14 @@ def _shingle_tokens(sides: Sides, among: Staged | None = None) -> DataFrame:
     return lookup(tokens, wanted, ["token"], "left_semi") if wanted.fits_broadcast else tokens
 
 
-def _bucket_entries(sides: Sides) -> DataFrame:
-    return sides.variants("bands").selectExpr("node", *sides.scope, _EACH_BUCKET)
+def _bucket_entries(variants: DataFrame) -> DataFrame:
+    """One row per band, with its bucket as the single number ``block``, which sorts much faster than two."""
+    each = variants.selectExpr("*", "posexplode(bands) AS (band_idx, band_hash)")
+    return each.withColumn("block", F.xxhash64("band_idx", "band_hash")).drop("bands", "band_idx", "band_hash")
 
 
-def _by_keys(sides: Sides, entries: DataFrame, keys: list[str]) -> Blocking:
-    on = [*keys, *sides.scope]
+def _by_block(sides: Sides, entries: DataFrame) -> Blocking:
+    on = ["block", *sides.scope]
     left, right = (entries, entries) if sides.right is None else map(entries.where, _side_tests(sides))
     renamed = (
         side.toDF(*(name if name in on else name + suffix for name in entries.columns))

@@ -61,8 +61,10 @@ def collapse(records: DataFrame, *by: str, scope: Sequence[str] = (), **derived:
     )
     for name, column in derived.items():
         variants = variants.withColumn(name, column)
+    members = marked.select(*(name for name in marked.frame.columns if name not in shared))
     return Copies(
-        members=marked.select(*(name for name in marked.frame.columns if name not in shared)),
+        # A checkpoint is read row by row, so the members of a large table are stored again without their sets.
+        members=members if marked.fits_broadcast else stage(members.frame),
         variants=stage(variants.withColumn("node", F.monotonically_increasing_id()), most_copies="max(copies)"),
         scope=tuple(scope),
     )

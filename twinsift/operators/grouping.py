@@ -82,6 +82,8 @@ def nearest_centres(search: Search, score: str) -> DataFrame:
     """
     leaders = _leaders(search)
     if leaders is not None:
+        # A leader with no better neighbour is sure to be a centre. The variants that it covers are sure not to be,
+        # so their links to each other cannot matter.
         early = stage(_ranked_links(_around(search, leaders), score)).frame
         challenged = stage(early.selectExpr("node_b AS node").distinct())
         certain = stage(lookup(leaders.frame, challenged, ["node"], "left_anti")).select(node_a="node")

@@ -84,7 +84,11 @@ def estimate_search(sides: Sides, hash_count: int, threshold: float) -> Search:
 
 def bucket_search(sides: Sides) -> Search:
     """Every pair that shares a bucket, with ``n_bands``."""
-    return Search(sides, [blocking.by_bucket(sides)], ["bands"], with_shared_bands)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return with_shared_bands(pairs).where("n_bands > 0")
+
+    return Search(sides, [blocking.by_bucket(sides)], ["bands"], verify)
 
 
 def banded_search(sides: Sides, settings: Settings) -> Search:

@@ -23,13 +23,19 @@ _BYTES_WORTH_SPREADING = 2 * 1024**2
 
 
 def lookup(
-    rows: DataFrame, table: Staged, on: Sequence[str], how: str = "inner", *, count_in: DataFrame | None = None
+    rows: DataFrame,
+    table: Staged,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    count_in: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table that has few rows per key.
 
     A table measured as small is broadcast. Otherwise the busiest keys are salted: their rows are dealt over
     several partitions, each with a copy of the table's row. Finding those keys reads the key columns of ``rows``
-    a second time, or those of ``count_in`` if that is a cheaper frame with the same keys.
+    a second time, unless a cheaper frame to ``count_in`` is given, each of whose rows stands for ``weight`` rows.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -37,7 +43,7 @@ def lookup(
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), on, how)
 
-    hot_keys = _hot_keys(rows if count_in is None else count_in, on)
+    hot_keys = _hot_keys(rows if count_in is None else count_in, on, weight)
     if not hot_keys.rows:
         return rows.join(table.frame.hint("merge"), on, how)
 
@@ -109,9 +115,10 @@ def _on_grid(rows: DataFrame, on: Sequence[str], crowded: Staged, dealt: str, co
     )
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> Staged:
+def _hot_keys(rows: DataFrame, on: list[str], weight: str) -> Staged:
     limit = ROWS_PER_KEY.of(rows)
-    busiest = rows.groupBy(*on).count().where(f"count > {limit}").orderBy(F.desc("count"), *on)
+    counts = rows.groupBy(*on).agg(F.expr(f"sum({weight}) AS count"))
+    busiest = counts.where(f"count > {limit}").orderBy(F.desc("count"), *on)
     return stage(busiest.limit(_MOST_HOT_KEYS).select(*on, _pieces(rows, "count", limit).alias("_salts")))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from twinsift.scaling.limits import broadcast_bytes
 
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TABLE = 3
 
 # What the hash table of a broadcast adds to each row.
 _HASH_ENTRY_BYTES = 24

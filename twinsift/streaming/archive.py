@@ -52,7 +52,7 @@ def count_daily_copies(submissions: DataFrame, archive: SignatureIndex, store: S
         draft.write("figures", totals.selectExpr("*", "n_copies / n_submissions AS copy_rate"))
 
     dated = submissions.selectExpr("id", "feed", "DATE(written_at) AS day", "body").dropna(subset=list(_FEED_DAY))
-    return commit_each_batch(dated.dropDuplicates(["id"]), store, write, upserted={"figures": _FEED_DAY})
+    return commit_each_batch(dated.dropDuplicates(["id"]), store, write, current={"figures": daily_copy_rates})
 
 
 def daily_copy_rates(store: Store) -> DataFrame:

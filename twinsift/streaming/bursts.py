@@ -28,7 +28,7 @@ def watch_buckets(submissions: DataFrame, store: Store, settings: Settings, leas
         draft.write("bursts", batch)
 
     bursts = sizes.where(f"n_submissions >= {least_size}")
-    return commit_each_batch(bursts, store, write, upserted={"bursts": _BURST}).outputMode("update")
+    return commit_each_batch(bursts, store, write, current={"bursts": current_bursts}).outputMode("update")
 
 
 def current_bursts(store: Store) -> DataFrame:

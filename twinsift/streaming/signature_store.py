@@ -14,7 +14,7 @@ def sign_lines(lines: DataFrame, store: Store, settings: Settings) -> DataStream
     """Upsert the ``signatures`` of arriving lines, and put lines without shingles in ``quarantine``.
 
     Of an id's lines the bytewise least counts, whenever it arrives. That rule needs no order, so it is applied
-    when the store is read, and a batch costs the same however large the store has grown.
+    when the store is read or compacted, and a batch never has to search the store.
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
@@ -25,7 +25,8 @@ def sign_lines(lines: DataFrame, store: Store, settings: Settings) -> DataStream
         signed = records.withColumn("signature", settings.signature(settings.shingles()))
         draft.write("signatures", signed.drop("words"))
 
-    return commit_each_batch(lines, store, write)
+    current = {"signatures": _least_lines, "quarantine": lambda kept: kept.read("quarantine")}
+    return commit_each_batch(lines, store, write, current)
 
 
 def current_signatures(store: Store) -> DataFrame:
@@ -33,12 +34,5 @@ def current_signatures(store: Store) -> DataFrame:
     return _least_lines(store).select("id", "n_words", "signature")
 
 
-def compact_signatures(store: Store) -> None:
-    """Rewrite the store without the lines that a lesser one has replaced. Call this while the stream is stopped."""
-    with store.replace(**store.properties) as draft:
-        draft.write("quarantine", store.read("quarantine"))
-        draft.write("signatures", _least_lines(store))
-
-
 def _least_lines(store: Store) -> DataFrame:
     return first_rows(store.read("signatures"), ["id"], ["line"]).drop("place")

@@ -1,6 +1,6 @@
 """Handing micro-batches to batch code, with each batch's output stored exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,11 +23,12 @@ def commit_each_batch(
     stream: DataFrame,
     store: Store,
     write: Callable[[DataFrame, Draft], None],
-    upserted: Mapping[str, Sequence[str]] | None = None,
+    current: Mapping[str, Callable[[Store], DataFrame]] | None = None,
 ) -> DataStreamWriter:
     """A writer that stores what ``write`` makes of each batch as one commit, and skips batches already stored.
 
-    If all the job's tables are ``upserted``, name them with their keys, and they are compacted now and then.
+    A job that upserts says how to read the ``current`` rows of each of its tables. They are then rewritten now and
+    then without the rows that have been replaced.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -37,10 +38,10 @@ def commit_each_batch(
         if batch_id > stored.get("last_batch", -1):
             with store.append(stream_id=stream_id, last_batch=batch_id) as draft:
                 write(batch, draft)
-        if upserted and len(store.commits()) > COMMITS_BEFORE_COMPACTION.of(batch):
+        if current and len(store.commits()) > COMMITS_BEFORE_COMPACTION.of(batch):
             with store.replace(**store.properties) as draft:
-                for table, key in upserted.items():
-                    draft.write(table, store.latest(table, key))
+                for table, read in current.items():
+                    draft.write(table, read(store))
 
     return for_each_batch(stream, store, commit)
 
