@@ -3,14 +3,14 @@ $archive_and_submissions,
 $shingles,
 $exact,
 hits AS (
-    SELECT id_a, id_b, place, place - row_number() OVER (PARTITION BY id_a, id_b ORDER BY place) AS stretch
+    SELECT id_a, id_b, word_no, word_no - row_number() OVER (PARTITION BY id_a, id_b ORDER BY word_no) AS stretch
     FROM exact
-    JOIN (SELECT id AS id_b, place, shingle FROM runs JOIN run_hashes USING (run)) USING (id_b)
+    JOIN (SELECT id AS id_b, word_no, shingle FROM runs JOIN run_hashes USING (run)) USING (id_b)
     JOIN shingles source(id_a, shingle) USING (id_a, shingle)
     WHERE id_a[1] != id_b[1] AND jaccard >= 0.3
 ),
 stretches AS (
-    SELECT id_a, id_b, min(place)::INT AS first_word, max(place)::INT + 2 AS last_word
+    SELECT id_a, id_b, min(word_no)::INT AS first_word, max(word_no)::INT + 2 AS last_word
     FROM hits GROUP BY id_a, id_b, stretch
 )
 SELECT

@@ -1,9 +1,9 @@
 runs AS (
     SELECT
         id,
-        place,
-        list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND shingle_size - 1 FOLLOWING) AS run
-    FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM records), settings
+        word_no,
+        list(word) OVER (PARTITION BY id ORDER BY word_no ROWS BETWEEN CURRENT ROW AND shingle_size - 1 FOLLOWING) AS run
+    FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS word_no FROM records), settings
     QUALIFY len(run) = shingle_size
 ),
 run_hashes AS (
