@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, new_session, rows_of
@@ -47,6 +48,14 @@ def test_minhash_join_misses_nothing(spark, threshold):
     assert_same_rows(rows_of(found), [row for row in scored if row[2] >= threshold])
 
 
+def test_signatures_of_another_length_are_an_error(spark):
+    signed = frame(spark, SIGNED, [("a", [1, 2, 3]), ("cut", [1, 2])])
+    with pytest.raises(SparkRuntimeException, match="signature of cut does not have 3 values"):
+        minhash_join(signed, 3, 0.5)
+    with pytest.raises(SparkRuntimeException, match="signature of cut does not have 3 values"):
+        lsh_matches(signed, Settings(hash_count=3))
+
+
 def test_banding_counts_a_short_last_band_and_misses_scattered_agreement(spark):
     def agreeing_at(offset, *places):
         return [place if place in places else offset + place for place in range(20)]

@@ -7,9 +7,11 @@ Records must agree in the ``scope`` columns to be compared. Thresholds are inclu
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinsift.operators.copies import Copies, Sides, collapse
 from twinsift.operators.search import banded_search, banded_signatures, bucket_search, estimate_search, jaccard_search
+from twinsift.operators.signatures import usable_sets
 from twinsift.settings import Settings
 
 
@@ -18,17 +20,17 @@ def jaccard_join(
 ) -> DataFrame:
     """Pairs by exact similarity, with ``n_shared``, ``n_union`` and ``jaccard``.
 
-    The records come from ``shingle_sets`` or ``usable_sets``.
+    Null and repeated shingles are ignored, and records without shingles match nothing.
     """
-    sides = _sides(shingled, other, lambda table: collapse(table, "shingles", scope=scope))
+    sides = _sides(shingled, other, lambda table: collapse(usable_sets(table)[0], "shingles", scope=scope))
     return jaccard_search(sides, threshold).record_pairs("n_shared", "n_union", "jaccard")
 
 
 def minhash_join(
     signed: DataFrame, hash_count: int, threshold: float, other: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Pairs by ``estimate``, with no loss from banding. Every signature has ``hash_count`` values."""
-    sides = _sides(signed, other, lambda table: collapse(table, "signature", scope=scope))
+    """Pairs by ``estimate``, with no loss from banding. A signature not of ``hash_count`` values is an error."""
+    sides = _sides(signed, other, lambda table: collapse(_of_length(table, hash_count), "signature", scope=scope))
     return estimate_search(sides, hash_count, threshold).record_pairs("estimate")
 
 
@@ -43,9 +45,22 @@ def lsh_candidates(
 def lsh_matches(
     signed: DataFrame, settings: Settings, other: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Pairs that share a bucket and whose ``estimate`` reaches the threshold."""
-    sides = _sides(signed, other, lambda table: banded_signatures(table, settings, scope))
-    return banded_search(sides, settings).record_pairs("estimate")
+    """Pairs that share a bucket and whose ``estimate`` reaches the threshold.
+
+    A signature not of the settings' ``hash_count`` values is an error.
+    """
+
+    def banded(table: DataFrame) -> Copies:
+        return banded_signatures(_of_length(table, settings.hash_count), settings, scope)
+
+    return banded_search(_sides(signed, other, banded), settings).record_pairs("estimate")
+
+
+def _of_length(signed: DataFrame, length: int) -> DataFrame:
+    """The filters assume this length, and would miss pairs without notice if it were another."""
+    complaint = F.raise_error(F.format_string(f"the signature of %s does not have {length} values", "id"))
+    checked = F.when(F.size("signature") == length, F.col("signature")).otherwise(complaint)
+    return signed.withColumn("signature", checked)
 
 
 def _sides(table: DataFrame, other: DataFrame | None, collapsed: Callable[[DataFrame], Copies]) -> Sides:

@@ -7,7 +7,7 @@ from twinsift.functions.hashing import wrap_int32
 from twinsift.operators import buckets, joins
 from twinsift.operators.comparison import compare_methods
 from twinsift.operators.scoring import score_jaccard, score_minhash
-from twinsift.operators.signatures import usable_sets, usable_signatures
+from twinsift.operators.signatures import usable_signatures
 from twinsift.queries.inputs import pair_requests, shingled_records, signature_records, work_folder
 from twinsift.settings import Settings
 from twinsift.sources.store import Store
@@ -27,8 +27,7 @@ def score_pairs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of shingle sets with an exact similarity of at least 0.8."""
-    sets, _ = usable_sets(shingled_records(spark, data_dir))
-    return joins.jaccard_join(sets, 0.8)
+    return joins.jaccard_join(shingled_records(spark, data_dir), 0.8)
 
 
 def estimate_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
