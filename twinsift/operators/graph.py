@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> Staged:
         merged = moved.selectExpr("least(host_a, host_b) AS id_a", "greatest(host_a, host_b) AS id_b").distinct()
         remaining = stage_step(merged, step)
 
-    groups = stage(remaining.frame.coalesce(1).mapInArrow(per_partition(least_connected), "id string, group_id string"))
+    schema = remaining.frame.toDF("id", "group_id").schema
+    groups = stage(remaining.frame.coalesce(1).mapInArrow(per_partition(least_connected), schema))
     if not merges:
         return groups
     for merge in reversed(merges):

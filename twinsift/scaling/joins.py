@@ -30,12 +30,14 @@ def lookup(
     *,
     count_in: DataFrame | None = None,
     weight: str = "1",
+    skewed: bool = True,
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table that has few rows per key.
 
     A table measured as small is broadcast. Otherwise the busiest keys are salted: their rows are dealt over
     several partitions, each with a copy of the table's row. Finding those keys reads the key columns of ``rows``
     a second time, unless a cheaper frame to ``count_in`` is given, each of whose rows stands for ``weight`` rows.
+    A caller who knows that no key is busy says ``skewed=False`` and saves that pass.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -43,8 +45,8 @@ def lookup(
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), on, how)
 
-    hot_keys = _hot_keys(rows if count_in is None else count_in, on, weight)
-    if not hot_keys.rows:
+    hot_keys = _hot_keys(rows if count_in is None else count_in, on, weight) if skewed else None
+    if hot_keys is None or not hot_keys.rows:
         return rows.join(table.frame.hint("merge"), on, how)
 
     hot = F.broadcast(hot_keys.frame)
@@ -68,7 +70,7 @@ def lookup_both(pairs: DataFrame, left: Staged, right: Staged, key: str, how: st
         pairs = staged.frame
         if staged.select(f"{key}_a", f"{key}_b").fits_broadcast:
             # Few pairs name few rows, and the rest of a large table need not be shuffled.
-            named = F.broadcast(pairs.selectExpr(f"explode(array({key}_a, {key}_b)) AS {key}"))
+            named = F.broadcast(pairs.selectExpr(f"explode(array({key}_a, {key}_b)) AS {key}").distinct())
             left, right = (replace(side, frame=side.frame.join(named, key, "left_semi")) for side in (left, right))
     with_left = lookup(pairs, left.suffixed("_a"), [f"{key}_a"], how)
     return lookup(with_left, right.suffixed("_b"), [f"{key}_b"], how, count_in=pairs)

@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="twinsift-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -79,29 +79,38 @@ class Staged:
 def stage(frame: DataFrame, **measures: str) -> Staged:
     """Compute a frame now and checkpoint it. Each measure is a SQL aggregate over its rows."""
     shared_folder(frame.sparkSession)
-    fields = frame.schema.fields
-    sizes = ", ".join(f"zeroifnull(sum({_value_bytes(field)}))" for field in fields)
-    totals = {"rows": "count(*)", "sizes": f"array({sizes})", **measures}
-    summary = ", ".join(f"{total} AS {name}" for name, total in totals.items())
-    observed = frame.observe("staged", F.expr(f"struct({summary}) AS totals"))
+    observed = frame.observe("staged", _totals(frame, measures))
     stored = observed.checkpoint()
-    # An Observation would wait for a listener event instead, which a busy cluster may drop.
-    found = json.loads(observed._jdf.queryExecution().observedMetrics().apply("staged").json())["totals"]
-    return Staged(stored, found.pop("rows"), dict(zip(frame.columns, found.pop("sizes"))), found)
+    # An Observation would wait for a listener event instead, which slows a chain of many small steps.
+    found = json.loads(observed._jdf.queryExecution().observedMetrics().apply("staged").json())
+    return _measured(stored, found["totals"])
+
+
+def stage_table(frame: DataFrame, **measures: str) -> Staged:
+    """``stage`` for a wide result: as a Parquet table, which is compressed and can be read column by column."""
+    spark, observation = frame.sparkSession, Observation()
+    folder = scratch_folder(spark)
+    frame.observe(observation, _totals(frame, measures)).write.parquet(folder)
+    return _measured(spark.read.schema(frame.schema).parquet(folder), observation.get["totals"].asDict(recursive=True))
 
 
 def stage_step(frame: DataFrame, step: int, **measures: str) -> Staged:
     """``stage`` for one step of a loop.
 
     A checkpoint keeps the planner's size estimate, whose digits multiply with every self-join until planning
-    stalls. Every few steps the result is also written as a table, which starts the estimate afresh.
+    stalls. Every few steps the result is written as a table instead, which starts the estimate afresh.
     """
-    staged, spark = stage(frame, **measures), frame.sparkSession
-    if (step + 1) % _STEPS_PER_TABLE:
-        return staged
-    folder = scratch_folder(spark)
-    staged.frame.write.parquet(folder)
-    return replace(staged, frame=spark.read.schema(frame.schema).parquet(folder))
+    return stage(frame, **measures) if (step + 1) % _STEPS_PER_TABLE else stage_table(frame, **measures)
+
+
+def _totals(frame: DataFrame, measures: dict[str, str]) -> Column:
+    sizes = ", ".join(f"zeroifnull(sum({_value_bytes(field)}))" for field in frame.schema.fields)
+    totals = {"rows": "count(*)", "sizes": f"array({sizes})", **measures}
+    return F.expr(f"struct({', '.join(f'{total} AS {name}' for name, total in totals.items())}) AS totals")
+
+
+def _measured(stored: DataFrame, totals: dict[str, Any]) -> Staged:
+    return Staged(stored, totals.pop("rows"), dict(zip(stored.columns, totals.pop("sizes"))), totals)
 
 
 def _value_bytes(field: T.StructField) -> str:
