@@ -1,0 +1,53 @@
+"""Bloom filters that are built and probed with SQL functions alone.
+
+A key sets a few bits within one 64-bit word, so a probe reads one array element (Putze, Sanders and Singler, 2007).
+The array reaches the tasks as a scalar subquery, and never has more than ``MOST_WORDS`` elements.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from twinsift.scaling.staging import Staged, stage
+
+# 8 MB. A filter that would need more lets more strangers pass instead.
+MOST_WORDS = 2**20
+
+_BITS_SET = 4
+
+
+def filter_words(keys: DataFrame, count: int, bits_per_key: float, seed: int = 0) -> DataFrame:
+    """One row with the ``words`` of a filter over the column ``key``, which holds about ``count`` values."""
+    size = min(max(math.ceil(count * bits_per_key / 64), 1), MOST_WORDS)
+    index, mask = _slot(F.col("key"), F.lit(seed), F.lit(size))
+    blank = keys.sparkSession.range(0, size, numPartitions=1).selectExpr("id AS index", "0L AS mask")
+    words = blank.union(keys.select(index, mask)).groupBy("index").agg(F.bit_or("mask").alias("word"))
+    return stage(words.agg(F.expr("sort_array(collect_list(struct(index, word))).word AS words"))).frame
+
+
+def passes(words: Column, key: Column, seed: Column) -> Column:
+    """Whether the filter that was built with this seed may hold the key."""
+    index, mask = _slot(key, seed, F.size(words))
+    return words[index].bitwiseAND(mask) == mask
+
+
+def may_be_in(table: Staged, column: str, key: Column, bits_per_key: float = 16) -> Column:
+    """True for every key that occurs in the table's column, and for few others. Both must have the same type.
+
+    Testing this before a join keeps the rows without a partner out of the shuffle, whatever the table's size.
+    """
+    if table.rows * _BITS_SET > MOST_WORDS * 64:
+        return F.lit(True)
+    words = filter_words(table.select(key=column).frame, table.rows, bits_per_key)
+    return passes(words.scalar(), key, F.lit(0))
+
+
+def _slot(key: Column, seed: Column, size: Column) -> tuple[Column, Column]:
+    """The index of a key's word, and its bits there."""
+    place = F.xxhash64(seed, key)
+    choice = F.hash(place)
+    # A shift of a long counts only the low six bits of its distance.
+    bits = (F.call_function("shiftleft", F.expr("1L"), F.shiftright(choice, 6 * i)) for i in range(_BITS_SET))
+    return F.pmod(place, size), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
