@@ -59,7 +59,9 @@ def lookup(
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_both(pairs: DataFrame, left: Staged, right: Staged, key: str, how: str = "inner") -> DataFrame:
+def lookup_both(
+    pairs: DataFrame, left: Staged, right: Staged, key: str, how: str = "inner", *, skewed: bool = True
+) -> DataFrame:
     """Give each pair the row of ``left`` for ``<key>_a`` and that of ``right`` for ``<key>_b``, suffixed likewise."""
     if left.fits_broadcast and right.fits_broadcast:
         if max(left.bytes, right.bytes) > _BYTES_WORTH_SPREADING:
@@ -72,8 +74,8 @@ def lookup_both(pairs: DataFrame, left: Staged, right: Staged, key: str, how: st
             # Few pairs name few rows, and the rest of a large table need not be shuffled.
             named = F.broadcast(pairs.selectExpr(f"explode(array({key}_a, {key}_b)) AS {key}").distinct())
             left, right = (replace(side, frame=side.frame.join(named, key, "left_semi")) for side in (left, right))
-    with_left = lookup(pairs, left.suffixed("_a"), [f"{key}_a"], how)
-    return lookup(with_left, right.suffixed("_b"), [f"{key}_b"], how, count_in=pairs)
+    with_left = lookup(pairs, left.suffixed("_a"), [f"{key}_a"], how, skewed=skewed)
+    return lookup(with_left, right.suffixed("_b"), [f"{key}_b"], how, count_in=pairs, skewed=skewed)
 
 
 def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Staged | None:
