@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.llm.cross_entropy import cross_entropy_difference
 from twinsift.llm.decontamination import find_contamination
+from twinsift.llm.kernels.secret_spans import KNOWN_KINDS, RANDOM_KIND
+from twinsift.llm.near_duplicates import near_duplicate_groups
+from twinsift.llm.pieces import encode_pieces
+from twinsift.llm.quality import fit_quality, score_quality
+from twinsift.llm.rows import sparse_lookup
+from twinsift.llm.secret_scan import scan_secrets
 from twinsift.llm.sharding import shard_records, write_shards
-from twinsift.llm.tables import read_table
+from twinsift.llm.tables import is_held_out, piece_model_path, read_table, training_labels
+from twinsift.llm.top_k import quantized, top_inner_products
+from twinsift.llm.toxicity import fit_toxicity, score_toxicity
 from twinsift.llm.url_filter import judge_urls, rule_table
-from twinsift.scaling.staging import scratch_folder
+from twinsift.scaling.staging import scratch_folder, stage
 
 # Verdict, host and path.
 URL_RULES = [
@@ -21,6 +30,12 @@ URL_RULES = [
 _RECORD_OVERHEAD_BYTES = 16
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized("embedding", 1024))
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def document_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents as 40 shards of equal bytes, and list where each went, as read back from the files.
 
@@ -39,6 +54,12 @@ def document_shards(spark: SparkSession, data_dir: str, folder: str | None = Non
     )
 
 
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text again."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), piece_model_path(tokenizer_dir))
+    return encoded.select("doc_id", "n_tokens", "round_trips", "ids")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in a 13-word window of the benchmark, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -52,11 +73,60 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, judged at 0.3 (``predicted``) and at its language's own threshold (``toxic``)."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir, "toxic")))
+    return scored.select(*_prediction(0.3), "threshold", "toxic")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the number of secrets of each known form, a digest of their places, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, KNOWN_KINDS),
+        _digest(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM_KIND))).alias("base_sha256"),
+        F.array_join(listed(F.col("secrets")), ",").alias("spans"),
+        count(RANDOM_KIND),
+    )
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a similarity of 0.85 in five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict under ``URL_RULES``. A page that no rule fits is allowed."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def entropy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document is like those labelled as good than like the corpus; lower is more."""
+    good = training_labels(spark, data_dir, "quality").where("label = 1").selectExpr("doc_id AS key", "TRUE AS good")
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id AS key", "text")
+    marked = sparse_lookup(docs, stage(good.distinct())).withColumnRenamed("key", "doc_id")
+    return cross_entropy_difference(marked, F.col("good"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, judged at 0.7."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs, training_labels(spark, data_dir, "quality"))).select(_prediction(0.7))
+
+
+def _prediction(threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted]
+
+
 def _digest(texts: Column) -> Column:
     return F.sha2(F.array_join(texts, ","), 256)

@@ -1,4 +1,6 @@
-"""The tables of a training corpus and their schemas."""
+"""The inputs of the ready-made jobs: the tables of a corpus folder, and the tokenizer."""
+
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,3 +27,8 @@ def is_held_out() -> Column:
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and ``label``, for the labels in one column that may be learned from."""
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def piece_model_path(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
