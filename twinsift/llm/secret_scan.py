@@ -99,7 +99,7 @@ def _decoys(text: Column) -> Column:
 def _cutoff(tokens: Counter, decoys: Counter, rate: float) -> int | None:
     """The greatest surprise whose p-value is within the rate times the share of the tokens that it lets in."""
     levels = range(_REJECTED_SURPRISE + 1)
-    admitted, lucky = (accumulate(counts[level] for level in levels) for counts in (tokens, decoys))
+    admitted, lucky = (accumulate([counts[level] for level in levels]) for counts in (tokens, decoys))
     passing = (
         level
         for level, finds, decoy_finds in zip(levels, admitted, lucky)
