@@ -8,9 +8,11 @@ from twinsift.llm.kernels.convnet import PADDING, ConvNet, Design, Sequences
 from twinsift.llm.kernels.texts import AT_PUNCTUATION, Words, by_portions, utf8
 
 _WORD_DESIGN = Design(
-    dimensions=8, widths=(1, 2, 3) * 4, chunk=64, overlap=0, averaged=False, steps=500, embedding_rate=1.0
+    dimensions=8, widths=(1, 2, 3) * 4, chunk=64, overlap=0, mean_dropout=0.2, embedding_rate=0.3, rate=0.01
+)
+_BYTE_DESIGN = Design(
+    dimensions=8, widths=(5,) * 16, chunk=256, overlap=32, mean_dropout=0.0, embedding_rate=1.0, rate=0.02
 )
-_BYTE_DESIGN = Design(dimensions=8, widths=(5,) * 16, chunk=256, overlap=32, averaged=True, steps=300, embedding_rate=1.0)
 
 # The punctuation blocks beyond ASCII: Latin-1 signs, general punctuation and CJK symbols.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -20,6 +22,9 @@ _STEM_BYTES = 6
 
 _HASH_SLOTS = 2**20
 
+# A word's evidence is smoothed by so many uses under the rarer label, and lowered by so many standard errors.
+_PRIOR_USES, _STANDARD_ERRORS = 0.3, 2.5
+
 
 class TextClassifier:
     """A network with its way of reading texts."""
@@ -57,8 +62,8 @@ class WordClassifier(TextClassifier):
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> None:
         hashes, offsets = _hashed_words(texts)
-        distinct = [np.unique(hashes[start:end]) for start, end in zip(offsets, offsets[1:])]
-        known, texts_with = np.unique(np.concatenate(distinct), return_counts=True)
+        counted = [np.unique(hashes[start:end], return_counts=True) for start, end in zip(offsets, offsets[1:])]
+        known, texts_with = np.unique(np.concatenate([own for own, _ in counted]), return_counts=True)
         known, texts_with = known[texts_with > 1], texts_with[texts_with > 1]
         by_frequency = np.argsort(texts_with, kind="stable")
         self._owners = np.concatenate(([np.uint64(0)], known[by_frequency]))
@@ -66,11 +71,15 @@ class WordClassifier(TextClassifier):
         np.maximum.at(self._symbols, _slots(self._owners), np.arange(len(self._owners), dtype=np.int32))
 
         embeddings = np.random.default_rng(1).normal(scale=0.01, size=(len(self._owners), _WORD_DESIGN.dimensions))
-        counts = np.zeros((2, len(self._owners)))
-        for label, own in zip(labels, distinct):
-            counts[label, self._looked_up(own)] += 1
-        embeddings[PADDING + 1 :, 0] = _evidence(counts, np.bincount(labels))[PADDING + 1 :]
+        users, uses = np.zeros((2, 2, len(self._owners)))
+        for label, (own, repeats) in zip(labels, counted):
+            users[label, self._looked_up(own)] += 1
+            uses[label, self._looked_up(own)] += 1 + np.log2(repeats)
+        embeddings[PADDING + 1 :, 0] = _evidence(users, uses, np.bincount(labels))[PADDING + 1 :]
         self.network = ConvNet(_WORD_DESIGN, embeddings)
+        # At first every filter looks for that evidence, and speaks for label 1.
+        first_taps = self.network.filters[:, :: _WORD_DESIGN.dimensions]
+        first_taps[:], self.network.output[:] = np.abs(first_taps), 0.3
         self.network.fit(Sequences(self._looked_up(hashes), offsets), labels, positive_share)
 
     def sequences(self, texts: pa.Array) -> Sequences:
@@ -92,12 +101,13 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes & (_HASH_SLOTS - 1)).view(np.int64)
 
 
-def _evidence(texts_with: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """How surely each word is more frequent under label 1: its log ratio less that ratio's standard error.
+def _evidence(users: np.ndarray, uses: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A lower confidence bound on the log ratio of each word's uses per text under label 1 and under label 0.
 
     Starting one dimension of the embeddings there (Wang and Manning, 2012) points the pooling at the telling words,
     which it would not find by chance among the hundreds in each of a few examples.
     """
-    smoothed = texts_with + texts[:, None] / texts.min()
-    log_ratio = np.log(smoothed[1] / texts[1]) - np.log(smoothed[0] / texts[0])
-    return np.maximum(log_ratio - np.sqrt((1 / smoothed).sum(axis=0)), 0)
+    prior = _PRIOR_USES * texts[:, None] / texts.min()
+    rates = (uses + prior) / texts[:, None]
+    standard_error = np.sqrt((1 / (users + prior)).sum(axis=0))
+    return np.maximum(np.log(rates[1] / rates[0]) - _STANDARD_ERRORS * standard_error, 0)

@@ -1,5 +1,6 @@
 """A one-layer convolutional network over sequences of symbols, with max pooling (Kim, 2014)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,8 @@ PADDING = 0
 # Positions convolved at a time: few enough that the working arrays stay in the processor's cache.
 _POSITIONS_PER_BLOCK = 4096
 
-_TEXTS_PER_STEP = 32
+# Training draws each example so many times on average, in steps of so many texts, but takes no fewer steps than this.
+_EPOCHS, _TEXTS_PER_STEP, _FEWEST_STEPS = 3, 32, 200
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class Design:
         widths: For each filter, the number of positions that it sees.
         chunk: A text is covered by chunks of so many positions, and each filter is max-pooled in each chunk.
         overlap: The positions that neighbouring chunks share.
-        averaged: Whether the output also weighs each filter's mean over the chunks, besides its maximum.
-        steps: The number of gradient steps.
+        mean_dropout: The output weighs each filter's maximum and its mean over the chunks. The means are hidden in
+            this share of the examples, which teaches the network to judge a long text by one short passage.
         embedding_rate: The step size for embeddings. They learn by plain gradient descent, under which a symbol that
             recurs moves far and one that is seen once does not.
         rate: The step size for all other weights, which learn by Adam.
@@ -44,10 +46,9 @@ class Design:
     widths: tuple[int, ...]
     chunk: int
     overlap: int
-    averaged: bool
-    steps: int
+    mean_dropout: float
     embedding_rate: float
-    rate: float = 0.02
+    rate: float
 
 
 class ConvNet:
@@ -68,22 +69,25 @@ class ConvNet:
 
     def probabilities(self, texts: Sequences) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        starts, limits, counts = self._chunks(texts.offsets[:-1], texts.offsets[1:])
-        peaks = [responses.max(axis=2).T for _, responses in self._convolved(texts, starts, limits)]
-        return self._combined(np.concatenate(peaks), counts)[2]
+        return _logistic(self._logits(texts))
 
     def fit(self, texts: Sequences, labels: np.ndarray, positive_share: float) -> None:
         """Minimise the log loss, with the two labels weighted as in a population of that share of ones."""
         random, half = np.random.default_rng(0), _TEXTS_PER_STEP // 2
         classes = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
         weights = np.repeat([1 - positive_share, positive_share], half) / half
-        self.intercept[:] = np.log(positive_share / (1 - positive_share))
+        # Halfway between the two labels' examples, the untrained network should give the prior odds.
+        untrained = self._logits(texts)
+        halfway = np.mean([untrained[members].mean() for members in classes])
+        self.intercept += np.log(positive_share / (1 - positive_share)) - halfway
         dense = self.filters, self.biases, self.output, self.intercept
         moments = [np.zeros((2, *each.shape)) for each in dense]
-        for step in range(1, self.design.steps + 1):
+        steps = max(_EPOCHS * len(labels) // _TEXTS_PER_STEP, _FEWEST_STEPS)
+        for step in range(1, steps + 1):
             batch = np.concatenate([random.choice(members, half) for members in classes])
-            slopes, symbols, embedding_slopes = self._gradients(texts, batch, labels[batch], weights)
-            pace = min(1.0, 2 - 2 * (step - 1) / self.design.steps)
+            with_means = random.random(len(batch)) >= self.design.mean_dropout
+            slopes, symbols, embedding_slopes = self.gradients(texts, batch, labels[batch], weights, with_means)
+            pace = min(1.0, 2 - 2 * (step - 1) / steps)
             np.subtract.at(self.embeddings, symbols, pace * self.design.embedding_rate * embedding_slopes)
             for values, slope, (mean, square) in zip(dense, slopes, moments):
                 mean += 0.1 * (slope - mean)
@@ -91,6 +95,11 @@ class ConvNet:
                 spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
                 values -= pace * self.design.rate * mean / (1 - 0.9**step) / spread
 
+    def _logits(self, texts: Sequences) -> np.ndarray:
+        starts, limits, counts = self._chunks(texts.offsets[:-1], texts.offsets[1:])
+        peaks = [responses.max(axis=2).T for _, responses in self._convolved(texts, starts, limits)]
+        return self._combined(np.concatenate(peaks), counts, 1 / counts)[2]
+
     def _chunks(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each chunk starts, where its text starts and ends, and the number of chunks of each text."""
         stride = self.design.chunk - self.design.overlap
@@ -101,7 +110,7 @@ class ConvNet:
         chunk_starts = np.minimum(np.repeat(firsts, counts) + stride * places_within(counts), last)
         return chunk_starts, np.repeat(np.stack((starts, ends), axis=1), counts, axis=0), counts
 
-    def _convolved(self, texts: Sequences, starts: np.ndarray, limits: np.ndarray):
+    def _convolved(self, texts: Sequences, starts: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yields the symbols of a few chunks, and their responses by filter, chunk and position."""
         source = texts.symbols if len(texts.symbols) else np.full((1, texts.symbols.shape[1]), PADDING)
         length, dimensions = self.design.chunk, self.design.dimensions
@@ -120,15 +129,16 @@ class ConvNet:
         first, *others = (self.embeddings.take(column, axis=0) for column in np.moveaxis(symbols, -1, 0))
         return sum(others, first)
 
-    def _combined(self, peaks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The activations of each chunk, their maxima and means in each text, and each text's probability."""
+    def _combined(self, peaks: np.ndarray, counts: np.ndarray, chunk_shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The activations of each chunk, their maxima and means in each text, and each text's log odds."""
         active, firsts = np.maximum(peaks + self.biases, 0), offsets_of(counts)[:-1]
-        means = np.add.reduceat(active, firsts) / counts[:, None] * self.design.averaged
+        means = np.add.reduceat(active, firsts) * chunk_shares[:, None]
         features = np.stack((np.maximum.reduceat(active, firsts), means), axis=1)
-        logits = (features * self.output).sum(axis=(1, 2)) + self.intercept
-        return active, features, np.exp(-np.logaddexp(0, -logits))
+        return active, features, (features * self.output).sum(axis=(1, 2)) + self.intercept
 
-    def _gradients(self, texts: Sequences, batch: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+    def gradients(
+        self, texts: Sequences, batch: np.ndarray, labels: np.ndarray, weights: np.ndarray, with_means: np.ndarray
+    ) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
         """The slopes of the dense weights; the symbols under each filter's peaks, and those of their embeddings."""
         starts, limits, counts = self._chunks(texts.offsets[batch], texts.offsets[batch + 1])
         peaks, seen = [], []
@@ -136,13 +146,13 @@ class ConvNet:
             places = responses.argmax(axis=2).T[:, :, None] + np.arange(self._reach)
             seen.append(symbols[np.arange(len(symbols))[:, None, None], places])
             peaks.append(responses.max(axis=2).T)
-        active, features, probabilities = self._combined(np.concatenate(peaks), counts)
-        errors = (probabilities - labels) * weights
+        active, features, logits = self._combined(np.concatenate(peaks), counts, with_means / counts)
+        errors = (_logistic(logits) - labels) * weights
 
         text = np.repeat(np.arange(len(batch)), counts)
         is_top = active == features[text, 0]
         share_of_top = is_top / np.add.reduceat(is_top, offsets_of(counts)[:-1], dtype=np.int64)[text]
-        through = share_of_top * self.output[0] + self.output[1] / counts[text, None]
+        through = share_of_top * self.output[0] + self.output[1] * (with_means / counts)[text, None]
         chunk_slopes = errors[text, None] * through * (active > 0)
         chunks, filters = np.nonzero(chunk_slopes)
         slopes, symbols = chunk_slopes[chunks, filters, None].astype(np.float32), np.concatenate(seen)[chunks, filters]
@@ -150,3 +160,7 @@ class ConvNet:
         filter_slopes = ((filters == np.arange(len(self.filters))[:, None]) * slopes.T) @ inputs * self._taps
         dense = filter_slopes, chunk_slopes.sum(axis=0), np.tensordot(errors, features, 1), errors.sum(keepdims=True)
         return dense, symbols, (slopes * self.filters[filters]).reshape(-1, self._reach, 1, self.design.dimensions)
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
