@@ -6,7 +6,7 @@ Each public function is named after its query, and takes the query's rows and th
 import math
 from statistics import fmean
 
-from tests.brute_force import all_pairs, grouped, runs, words
+from tests.brute_force import all_pairs, grouped, runs, shingles, text_sets, words
 
 
 def _run_sets(bodies, size=3):
@@ -88,3 +88,12 @@ def choose_pairs_for_review(rows, tables):
     assert all(a < b and {a, b} not in judged for _, a, b, *_ in rows)
     named = [key for _, a, b, *_ in rows for key in (a, b)]
     assert len(set(named)) == len(named) and set(named) <= set(tables.sets)
+    assert all(math.isclose(doubt, 1 - abs(2 * probability - 1)) for *_, probability, doubt in rows)
+
+    # Short of the budget, every pair of distinct texts that shares a bucket must be reviewed or have a text taken.
+    folded = text_sets({key: (body or "").lower() for key, body in tables.bodies.items()})
+    content = {key: (folded[key], tables.sets[key], shingles(words(tables.bodies[key].lower()), 1)) for key in folded}
+    settled = {frozenset(content[key] for key in pair) for pair in judged if pair <= content.keys()}
+    free = {key: found for key, found in folded.items() if content[key] not in {content[other] for other in named}}
+    left = [{content[p.a], content[p.b]} for p in all_pairs(free) if p.buckets(100, 2)]
+    assert len(rows) == 200 or all(len(pair) == 1 or pair in settled for pair in left)

@@ -5,6 +5,7 @@ import pytest
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import TIGHT_LIMITS, new_session
 from twinsift.session import local_builder
+from twinsift.sources.keyed import KeyedTable
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,14 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def lookups(monkeypatch):
+    """The result of every lookup in a keyed table that the test has caused."""
+    results, matching = [], KeyedTable.matching
+    monkeypatch.setattr(KeyedTable, "matching", lambda *arguments: results.append(matching(*arguments)) or results[-1])
+    return results
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

@@ -158,6 +158,11 @@ class Expected(Tables):
     def loose_match_report(self):
         return self.corpus_report(size=2, threshold=0.15, count=20, band_size=3)
 
+    def pattern_separator_report(self):
+        split = [(line, re.findall("[^ \t]+", line)) for line, _ in self.lines()]
+        usable = grouped((pieces[0], (line, " ".join(pieces))) for line, pieces in split if len(pieces) > 3)
+        return self.corpus_report(lines=[(min(lines)[1], " ") for lines in usable.values()])
+
     def similar_variants(self):
         sets = line_sets(self.lines())
         copies = grouped((found, key) for key, found in sets.items())
@@ -269,6 +274,9 @@ class Expected(Tables):
 
         return [(request, a, b, *scores(a, b)) for request, a, b in self.requests("signature_records")]
 
+    def verify_candidate_pairs(self):
+        return [(*row[:3], row[5]) for row in self.score_pairs_estimate() if (row[5] or 0) >= 0.7]
+
     def jaccard_join(self):
         return [(p.a, p.b, p.shared, p.union, p.jaccard) for p in all_pairs(self.usable_sets) if p.jaccard >= 0.8]
 
@@ -309,6 +317,28 @@ class Expected(Tables):
         )
         return [(*bucket, len(ids), min(ids), max(ids)) for bucket, ids in buckets.items() if len(ids) > 1]
 
+    def lsh_custom_hash_matches(self):
+        def band_hash(j, band):
+            return reduce(lambda so_far, value: signed(31 * so_far + value, 32), band[: j % 4] + band[j % 4 + 1 :], j)
+
+        full = {key: values for key, values in self.whole_signatures.items() if len(values) == 100}
+        banded = {key: [band_hash(*band) for band in enumerate(cut(values, 4))] for key, values in full.items()}
+        counted = [
+            (a, b, equal_positions(banded[a], banded[b]), equal_positions(full[a], full[b]))
+            for a, b in combinations(sorted(full), 2)
+        ]
+        return [(a, b, n_bands, equal / 100, equal >= 70) for a, b, n_bands, equal in counted if n_bands]
+
+    def patchwork_sources(self):
+        for key, whole in self.submission_sets.items():
+            uncovered = whole
+            for place in range(1, len(self.sets) + 1):
+                source = min(self.sets, key=lambda other: (-len(self.sets[other] & uncovered), other))
+                new, uncovered = uncovered & self.sets[source], uncovered - self.sets[source]
+                if 100 * len(new) < 15 * len(whole):
+                    break
+                yield key, place, source, len(new), len(whole & self.sets[source]), 1 - len(uncovered) / len(whole)
+
     def score_article_pairs(self):
         def scores(a, b):
             if a not in self.sets or b not in self.sets:

@@ -62,7 +62,7 @@ def test_merges_sign_only_changed_texts_and_ignore_late_and_repeated_changes(spa
     assert rows_of(index.probe(texts(spark, s=ONE))) == [("s", 1, 1, "kept", 1.0)]
 
     index.compact()
-    assert rows_of(index.store.read("bands")) == band_entries(kept=ONE, edited=OTHER)
+    assert rows_of(index.store.read("bands").drop("weight")) == band_entries(kept=ONE, edited=OTHER)
     assert not index.merge(late)
 
 

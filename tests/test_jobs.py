@@ -10,7 +10,7 @@ from tests.expected import Expected
 from tests.support import frame, rows_of, text_of
 from twinsift import HashFamily, Settings, Store
 from twinsift.cli import main
-from twinsift.operators.signatures import stored_family
+from twinsift.operators.signatures import stored_families, stored_min_hashes
 from twinsift.plans.reports import corpus_pairs, search_each_corpus, store_similar_pairs
 from twinsift.plans.resumable import STAGES, ResumableRun
 from twinsift.plans.saved_runs import run_saved_settings
@@ -38,7 +38,7 @@ def test_the_report_command_stores_report_parameters_and_coefficients(spark, cor
     store = Store(spark, tmp_path / "out")
     parameters = json.loads(Path(store.path("parameters"), "parameters.json").read_text())
     assert parameters == vars(Settings(0.5, 2, 20, 3, True)) | {"input": corpus, "write_coefficients": True}
-    assert stored_family(store.read("coefficients")) == (list(range(20)), HashFamily.seeded(20))
+    assert list(stored_families(store.read("coefficients"))) == [(list(range(20)), HashFamily.seeded(20))]
 
 
 @pytest.mark.parametrize(
@@ -55,6 +55,24 @@ def test_the_report_command_rejects_bad_arguments(arguments, complaint, capsys):
     assert complaint in capsys.readouterr().err
 
 
+def test_the_report_command_takes_a_pattern_as_separator(spark, corpus, tmp_path, capsys):
+    Path(corpus, "tabs.txt").write_text("d5\tw x\t y\tz")
+    settings = ["1", "3", "20", "2", "false", "false", "false", "--regex", "true", "--output", f"{tmp_path}/out"]
+    main(["report", corpus, r"[ \t]+", *settings], spark)
+    assert [line[:5] for line in text_of(capsys.readouterr().out.strip())[2:-1]] == ["d1,d2", "d4,d5"]
+    assert Store(spark, tmp_path / "out").properties.items() >= {"separator": r"[ \t]+", "regex": True}.items()
+    with pytest.raises(ValueError, match="not a valid regular expression"):
+        main(["report", corpus, "[ ", *settings], spark)
+
+
+def test_a_stored_family_of_several_blocks_signs_as_one(spark):
+    coefficients = [(3 * i, a, b) for i, (a, b) in enumerate(brute_force.coefficients(7))]
+    sets = frame(spark, "id string, shingles array<int>", [("a", [1, -5, 2**31 - 1]), ("none", None)])
+    found = stored_min_hashes(sets, frame(spark, SCHEMAS["hash_coefficients"], coefficients[::-1]), block_size=3)
+    signature = brute_force.signature(frozenset({1, -5, 2**31 - 1}), 7)
+    assert rows_of(found) == [("a", 3 * i, value) for i, value in enumerate(signature)]
+
+
 def test_the_query_command_stores_the_result_and_what_was_set_aside(spark, odd_dir, tmp_path):
     main(["query", "lsh_matches", odd_dir, "--output", str(tmp_path)], spark)
     assert rows_of(Store(spark, tmp_path).read("result")) == Expected(odd_dir).lsh_matches()
@@ -100,11 +118,18 @@ def test_saved_runs_each_get_a_report_or_a_reason(spark, tmp_path):
     run_saved_settings(frame(spark, SCHEMAS["run_settings"], saved), lines, str(tmp_path))
 
     store, found = Store(spark, tmp_path), [("d1", "d2", None, None, 1.0)]
-    reports = {path.name: text_of(str(path)) for path in Path(store.path("reports")).iterdir()}
+    reports = {path.name: text_of(str(path)) for path in Path(store.path("reports")).glob("run_id=*")}
     assert reports == {f"run_id={n}": brute_force.report_lines(rows) for n, rows in ((1, found), (2, found), (3, []))}
     assert rows_of(store.read("rejected")) == [(4, "band_size must be at least 1, not 0"), (5, "corpus is missing")]
 
 
+def test_a_list_of_saved_runs_may_have_any_length(spark, tmp_path):
+    saved = frame(spark, SCHEMAS["run_settings"], [(n, "a", " ", 1.0, 3, 50, 2, False, False) for n in range(1001)])
+    pairs = run_saved_settings(saved, frame(spark, CORPUS_LINES, [("a", line) for line in LINES]), str(tmp_path))
+    assert rows_of(pairs) == [(n, "d1", "d2", None, None, 1.0) for n in range(1001)]
+    assert len(list(Path(Store(spark, tmp_path).path("reports")).glob("run_id=*"))) == 1001
+
+
 def test_a_staged_run_redoes_only_what_is_unfinished_or_out_of_date(spark, corpus, tmp_path):
     def attempt(**settings):
         return ResumableRun(spark, corpus, f"{tmp_path}/stages", Settings(**settings))

@@ -8,6 +8,9 @@ from pyspark.errors import SparkRuntimeException
 from tests import brute_force
 from tests.support import assert_same_rows, frame, new_session, rows_of
 from twinsift import Settings, compare_methods, find_similar, jaccard_join, lsh_matches, minhash_join, tokenize
+from twinsift.operators import blocking
+from twinsift.operators.copies import Sides, collapse
+from twinsift.operators.search import jaccard_search
 
 SETS = "id string, shingles array<int>"
 SIGNED = "id string, signature array<int>"
@@ -30,6 +33,23 @@ def test_jaccard_join_misses_nothing(spark, threshold):
     assert_same_rows(rows_of(jaccard_join(set_table(spark, sets), threshold)), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.15, 0.55, 1])
+def test_couples_of_common_words_miss_nothing(spark, monkeypatch, threshold):
+    monkeypatch.setattr(blocking, "_COMMON_WORD", 34)
+    monkeypatch.setattr(blocking, "_LONGEST_COUPLED_PREFIX", 6)
+    sets = random_sets(1) | {"twin": random_sets(1)["7"], "one": frozenset([3]), "two": frozenset([3, 4])}
+    search = jaccard_search(Sides(collapse(set_table(spark, sets), "shingles")), threshold, single_words="TRUE")
+    expected = [(p.a, p.b, p.jaccard) for p in brute_force.all_pairs(sets) if p.jaccard >= threshold]
+    assert_same_rows(rows_of(search.record_pairs("jaccard")), expected)
+
+
+def test_matches_under_plugged_in_band_hashes(spark):
+    signed = frame(spark, SIGNED, [("a", [1, 2, 3, 4]), ("b", [1, 0, 3, 0]), ("c", [0, 2, 0, 4]), ("d", [1, 7, 7, 7])])
+    settings, by_first_value = Settings(threshold=0.5, hash_count=4, band_size=2), [lambda band: band[0]] * 2
+    assert rows_of(lsh_matches(signed, settings)) == []
+    assert rows_of(lsh_matches(signed, settings, band_hash=by_first_value)) == [("a", "b", 0.5)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "2k", "1m"])
 def test_jaccard_join_of_a_small_table_with_a_large_one(spark, broadcast_limit):
     session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})

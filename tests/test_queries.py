@@ -15,7 +15,13 @@ from twinsift.queries.sql import stated_queries, statement
 QUERIES = all_queries()
 
 # These only bind other settings to a job that another query already takes down every path.
-SAME_JOB = {"lsh_only_report", "estimate_report", "wide_band_report", "word_set_report", "long_signature_report"}
+SAME_JOB = {
+    "lsh_only_report",
+    "estimate_report",
+    "wide_band_report",
+    "long_signature_report",
+    "pattern_separator_report",
+}
 
 ON_SAMPLES = [
     "similarity_report",

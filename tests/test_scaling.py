@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, new_session, rows_of
 from twinsift import Settings
-from twinsift.analysis import matches, provenance, stories, tuning
+from twinsift.analysis import matches, provenance, sketches, stories, tuning
 from twinsift.analysis.texts import copies_of, sets_of, signatures_of
-from twinsift.operators.blocking import all_candidates, by_bucket
+from twinsift.operators.blocking import all_candidates, by_bucket, by_jaccard
 from twinsift.operators.comparison import method_search
-from twinsift.operators.copies import Sides
+from twinsift.operators.copies import Sides, collapse
 from twinsift.operators.graph import connected_components
-from twinsift.operators.grouping import less_similar_than, matched_on_left, spanning_links
+from twinsift.operators.grouping import matched_on_left, spanning_links
 from twinsift.operators.search import banded_search, banded_signatures, jaccard_search
 from twinsift.queries.inputs import pair_requests
 from twinsift.scaling.joins import crowded_keys, lookup, tiled_join
+from twinsift.scaling.limits import task_count
 from twinsift.scaling.ordering import first_rows, running_totals
 from twinsift.scaling.staging import shared_folder, stage
 
@@ -116,14 +117,6 @@ def test_a_flood_of_near_copies_is_grouped_with_few_links(cluster):
     assert rows_of(connected_components(links.frame).frame.groupBy("group_id").count()) == [("0", 600)]
 
 
-def test_pairs_known_to_be_too_similar_are_not_compared(cluster):
-    ending = f"IF(n = 0, {words('n', 30)}, STRING(n))"
-    search = jaccard_search(Sides(copies_of(texts(cluster, 400, f"{NOTICE} || ' ' || {ending}"), Settings())), 0.5)
-    narrowed = less_similar_than(search, 0.8)
-    assert narrowed.variant_pairs().count() == 399
-    assert all_candidates(narrowed.blockings).count() < 3 * 400
-
-
 def test_a_flood_in_two_tables_is_linked_with_few_pairs(cluster):
     left, right = (texts(cluster, 300, NOTICE + f" || ' {end}' || n") for end in ("left", "right"))
     right = right.withColumn("id", F.concat(F.lit("r"), "id"))
@@ -132,6 +125,36 @@ def test_a_flood_in_two_tables_is_linked_with_few_pairs(cluster):
     assert matched_on_left(search).count() == 300
 
 
+def test_a_flood_of_submissions_is_settled_against_the_leaders_of_its_buckets(cluster):
+    long_notice, settings = words("'notice'", 100), Settings(wide_hashes=True)
+    floods = (sets_of(texts(cluster, 300, f"{long_notice} || ' {end}' || n"), settings) for end in ("left", "right"))
+    sides = Sides(*(collapse(sets, "shingles", bands=settings.bands(settings.signature())) for sets in floods))
+    offers = rows_of(sketches.source_offers(sides, 0.3, slack=0.05).select("node_a"))
+    assert len(set(offers)) == 300 and len(offers) <= 3 * 300
+
+
+def test_only_the_best_neighbours_in_a_flood_are_stored(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(matches, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    assert matches.nearest_neighbours(texts(spark, 150, NOTICE + " || ' number' || n"), Settings(), 5).count() == 750
+    assert max(each.rows for each in staged) <= 6 * 150
+
+
+def test_common_words_key_a_block_only_in_couples(spark):
+    common = "array_join(transform(sequence(1, 40), i -> STRING(pmod(hash(n DIV 2, i), 400))), ' ') || ' only' || n"
+    sides = Sides(copies_of(texts(spark, 3000, common), Settings(shingle_size=1)))
+
+    def joined_rows(blocks):
+        return tiled_join(blocks.left, blocks.right, blocks.on, blocks.crowded).where(blocks.condition).count()
+
+    assert joined_rows(by_jaccard(sides, 0.8, single_words="TRUE")) < joined_rows(by_jaccard(sides, 0.8)) / 3
+    assert jaccard_search(sides, 0.8, single_words="TRUE").variant_pairs().count() == 1500
+
+
+def test_more_pairs_get_more_tasks(cluster):
+    assert [task_count(cluster.range(0), pairs) for pairs in (0, 1e6, 2e9)] == [TASKS, TASKS, 100]
+
+
 def test_buckets_crowded_by_boilerplate_are_not_paired_off(cluster):
     signed = signatures_of(texts(cluster, 600, words("n", 20) + " || ' ' || " + words("'footer'", 40)), Settings())
     sides = Sides(banded_signatures(signed, Settings()))

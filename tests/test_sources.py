@@ -27,6 +27,14 @@ def test_written_lines_read_back_unchanged(spark, odd_dir, tmp_path, line_ending
     assert rows_of(read_lines(spark, str(tmp_path), "corpus")) == rows_of(lines)
 
 
+@pytest.mark.parametrize("folder_col", [None, "corpus"])
+def test_lines_with_a_byte_order_mark_need_no_files_of_their_own(spark, tmp_path, folder_col):
+    marked = spark.range(0, 200, numPartitions=2).selectExpr("STRING(id % 2) AS corpus", "'\ufeff' || id AS line")
+    write_lines(marked, str(tmp_path), folder_col)
+    assert rows_of(read_lines(spark, str(tmp_path))) == rows_of(marked.select("line"))
+    assert len(list(tmp_path.rglob("part-*"))) <= 4
+
+
 def put(store, how, rows, **properties):
     with how(store, **properties) as draft:
         draft.write("table", frame(store.spark, ROWS, rows))

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import frame, rows_of
+from tests.support import frame, new_session, rows_of
 from twinsift import Settings, Store
 from twinsift.plans.index import SignatureIndex
 from twinsift.sources.files import Folder
@@ -78,7 +78,7 @@ def test_pairs_form_across_batches_in_any_order_and_late_rows_are_set_aside_once
     deliver(submission("s1"), submission("late", delay=25), submission("far", hours=500))
     again = deliver(submission("s1"), submission("late", delay=25), submission("s0", hours=24, delay=-24))
     catch_up(pair_recent(again, store, Settings()))
-    assert len(store.commits()) == 2
+    assert store.newest().number == 2
     assert rows_of(store.read("pairs")) == [("s0", "s1", 1.0, 86_400)]
     assert rows_of(store.read("set_aside").select("id", "reason")) == [("late", "too_late")]
 
@@ -89,6 +89,22 @@ def test_a_burst_builds_up_over_restarts(store, deliver):
         assert rows_of(current_bursts(store).select("n_submissions", "first_id")) == sizes
 
 
+def test_state_and_work_stay_flat_over_many_batches_and_a_repeat_after_two_weeks_counts_once(spark, tmp_path, lookups):
+    session = new_session(spark, {"spark.twinsift.shards": "2", "spark.twinsift.commitsBeforeCompaction": "3"})
+    store, days = Store(session, tmp_path / "store"), range(0, 20, 2)
+    for day in (*days, 0):
+        rows = [submission(f"{day}-{n}", hours=24 * day) for n in range(3)]
+        frame(session, SCHEMAS["submissions"], rows).coalesce(1).write.parquet(f"{tmp_path}/landing", mode="append")
+    arriving = arriving_submissions(session, f"{tmp_path}/landing", files_per_batch=1)
+    query = watch_buckets(arriving, store, Settings(band_size=100), least_size=3).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert rows_of(current_bursts(store).select("n_submissions")) == [(3,)] * len(days)
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    assert all(len(parts) <= 2 * 3 for parts in store.newest().parts.values())
+    assert len(lookups) == 2 * len(days) and max(found.count() for found in lookups) == 3
+
+
 def test_only_a_lesser_line_replaces_a_signature(spark, store, tmp_path):
     (tmp_path / "landing").mkdir()
     for name, text in (("first", "d1 m m m\nd2 m m m\nd3 x"), ("second", "d1 a a a a\nd2 z z z z\n ")):
@@ -96,6 +112,7 @@ def test_only_a_lesser_line_replaces_a_signature(spark, store, tmp_path):
         catch_up(sign_lines(arriving_lines(spark, f"{tmp_path}/landing"), store, Settings()))
     assert rows_of(current_signatures(store).select("id", "n_words")) == [("d1", 4), ("d2", 3)]
     assert rows_of(store.read("quarantine")) == [(" ", "no_id"), ("d3 x", "too_short")]
+    assert store.history("signatures").where("id = 'd2'").count() == 1
 
 
 def test_a_store_written_by_another_stream_is_refused(store, deliver):

@@ -51,13 +51,15 @@ def nearest_neighbours(texts: DataFrame, settings: Settings, count: int) -> Data
     """Each text's ``count`` best matches: ``id``, ``place``, ``neighbour_id``, ``jaccard``. Ties go to the least id.
 
     All copies of a text have one ranking, apart from themselves. So a variant keeps one more than ``count``,
-    and of a neighbouring variant only that many ids can ever place.
+    and only that many neighbouring variants, and that many ids of each, can ever place.
     """
     copies = copies_of(texts, settings)
     least_ids = first_rows(copies.members.frame, ["content"], ["id"], count + 1)
     contenders = stage(least_ids.selectExpr("content AS content_b", "id AS neighbour_id"))
-    near = both_ways(jaccard_search(Sides(copies), settings.threshold).variant_pairs(), ["content"], "jaccard")
-    offers = lookup(stage(near).frame, contenders, ["content_b"])
+    pairs = jaccard_search(Sides(copies), settings.threshold).variant_pairs()
+    near = both_ways(pairs, ["content", "first_id"], "jaccard")
+    nearest = first_rows(near, ["content_a"], [F.desc("jaccard"), "first_id_b"], count + 1)
+    offers = lookup(stage(nearest.select("content_a", "content_b", "jaccard")).frame, contenders, ["content_b"])
     ranking = F.expr("sort_array(collect_list(struct(place, neighbour_id, jaccard))) AS ranking")
     rankings = first_rows(offers, ["content_a"], [F.desc("jaccard"), "neighbour_id"], count + 1)
     rankings = stage(rankings.groupBy("content_a").agg(ranking)).select("ranking", content="content_a")

@@ -75,7 +75,7 @@ def shingle_collisions(texts: DataFrame, settings: Settings) -> DataFrame:
         "id",
         narrow_hash(*run).alias("shingle"),
         wide_hash(*run).alias("wide"),
-        F.concat_ws(settings.separator, *run).alias("run"),
+        F.concat_ws(" " if settings.regex else settings.separator, *run).alias("run"),
     )
     mixed = runs.groupBy("shingle").agg(F.expr("min(wide) != max(wide) AS mixed"))
     clashing = stage(lookup(runs, stage(mixed.where("mixed").drop("mixed")), ["shingle"], "left_semi")).frame

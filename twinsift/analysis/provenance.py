@@ -9,10 +9,10 @@ from twinsift.operators.changes import VERSION, first_versions
 from twinsift.operators.copies import Copies, Sides, collapse, with_members
 from twinsift.operators.graph import roots
 from twinsift.operators.records import shingle
-from twinsift.operators.search import estimate_search, jaccard_search
-from twinsift.scaling.joins import crowded_keys, lookup, lookup_both, tiled_join
+from twinsift.operators.search import containment_search, estimate_search, jaccard_search
+from twinsift.scaling.joins import crowded_keys, lookup, lookup_both, tiled_join, union_all
 from twinsift.scaling.ordering import running_totals
-from twinsift.scaling.staging import Staged, stage
+from twinsift.scaling.staging import Staged, stage, stage_step
 from twinsift.settings import Settings
 
 
@@ -65,6 +65,43 @@ def lineage(texts: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def patchwork(texts: DataFrame, sources: DataFrame, settings: Settings, least_percent: int) -> DataFrame:
+    """Break each text down into the sources that it was pieced together from, by greedy set cover.
+
+    The next source is the one with the most shingles that are not yet covered, ties going to the least id. It must
+    add ``least_percent`` of the text's shingles. The columns are ``id``, ``place`` from 1, ``source_id``, the
+    shingles that it adds (``n_new``) and shares in all (``n_shared``), and the ``covered_share`` so far.
+
+    Only a source that contains that share can ever be chosen, so one containment search finds all contenders. Each
+    step then picks for all texts at once, and there are at most ``100 / least_percent`` steps.
+    """
+    sides = Sides(copies_of(texts, settings), copies_of(sources, settings))
+    contenders = containment_search(sides, least_percent / 100).variant_pairs()
+    contenders = contenders.selectExpr(
+        "content_a AS content",
+        "first_id_b AS source_id",
+        "size(shingles_a) AS size",
+        "n_shared",
+        "0 AS covered",
+        "array_intersect(shingles_a, shingles_b) AS new",
+    )
+    choice = "struct(-size(new), source_id, n_shared, (covered + size(new)) / size AS covered_share, new)"
+    chosen = []
+    for place in range(1, 100 // least_percent + 1):
+        remaining = stage_step(contenders, place)
+        if chosen and not remaining.rows:
+            break
+        best = stage(remaining.frame.groupBy("content").agg(F.expr(f"min({choice}) AS best")))
+        chosen.append(best.frame.selectExpr("content", f"{place} AS place", "best.*"))
+        reduced = lookup(remaining.frame, best, ["content"]).withColumns(
+            {"new": F.array_except("new", "best.new"), "covered": F.expr("covered + size(best.new)")}
+        )
+        contenders = reduced.where(f"100L * size(new) >= {least_percent}L * size").drop("best")
+    columns = ("place", "source_id", "n_new", "n_shared", "covered_share")
+    pieces = stage(union_all(chosen).withColumn("n_new", F.size("new")).select("content", *columns))
+    return lookup(sides.left.members.frame, pieces, ["content"]).select("id", *columns)
+
+
 def feed_overlap(texts: DataFrame, settings: Settings) -> DataFrame:
     """For each ordered (``feed``, ``other_feed``) with a match, how much of the first the second carries.
 

@@ -7,6 +7,7 @@ All sketches are seeded: the same input gives the same answer.
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ from twinsift.scaling.ordering import running_totals
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
 
+# A bucket with more sources than this has a leader.
+_LARGE_BUCKET = 64
+
+# The chance that an estimated share is off by more than the allowed error.
+_RISK = 1e-5
+
 
 def similar_pairs(texts: DataFrame, settings: Settings) -> DataFrame:
     """Pairs (``id_a``, ``id_b``) that 64-bit banding proposes and whose ``jaccard`` reaches the threshold.
@@ -31,15 +38,38 @@ def similar_pairs(texts: DataFrame, settings: Settings) -> DataFrame:
     return confirmed_search(Sides(_wide_copies(texts, settings)), settings.threshold).record_pairs("jaccard")
 
 
-def best_sources(texts: DataFrame, sources: DataFrame, settings: Settings) -> DataFrame:
-    """For each text ``id``, the most similar ``source_id`` that 64-bit banding proposes, and their ``jaccard``."""
+def best_sources(texts: DataFrame, sources: DataFrame, settings: Settings, slack: float = 0.05) -> DataFrame:
+    """For each text ``id``, a ``source_id`` and their ``jaccard``: within the slack, the best that banding proposes."""
     sides = Sides(_wide_copies(texts, settings), _wide_copies(sources, settings))
-    found = confirmed_search(sides, settings.threshold).variant_pairs()
+    found = source_offers(sides, settings.threshold, slack)
     best = found.groupBy("content_a").agg(F.expr("min(struct(-jaccard, first_id_b, jaccard)) AS best"))
     chosen = stage(best.selectExpr("content_a AS content", "best.first_id_b AS source_id", "best.jaccard"))
     return lookup(sides.left.members.frame, chosen, ["content"]).select("id", "source_id", "jaccard")
 
 
+def source_offers(sides: Sides, threshold: float, slack: float) -> DataFrame:
+    """The matching pairs among which ``best_sources`` chooses.
+
+    A text is first compared with the leading source of each of its large buckets. If one is so similar that no other
+    could beat it by more than the slack, the text is settled, and is not paired with the rest of the flood.
+    """
+    kept = ("node_a", "content_a", "first_id_b", "jaccard")
+    entries = sides.variants("first_id", "bands").selectExpr("node", "first_id", "explode(bands) AS bucket")
+    leader = F.min_by("node", "first_id").alias("node_b")
+    buckets = entries.where("node < 0").groupBy("bucket").agg(F.count("*").alias("size"), leader)
+    leaders = stage(buckets.where(f"size > {_LARGE_BUCKET}").drop("size"))
+    if not leaders.rows:
+        return confirmed_search(sides, threshold).variant_pairs().select(*kept)
+
+    offered = lookup(entries.where("node >= 0"), leaders, ["bucket"]).selectExpr("node AS node_a", "node_b").distinct()
+    scored = with_jaccard(sides.pair_up(offered, "shingles"))
+    settled = stage(scored.where(F.col("jaccard") >= max(1 - slack, threshold)).select(*kept))
+    variants = sides.left.variants
+    unsettled = lookup(variants.frame, settled.select(node="node_a"), ["node"], "left_anti", skewed=False)
+    rest = replace(sides, left=replace(sides.left, variants=replace(variants, frame=unsettled)))
+    return settled.frame.union(confirmed_search(rest, threshold).variant_pairs().select(*kept))
+
+
 def distinct_shingles(records: DataFrame, sizes: Sequence[int], precision: int = 14) -> DataFrame:
     """``n_distinct`` shingles per ``corpus`` and ``shingle_size``, from theta sketches merged before the shuffle.
 
@@ -79,14 +109,16 @@ def mirror_feeds(texts: DataFrame, settings: Settings, bins: int = 1024) -> Data
 
 
 def background_similarity(
-    texts: DataFrame, settings: Settings, sizes: Sequence[int], percentages: Sequence[int], pairs: int = 200_000
+    texts: DataFrame, settings: Settings, sizes: Sequence[int], percentages: Sequence[int], error: float
 ) -> DataFrame:
     """``pair_share``: the estimated share of all pairs that reaches each ``threshold_pct`` at each ``shingle_size``.
 
     The texts are put in a ring in the order of a hash, and each is scored against as many of its successors as it
-    takes to score at least ``pairs`` pairs. Every text weighs the same, and a small corpus is scored exhaustively.
-    The standard error is at most ``0.5 / sqrt(pairs)``.
+    takes to keep every share within the absolute ``error``. Every text weighs the same, and a corpus with no more
+    pairs than that takes is scored exhaustively.
     """
+    # The standard error of a share of so many pairs is at most 0.5 / sqrt(pairs).
+    pairs = math.ceil((NormalDist().inv_cdf(1 - _RISK / 2) * 0.5 / error) ** 2)
     by_size = [
         F.struct(F.lit(size).alias("size"), shingle_set("words", size, wide_hash).alias("shingles")) for size in sizes
     ]
@@ -98,9 +130,9 @@ def background_similarity(
     seated = union_all(
         _partner_seats(ring.frame.where(f"size = {size}"), sets.measures[f"texts_{size}"], pairs) for size in sizes
     )
-    drawn = lookup(seated, ring.select("size", "seat", node_b="node"), ["size", "seat"])
+    drawn = lookup(seated, ring.select("size", "seat", node_b="node"), ["size", "seat"], skewed=False)
     named_sets = sets.select("node", "shingles")
-    scored = with_jaccard(lookup_both(drawn, named_sets, named_sets, "node"))
+    scored = with_jaccard(lookup_both(drawn, named_sets, named_sets, "node", skewed=False))
     histogram = scored.groupBy("size", F.expr("100L * n_shared DIV n_union AS percent")).count()
     rows = [
         F.expr(f"""named_struct(

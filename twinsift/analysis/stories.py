@@ -22,7 +22,7 @@ def banded_groups(texts: DataFrame, settings: Settings) -> DataFrame:
     grouped = stage(with_group(copies.members_with("first_id"), groups).select("id", "group_id")).frame
     sizes = stage(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")).where("group_size > 1"))
     in_company = stage(lookup(grouped, sizes, ["group_id"]))
-    return lookup(texts.select("id"), in_company, ["id"], "left").selectExpr(
+    return lookup(texts.select("id"), in_company, ["id"], "left", skewed=False).selectExpr(
         "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 

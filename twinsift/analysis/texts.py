@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators.copies import Copies, collapse
-from twinsift.operators.records import shingle_sets, tokenize
+from twinsift.operators.records import shingle_sets, tokenize, unique_records
 from twinsift.operators.signatures import signatures
 from twinsift.settings import Settings
 
 
 def words_of(texts: DataFrame, settings: Settings) -> DataFrame:
     """Every text with ``words`` and ``n_words`` in place of its body."""
-    return tokenize(texts, sep=settings.separator)
+    return tokenize(texts, sep=settings.separator, regex=settings.regex)
+
+
+def records_of(lines: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
+    """The record of each id among some lines of corpus files, as ``unique_records`` gives it."""
+    return unique_records(lines, settings.shingle_size, settings.separator, scope, regex=settings.regex)
 
 
 def sets_of(texts: DataFrame, settings: Settings, *keep: str) -> DataFrame:

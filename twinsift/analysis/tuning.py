@@ -5,6 +5,7 @@ Pairs of texts are counted from the sizes of their variants, so a text with a mi
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,9 @@ from twinsift.functions.scores import equal_positions
 from twinsift.operators import blocking
 from twinsift.operators.comparison import method_search
 from twinsift.operators.copies import RECORD_PAIRS, Sides, collapse
-from twinsift.operators.joins import jaccard_join
 from twinsift.operators.records import drop_short
-from twinsift.operators.scoring import with_estimate, with_shared_bands
-from twinsift.operators.search import Search, banded_sets, jaccard_search
+from twinsift.operators.scoring import with_shared_bands
+from twinsift.operators.search import Search, banded_sets, estimate_search, jaccard_search
 from twinsift.scaling.joins import lookup_both
 from twinsift.settings import Settings
 
@@ -93,20 +93,24 @@ def band_size_sweep(texts: DataFrame, settings: Settings, band_sizes: Sequence[i
     banded = {f"bands_{size}": replace(settings, band_size=size).bands() for size in band_sizes}
     # Laid end to end, the bands of all sizes go through one bucket join.
     sides = Sides(collapse(signatures_of(texts, settings), "signature", **banded, bands=F.concat(*banded)))
-    blockings = [blocking.by_bucket(sides), blocking.by_estimate(sides, settings.hash_count, settings.threshold)]
-    pairs = Search(sides, blockings, ["signature", *banded], with_estimate).variant_pairs()
-    pairs = pairs.withColumns({name: equal_positions(f"{name}_a", f"{name}_b") > 0 for name in banded})
-    matches = F.col("estimate") >= settings.threshold
+    ends = accumulate(replace(settings, band_size=size).band_count for size in band_sizes)
+    size_of_band = F.coalesce(*(F.when(F.col("band_idx") < end, size) for size, end in zip(band_sizes, ends)))
+    # Candidates are counted from the bucket entries. Only the likely matches are worth fetching signatures for.
+    met = blocking.bucket_meetings(sides).withColumn("band_size", size_of_band).drop("band_idx").distinct()
+    matches = estimate_search(sides, settings.hash_count, settings.threshold).variant_pairs(*banded)
+    found = {name: equal_positions(f"{name}_a", f"{name}_b") > 0 for name in banded}
+    matches = matches.withColumns(found).select(*met.drop("band_size").columns, *banded)
+    copied = sides.variants("copies").select("node", "node", "copies", "copies", F.explode(F.lit(list(band_sizes))))
     rows = [
         F.struct(
             F.lit(size).alias("band_size"),
-            _pairs_where(F.col(name)).alias("n_candidates"),
-            _pairs_where(matches & F.col(name)).alias("n_matches"),
-            _pairs_where(matches & ~F.col(name)).alias("n_missed"),
+            _pairs_where(F.col("band_size") == size).alias("n_candidates"),
+            _pairs_where(F.col(name)).alias("n_matches"),
+            _pairs_where(~F.col(name)).alias("n_missed"),
         )
         for size, name in zip(band_sizes, banded)
     ]
-    return summary_rows(pairs, rows)
+    return summary_rows(met.union(copied).unionByName(matches, allowMissingColumns=True), rows)
 
 
 def threshold_sweep(texts: DataFrame, settings: Settings, percentages: Sequence[int]) -> DataFrame:
@@ -136,7 +140,8 @@ def shingle_size_sweep(texts: DataFrame, settings: Settings, sizes: Sequence[int
     by_size = ", ".join(f"struct({size} AS k, {name} AS shingles)" for size, name in zip(sizes, sets))
     each = copies.variants.frame.selectExpr("node AS id", "copies", f"inline(array({by_size}))")
     each = each.where("shingles IS NOT NULL")
-    between = jaccard_join(each.drop("copies"), settings.threshold, scope=["k"]).select("k", "id_a", "id_b")
+    sides = Sides(collapse(each.drop("copies"), "shingles", scope=["k"]))
+    between = jaccard_search(sides, settings.threshold, single_words="k = 1").record_pairs()
     matches = between.union(each.where("copies > 1").select("k", "id", "id")).toDF("k", "node_a", "node_b")
     weights = copies.variants.select("node", "copies")
     sizes_per_pair = matches.groupBy("node_a", "node_b").agg(F.collect_set("k").alias("ks"))

@@ -24,7 +24,7 @@ def _switch(text: str) -> bool:
 
 # Each setting's type and help, in the order in which ``report`` takes them.
 _SETTINGS = {
-    "separator": (str, "the literal text between two words"),
+    "separator": (str, "the text between two words"),
     "threshold": (float, "the least score of a match"),
     "shingle_size": (int, "words per shingle"),
     "hash_count": (int, "positions per signature"),
@@ -32,7 +32,9 @@ _SETTINGS = {
     "do_jaccard": (_switch, "true to also search by exact Jaccard similarity"),
     "do_all_minhash": (_switch, "true to also search by estimate, with no loss from banding"),
     "wide_hashes": (_switch, "true for 64-bit hashes, which very large corpora need"),
+    "regex": (_switch, "true to read the separator as a regular expression"),
 }
+_REPORT_OPTIONS = ["wide_hashes", "regex"]
 _BANDING_SETTINGS = [name for name in _SETTINGS if not name.startswith("do_")]
 
 
@@ -71,10 +73,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("text_col", help="its text column")
         return sub
 
-    report = command("report", _report, "compare the lines of text files and write a text report", ["wide_hashes"])
+    report = command("report", _report, "compare the lines of text files and write a text report", _REPORT_OPTIONS)
     report.add_argument("input", help="a text file or a folder of them, with an id and words on each line")
     for name, (kind, meaning) in _SETTINGS.items():
-        if name != "wide_hashes":
+        if name not in _REPORT_OPTIONS:
             report.add_argument(name, type=kind, help=meaning)
     report.add_argument("write_coefficients", type=_switch, help="true to also store the hash coefficients")
 

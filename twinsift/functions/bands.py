@@ -12,6 +12,9 @@ from twinsift.validation import require_positive
 # Takes a band's index and the array of its values, and gives its hash.
 BandHash = Callable[[Column, Column], Column]
 
+# A ``BandHash``, or for each band a function of the array of its values.
+BandHashes = BandHash | Sequence[Callable[[Column], Column]]
+
 
 def crc_band_hash(index: Column, values: Column) -> Column:
     """The standard band hash: the signed CRC-32 of the text ``List(index, v1, v2, ...)``."""
@@ -37,9 +40,10 @@ def per_band(functions: Sequence[Callable[[Column], Column]]) -> BandHash:
     return band_hash
 
 
-def band_hashes(signature: Column | str, band_size: int, band_hash: BandHash = crc_band_hash) -> Column:
+def band_hashes(signature: Column | str, band_size: int, band_hash: BandHashes = crc_band_hash) -> Column:
     """The hash of each band of ``band_size`` positions, a shorter last one included; null for an empty signature."""
     require_positive(band_size=band_size)
+    band_hash = band_hash if callable(band_hash) else per_band(band_hash)
 
     def cut(values: Column) -> Column:
         length = F.size(values)

@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import fewest_equal_positions
@@ -28,6 +28,12 @@ _LEAST_PRUNING_THRESHOLD = 0.5
 # Of a longer signature, the bits of these first positions are enough to rule out chance pairs.
 _MOST_CARRIED_BITS = 256
 
+# A word in more sets than this makes a block key only together with another.
+_COMMON_WORD = 32
+
+# A set with a longer prefix would have too many such couples, and stays filed under single words.
+_LONGEST_COUPLED_PREFIX = 48
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -93,6 +99,17 @@ def by_bucket(sides: Sides) -> Blocking:
     return _by_block(sides, _bucket_entries(sides.variants("bands")))
 
 
+def bucket_meetings(sides: Sides) -> DataFrame:
+    """``node`` and ``copies`` of both variants, and the ``band_idx``, for every bucket that two variants share.
+
+    This is for counting candidates, which needs none of their signatures.
+    """
+    variants = sides.variants("copies", "bands")
+    blocks = _by_block(sides, _bucket_entries(variants, "band_idx"))
+    met = tiled_join(blocks.left, blocks.right, blocks.on, blocks.crowded).where(blocks.condition)
+    return met.selectExpr("node_a", "node_b", "copies_a", "copies_b", "band_idx_a AS band_idx")
+
+
 def by_bucket_and_estimate(sides: Sides, hash_count: int, threshold: float) -> list[Blocking]:
     """At least every pair that both shares a bucket and has an estimate of ``threshold``.
 
@@ -139,8 +156,14 @@ def by_estimate(sides: Sides, hash_count: int, threshold: float, among: Staged |
     return _by_overlap(sides, tokens, _Overlap(agreeing, agreeing, agreeing, _each_once(sides)))
 
 
-def by_jaccard(sides: Sides, threshold: float, among: Staged | None = None) -> Blocking:
-    """At least every pair whose ``shingles`` have a similarity of ``threshold``, ``among`` some nodes or all."""
+def by_jaccard(
+    sides: Sides, threshold: float, among: Staged | None = None, single_words: str | None = None
+) -> Blocking:
+    """At least every pair whose ``shingles`` have a similarity of ``threshold``, ``among`` some nodes or all.
+
+    ``single_words`` is SQL for the scopes whose shingles are single words. Even a text's rarest words are common,
+    so there the blocks are keyed by two of them.
+    """
     if threshold <= 0:
         return by_scope(sides)
     threshold = min(threshold, 1.0)
@@ -151,25 +174,36 @@ def by_jaccard(sides: Sides, threshold: float, among: Staged | None = None) -> B
         overlap = _Overlap(needed, _whole(2 * share, "size"), of_any, "(size_a, node_a) < (size_b, node_b)")
     else:
         overlap = _Overlap(needed, of_any, of_any, "TRUE")
+    if single_words is not None:
+        longest = _LONGEST_COUPLED_PREFIX / max(1 - threshold, _TOLERANCE)
+        coupled, alone = f"{single_words} AND size <= {longest}D", f"size >= {threshold * longest - 1}D"
+        overlap = replace(overlap, coupled=coupled, alone=f"NOT ({single_words}) OR {alone}")
     return _by_overlap(sides, _shingle_tokens(sides, among), overlap)
 
 
 def by_containment(sides: Sides, threshold: float) -> Blocking:
-    """At least every pair in which ``threshold`` of the left set lies in the right one, which is larger."""
+    """At least every pair in which ``threshold`` of the left set lies in the right one; in one table, the larger."""
     if not 0 < threshold <= 1:
         raise ValueError(f"containment must be above 0 and at most 1, not {threshold}")
-    overlap = _Overlap(_whole(threshold, "size_a"), _whole(threshold, "size"), "1", "size_a < size_b")
+    may_pair = "size_a < size_b" if sides.right is None else "TRUE"
+    overlap = _Overlap(_whole(threshold, "size_a"), _whole(threshold, "size"), "1", may_pair)
     return _by_overlap(sides, _shingle_tokens(sides), overlap)
 
 
 @dataclass(frozen=True)
 class _Overlap:
-    """In SQL: the tokens that a pair must share, the fewest that a set can need on either side, and who may pair."""
+    """In SQL: the tokens that a pair must share, the fewest that a set can need on either side, and who may pair.
+
+    Sets for which ``coupled`` holds are filed under their frequent tokens two at a time. Those for which ``alone``
+    holds are also filed under each singly, because they may match a set that is not coupled.
+    """
 
     needed: str
     fewest_left: str
     fewest_right: str
     condition: str
+    coupled: str | None = None
+    alone: str = "TRUE"
 
 
 def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
@@ -191,9 +225,14 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     in_left = f"{is_left} AND reach >= {overlap.fewest_left}"
     in_right = f"{is_right} AND reach >= {overlap.fewest_right}"
     entries = shared.withColumn("reach", F.expr(reach)).where(f"{in_left} OR {in_right}")
-    is_frequent = f"frequency > {TILE_SIDE.of(tokens)}"
+    is_frequent, meetings = f"frequency > {TILE_SIDE.of(tokens)}", f"least({_MEETINGS}, {overlap.needed})"
+    if overlap.coupled is not None:
+        entries = entries.withColumn("mate", _mates(overlap, min(TILE_SIDE.of(tokens), _COMMON_WORD)))
     prefixes = stage(entries, may_crowd=f"count_if({is_frequent}) > {TILE_SIDE.of(tokens)}")
     left, right = prefixes.frame.where(in_left), prefixes.frame.where(in_right)
+    if overlap.coupled is not None:
+        left, right = (side.withColumn("mate", F.explode("mate")) for side in (left, right))
+        on, meetings = ["mate", *on], f"IF(mate = token, {meetings}, 1)"
 
     crowded = None
     if prefixes.measures["may_crowd"]:
@@ -204,10 +243,23 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
         on,
         crowded,
         condition=f"{overlap.condition} AND least(reach_a, reach_b) >= {overlap.needed}",
-        meetings=f"least({_MEETINGS}, {overlap.needed})",
+        meetings=meetings,
     )
 
 
+def _mates(overlap: _Overlap, common: int) -> Column:
+    """The tokens that make a block key together with an entry's own: itself, or each rarer one of its prefix.
+
+    If the second token that two sets share is rare, so is the first, and they meet under each. If it is common, they
+    meet under the two together, as very few other sets do. A pair that need share only one token must meet under it.
+    """
+    later = f"ROWS BETWEEN 1 FOLLOWING AND {_LONGEST_COUPLED_PREFIX + _MEETINGS} FOLLOWING"
+    rarer = f"collect_list(token) OVER (PARTITION BY node ORDER BY frequency DESC, token {later})"
+    couples = f"IF(frequency > {common} AND {overlap.coupled}, {rarer}, array())"
+    singly = f"frequency <= {common} OR {overlap.fewest_right} < {_MEETINGS} OR {overlap.alone}"
+    return F.expr(f"concat({couples}, IF({singly}, array(token), array()))")
+
+
 def _relieved(sides: Sides, buckets: Blocking, by_score: Callable[[Staged], Blocking]) -> list[Blocking]:
     """Pair off the ordinary buckets, and search the variants of the crowded ones ``by_score`` instead.
 
@@ -237,10 +289,10 @@ def _shingle_tokens(sides: Sides, among: Staged | None = None) -> DataFrame:
     return lookup(tokens, wanted, ["token"], "left_semi") if wanted.fits_broadcast else tokens
 
 
-def _bucket_entries(variants: DataFrame) -> DataFrame:
+def _bucket_entries(variants: DataFrame, *keep: str) -> DataFrame:
     """One row per band, with its bucket as the single number ``block``, which sorts much faster than two."""
     each = variants.selectExpr("*", "posexplode(bands) AS (band_idx, band_hash)")
-    return each.withColumn("block", F.xxhash64("band_idx", "band_hash")).drop("bands", "band_idx", "band_hash")
+    return each.select(*variants.drop("bands").columns, *keep, F.xxhash64("band_idx", "band_hash").alias("block"))
 
 
 def _by_block(sides: Sides, entries: DataFrame) -> Blocking:

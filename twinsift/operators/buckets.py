@@ -1,11 +1,9 @@
 """Band entries and the buckets that they fall into."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.bands import BandHash, band_hashes, crc_band_hash, per_band
+from twinsift.functions.bands import BandHashes, band_hashes, crc_band_hash
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.limits import ROWS_PER_KEY
 from twinsift.scaling.ordering import running_totals
@@ -15,14 +13,11 @@ from twinsift.validation import require_positive
 BUCKET = ("band_idx", "band_hash")
 
 
-def lsh_bands(
-    signed: DataFrame, band_size: int, band_hash: BandHash | Sequence[Callable[[Column], Column]] = crc_band_hash
-) -> DataFrame:
+def lsh_bands(signed: DataFrame, band_size: int, band_hash: BandHashes = crc_band_hash) -> DataFrame:
     """Replace each ``signature`` by one row per band, with ``band_idx`` (from 0) and ``band_hash``.
 
     Plug in either a list with one hash function per band, or one function that is also given the band's index.
     """
-    band_hash = band_hash if callable(band_hash) else per_band(band_hash)
     entries = F.posexplode(band_hashes("signature", band_size, band_hash)).alias(*BUCKET)
     return signed.select("*", entries).drop("signature")
 

@@ -1,5 +1,7 @@
 """Resolving a log of edits (``id``, ``op``, ``changed_at``, ``change_id``, ``body``) that arrives in any order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,12 @@ def first_versions(texts: DataFrame) -> DataFrame:
     )
 
 
-def newer_versions(changes: DataFrame, known: DataFrame) -> Staged:
-    """Each id's last put or delete, if it is newer than all of the id's ``known`` versions.
+def newer_versions(changes: DataFrame, stored_for: Callable[[DataFrame], DataFrame]) -> tuple[Staged, DataFrame]:
+    """Each id's last put or delete if it is newer than the id's stored version, and the stored rows that these replace.
 
-    The columns are ``id``, the version, ``deleted`` and ``body`` (null if deleted). Repeated and late changes
-    fall away here, provided that the caller keeps the versions of deleted ids among the known ones.
+    ``stored_for`` gives the stored row of each of some ids. The columns of the new versions are ``id``, the version,
+    ``deleted`` and ``body`` (null if deleted). Repeated and late changes fall away here, provided that the versions
+    of deleted ids are stored too.
     """
     edits = changes.where("op IN ('put', 'delete')").selectExpr(
         "id",
@@ -32,7 +35,8 @@ def newer_versions(changes: DataFrame, known: DataFrame) -> Staged:
         "IF(op = 'put', body, NULL) AS body",
     )
     last = stage(first_rows(edits, ["id"], [F.desc(name) for name in VERSION]).drop("place"))
-    rivals = lookup(known.where("change_id IS NOT NULL").select("id", *VERSION), last.select("id"), ["id"], "left_semi")
-    newest_known = rivals.groupBy("id").agg(F.max(F.struct(*VERSION)).alias("known"))
+    stored = stage(stored_for(last.frame)).frame
+    rivals = stored.select("id", F.struct(*VERSION).alias("known"))
     is_newer = F.col("known").isNull() | (F.struct(*VERSION) > F.col("known"))
-    return stage(last.frame.join(newest_known.hint("merge"), "id", "left").where(is_newer).drop("known"))
+    newer = stage(last.frame.join(rivals.hint("merge"), "id", "left").where(is_newer).drop("known"))
+    return newer, lookup(stored, newer.select("id"), ["id"], "left_semi", skewed=False)

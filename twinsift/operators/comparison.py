@@ -59,7 +59,8 @@ def method_search(shingled: DataFrame, settings: Settings, scope: Sequence[str]
     threshold = settings.threshold
     if settings.do_jaccard:
         sides = Sides(banded_sets(shingled, settings, scope))
-        blockings, columns = [blocking.by_jaccard(sides, threshold)], ["shingles"]
+        single_words = "TRUE" if settings.shingle_size == 1 else None
+        blockings, columns = [blocking.by_jaccard(sides, threshold, single_words=single_words)], ["shingles"]
     else:
         sides = Sides(banded_signatures(signatures(shingled, settings.family), settings, scope))
         blockings, columns = [], []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.hashing import fingerprint
 from twinsift.scaling.joins import lookup, lookup_both
 from twinsift.scaling.limits import TILE_SIDE, task_count
-from twinsift.scaling.staging import Staged, stage
+from twinsift.scaling.staging import Staged, stage_table
 
 # SQL for the number of unordered record pairs behind a pair of variants from one table.
 RECORD_PAIRS = "IF(node_a = node_b, copies_a * (copies_a - 1) DIV 2, copies_a * copies_b)"
@@ -51,23 +51,29 @@ def collapse(records: DataFrame, *by: str, scope: Sequence[str] = (), **derived:
     The ``derived`` columns are added in order, and are computed once per variant instead of once per record.
     """
     shared = [*scope, *by]
+    own = [*(name for name in records.columns if name not in shared), "slot"]
     slot = F.expr(f"CAST(pmod(xxhash64(id), {_SLOTS}) AS INT)")
-    marked = stage(records.withColumns({"content": fingerprint(*shared), "slot": slot}))
-    variants = marked.frame.groupBy("content").agg(
+    marked = records.withColumns({"content": fingerprint(*shared), "slot": slot})
+    # A record enters the shuffle twice: as a member, without the shared columns, and as a part of its variant.
+    # So the input is read once, and the shared columns are stored once per variant.
+    doubled = marked.withColumn("member", F.explode(F.array(F.struct(*own), F.lit(None))))
+    both = doubled.groupBy("content", "member").agg(
         F.expr("count(*) AS copies"),
-        F.expr("min(id) AS first_id"),
-        F.expr("collect_set(slot) AS slots"),
-        *(F.expr(f"first({name}) AS {name}") for name in shared),
+        F.expr("min(id) FILTER (WHERE member IS NULL) AS first_id"),
+        F.expr("collect_set(slot) FILTER (WHERE member IS NULL) AS slots"),
+        *(F.expr(f"first({name}) FILTER (WHERE member IS NULL) AS {name}") for name in shared),
     )
     for name, column in derived.items():
-        variants = variants.withColumn(name, column)
-    members = marked.select(*(name for name in marked.frame.columns if name not in shared))
-    return Copies(
-        # A checkpoint is read row by row, so the members of a large table are stored again without their sets.
-        members=members if marked.fits_broadcast else stage(members.frame),
-        variants=stage(variants.withColumn("node", F.monotonically_increasing_id()), most_copies="max(copies)"),
-        scope=tuple(scope),
+        both = both.withColumn(name, column)
+    stored = stage_table(
+        both.select("*", "member.*", F.monotonically_increasing_id().alias("node")).drop("member"),
+        members="count(slot)",
+        most_copies="zeroifnull(max(copies))",
+        copy_pairs="zeroifnull(sum(DOUBLE(copies) * (copies - 1)))",
     )
+    members = replace(stored, frame=stored.frame.where("slot IS NOT NULL"), rows=stored.measures["members"])
+    variants = replace(stored, frame=stored.frame.where("slot IS NULL"), rows=stored.rows - members.rows)
+    return Copies(members.select(*own, "content"), variants.select(*_IDENTITY, *shared, *derived), tuple(scope))
 
 
 def with_members(rows: DataFrame, copies: Copies, suffix: str, *columns: str) -> DataFrame:
@@ -77,9 +83,9 @@ def with_members(rows: DataFrame, copies: Copies, suffix: str, *columns: str) ->
     """
     content, slot, slots = f"content{suffix}", f"slot{suffix}", f"slots{suffix}"
     members = copies.members.select("content", "slot", "id", *columns).suffixed(suffix)
-    if members.fits_broadcast and (copies.variants.measures["most_copies"] or 0) <= TILE_SIDE.of(rows):
+    if members.fits_broadcast and copies.variants.measures["most_copies"] <= TILE_SIDE.of(rows):
         return rows.join(F.broadcast(members.frame), content).drop(slot, slots)
-    tasks = task_count(rows)
+    tasks = task_count(rows, copies.variants.measures["copy_pairs"] + members.rows)
     by_slot = rows.withColumn(slot, F.explode(slots)).drop(slots).repartition(tasks, content, slot)
     return by_slot.join(members.frame.repartition(tasks, content, slot).hint("merge"), [content, slot]).drop(slot)
 

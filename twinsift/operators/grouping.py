@@ -40,21 +40,6 @@ def spanning_links_at(search: Search, score: str, thresholds: Iterable[float]) -
     return [scored.where(F.col(score) >= threshold).drop(score) for threshold in thresholds]
 
 
-def less_similar_than(search: Search, ceiling: float) -> Search:
-    """The search for only those of its pairs whose ``jaccard`` is under the ceiling.
-
-    Jaccard distance obeys the triangle inequality, so two variants that are both within half that distance of one
-    leader are known to be too similar without being compared.
-    """
-    leaders, narrowed = _leaders(search), search.where(F.col("jaccard") < ceiling)
-    if leaders is None:
-        return narrowed
-    close = _around(search.where(F.col("jaccard") > (1 + ceiling) / 2), leaders).variant_pairs()
-    ends = stage(close.selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, group_id)").distinct()).frame
-    circles = stage(lookup(ends, leaders.select(group_id="node"), ["group_id"], "left_semi"))
-    return replace(narrowed, blockings=[_without_largest_group(blocking, circles) for blocking in search.blockings])
-
-
 def matched_on_left(search: Search) -> DataFrame:
     """The ``content`` of each variant of the left table that has any match in the right one."""
     leaders, found = _leaders(search), []

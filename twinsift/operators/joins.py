@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.bands import BandHashes
 from twinsift.operators.copies import Copies, Sides, collapse
+from twinsift.operators.scoring import with_estimate, with_shared_bands
 from twinsift.operators.search import banded_search, banded_signatures, bucket_search, estimate_search, jaccard_search
 from twinsift.operators.signatures import usable_sets
 from twinsift.settings import Settings
@@ -35,27 +37,55 @@ def minhash_join(
 
 
 def lsh_candidates(
-    signed: DataFrame, band_size: int, other: DataFrame | None = None, scope: Sequence[str] = ()
+    signed: DataFrame,
+    band_size: int,
+    other: DataFrame | None = None,
+    scope: Sequence[str] = (),
+    *,
+    band_hash: BandHashes | None = None,
+    scored: bool = False,
 ) -> DataFrame:
-    """Pairs that share a bucket, once each, with the number ``n_bands`` of buckets shared."""
-    sides = _sides(signed, other, lambda table: banded_signatures(table, Settings(band_size=band_size), scope))
-    return bucket_search(sides).record_pairs("n_bands")
+    """Pairs that share a bucket, once each, with the number ``n_bands`` shared and, if ``scored``, their ``estimate``.
+
+    ``band_hash`` plugs in other hashes than the standard one, in the forms that ``lsh_bands`` takes.
+    """
+
+    def banded(table: DataFrame) -> Copies:
+        return banded_signatures(table, Settings(band_size=band_size), scope, band_hash)
+
+    search = bucket_search(_sides(signed, other, banded))
+    if scored:
+        return search.sides.expand(with_estimate(search.variant_pairs("signature")), "n_bands", "estimate")
+    return search.record_pairs("n_bands")
 
 
 def lsh_matches(
-    signed: DataFrame, settings: Settings, other: DataFrame | None = None, scope: Sequence[str] = ()
+    signed: DataFrame,
+    settings: Settings,
+    other: DataFrame | None = None,
+    scope: Sequence[str] = (),
+    *,
+    band_hash: BandHashes | None = None,
 ) -> DataFrame:
-    """Pairs that share a bucket and whose ``estimate`` reaches the threshold.
+    """Pairs that share a bucket, under ``band_hash`` if one is given, and whose ``estimate`` reaches the threshold.
 
     A signature not of the settings' ``hash_count`` values is an error.
     """
 
     def banded(table: DataFrame) -> Copies:
-        return banded_signatures(_of_length(table, settings.hash_count), settings, scope)
+        return banded_signatures(_of_length(table, settings.hash_count), settings, scope, band_hash)
 
     return banded_search(_sides(signed, other, banded), settings).record_pairs("estimate")
 
 
+def banding_losses(signed: DataFrame, settings: Settings) -> DataFrame:
+    """The pairs of ``minhash_join`` with their estimate as ``minhash``, and again as ``lsh`` if they share a bucket."""
+    sides = Sides(banded_signatures(_of_length(signed, settings.hash_count), settings))
+    found = with_shared_bands(estimate_search(sides, settings.hash_count, settings.threshold).variant_pairs("bands"))
+    both = found.selectExpr("*", "estimate AS minhash", "IF(n_bands > 0, estimate, NULL) AS lsh")
+    return sides.expand(both, "minhash", "lsh")
+
+
 def _of_length(signed: DataFrame, length: int) -> DataFrame:
     """The filters assume this length, and would miss pairs without notice if it were another."""
     complaint = F.raise_error(F.format_string(f"the signature of %s does not have {length} values", "id"))

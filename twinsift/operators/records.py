@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
 from twinsift.functions.text import RunFunction, narrow_hash, shingle_set, split_words
-from twinsift.validation import require_positive
+from twinsift.validation import require_pattern, require_positive
 
 
 def split_lines(lines: DataFrame, sep: Column | str = " ", *, regex: bool = False) -> DataFrame:
     """Add ``has_separator``, ``id`` (the first piece, if any), ``words`` and ``n_words`` to every ``line``."""
+    if regex and isinstance(sep, str):
+        require_pattern(lines.sparkSession, sep)
     pieces = computed_once(lines, "_pieces", split_words("line", sep, regex=regex))
     has_separator = (F.rlike if regex else F.contains)("line", F.lit(sep))
     return pieces.withColumns(
@@ -37,15 +39,15 @@ def parse_records(lines: DataFrame, sep: Column | str = " ", *, regex: bool = Fa
 
 
 def unique_records(
-    lines: DataFrame, shingle_size: int, sep: Column | str = " ", scope: Sequence[str] = ()
+    lines: DataFrame, shingle_size: int, sep: Column | str = " ", scope: Sequence[str] = (), *, regex: bool = False
 ) -> DataFrame:
     """One record per id (within ``scope``): of the id's lines that are long enough, the bytewise least.
 
     Taking the least line makes the result independent of the order in which files are read.
     """
-    usable = drop_short(split_lines(lines, sep), shingle_size)
+    usable = drop_short(split_lines(lines, sep, regex=regex), shingle_size)
     least = usable.groupBy(*scope, "id").agg(F.min(F.struct("line", F.lit(sep).alias("sep"))).alias("least"))
-    records = split_lines(least.select(*scope, "least.*"), sep if isinstance(sep, str) else F.col("sep"))
+    records = split_lines(least.select(*scope, "least.*"), sep if isinstance(sep, str) else F.col("sep"), regex=regex)
     return records.select(*scope, "id", "line", "words", "n_words")
 
 
@@ -53,6 +55,8 @@ def tokenize(
     table: DataFrame, id_col: str = "id", text_col: str = "body", sep: str = " ", *, regex: bool = False
 ) -> DataFrame:
     """Replace a table's id and text columns by ``id`` (as a string), ``words`` and ``n_words``."""
+    if regex:
+        require_pattern(table.sparkSession, sep)
     others = [table[name] for name in table.columns if name not in (id_col, text_col, "id", "words", "n_words")]
     texts = table.select(table[id_col].cast("string").alias("id"), *others, table[text_col].alias("words"))
     return computed_once(texts, "words", split_words("words", sep, regex=regex)).withColumn("n_words", F.size("words"))

@@ -32,7 +32,7 @@ def with_shared_bands(pairs: DataFrame) -> DataFrame:
 def named_in(records: DataFrame, pairs: DataFrame) -> DataFrame:
     """The records that some pair names, so that no work is spent on the others."""
     named = stage(pairs.selectExpr("explode(array(id_a, id_b)) AS id").distinct())
-    return lookup(records, named, ["id"], "left_semi")
+    return lookup(records, named, ["id"], "left_semi", skewed=False)
 
 
 def with_records(pairs: DataFrame, records: DataFrame, how: str = "left") -> DataFrame:
@@ -62,6 +62,14 @@ def score_minhash(pairs: DataFrame, signed: DataFrame, *, strict: bool = False)
     return scored.select(*pairs.columns, "status", "n_equal", "estimate")
 
 
+def verify_candidates(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Those of a caller's pairs (``id_a``, ``id_b``) whose ``estimate`` reaches the threshold, with that estimate.
+
+    Each row is judged on its own and keeps its other columns. One that ``score_minhash`` cannot score is left out.
+    """
+    return score_minhash(pairs, signed).where(F.col("estimate") >= threshold).select(*pairs.columns, "estimate")
+
+
 def _with_status(pairs: DataFrame, records: DataFrame, column: str, fault: str, strict: bool) -> DataFrame:
     status = f"""
         CASE WHEN known_a IS NULL OR known_b IS NULL THEN 'unknown_id'

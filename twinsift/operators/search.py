@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.bands import BandHashes, band_hashes
 from twinsift.operators import blocking
 from twinsift.operators.blocking import Blocking
 from twinsift.operators.copies import Copies, Sides, collapse
@@ -48,25 +49,31 @@ def banded_sets(shingled: DataFrame, settings: Settings, scope: Sequence[str] =
     return collapse(shingled, "shingles", scope=scope, signature=settings.signature(), bands=settings.bands())
 
 
-def banded_signatures(signed: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Copies:
-    """Records collapsed by ``signature``, with the ``bands`` of each variant."""
-    return collapse(signed, "signature", scope=scope, bands=settings.bands())
+def banded_signatures(
+    signed: DataFrame, settings: Settings, scope: Sequence[str] = (), band_hash: BandHashes | None = None
+) -> Copies:
+    """Records collapsed by ``signature``, with each variant's ``bands`` under the given hash or the settings' own."""
+    bands = band_hashes("signature", settings.band_size, band_hash or settings.band_hash)
+    return collapse(signed, "signature", scope=scope, bands=bands)
 
 
-def jaccard_search(sides: Sides, threshold: float) -> Search:
-    """Every pair whose exact ``jaccard`` reaches the threshold."""
+def jaccard_search(sides: Sides, threshold: float, single_words: str | None = None) -> Search:
+    """Every pair whose exact ``jaccard`` reaches the threshold. For ``single_words``, see ``by_jaccard``."""
 
     def verify(pairs: DataFrame) -> DataFrame:
         return with_jaccard(pairs).where(F.col("jaccard") >= threshold)
 
-    return Search(sides, [blocking.by_jaccard(sides, threshold)], ["shingles"], verify)
+    return Search(sides, [blocking.by_jaccard(sides, threshold, single_words=single_words)], ["shingles"], verify)
 
 
 def containment_search(sides: Sides, threshold: float) -> Search:
-    """Every pair whose ``containment``, the share of the left set in the larger right one, reaches the threshold."""
+    """Every pair whose ``containment``, the share of the left set in the right one, reaches the threshold.
+
+    Within one table, the left set of a pair is the smaller.
+    """
 
     def verify(pairs: DataFrame) -> DataFrame:
-        scored = with_jaccard(pairs.where("size(shingles_a) < size(shingles_b)"))
+        scored = with_jaccard(pairs if sides.right else pairs.where("size(shingles_a) < size(shingles_b)"))
         scored = scored.selectExpr("*", "n_shared / size(shingles_a) AS containment")
         return scored.where(F.col("containment") >= threshold)
 

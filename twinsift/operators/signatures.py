@@ -1,6 +1,8 @@
 """From shingle sets to min-wise signatures."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,7 @@ from twinsift.functions.evaluation import computed_once
 from twinsift.functions.hashing import wrap_int32
 from twinsift.functions.minhash import HashFamily, signature_fault
 from twinsift.functions.text import as_shingle_set
-
-# A stored family travels with every task, so its size is checked before it is read.
-_MOST_STORED_HASHES = 65_536
+from twinsift.scaling.staging import scratch_folder
 
 
 def usable_sets(shingled: DataFrame, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -56,13 +56,31 @@ def custom_signatures(shingled: DataFrame, hashes: Sequence[Callable[[Column], C
     return each.groupBy("id").agg(F.array(*minima).alias("signature"))
 
 
-def stored_family(coefficients: DataFrame) -> tuple[list[int], HashFamily]:
-    """The ids and the family of a table of ``hash_id``, ``coef_a`` and ``coef_b``, in id order."""
-    rows = coefficients.orderBy("hash_id").take(_MOST_STORED_HASHES + 1)
-    if len(rows) > _MOST_STORED_HASHES:
-        raise ValueError(f"a hash family may have at most {_MOST_STORED_HASHES} functions")
-    family = HashFamily(tuple(row.coef_a for row in rows), tuple(row.coef_b for row in rows))
-    return [row.hash_id for row in rows], family
+def stored_families(coefficients: DataFrame, block_size: int = 1024) -> Iterator[tuple[list[int], HashFamily]]:
+    """A table of ``hash_id``, ``coef_a`` and ``coef_b`` in id order, as the ids and the family of each block."""
+    for rows in batched(coefficients.orderBy("hash_id").toLocalIterator(), block_size):
+        hash_ids, a, b = zip(*((row.hash_id, row.coef_a, row.coef_b) for row in rows))
+        yield list(hash_ids), HashFamily(a, b)
+
+
+def stored_min_hashes(shingled: DataFrame, coefficients: DataFrame, block_size: int = 1024) -> DataFrame:
+    """``id``, ``hash_id`` and ``min_hash`` of every record with shingles, under a stored family of any size.
+
+    A block of functions travels with every task. Each block but the last is applied at once and written to shared
+    storage, so that no more than two are ever held.
+    """
+
+    def signed(hash_ids: list[int], family: HashFamily) -> DataFrame:
+        listed = F.from_json(F.lit(json.dumps(hash_ids)), "array<bigint>")
+        each = F.inline(F.arrays_zip(listed, family.signature("shingles"))).alias("hash_id", "min_hash")
+        return shingled.select("id", each)
+
+    blocks, folder, written = stored_families(coefficients, block_size), scratch_folder(shingled.sparkSession), False
+    last = signed(*next(blocks, ([], HashFamily((), ()))))
+    for block in blocks:
+        last.write.parquet(folder, mode="append")
+        last, written = signed(*block), True
+    return last.union(shingled.sparkSession.read.parquet(folder)) if written else last
 
 
 def _no_shingles_error() -> Column:

@@ -1,6 +1,7 @@
-"""Stored story groups that follow edits and deletes."""
+"""Stored story groups that follow edits and deletes, at a cost that depends on the edits and not on the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import words_of
 from twinsift.operators.changes import VERSION, first_versions, newer_versions
@@ -11,79 +12,130 @@ from twinsift.operators.search import jaccard_search
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged, stage
 from twinsift.settings import Settings
+from twinsift.sources.keyed import KeyedTable, compact, entry_changes, net_entries, newest_per
 from twinsift.sources.store import Draft, Store
 
+# A shingle in more different texts than this is remembered as common, and kept out of the prefixes where possible.
+_COMMON = 4
+
 
 class GroupStore:
     """Each text's group, which is all texts connected to it by exact matches and is named by their least id.
 
-    The table ``sets`` holds the shingles of every version, and ``groups`` is a log of moves (``id``,
-    ``old_group``, ``new_group``). A group is null while its text is absent or too short.
+    The table ``sets`` holds each text's shingles, and ``groups`` its last move (``old_group``, ``new_group``). A
+    group is null while its text is absent or too short. ``members`` finds a group's texts, and ``prefixes`` the texts
+    that a new one can match: any two that match share one of their first few shingles, in an order that the table
+    ``common`` fixes when the store is built.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
         self.store = Store(spark, folder)
         self.settings = settings
+        self._sets = KeyedTable(self.store, "sets", "id", newest_per("id"))
+        self._moves = KeyedTable(self.store, "groups", "id", newest_per("id"))
+        self._members = KeyedTable(self.store, "members", "group_id", net_entries)
+        self._prefixes = KeyedTable(self.store, "prefixes", "token", net_entries)
+        self._common = KeyedTable(self.store, "common", "token")
 
     def build(self, texts: DataFrame) -> None:
         """Group texts (``id``, ``body``), replacing whatever the folder held."""
         with self.store.replace(groups=self._parameters()) as draft:
-            copies = collapse(self._write_sets(draft, first_versions(texts)), "shingles")
+            sets = self._write_sets(draft, first_versions(texts))
+            copies = collapse(sets, "shingles")
+            counts = _tokens(copies.variants.frame).groupBy("token").agg(F.count("*").alias("frequency"))
+            common = self._common.add(draft, counts.where(f"frequency > {_COMMON}"))
+            self._prefixes.add(draft, self._prefix_entries(entry_changes(sets), common))
             links = spanning_links(jaccard_search(Sides(copies), self.settings.threshold))
             grouped = with_group(copies.members_with("first_id"), connected_components(links), "new_group")
-            draft.write("groups", grouped.selectExpr("id", "STRING(NULL) AS old_group", "new_group"))
+            self._write_moves(draft, grouped.selectExpr("id", "STRING(NULL) AS old_group", "new_group"))
 
     def groups(self) -> DataFrame:
         """``id`` and ``group_id`` of every text that can be compared."""
-        moves = self.store.latest("groups", ["id"])
-        return moves.where("new_group IS NOT NULL").selectExpr("id", "new_group AS group_id")
+        return _placements(self._moves.rows())
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply puts and deletes, in any order and any number of times, and return the moves that they cause.
 
-        Only a group that loses a member can split. Its members and the new versions are searched again; every
-        other group stays whole and takes part as a single node, which a new version may join to others.
+        Only a group that loses a member can split, so its members and the new versions are searched again. The
+        groups that a new version may touch stay whole, and take part as single nodes. No other text is read.
         """
         if self.store.properties.get("groups") != self._parameters():
             raise ValueError(f"{self.store.folder} holds no groups made with these settings")
-        versions = newer_versions(changes, self.store.history("sets"))
-        before = stage(self.groups())
+        versions, replaced = newer_versions(changes, self._sets.matching)
+        shaken = stage(self._members.matching(_placements(self._moves.matching(versions.frame))).drop("weight"))
         with self.store.append() as draft:
-            placed = self._placed(before, versions.select("id"), self._write_sets(draft, versions.frame))
-            both = before.frame.join(self._regrouped(placed).hint("merge"), "id", "full")
-            moves = both.selectExpr("id", "group_id AS old_group", "new_group")
-            return draft.write("groups", moves.where("old_group IS DISTINCT FROM new_group"))
+            new_sets = self._write_sets(draft, versions.frame)
+            edits = entry_changes(new_sets).union(_comparable(replaced).withColumn("weight", F.lit(-1)))
+            entries = stage(self._prefix_entries(edits, self._common.matching(_tokens(edits)))).frame
+            self._prefixes.add(draft, net_entries(entries))
+
+            staying = lookup(shaken.frame, versions.select("id"), ["id"], "left_anti", skewed=False)
+            touched = self._touched(entries.where("weight > 0"), shaken)
+            nodes = stage(staying.selectExpr("id", "id AS first_id", "TRUE AS loose").union(touched))
+            stored = lookup(self._sets.matching(nodes.frame), nodes, ["id"], skewed=False)
+            placed = stored.select("first_id", "loose", "shingles").union(new_sets.selectExpr("id", "TRUE", "shingles"))
+            return self._write_moves(draft, self._moves_from(self._regrouped(stage(placed).frame), shaken))
 
     def compact(self) -> None:
-        """Rewrite the store with only the last version and the last move of each text."""
-        with self.store.replace(**self.store.properties) as draft:
-            for table in ("sets", "groups"):
-                draft.write(table, self.store.latest(table, ["id"]))
+        """Rewrite the shards that edits have touched, with only the last version and the last move of each text."""
+        compact([self._sets, self._moves, self._members, self._prefixes], fully=True)
 
     def _parameters(self) -> dict:
-        names = ("separator", "shingle_size", "wide_hashes", "threshold")
+        names = ("separator", "regex", "shingle_size", "wide_hashes", "threshold")
         return {name: getattr(self.settings, name) for name in names}
 
-    def _placed(self, before: Staged, changed_ids: Staged, new_sets: DataFrame) -> DataFrame:
-        """The texts after the change, each with its node ``first_id``: itself if it is ``loose``, else its group."""
-        shaken = lookup(before.frame, changed_ids, ["id"], "left_semi").selectExpr("group_id", "TRUE AS loose")
-        staying = lookup(before.frame, changed_ids, ["id"], "left_anti")
-        marked = stage(lookup(staying, stage(shaken.distinct()), ["group_id"], "left", count_in=before.frame))
-        kept = lookup(self.store.latest("sets", ["id"]), marked, ["id"]).selectExpr(
-            "id", "IF(loose, id, group_id) AS first_id", "loose IS TRUE AS loose", "shingles"
-        )
-        return stage(kept.union(new_sets.selectExpr("id", "id", "TRUE", "shingles"))).frame
+    def _prefix_entries(self, sets: DataFrame, common: DataFrame) -> DataFrame:
+        """``token``, ``id`` and ``weight`` for each of a set's rarest shingles that has enough others behind it."""
+        threshold = min(self.settings.threshold, 1.0)
+        if threshold <= 0:
+            return sets.selectExpr("shingles[0] * 0 AS token", "id", "weight")
+        tokens = _tokens(sets.withColumn("size", F.size("shingles"))).select("token", "id", "weight", "size")
+        counted = lookup(tokens, stage(common), ["token"], "left", count_in=common, weight="frequency")
+        reach = F.expr("row_number() OVER (PARTITION BY id, weight ORDER BY frequency DESC NULLS LAST, token)")
+        in_prefix = counted.withColumn("reach", reach).where(f"reach >= floor({threshold}D * size)")
+        return in_prefix.select("token", "id", "weight")
+
+    def _touched(self, new_entries: DataFrame, shaken: Staged) -> DataFrame:
+        """The texts of unshaken groups that share a prefix entry with a new version. Their node is their group."""
+        near = lookup(self._prefixes.matching(new_entries), shaken.select("id"), ["id"], "left_anti", skewed=False)
+        return _placements(self._moves.matching(near)).selectExpr("id", "group_id AS first_id", "FALSE AS loose")
 
     def _regrouped(self, placed: DataFrame) -> DataFrame:
-        """``id`` and ``new_group``, from a search of the loose texts against all."""
-        nodes = placed.selectExpr("first_id AS id", "shingles", "loose")
+        """Each node's ``first_id``, ``loose`` and ``new_group``, from a search of the loose texts against all."""
+        nodes = placed.withColumnRenamed("first_id", "id")
         sides = Sides(collapse(nodes.where("loose"), "shingles"), collapse(nodes, "shingles"))
         equal_sets = sides.right.members_with("first_id").select("id", "first_id")
         links = spanning_links(jaccard_search(sides, self.settings.threshold)).union(equal_sets)
-        return with_group(placed.select("id", "first_id"), connected_components(links), "new_group").drop("first_id")
+        each_once = placed.select("first_id", "loose").distinct()
+        return stage(with_group(each_once, connected_components(links), "new_group")).frame
+
+    def _moves_from(self, regrouped: DataFrame, shaken: Staged) -> DataFrame:
+        """The moves of the texts that are or were loose, and of all members of the groups that changed their name."""
+        loose = regrouped.where("loose").selectExpr("first_id AS id", "new_group")
+        renamed = regrouped.where("NOT loose AND first_id != new_group").selectExpr("first_id AS group_id", "new_group")
+        followers = lookup(self._members.matching(renamed).drop("weight"), stage(renamed), ["group_id"])
+        both = shaken.frame.join(loose, "id", "full").unionByName(followers).withColumnRenamed("group_id", "old_group")
+        return both.where("old_group IS DISTINCT FROM new_group")
 
     def _write_sets(self, draft: Draft, versions: DataFrame) -> DataFrame:
         """Shingle and store some versions, and return ``id`` and ``shingles`` of those that have any."""
         shingled = words_of(versions, self.settings).withColumn("shingles", self.settings.shingles())
-        stored = draft.write("sets", shingled.select("id", *VERSION, "shingles"))
-        return stored.where("shingles IS NOT NULL").select("id", "shingles")
+        return _comparable(self._sets.add(draft, shingled.select("id", *VERSION, "shingles")))
+
+    def _write_moves(self, draft: Draft, moves: DataFrame) -> DataFrame:
+        stored = self._moves.add(draft, moves)
+        entries = stored.selectExpr("id", "stack(2, new_group, 1, old_group, -1) AS (group_id, weight)")
+        self._members.add(draft, entries.where("group_id IS NOT NULL"))
+        return stored
+
+
+def _comparable(versions: DataFrame) -> DataFrame:
+    return versions.where("shingles IS NOT NULL").select("id", "shingles")
+
+
+def _placements(last_moves: DataFrame) -> DataFrame:
+    return last_moves.where("new_group IS NOT NULL").selectExpr("id", "new_group AS group_id")
+
+
+def _tokens(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("token", F.explode("shingles"))

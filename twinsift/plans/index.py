@@ -4,28 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import signatures_of, words_of
-from twinsift.operators.buckets import BUCKET, lsh_bands
+from twinsift.operators.blocking import bucket_meetings
+from twinsift.operators.buckets import lsh_bands
 from twinsift.operators.changes import VERSION, first_versions, newer_versions
 from twinsift.operators.copies import Copies, Sides
-from twinsift.operators.scoring import with_estimate
-from twinsift.operators.search import banded_signatures, bucket_search
+from twinsift.operators.search import banded_search, banded_signatures
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged, stage
 from twinsift.settings import Settings
-from twinsift.sources.store import Draft, Store, newest_rows
+from twinsift.sources.keyed import KeyedTable, compact, entry_changes, net_entries, newest_per
+from twinsift.sources.store import Draft, Store
 
 
 class SignatureIndex:
     """The index in one folder.
 
-    The table ``signatures`` has a row per text and version, with a ``state`` of ``signed``, ``too_short`` or
-    ``deleted``; ``bands`` has the bucket entries of the signed ones. A merge writes rows for the changed texts
-    only, which hide all earlier rows of those texts. ``compact`` rewrites the index without the hidden rows.
+    The table ``signatures``, sharded and sorted by id, has each text's version with a ``state`` of ``signed``,
+    ``too_short`` or ``deleted``. The table ``bands``, sharded and sorted by hash, has the bucket entries of the signed
+    ones. A probe or a merge reads only the buckets and ids that it names, and a merge writes rows for the changed
+    texts only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
         self.store = Store(spark, folder)
         self.settings = settings
+        self._signatures = KeyedTable(self.store, "signatures", "id", newest_per("id"))
+        self._bands = KeyedTable(self.store, "bands", "band_hash", net_entries)
+        self._tables = [self._signatures, self._bands]
 
     def build(self, texts: DataFrame) -> None:
         """Index texts (``id``, ``body``), replacing any index in the folder as a whole."""
@@ -38,28 +43,30 @@ class SignatureIndex:
         Batches may come in any order and more than once: a change never overrides a later one.
         """
         self._require_same_parameters()
-        versions = newer_versions(changes, self.store.history("signatures"))
+        versions, replaced = newer_versions(changes, self._signatures.matching)
         if versions.rows:
             with self.store.append() as draft:
-                self._write_changed(draft, versions)
+                self._write_changed(draft, versions, replaced)
         return bool(versions.rows)
 
-    def compact(self) -> None:
-        """Rewrite the index without the rows of replaced versions. Deleted ids stay known, to fend off late changes."""
-        with self.store.replace(**self.store.properties) as draft:
-            self._write_current(draft)
+    def compact(self, *, fully: bool = True) -> None:
+        """Rewrite the shards that merges have touched without their replaced rows; unless ``fully``, only those due.
+
+        Deleted ids stay known, to fend off late changes.
+        """
+        compact(self._tables, fully=fully)
 
     def signatures(self) -> DataFrame:
         """``id``, ``changed_at``, ``change_id``, ``n_words`` and ``signature`` of every text in the index."""
-        return self._current("signatures").where("state = 'signed'").drop("state")
+        return self._current(self._signatures).where("state = 'signed'").drop("state")
 
     def bands(self) -> DataFrame:
         """``id``, ``band_idx`` and ``band_hash`` of every text in the index."""
-        return self._current("bands")
+        return self._current(self._bands).drop("weight")
 
     def left_out(self) -> DataFrame:
         """``id`` and ``n_words`` of the texts that are too short to be indexed."""
-        return self._current("signatures").where("state = 'too_short'").select("id", "n_words")
+        return self._current(self._signatures).where("state = 'too_short'").select("id", "n_words")
 
     def entries(self) -> DataFrame:
         """The ``signatures``, each with its list of ``band_hashes`` from the band table."""
@@ -74,18 +81,20 @@ class SignatureIndex:
     def probe(self, texts: DataFrame) -> DataFrame:
         """Every text's ``id``, ``n_candidates``, ``n_matches`` and best match (``best_id``, ``best_estimate``)."""
         sides = self.against(signatures_of(texts, self.settings))
-        scored = with_estimate(bucket_search(sides).variant_pairs("signature"))
+        met = bucket_meetings(sides).select("node_a", "node_b", "copies_b").distinct()
+        matches = banded_search(sides, self.settings).variant_pairs()
+        matches = matches.select("node_a", "copies_b", "first_id_b", "estimate")
         verdicts = (
-            scored.withColumn("matches", F.col("estimate") >= self.settings.threshold)
-            .groupBy(F.col("content_a").alias("content"))
+            met.unionByName(matches, allowMissingColumns=True)
+            .groupBy(F.col("node_a").alias("node"))
             .agg(
-                F.expr("sum(copies_b) AS n_candidates"),
-                F.expr("sum(copies_b) FILTER (WHERE matches) AS n_matches"),
-                F.expr("min(struct(-estimate, first_id_b, estimate)) FILTER (WHERE matches) AS best"),
+                F.expr("sum(copies_b) FILTER (WHERE estimate IS NULL) AS n_candidates"),
+                F.expr("sum(copies_b) FILTER (WHERE estimate IS NOT NULL) AS n_matches"),
+                F.expr("min(struct(-estimate, first_id_b, estimate)) FILTER (WHERE estimate IS NOT NULL) AS best"),
             )
         )
-        judged = stage(lookup(sides.left.members.frame, stage(verdicts), ["content"]))
-        return lookup(texts.select("id"), judged, ["id"], "left").selectExpr(
+        judged = stage(lookup(sides.left.members_with("node"), stage(verdicts), ["node"]))
+        return lookup(texts.select("id"), judged, ["id"], "left", skewed=False).selectExpr(
             "id",
             "zeroifnull(n_candidates) AS n_candidates",
             "zeroifnull(n_matches) AS n_matches",
@@ -97,6 +106,7 @@ class SignatureIndex:
         settings, family = self.settings, self.settings.family
         return {
             "separator": settings.separator,
+            "regex": settings.regex,
             "shingle_size": settings.shingle_size,
             "hash_count": settings.hash_count,
             "band_size": settings.band_size,
@@ -111,42 +121,35 @@ class SignatureIndex:
         if differing := [name for name in stored | wanted if stored.get(name) != wanted.get(name)]:
             raise ValueError(f"the index in {self.store.folder} was made with another {', '.join(differing)}")
 
-    def _current(self, table: str) -> DataFrame:
+    def _current(self, table: KeyedTable) -> DataFrame:
         self._require_same_parameters()
-        *merges, base = self.store.commits()
-        if not merges:
-            return self.store.read(table)
-        changed = self.store.history("signatures").where(F.col("commit") != base.name)
-        last = stage(changed.groupBy("id").agg(F.max("commit").alias("last_commit")))
-        rows = lookup(self.store.history(table), last, ["id"], "left")
-        return rows.where("last_commit IS NULL OR commit = last_commit").drop("commit", "last_commit")
+        return table.rows()
 
     def _near(self, probes: Copies) -> DataFrame:
-        """``id`` and ``signature`` of the texts in the probes' buckets. A small batch only scans the index."""
+        """``id`` and ``signature`` of the texts that have a band hash of the probes."""
         self._require_same_parameters()
-        buckets = stage(probes.variants.frame.select(F.posexplode("bands").alias(*BUCKET)).distinct())
-        ids = stage(lookup(self.store.read("bands"), buckets, BUCKET, "left_semi").select("id").distinct())
-        rows = lookup(self.store.history("signatures"), ids, ["id"], "left_semi")
-        if len(self.store.commits()) > 1:
-            rows = newest_rows(rows, ["id"])
-        return rows.where("state = 'signed'").select("id", "signature")
-
-    def _write_versions(self, draft: Draft, versions: DataFrame) -> DataFrame:
-        """Sign and store some versions, and return ``id`` and ``signature`` of those that have one."""
+        entries = self._bands.matching(probes.variants.frame.selectExpr("explode(bands) AS band_hash"))
+        return _signed(self._signatures.matching(entries))
+
+    def _write_versions(self, draft: Draft, versions: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        """Sign and store some versions in the place of others; return ``id`` and ``signature`` of those signed."""
         settings = self.settings
+
+        def entries(rows: DataFrame) -> DataFrame:
+            return lsh_bands(_signed(rows), settings.band_size, settings.band_hash)
+
         signed = words_of(versions, settings).withColumn("signature", settings.signature(settings.shingles()))
         state = "CASE WHEN deleted THEN 'deleted' WHEN signature IS NULL THEN 'too_short' ELSE 'signed' END AS state"
-        rows = signed.selectExpr("id", *VERSION, "n_words", "signature", state)
-        stored = draft.write("signatures", rows, ["state"]).where("state = 'signed'").select("id", "signature")
-        draft.write("bands", lsh_bands(stored, settings.band_size, settings.band_hash))
-        return stored
+        stored = self._signatures.add(draft, signed.selectExpr("id", *VERSION, "n_words", "signature", state))
+        self._bands.add(draft, entry_changes(entries(stored), None if replaced is None else entries(replaced)))
+        return _signed(stored)
 
     def _write_first(self, draft: Draft, versions: DataFrame) -> None:
         self._write_versions(draft, versions)
 
-    def _write_changed(self, draft: Draft, versions: Staged) -> None:
-        self._write_versions(draft, versions.frame)
+    def _write_changed(self, draft: Draft, versions: Staged, replaced: DataFrame) -> None:
+        self._write_versions(draft, versions.frame, replaced)
+
 
-    def _write_current(self, draft: Draft) -> None:
-        draft.write("signatures", self._current("signatures"), ["state"])
-        draft.write("bands", self.bands())
+def _signed(versions: DataFrame) -> DataFrame:
+    return versions.where("state = 'signed'").select("id", "signature")

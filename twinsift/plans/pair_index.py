@@ -1,6 +1,6 @@
 """A signature index that also keeps its table of similar pairs true under edits and deletes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.operators.copies import Sides
@@ -9,58 +9,60 @@ from twinsift.operators.search import banded_search, banded_signatures
 from twinsift.plans.index import SignatureIndex
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged
-from twinsift.sources.store import Draft, newest_rows
+from twinsift.settings import Settings
+from twinsift.sources.keyed import KeyedTable, newest_per
+from twinsift.sources.store import Draft
 
 
 class PairIndex(SignatureIndex):
     """The index, and the pairs that share a bucket and whose estimate reaches the threshold.
 
-    The table ``pairs`` is a log of ``id_a``, ``id_b``, ``old_estimate`` and ``estimate``. A merge appends just
-    the pairs that it adds, rescores or withdraws (with a null estimate), in the same commit as the signatures.
+    The table ``pairs`` is a log of ``id_a``, ``id_b``, ``old_estimate`` and ``estimate``. It holds every pair both
+    ways round, so that a text's pairs lie together. A merge appends just the pairs that it adds, rescores or
+    withdraws (with a null estimate), in the same commit as the signatures.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
+        super().__init__(spark, folder, settings)
+        self._pairs = KeyedTable(self.store, "pairs", "id_a", newest_per("id_a", "id_b"))
+        self._tables.append(self._pairs)
+
     def pairs(self) -> DataFrame:
         """``id_a``, ``id_b`` and ``estimate`` of the pairs that hold now."""
         self._require_same_parameters()
-        return _standing(self.store.latest("pairs", ["id_a", "id_b"]))
+        return self._pairs.rows().where("id_a < id_b AND estimate IS NOT NULL").drop("old_estimate")
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """``merge`` changes and return what they did: ``id_a``, ``id_b``, ``outcome`` and the old and new estimate."""
-        written = F.col("commit") == self.store.commits()[0].name if self.merge(changes) else F.lit(False)
+        merged, newest = self.merge(changes), self.store.newest()
+        written = [part for part in newest.parts["pairs"] if merged and part.commit == newest.name]
         outcome = "CASE WHEN old_estimate IS NULL THEN 'added' WHEN estimate IS NULL THEN 'removed' ELSE 'rescored' END"
-        log = self.store.history("pairs").where(written)
+        log = self.store.history("pairs", written).where("id_a < id_b")
         return log.selectExpr("id_a", "id_b", f"{outcome} AS outcome", "old_estimate", "estimate AS new_estimate")
 
     def _parameters(self) -> dict:
         return super()._parameters() | {"pair_threshold": self.settings.threshold}
 
     def _write_first(self, draft: Draft, versions: DataFrame) -> None:
-        draft.write("pairs", _as_added(lsh_matches(self._write_versions(draft, versions), self.settings)))
+        self._log(draft, _as_added(lsh_matches(self._write_versions(draft, versions), self.settings)))
 
-    def _write_changed(self, draft: Draft, versions: Staged) -> None:
+    def _write_changed(self, draft: Draft, versions: Staged, replaced: DataFrame) -> None:
         """Compare the changed texts with their buckets, and log how that differs from their stored pairs."""
         changed_ids, settings = versions.select("id"), self.settings
-        signed = self._write_versions(draft, versions.frame)
+        signed = self._write_versions(draft, versions.frame, replaced)
         changed = banded_signatures(signed, settings)
-        unchanged = lookup(self._near(changed), changed_ids, ["id"], "left_anti")
+        unchanged = lookup(self._near(changed), changed_ids, ["id"], "left_anti", skewed=False)
         search = banded_search(Sides(changed, banded_signatures(unchanged.union(signed), settings)), settings)
-        found = search.record_pairs("estimate").where("id_a != id_b")
-        after = _as_added(found.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "estimate"))
+        after = _as_added(search.record_pairs("estimate").where("id_a != id_b"))
 
-        log = self.store.history("pairs")
-        by_a, by_b = (lookup(log, changed_ids.suffixed(end), [f"id{end}"], "left_semi") for end in ("_a", "_b"))
-        before = _standing(newest_rows(by_a.unionByName(by_b), ["id_a", "id_b"]))
-        both = after.union(before.selectExpr("id_a", "id_b", "estimate", "NULL")).groupBy("id_a", "id_b")
+        before = self._pairs.matching(changed_ids.suffixed("_a").frame).selectExpr("id_a", "id_b", "estimate", "NULL")
+        both = after.union(before).groupBy(F.expr("least(id_a, id_b) AS id_a"), F.expr("greatest(id_a, id_b) AS id_b"))
         compared = both.agg(F.max("old_estimate").alias("old_estimate"), F.max("estimate").alias("estimate"))
-        draft.write("pairs", compared.where("old_estimate IS DISTINCT FROM estimate"))
-
-    def _write_current(self, draft: Draft) -> None:
-        super()._write_current(draft)
-        draft.write("pairs", _as_added(self.pairs()))
-
+        self._log(draft, compared.where("old_estimate IS DISTINCT FROM estimate"))
 
-def _standing(last_entries: DataFrame) -> DataFrame:
-    return last_entries.where("estimate IS NOT NULL").select("id_a", "id_b", "estimate")
+    def _log(self, draft: Draft, entries: DataFrame) -> None:
+        both_ways = "stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)"
+        self._pairs.add(draft, entries.selectExpr(both_ways, "old_estimate", "estimate"))
 
 
 def _as_added(pairs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from twinsift.sources.text_files import read_lines
 
 # The stages in order, each with the settings that it adds to those of the stages before it.
 STAGES = {
-    "shingles": ("separator", "shingle_size", "wide_hashes"),
+    "shingles": ("separator", "regex", "shingle_size", "wide_hashes"),
     "signatures": ("hash_count",),
     "candidates": ("band_size", "threshold"),
     "matches": (),
@@ -84,7 +84,7 @@ class ResumableRun:
     def _shingles(self) -> DataFrame:
         size = self._settings.shingle_size
         lines = read_lines(self._spark, self._input_path)
-        records = unique_records(lines, size, self._settings.separator)
+        records = unique_records(lines, size, self._settings.separator, regex=self._settings.regex)
         return shingle_sets(records, size, run_hash=self._settings.run_hash)
 
     def _signatures(self) -> DataFrame:

@@ -1,73 +1,72 @@
 """Running a list of saved settings, each on its own corpus."""
 
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from twinsift.functions.hashing import fingerprint
 from twinsift.operators.comparison import METHODS, find_similar
 from twinsift.operators.records import unique_records
-from twinsift.operators.report import Report
-from twinsift.scaling.joins import union_all
+from twinsift.operators.report import LINE_ORDER, Report
+from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import scratch_folder, stage
 from twinsift.settings import Settings
+from twinsift.sources.files import Folder
 from twinsift.sources.store import Store
 
-# Every run is a Spark job of its own, so the list must be short enough to work through.
-_MOST_RUNS = 1_000
+# The distinct settings are fetched so many at a time.
+_PAGE_SIZE = 500
+
+_PAIRS = "id_a string, id_b string, " + ", ".join(f"{method} double" for method in METHODS)
+_REPORT_LINES = "section int, pair string, id_a string, line string"
 
 
 def run_saved_settings(saved: DataFrame, lines: DataFrame, output: str, concurrent_runs: int = 8) -> DataFrame:
     """Do every valid run of a ``run_settings`` table, and return ``find_similar``'s columns with the ``run_id``.
 
     The output holds these ``pairs``, one text report per valid run under ``reports``, and the ``rejected`` runs
-    with a reason. Runs with equal settings are computed once, and small runs share the cluster.
+    with a reason. The list may have any length. Runs with equal settings are one *job*, which is computed once, and
+    small jobs share the cluster.
     """
-    spark = saved.sparkSession
-    runs, rejected = _validated(saved)
+    spark, work = saved.sparkSession, scratch_folder(saved.sparkSession)
+    runs = stage(saved.withColumn("job", F.hex(fingerprint(*saved.drop("run_id").columns))))
+
+    # One pass files the lines by corpus, so that each job reads its own and no others.
+    named = stage(runs.frame.select("corpus").distinct())
+    lookup(lines, named, ["corpus"], "left_semi").write.partitionBy("corpus").parquet(f"{work}/lines")
+    filed = spark.read.schema(lines.schema).parquet(f"{work}/lines")
 
-    # One pass files the lines by corpus, so that each run reads its own and no others.
-    by_corpus = scratch_folder(spark)
-    lines.where(F.col("corpus").isin([corpus for corpus, _ in runs])).write.partitionBy("corpus").parquet(by_corpus)
-    filed = spark.read.schema(lines.schema).parquet(by_corpus)
+    def by_run(table: str, schema: str) -> DataFrame:
+        """What the jobs have written to a table, for each of their runs."""
+        folders = [f"{work}/{table}"] if Folder(spark, work).has(table) else []
+        rows = spark.read.schema(f"{schema}, job string").parquet(*folders)
+        return lookup(rows, runs.select("job", "run_id"), ["job"]).select("run_id", *rows.drop("job").columns)
 
     with Store(spark, output).replace() as draft:
 
         @inheritable_thread_target(spark)
-        def run(job: tuple[str, Settings]) -> DataFrame:
-            corpus, settings = job
-            records = unique_records(filed.where(F.col("corpus") == corpus), settings.shingle_size, settings.separator)
-            pairs = stage(find_similar(records, settings)).frame
-            report = Report(pairs)
-            for run_id in runs[job]:
-                report.write(f"{draft.path('reports')}/run_id={run_id}")
-            return pairs.select(F.explode(F.lit(runs[job]).cast("array<bigint>")), "*")
+        def run(job: Row) -> None:
+            try:
+                settings = _settings(job)
+            except ValueError as fault:
+                spark.sql("SELECT ? AS reason", [str(fault)]).write.parquet(f"{work}/rejected/job={job.job}")
+                return
+            own_lines, folder = filed.where(F.col("corpus") == job.corpus), f"{work}/pairs/job={job.job}"
+            records = unique_records(own_lines, settings.shingle_size, settings.separator)
+            find_similar(records, settings).write.parquet(folder)
+            report = Report(spark.read.schema(_PAIRS).parquet(folder), stored=True)
+            report.sortable_lines().write.parquet(f"{work}/reports/job={job.job}")
 
-        no_pairs = spark.range(0).selectExpr(
-            "id AS run_id", "'' AS id_a", "'' AS id_b", *(f"0D AS {method}" for method in METHODS)
-        )
         with ThreadPoolExecutor(concurrent_runs) as pool:
-            found = union_all([no_pairs, *pool.map(run, runs)])
-        reasons = {"run_id": pa.array(rejected.keys(), pa.int64()), "reason": pa.array(rejected.values(), pa.string())}
-        draft.write("rejected", spark.createDataFrame(pa.table(reasons)).coalesce(1))
-        return draft.write("pairs", found)
-
-
-def _validated(saved: DataFrame) -> tuple[dict[tuple[str, Settings], list[int]], dict[int, str]]:
-    """The ids of the valid runs by corpus and settings, and the reason against each of the others."""
-    rows = saved.take(_MOST_RUNS + 1)
-    if len(rows) > _MOST_RUNS:
-        raise ValueError(f"at most {_MOST_RUNS} runs can be done in one job")
-    runs, rejected = defaultdict(list), {}
-    for row in rows:
-        try:
-            runs[row.corpus, _settings(row)].append(row.run_id)
-        except ValueError as fault:
-            rejected[row.run_id] = str(fault)
-    return dict(runs), rejected
+            for jobs in batched(runs.frame.dropDuplicates(["job"]).toLocalIterator(), _PAGE_SIZE):
+                list(pool.map(run, jobs))
+        reports = by_run("reports", _REPORT_LINES).orderBy("run_id", *LINE_ORDER).select("run_id", "line")
+        reports.write.partitionBy("run_id").text(draft.path("reports"))
+        draft.write("rejected", by_run("rejected", "reason string"))
+        return draft.write("pairs", by_run("pairs", _PAIRS))
 
 
 def _settings(row: Row) -> Settings:

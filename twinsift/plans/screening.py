@@ -19,7 +19,7 @@ def screen_lines(lines: DataFrame, output: str, settings: Settings) -> DataFrame
     ``n_lines`` per ``corpus`` and ``status``.
     """
     distinct = lines.groupBy("corpus", "line").agg(F.count("*").alias("n_rows"))
-    parsed = stage(split_lines(distinct, settings.separator).drop("words")).frame
+    parsed = stage(split_lines(distinct, settings.separator, regex=settings.regex).drop("words")).frame
 
     with Store(lines.sparkSession, output).replace() as draft:
         winners = drop_short(parsed, settings.shingle_size).groupBy("id").agg(F.expr("min(struct(line, corpus)) AS w"))

@@ -57,6 +57,12 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.withColumnsRenamed(_SUBMISSION_AND_ARTICLE)
 
 
+def patchwork_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that each submission was pieced together from, each adding at least 15% of its shingles."""
+    pieces = provenance.patchwork(submissions(spark, data_dir), articles(spark, data_dir), Settings(), least_percent=15)
+    return pieces.withColumnsRenamed({"id": "submission_id", "source_id": "article_id"})
+
+
 def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How similar each new version of an article is to the version before it and to the first."""
     drift = provenance.revision_drift(articles(spark, data_dir), article_changes(spark, data_dir), Settings())

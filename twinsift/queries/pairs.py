@@ -1,12 +1,13 @@
 """Scores, similarity joins and buckets over ready shingle sets and stored signatures."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.hashing import wrap_int32
 from twinsift.operators import buckets, joins
-from twinsift.operators.comparison import compare_methods
-from twinsift.operators.scoring import score_jaccard, score_minhash
+from twinsift.operators.scoring import score_jaccard, score_minhash, verify_candidates
 from twinsift.operators.signatures import usable_signatures
 from twinsift.queries.inputs import pair_requests, shingled_records, signature_records, work_folder
 from twinsift.settings import Settings
@@ -25,6 +26,12 @@ def score_pairs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_minhash(pair_requests(spark, data_dir, "signature_records"), signature_records(spark, data_dir))
 
 
+def verify_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested pairs of stored signatures whose estimate is at least 0.7, whether or not they share a bucket."""
+    candidates = pair_requests(spark, data_dir, "signature_records")
+    return verify_candidates(candidates, signature_records(spark, data_dir), _STORED_SIGNATURES.threshold)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of shingle sets with an exact similarity of at least 0.8."""
     return joins.jaccard_join(shingled_records(spark, data_dir), 0.8)
@@ -43,9 +50,7 @@ def lsh_matches(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def stored_signature_comparison(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The results of ``estimate_join`` and ``lsh_matches`` side by side; a null shows a pair that banding lost."""
-    signed = _comparable_signatures(spark, data_dir, work_dir)
-    by_estimate = joins.minhash_join(signed, _STORED_SIGNATURES.hash_count, _STORED_SIGNATURES.threshold)
-    return compare_methods(minhash=by_estimate, lsh=joins.lsh_matches(signed, _STORED_SIGNATURES)).drop("jaccard")
+    return joins.banding_losses(_comparable_signatures(spark, data_dir, work_dir), _STORED_SIGNATURES)
 
 
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +77,25 @@ def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_custom_band_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared buckets of the stored signatures in bands of three, under a plugged-in polynomial hash per band."""
+    bands = buckets.lsh_bands(_whole_signatures(spark, data_dir), 3, _polynomial)
+    return buckets.bucket_sizes(bands).where("n_records > 1")
 
-    def polynomial(band_idx: Column, values: Column) -> Column:
-        return F.aggregate(values, band_idx, lambda so_far, value: wrap_int32(so_far.cast("bigint") * 31 + value))
 
-    bands = buckets.lsh_bands(_whole_signatures(spark, data_dir), 3, polynomial)
-    return buckets.bucket_sizes(bands).where("n_records > 1")
+def lsh_custom_hash_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates, and the matches among them, under plugged-in hashes that each overlook one value of a band."""
+
+    def overlooking(band_idx: int, values: Column) -> Column:
+        return _polynomial(F.lit(band_idx), F.array(*(values[i] for i in range(4) if i != band_idx % 4)))
+
+    settings = _STORED_SIGNATURES
+    signed, _ = usable_signatures(signature_records(spark, data_dir), settings.hash_count)
+    hashes = [partial(overlooking, band_idx) for band_idx in range(settings.band_count)]
+    candidates = joins.lsh_candidates(signed, settings.band_size, band_hash=hashes, scored=True)
+    return candidates.withColumn("is_match", F.col("estimate") >= settings.threshold)
+
+
+def _polynomial(band_idx: Column, values: Column) -> Column:
+    return F.aggregate(values, band_idx, lambda so_far, value: wrap_int32(so_far.cast("bigint") * 31 + value))
 
 
 def _whole_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from twinsift.functions.formats import comma_list
 from twinsift.functions.minhash import HashFamily
 from twinsift.functions.text import WHITE_SPACE
 from twinsift.operators import records
-from twinsift.operators.signatures import custom_signatures, signatures, stored_family, usable_sets
+from twinsift.operators.signatures import custom_signatures, signatures, stored_min_hashes, usable_sets
 from twinsift.plans.screening import screen_lines
 from twinsift.queries.inputs import articles, empty_work_folder, shingled_records, work_folder
 from twinsift.settings import Settings
@@ -78,10 +78,9 @@ def minhash_signatures(
 
 def signatures_from_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The min-hashes of every shingle set under the family in ``hash_coefficients``."""
-    hash_ids, family = stored_family(read_table(spark, data_dir, "hash_coefficients"))
     sets, _ = usable_sets(shingled_records(spark, data_dir))
-    hash_id = f"CAST(array({', '.join(f'{each}L' for each in hash_ids)}) AS ARRAY<BIGINT>)[pos] AS hash_id"
-    return _by_position(signatures(sets, family)).selectExpr("record_id", hash_id, "min_hash")
+    coefficients = read_table(spark, data_dir, "hash_coefficients")
+    return stored_min_hashes(sets, coefficients).withColumnRenamed("id", "record_id")
 
 
 def signatures_custom_hashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,5 +35,5 @@ def approx_mirror_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_background_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """About what share of all pairs of articles reaches each low threshold, which foretells the size of a report."""
-    texts = articles(spark, data_dir)
-    return sketches.background_similarity(texts, Settings(), sizes=(1, 2, 3), percentages=(1, 2, 5, 10, 15))
+    texts, percentages = articles(spark, data_dir), (1, 2, 5, 10, 15)
+    return sketches.background_similarity(texts, Settings(), sizes=(1, 2, 3), percentages=percentages, error=0.005)

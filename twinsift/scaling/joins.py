@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from twinsift.scaling.limits import ROWS_PER_KEY, TILE_SIDE, task_count
 from twinsift.scaling.staging import Staged, stage
 
-# The list of salted keys is broadcast, so it is bounded. A key that misses the list joins unsalted,
+# The hashes of the salted keys are broadcast, so their number is bounded. A key that misses the list joins unsalted,
 # but it then holds less than one row in 100,000.
 _MOST_HOT_KEYS = 100_000
 
@@ -49,13 +49,15 @@ def lookup(
     if hot_keys is None or not hot_keys.rows:
         return rows.join(table.frame.hint("merge"), on, how)
 
-    hot = F.broadcast(hot_keys.frame)
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key", _key_hash(on)).join(F.broadcast(hot_keys.frame), "_key", "left").drop("_key")
+
     salts = F.coalesce("_salts", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
     row_hash = _row_hash(rows)
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.when(keyless, row_hash).otherwise(F.pmod(row_hash, salts)))
-    copied = table.frame.join(hot, on, "left").withColumn("_salt", _each_below(salts))
+    dealt = with_salts(rows).withColumn("_salt", F.when(keyless, row_hash).otherwise(F.pmod(row_hash, salts)))
+    copied = with_salts(table.frame).withColumn("_salt", _each_below(salts))
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -85,7 +87,8 @@ def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Staged
     else:
         sides = left.selectExpr(*on, "1 AS n_left", "0 AS n_right").union(right.selectExpr(*on, "0", "1"))
     sizes = sides.groupBy(*on).agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
-    crowded = stage(sizes.where(f"greatest(n_left, n_right) > {TILE_SIDE.of(left)}"))
+    too_large = sizes.where(f"greatest(n_left, n_right) > {TILE_SIDE.of(left)}")
+    crowded = stage(too_large, pairs="sum(DOUBLE(n_left) * n_right)")
     return crowded if crowded.rows else None
 
 
@@ -95,7 +98,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: St
     A left row is dealt to one row of the grid and copied along it; a right row likewise to one column.
     Every combination meets in exactly one tile, and the tiles go to different tasks.
     """
-    keys, tasks = list(on), task_count(left)
+    keys, tasks = list(on), task_count(left, crowded.measures["pairs"] if crowded else 0)
     if crowded is not None:
         left = _on_grid(left, on, crowded, dealt="left", copied="right")
         right = _on_grid(right, on, crowded, dealt="right", copied="left")
@@ -121,9 +124,14 @@ def _on_grid(rows: DataFrame, on: Sequence[str], crowded: Staged, dealt: str, co
 
 def _hot_keys(rows: DataFrame, on: list[str], weight: str) -> Staged:
     limit = ROWS_PER_KEY.of(rows)
-    counts = rows.groupBy(*on).agg(F.expr(f"sum({weight}) AS count"))
-    busiest = counts.where(f"count > {limit}").orderBy(F.desc("count"), *on)
-    return stage(busiest.limit(_MOST_HOT_KEYS).select(*on, _pieces(rows, "count", limit).alias("_salts")))
+    counts = rows.groupBy(_key_hash(on).alias("_key")).agg(F.expr(f"sum({weight}) AS count"))
+    busiest = counts.where(f"count > {limit}").orderBy(F.desc("count"), "_key")
+    return stage(busiest.limit(_MOST_HOT_KEYS).select("_key", _pieces(rows, "count", limit).alias("_salts")))
+
+
+def _key_hash(on: list[str]) -> Column:
+    """Hashed as text, a key is the same on both sides of a join even if they hold it in integers of other widths."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in on))
 
 
 def _pieces(rows: DataFrame, size: str, limit: int) -> Column:

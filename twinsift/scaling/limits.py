@@ -1,9 +1,10 @@
 """Size limits, read from the session. They choose between equivalent plans and never change a result."""
 
+import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -13,9 +14,10 @@ class Limit:
     key: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """The limit in the session that the frame belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, owner: DataFrame | SparkSession) -> int:
+        """The limit in a session, or in the one that a frame belongs to."""
+        spark = owner.sparkSession if isinstance(owner, DataFrame) else owner
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # A join key with more rows than this is salted.
@@ -27,8 +29,14 @@ TILE_SIDE = Limit("spark.twinsift.tileSide", 500)
 # The most edges of one graph that a single task may work through.
 EDGES_PER_TASK = Limit("spark.twinsift.edgesPerTask", 250_000)
 
-# A stream rewrites its upserted tables without their replaced rows once they consist of more commits than this.
-COMMITS_BEFORE_COMPACTION = Limit("spark.twinsift.commitsBeforeCompaction", 50)
+# The shards of the keyed tables in a new store; 0 for as many as there are shuffle partitions.
+SHARDS = Limit("spark.twinsift.shards", 0)
+
+# A stream compacts a shard once more commits than this have written to it.
+PARTS_BEFORE_COMPACTION = Limit("spark.twinsift.commitsBeforeCompaction", 16)
+
+# The pairs that one task should form, and the most tasks that a step is cut into for their sake.
+_PAIRS_PER_TASK, _MOST_TASKS = 20_000_000, 100_000
 
 
 def broadcast_bytes(frame: DataFrame) -> int:
@@ -38,7 +46,11 @@ def broadcast_bytes(frame: DataFrame) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks share a step whose work is far greater than its input, and so must not be coalesced by size."""
+def task_count(frame: DataFrame, pairs: float = 0) -> int:
+    """How many tasks share a step whose work is far greater than its input, and so must not be coalesced by size.
+
+    If the step has been measured to form very many ``pairs``, it gets more tasks than the session's usual number.
+    """
     spark = frame.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    by_work = min(math.ceil(pairs / _PAIRS_PER_TASK), _MOST_TASKS)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, by_work)

@@ -60,10 +60,15 @@ class Staged:
         """The size of all columns in memory."""
         return sum(self.column_bytes.values())
 
+    @property
+    def broadcast_bytes(self) -> int:
+        """The size as the hash table of a broadcast."""
+        return self.bytes + self.rows * _HASH_ENTRY_BYTES
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the session's broadcast limit."""
-        return self.bytes + self.rows * _HASH_ENTRY_BYTES <= broadcast_bytes(self.frame)
+        return self.broadcast_bytes <= broadcast_bytes(self.frame)
 
     def select(self, *names: str, **renamed: str) -> "Staged":
         """Some of the columns; ``new="old"`` renames one."""

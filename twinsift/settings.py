@@ -23,9 +23,10 @@ class Settings:
         band_size: Positions per band (not the number of bands).
         do_jaccard: Also find every pair whose exact Jaccard similarity reaches the threshold.
         do_all_minhash: Also find every pair whose estimate does, with no loss from banding.
-        separator: The literal text between two words.
+        separator: The text between two words.
         wide_hashes: Hash shingles, signatures and bands to 64 bits instead of the standard 32. From about a
             billion different shingles on, 32-bit values collide so often that they distort scores and crowd joins.
+        regex: Read the separator as a Java regular expression instead of literal text.
     """
 
     threshold: float = 0.8
@@ -36,6 +37,7 @@ class Settings:
     do_all_minhash: bool = False
     separator: str = " "
     wide_hashes: bool = False
+    regex: bool = False
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():

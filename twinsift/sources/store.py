@@ -2,7 +2,8 @@
 
 Every write goes to new folders, ``<table>/commit=<name>/``, and counts only once its manifest has appeared in
 ``_commits/``. A job that dies half-way therefore leaves the last result intact, and a batch that is replayed
-is not stored twice. Nothing is overwritten or deleted. One job at a time may write to a store.
+is not stored twice. The newest manifest names all folders that count, so no other is ever read. Nothing is
+overwritten or deleted. One job at a time may write to a store.
 """
 
 import json
@@ -10,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,31 @@ from twinsift.scaling.ordering import first_rows
 from twinsift.sources.files import Folder
 
 
+class Part(NamedTuple):
+    """The files that one commit wrote to a table, or to one shard of it."""
+
+    commit: str
+    shard: int | None = None
+    bytes: int = 0
+
+    @property
+    def path(self) -> str:
+        """Their folder within the table's."""
+        return f"commit={self.commit}" + ("" if self.shard is None else f"/shard={self.shard}")
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The manifest of one write. Names sort in the order of writing."""
+    """The manifest of one write: each table's schema and its parts, oldest first. Names sort as they were written."""
 
-    name: str
-    replaces_all: bool
-    properties: dict[str, Any]
+    name: str = "0"
+    properties: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    parts: dict[str, list[Part]] = field(default_factory=dict)
 
     @property
     def number(self) -> int:
-        """The commit's place in the store, from 1."""
+        """The commit's place in the store, from 1; 0 before the first."""
         return int(self.name.split("-")[0])
 
 
@@ -44,18 +58,20 @@ class Draft:
 
     def path(self, table: str) -> str:
         """Where this commit keeps a table, or output in another format."""
-        return self.store.path(table, self.commit)
-
-    def record(self, **properties: Any) -> None:
-        """Add properties that were not known when the commit was begun."""
-        self.commit.properties.update(properties)
+        return f"{self.store.folder}/{table}/commit={self.commit.name}"
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table's rows, and return them as read back from their files."""
         rows.write.partitionBy(list(partition_by)).parquet(self.path(table))
-        self.commit.schemas[table] = rows.schema.jsonValue()
+        self.enlist(table, rows.schema, [Part(self.commit.name)])
         return self.store.spark.read.schema(rows.schema).parquet(self.path(table)).select(rows.columns)
 
+    def enlist(self, table: str, schema: T.StructType, parts: Sequence[Part], replaced: Sequence[Part] = ()) -> None:
+        """Make written files count as parts of a table, perhaps in the place of others."""
+        gone = set(replaced)
+        self.commit.schemas[table] = schema.jsonValue()
+        self.commit.parts[table] = [*(part for part in self.commit.parts.get(table, ()) if part not in gone), *parts]
+
 
 class Store:
     """The tables and properties in one output folder."""
@@ -64,54 +80,66 @@ class Store:
         self.spark = spark
         self.folder = str(folder)
         self._manifests = Folder(spark, f"{folder}/_commits")
-        self._live: list[Commit] = []
+        self._known = Commit()
 
     @contextmanager
     def replace(self, **properties: Any) -> Iterator[Draft]:
         """Write tables and properties that take the place of all that the store holds."""
-        yield from self._write(True, properties)
+        yield from self._write(Commit(), properties)
 
     @contextmanager
     def append(self, **properties: Any) -> Iterator[Draft]:
         """Write rows that add to the store's tables, and properties that update its own."""
-        yield from self._write(False, self.properties | properties)
+        yield from self._write(self.newest(), properties)
+
+    def newest(self) -> Commit:
+        """The last commit. The manifests are listed once; after that, only the next numbers are tried."""
+        number = self._known.number
+        if not number:
+            number = max((int(name[:-5]) for name in self._manifests.names() if name.endswith(".json")), default=0)
+        while self._manifests.has(_manifest_name(number + 1)):
+            number += 1
+        if number > self._known.number:
+            fields = json.loads(self._manifests.read_text(_manifest_name(number)))
+            parts = {table: [Part(*part) for part in listed] for table, listed in fields.pop("parts").items()}
+            self._known = Commit(**fields, parts=parts)
+        return self._known
 
     @property
     def properties(self) -> dict[str, Any]:
         """What the writers recorded, such as their parameters; empty for a new store."""
-        newest = self._newest()
-        return newest.properties if newest else {}
-
-    def commits(self, table: str | None = None) -> list[Commit]:
-        """The commits that count, newest first; only those that wrote ``table`` if it is given."""
-        self._refresh()
-        return [commit for commit in self._live if table is None or table in commit.schemas]
+        return self.newest().properties
 
     def superseded(self) -> list[str]:
         """The folders of replaced and unfinished commits. No reader needs them once all writers have stopped."""
-        needed = {f"commit={commit.name}" for commit in self.commits()}
+        newest = self.newest()
+        needed = {(table, f"commit={part.commit}") for table, parts in newest.parts.items() for part in parts}
         return [
             f"{self.folder}/{table}/{name}"
             for table in Folder(self.spark, self.folder).names()
             for name in Folder(self.spark, f"{self.folder}/{table}").names()
-            if name.startswith("commit=") and name not in needed
+            if name.startswith("commit=") and name != f"commit={newest.name}" and (table, name) not in needed
         ]
 
-    def path(self, table: str, commit: Commit | None = None) -> str:
-        """The folder of a table in a commit, by default the newest."""
-        commit = commit or self._newest()
-        if commit is None:
+    def path(self, table: str) -> str:
+        """The folder of a table in the newest commit."""
+        if not self.newest().number:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        return f"{self.folder}/{table}/commit={commit.name}"
+        return Draft(self, self.newest()).path(table)
+
+    def history(self, table: str, parts: Sequence[Part] | None = None, **unlisted: str) -> DataFrame:
+        """The rows in some parts of a table, by default in all, each with its ``commit``.
 
-    def history(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows that the commits (by default all that count) wrote to a table, each with its ``commit``."""
-        commits = self.commits(table) if commits is None else commits
-        if not commits:
+        ``unlisted`` gives the names and types of further columns to read, which the table's schema leaves out.
+        """
+        newest, root = self.newest(), f"{self.folder}/{table}"
+        if table not in newest.schemas:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r}")
-        schema = T.StructType.fromJson(commits[0].schemas[table]).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*(self.path(table, commit) for commit in commits)).select(schema.names)
+        schema = T.StructType.fromJson(newest.schemas[table])
+        for name, kind in (unlisted | {"commit": "string"}).items():
+            schema.add(name, kind)
+        folders = [f"{root}/{part.path}" for part in (newest.parts[table] if parts is None else parts)]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
 
     def read(self, table: str) -> DataFrame:
         """A table to which commits only add rows."""
@@ -119,32 +147,14 @@ class Store:
 
     def latest(self, table: str, key: Sequence[str]) -> DataFrame:
         """A table in which a commit's row takes the place of earlier rows with its key."""
-        return self.read(table) if len(self.commits(table)) == 1 else newest_rows(self.history(table), key)
+        return newest_rows(self.history(table), key)
 
-    def _write(self, replaces_all: bool, properties: dict[str, Any]) -> Iterator[Draft]:
-        newest = self._newest()
-        number = newest.number + 1 if newest else 1
-        commit = Commit(f"{number:09d}-{uuid.uuid4().hex[:8]}", replaces_all, properties)
+    def _write(self, base: Commit, properties: dict[str, Any]) -> Iterator[Draft]:
+        number = self.newest().number + 1
+        name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        commit = Commit(name, base.properties | properties, dict(base.schemas), dict(base.parts))
         yield Draft(self, commit)
-        self._manifests.create_text(_manifest_name(number), json.dumps(asdict(commit), indent=2))
-
-    def _newest(self) -> Commit | None:
-        return next(iter(self.commits()), None)
-
-    def _refresh(self) -> None:
-        """Manifests never change, so each is read once: back to the last replacement at first, then as they come."""
-        if not self._live:
-            for name in reversed(self._manifests.names()):
-                if name.endswith(".json"):
-                    self._live.append(self._manifest(name))
-                    if self._live[-1].replaces_all:
-                        break
-        while self._live and self._manifests.has(name := _manifest_name(self._live[0].number + 1)):
-            commit = self._manifest(name)
-            self._live = [commit] if commit.replaces_all else [commit, *self._live]
-
-    def _manifest(self, name: str) -> Commit:
-        return Commit(**json.loads(self._manifests.read_text(name)))
+        self._manifests.create_text(_manifest_name(number), json.dumps(asdict(commit)))
 
 
 def newest_rows(history: DataFrame, key: Sequence[str]) -> DataFrame:

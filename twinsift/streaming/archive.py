@@ -1,8 +1,4 @@
-"""Streams that work with an index of the archive.
-
-A submission may be delivered again at any time, so the jobs remember every id in Spark's state store.
-Use its RocksDB provider when there are more ids than fit in the executors' memory.
-"""
+"""Streams that work with an index of the archive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +9,32 @@ from twinsift.operators.grouping import matched_on_left
 from twinsift.operators.search import Search, banded_search
 from twinsift.plans.index import SignatureIndex
 from twinsift.scaling.joins import lookup
-from twinsift.scaling.limits import COMMITS_BEFORE_COMPACTION
 from twinsift.scaling.staging import stage
-from twinsift.sources.store import Draft, Store, newest_rows
-from twinsift.streaming.sink import commit_each_batch, for_each_batch
+from twinsift.sources.keyed import KeyedTable, newest_per
+from twinsift.sources.store import Draft, Store
+from twinsift.streaming.sink import commit_new_submissions, for_each_batch
 
 _FEED_DAY = ("feed", "day")
 
 
 def raise_alerts(submissions: DataFrame, archive: SignatureIndex, store: Store) -> DataStreamWriter:
     """Append to ``alerts`` each (``submission_id``, ``article_id``) that matches, with ``feed`` and ``estimate``."""
+    alerts = KeyedTable(store, "alerts", "submission_id")
 
     def write(batch: DataFrame, draft: Draft) -> None:
         search = _search(batch, archive, "feed")
-        alerts = search.sides.members(search.variant_pairs(), "estimate", of_left=["feed"])
-        named = alerts.selectExpr("id_a AS submission_id", "id_b AS article_id", "feed_a AS feed", "estimate")
-        draft.write("alerts", named)
+        found = search.sides.members(search.variant_pairs(), "estimate", of_left=["feed"])
+        alerts.add(draft, found.selectExpr("id_a AS submission_id", "id_b AS article_id", "feed_a AS feed", "estimate"))
 
-    return commit_each_batch(submissions.select("id", "feed", "body").dropDuplicates(["id"]), store, write)
+    return commit_new_submissions(submissions, [alerts], write)
 
 
 def count_daily_copies(submissions: DataFrame, archive: SignatureIndex, store: Store) -> DataStreamWriter:
     """Upsert, per feed and day of writing, how many submissions came and how many of them match the archive.
 
-    A late submission counts on its own day. Only the days that a batch touches are written again.
+    A late submission counts on its own day. Only the days that a batch touches are read and written again.
     """
+    figures = _figures(store)
 
     def write(batch: DataFrame, draft: Draft) -> None:
         search = _search(batch, archive, *_FEED_DAY)
@@ -45,19 +42,19 @@ def count_daily_copies(submissions: DataFrame, archive: SignatureIndex, store: S
         copies = lookup(search.sides.left.members.frame, matched, ["content"], "left_semi")
         arrived = stage(batch.groupBy(*_FEED_DAY).agg(F.count("*").alias("n_submissions")))
         counts = arrived.frame.selectExpr("*", "0 AS n_copies").union(copies.selectExpr(*_FEED_DAY, "0", "1"))
-        if store.commits():
-            touched = lookup(store.history("figures"), arrived.select(*_FEED_DAY), _FEED_DAY, "left_semi")
-            counts = counts.unionByName(newest_rows(touched, _FEED_DAY).drop("copy_rate"))
+        if figures.exists:
+            touched = lookup(figures.matching(arrived.frame), arrived, _FEED_DAY, "left_semi", skewed=False)
+            counts = counts.unionByName(touched.drop("copy_rate"))
         totals = counts.groupBy(*_FEED_DAY).agg(*(F.sum(name).alias(name) for name in ("n_submissions", "n_copies")))
-        draft.write("figures", totals.selectExpr("*", "n_copies / n_submissions AS copy_rate"))
+        figures.add(draft, totals.selectExpr("*", "n_copies / n_submissions AS copy_rate"))
 
-    dated = submissions.selectExpr("id", "feed", "DATE(written_at) AS day", "body").dropna(subset=list(_FEED_DAY))
-    return commit_each_batch(dated.dropDuplicates(["id"]), store, write, current={"figures": daily_copy_rates})
+    dated = submissions.selectExpr("*", "DATE(written_at) AS day").dropna(subset=list(_FEED_DAY))
+    return commit_new_submissions(dated, [figures], write)
 
 
 def daily_copy_rates(store: Store) -> DataFrame:
     """The current figures: ``feed``, ``day``, ``n_submissions``, ``n_copies`` and ``copy_rate``."""
-    return store.latest("figures", _FEED_DAY)
+    return _figures(store).rows()
 
 
 def follow_changes(changes: DataFrame, index: SignatureIndex) -> DataStreamWriter:
@@ -67,11 +64,15 @@ def follow_changes(changes: DataFrame, index: SignatureIndex) -> DataStreamWrite
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        if index.merge(batch) and len(index.store.commits()) > COMMITS_BEFORE_COMPACTION.of(batch):
-            index.compact()
+        if index.merge(batch):
+            index.compact(fully=False)
 
     return for_each_batch(changes, index.store, merge)
 
 
+def _figures(store: Store) -> KeyedTable:
+    return KeyedTable(store, "figures", "day", newest_per(*_FEED_DAY))
+
+
 def _search(batch: DataFrame, archive: SignatureIndex, *keep: str) -> Search:
     return banded_search(archive.against(signatures_of(batch, archive.settings, *keep)), archive.settings)

@@ -12,6 +12,11 @@ from twinsift.sources.tables import SCHEMAS
 RECEIVED = "CAST(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)"
 
 
+def hour_number(column: str) -> str:
+    """SQL for the whole hours from 1970 to a timestamp without a zone."""
+    return f"unix_date(DATE({column})) * 24L + hour({column})"
+
+
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``line`` column of the text files that land in a folder or under it."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

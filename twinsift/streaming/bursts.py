@@ -6,31 +6,47 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.analysis.texts import signatures_of
 from twinsift.operators.buckets import BUCKET, lsh_bands
+from twinsift.scaling.joins import lookup
+from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
+from twinsift.sources.keyed import KeyedTable, newest_per
 from twinsift.sources.store import Draft, Store
-from twinsift.streaming.sink import commit_each_batch
+from twinsift.streaming.arrivals import hour_number
+from twinsift.streaming.sink import commit_new_submissions
 
-_BURST = ("day", "hour", *BUCKET)
+_BURST = ("hour_number", *BUCKET)
 
 
 def watch_buckets(submissions: DataFrame, store: Store, settings: Settings, least_size: int) -> DataStreamWriter:
     """Upsert into ``bursts`` every bucket that holds ``least_size`` submissions written in one hour.
 
-    The counts are a streaming aggregate, summed in each task before the shuffle, so a flood adds one row per task
-    and bucket. There is no watermark, because a submission counts in its own hour however late it comes.
+    A submission counts in its own hour however late it comes, so the counts are kept in the table ``sizes`` and not
+    in the executors' memory. A batch appends its own counts, and reads those of the hours that it touches.
     """
-    dated = submissions.where("written_at IS NOT NULL").dropDuplicates(["id"])
-    hourly = dated.selectExpr("id", "DATE(written_at) AS day", "hour(written_at) AS hour", "body")
-    entries = lsh_bands(signatures_of(hourly, settings, "day", "hour"), settings.band_size, settings.band_hash)
-    sizes = entries.groupBy(*_BURST).agg(F.count("*").alias("n_submissions"), F.min("id").alias("first_id"))
+    sizes, bursts = KeyedTable(store, "sizes", "hour_number", _added_up), _bursts(store)
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        draft.write("bursts", batch)
+        hourly = batch.selectExpr("id", f"{hour_number('written_at')} AS hour_number", "body")
+        entries = lsh_bands(signatures_of(hourly, settings, "hour_number"), settings.band_size, settings.band_hash)
+        totals = sizes.add(draft, _added_up(entries.selectExpr(*_BURST, "1 AS n_submissions", "id AS first_id")))
+        if sizes.exists:
+            earlier = lookup(sizes.matching(totals), stage(totals.select(*_BURST)), _BURST, "left_semi", skewed=False)
+            totals = _added_up(totals.unionByName(earlier))
+        bursts.add(draft, totals.where(f"n_submissions >= {least_size}"))
 
-    bursts = sizes.where(f"n_submissions >= {least_size}")
-    return commit_each_batch(bursts, store, write, current={"bursts": current_bursts}).outputMode("update")
+    return commit_new_submissions(submissions.where("written_at IS NOT NULL"), [sizes, bursts], write)
 
 
 def current_bursts(store: Store) -> DataFrame:
     """``day``, ``hour``, ``band_idx``, ``band_hash``, ``n_submissions`` and the least id ``first_id`` of each burst."""
-    return store.latest("bursts", _BURST)
+    when = "date_from_unix_date(INT(floor(hour_number / 24))) AS day", "INT(pmod(hour_number, 24)) AS hour"
+    return _bursts(store).rows().selectExpr(*when, *BUCKET, "n_submissions", "first_id")
+
+
+def _bursts(store: Store) -> KeyedTable:
+    return KeyedTable(store, "bursts", "hour_number", newest_per(*_BURST))
+
+
+def _added_up(sizes: DataFrame) -> DataFrame:
+    totals = F.sum("n_submissions").alias("n_submissions"), F.min("first_id").alias("first_id")
+    return sizes.groupBy(*_BURST).agg(*totals)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.analysis.texts import signatures_of
+from twinsift.operators.buckets import lsh_bands
 from twinsift.operators.copies import Sides
 from twinsift.operators.search import banded_search, banded_signatures
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
+from twinsift.sources.keyed import KeyedTable
 from twinsift.sources.store import Draft, Store
-from twinsift.streaming.sink import commit_each_batch
+from twinsift.streaming.sink import commit_new_submissions
 
 _A_DAY = "INTERVAL 24 HOURS"
 _REASON = f"""
@@ -25,37 +27,40 @@ def pair_recent(submissions: DataFrame, store: Store, settings: Settings) -> Dat
 
     Submissions that are undated, or received more than a day from when they were written, go to ``set_aside``.
 
-    The job's memory is the table ``seen``, of which a batch reads only the days around its own. That bounds the
-    work as a watermark would, but loses no row that comes out of order, and lets a crowded bucket be split over
-    tasks, which a stream-to-stream join cannot do. A repeated delivery has the same dates, so it is found there too.
+    The job remembers each day's bucket entries and signatures. A batch scans the entries of the days around its own,
+    and takes up only the submissions in its own buckets. That bounds the work as a watermark would, but loses no row
+    that comes out of order, and lets a crowded bucket be split over tasks, which a stream-to-stream join cannot do.
     """
+    signatures, bands = (KeyedTable(store, name, "day") for name in ("signatures", "bands"))
+    set_aside, pairs = KeyedTable(store, "set_aside", "reason"), KeyedTable(store, "pairs", "id_a")
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        judged = batch.dropDuplicates(["id"]).selectExpr("*", _REASON)
-        dated = judged.selectExpr("*", "unix_date(DATE(IF(reason IS NULL, written_at, received_at))) AS day")
-        arrived = stage(dated, days="collect_set(day)")
-        days = arrived.measures["days"]
-        draft.record(days=days)
-        around = {day + step for day in days for step in (-1, 0, 1)}
-        new, earlier = arrived.frame, None
-        if recent := [commit for commit in store.commits() if around.intersection(commit.properties["days"])]:
-            earlier = store.history("seen", recent).where(F.col("day").isin(around)).drop("commit")
-            known = earlier.select("id").union(store.history("set_aside", recent).select("id"))
-            new = lookup(new, stage(known), ["id"], "left_anti")
-        draft.write("set_aside", new.where("reason IS NOT NULL").drop("day"))
-        signed = draft.write("seen", signatures_of(new.where("reason IS NULL"), settings, "day", "written_at"))
-        draft.write("pairs", _new_pairs(signed, earlier, settings))
+        judged = batch.selectExpr("*", _REASON)
+        set_aside.add(draft, judged.where("reason IS NOT NULL"))
+        dated = judged.where("reason IS NULL").selectExpr("*", "unix_date(DATE(written_at)) AS day")
+        signed = signatures.add(draft, signatures_of(dated, settings, "day", "written_at"))
+        entries = lsh_bands(signed, settings.band_size, settings.band_hash).select("day", "band_hash", "id")
+        visited, earlier = _on_days_around(bands.add(draft, entries)).drop("id"), None
+        if bands.exists:
+            buckets = stage(visited.distinct())
+            met = lookup(bands.matching(buckets.frame), buckets, ["day", "band_hash"], "left_semi", skewed=False)
+            met = stage(met.select("day", "id").distinct())
+            earlier = lookup(signatures.matching(met.frame), met.select("id"), ["id"], "left_semi", skewed=False)
+        pairs.add(draft, _new_pairs(signed, earlier, settings))
 
-    return commit_each_batch(submissions, store, write)
+    return commit_new_submissions(submissions, [signatures, bands, set_aside, pairs], write)
+
+
+def _on_days_around(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.expr("explode(array(day - 1, day, day + 1))"))
 
 
 def _new_pairs(new: DataFrame, earlier: DataFrame | None, settings: Settings) -> DataFrame:
     """The matches that involve a new submission. Each is searched for on its own day and the two next to it."""
-    visiting = new.withColumn("day", F.expr("explode(array(day - 1, day, day + 1))"))
     present = new.withColumn("is_new", F.lit(True))
     if earlier is not None:
         present = present.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    sides = Sides(*(banded_signatures(side, settings, scope=["day"]) for side in (visiting, present)))
+    sides = Sides(*(banded_signatures(side, settings, scope=["day"]) for side in (_on_days_around(new), present)))
     found = banded_search(sides, settings).variant_pairs()
     pairs = sides.members(found, "estimate", of_left=["written_at"], of_right=["written_at", "is_new"])
     gap = "abs(written_at_a - written_at_b)"

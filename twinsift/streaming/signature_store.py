@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.operators.records import split_lines, unique_records
-from twinsift.scaling.ordering import first_rows
 from twinsift.settings import Settings
+from twinsift.sources.keyed import KeyedTable, newest_per
 from twinsift.sources.store import Draft, Store
 from twinsift.streaming.sink import commit_each_batch
 
@@ -13,26 +13,30 @@ from twinsift.streaming.sink import commit_each_batch
 def sign_lines(lines: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
     """Upsert the ``signatures`` of arriving lines, and put lines without shingles in ``quarantine``.
 
-    Of an id's lines the bytewise least counts, whenever it arrives. That rule needs no order, so it is applied
-    when the store is read or compacted, and a batch never has to search the store.
+    Of an id's lines the bytewise least counts, whenever it arrives. A batch looks up the stored lines of its own
+    ids, and signs and stores only those lines that beat them.
     """
+    signatures, quarantine = _signatures(store), KeyedTable(store, "quarantine", "reason")
 
     def write(batch: DataFrame, draft: Draft) -> None:
         reason = "CASE WHEN NOT has_separator THEN 'no_separator' WHEN id IS NULL THEN 'no_id' ELSE 'too_short' END"
-        unusable = split_lines(batch, settings.separator).where(f"n_words < {settings.shingle_size}")
-        draft.write("quarantine", unusable.selectExpr("line", f"{reason} AS reason"))
-        records = unique_records(batch, settings.shingle_size, settings.separator)
+        split = split_lines(batch, settings.separator, regex=settings.regex)
+        unusable = split.where(f"n_words < {settings.shingle_size}")
+        quarantine.add(draft, unusable.selectExpr("line", f"{reason} AS reason"))
+        records = unique_records(batch, settings.shingle_size, settings.separator, regex=settings.regex)
+        if signatures.exists:
+            rivals = signatures.matching(split.where("id IS NOT NULL")).selectExpr("id", "line AS rival")
+            records = records.join(rivals.hint("merge"), "id", "left").where("rival IS NULL OR line < rival")
         signed = records.withColumn("signature", settings.signature(settings.shingles()))
-        draft.write("signatures", signed.drop("words"))
+        signatures.add(draft, signed.select("id", "line", "n_words", "signature"))
 
-    current = {"signatures": _least_lines, "quarantine": lambda kept: kept.read("quarantine")}
-    return commit_each_batch(lines, store, write, current)
+    return commit_each_batch(lines, [signatures, quarantine], write)
 
 
 def current_signatures(store: Store) -> DataFrame:
     """``id``, ``n_words`` and ``signature`` of the line that counts for each id."""
-    return _least_lines(store).select("id", "n_words", "signature")
+    return _signatures(store).rows().drop("line")
 
 
-def _least_lines(store: Store) -> DataFrame:
-    return first_rows(store.read("signatures"), ["id"], ["line"]).drop("place")
+def _signatures(store: Store) -> KeyedTable:
+    return KeyedTable(store, "signatures", "id", newest_per("id"))

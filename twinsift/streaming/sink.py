@@ -1,35 +1,37 @@
-"""Handing micro-batches to batch code, with each batch's output stored exactly once."""
+"""Handing micro-batches to batch code, with each batch's output stored exactly once.
 
-from collections.abc import Callable, Mapping
+The jobs keep no state in Spark. What they must remember is in keyed tables, of which a batch reads only its share.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from twinsift.scaling.limits import COMMITS_BEFORE_COMPACTION
+from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage
+from twinsift.sources.keyed import KeyedTable, compact
 from twinsift.sources.store import Draft, Store
+from twinsift.streaming.arrivals import hour_number
+
+Write = Callable[[DataFrame, Draft], None]
 
 
 def for_each_batch(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that keeps its progress in the store's folder. After a crash it may handle its last batch again."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        handle(_adopted(stage(batch).frame, store.spark), batch_id)
+        handle(_adopted(batch, store.spark), batch_id)
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{store.folder}/_stream")
 
 
-def commit_each_batch(
-    stream: DataFrame,
-    store: Store,
-    write: Callable[[DataFrame, Draft], None],
-    current: Mapping[str, Callable[[Store], DataFrame]] | None = None,
-) -> DataStreamWriter:
-    """A writer that stores what ``write`` makes of each batch as one commit, and skips batches already stored.
+def commit_each_batch(stream: DataFrame, tables: Sequence[KeyedTable], write: Write) -> DataStreamWriter:
+    """A writer that stores what ``write`` adds to some tables of one store as one commit per batch.
 
-    A job that upserts says how to read the ``current`` rows of each of its tables. They are then rewritten now and
-    then without the rows that have been replaced.
+    It skips batches that are already stored, and compacts the shards that have gathered too many small parts.
     """
+    store = tables[0].store
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         stream_id, stored = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), store.properties
@@ -38,19 +40,36 @@ def commit_each_batch(
         if batch_id > stored.get("last_batch", -1):
             with store.append(stream_id=stream_id, last_batch=batch_id) as draft:
                 write(batch, draft)
-        if current and len(store.commits()) > COMMITS_BEFORE_COMPACTION.of(batch):
-            with store.replace(**store.properties) as draft:
-                for table, read in current.items():
-                    draft.write(table, read(store))
+        compact(tables, fully=False)
 
     return for_each_batch(stream, store, commit)
 
 
+def commit_new_submissions(submissions: DataFrame, tables: Sequence[KeyedTable], write: Write) -> DataStreamWriter:
+    """``commit_each_batch``, with every submission handed to ``write`` once however often and late it is delivered.
+
+    A repeated delivery still has the ``received_at`` of the first. So the table ``seen`` keeps ids by that hour, and
+    a batch reads only its own hours.
+    """
+    seen = KeyedTable(tables[0].store, "seen", "received_hour")
+
+    def write_new(batch: DataFrame, draft: Draft) -> None:
+        new = stage(batch.dropDuplicates(["id"]).selectExpr("*", f"{hour_number('received_at')} AS received_hour"))
+        if seen.exists:
+            again = stage(lookup(seen.matching(new.frame), new.select("id"), ["id"], "left_semi", skewed=False))
+            if again.rows:
+                new = stage(lookup(new.frame, again.select("id"), ["id"], "left_anti", skewed=False))
+        seen.add(draft, new.frame.select("received_hour", "id"))
+        write(new.frame.drop("received_hour"), draft)
+
+    return commit_each_batch(submissions, [*tables, seen], write_new)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a job, let it process all that has arrived, and stop it. Use ``writer.start()`` to keep it running."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _adopted(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """The batch in the caller's session. A stateful stream's own session has adaptive execution switched off."""
+    """The batch in the caller's session. A stream's own session has some optimisations switched off."""
     return spark.range(0).drop("id").unionByName(batch, allowMissingColumns=True)

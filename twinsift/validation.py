@@ -1,6 +1,7 @@
 """Checks on arguments and inputs that fail early, with a message that names the fault."""
 
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def require_positive(**sizes: int) -> None:
@@ -10,6 +11,14 @@ def require_positive(**sizes: int) -> None:
             raise ValueError(f"{name} must be at least 1, not {size}")
 
 
+def require_pattern(spark: SparkSession, pattern: str) -> None:
+    """Raise ``ValueError`` unless Spark accepts the regular expression."""
+    try:
+        spark.sql("SELECT rlike(text, ?) FROM VALUES ('') AS texts(text)", [pattern]).collect()
+    except SparkRuntimeException as fault:
+        raise ValueError(f"{pattern!r} is not a valid regular expression") from fault
+
+
 def require_unique_ids(table: DataFrame, id_col: str = "id") -> None:
     """Raise ``ValueError`` if an id is null or names more than one row. Reads the id column only."""
     counts = table.groupBy(table[id_col].cast("string").alias("id")).count()
