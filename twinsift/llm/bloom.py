@@ -30,7 +30,7 @@ def filter_words(keys: DataFrame, count: int, bits_per_key: float, seed: int = 0
 def passes(words: Column, key: Column, seed: Column) -> Column:
     """Whether the filter that was built with this seed may hold the key."""
     index, mask = _slot(key, seed, F.size(words))
-    return words[index].bitwiseAND(mask) == mask
+    return F.bitwise_not(words[index]).bitwiseAND(mask) == 0
 
 
 def may_be_in(table: Staged, column: str, key: Column, bits_per_key: float = 16) -> Column:
@@ -47,7 +47,6 @@ def may_be_in(table: Staged, column: str, key: Column, bits_per_key: float = 16)
 def _slot(key: Column, seed: Column, size: Column) -> tuple[Column, Column]:
     """The index of a key's word, and its bits there."""
     place = F.xxhash64(seed, key)
-    choice = F.hash(place)
-    # A shift of a long counts only the low six bits of its distance.
-    bits = (F.call_function("shiftleft", F.expr("1L"), F.shiftright(choice, 6 * i)) for i in range(_BITS_SET))
+    choices = (F.shiftright(place, 58 - 6 * i).bitwiseAND(63) for i in range(_BITS_SET))
+    bits = (F.call_function("shiftleft", F.expr("1L"), choice.cast("int")) for choice in choices)
     return F.pmod(place, size), reduce(lambda some, bit: some.bitwiseOR(bit), bits)

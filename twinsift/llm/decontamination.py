@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
+from twinsift.functions.text import split_words
 from twinsift.llm.bloom import may_be_in
 from twinsift.llm.rows import ascii_lower, keyed, row_key, sparse_lookup
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage, stage_table
 from twinsift.validation import require_positive
 
-# A run of digits, letters a to z and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Any ASCII character but a letter or digit. Java tests characters that are listed singly much faster than ranges.
+_SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 # The filter over the benchmark's fingerprints faces those of the whole corpus, so it should let very few through.
 _FILTER_BITS_PER_KEY = 256
@@ -108,11 +109,13 @@ def drop_contaminated(
 
 
 def _with_words(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, a unique number ``row``, the ``words`` and their hashes ``codes``."""
-    text = ascii_lower(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """``id``, a unique number ``row``, the ``words`` as they are spelled, and hashes ``codes`` that ignore all case.
+
+    Folding only A to Z is many times slower, so it is left for the few words around a hit.
+    """
+    words = split_words(F.col(text_col).cast("string"), _SEPARATOR, regex=True)
     split = table.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), words.alias("words"))
-    return split.withColumn("codes", F.expr("transform(words, word -> xxhash64(word))"))
+    return split.withColumn("codes", F.expr("transform(words, word -> xxhash64(upper(word)))"))
 
 
 def _fingerprints(texts: DataFrame, guarantees: list[int], window: int) -> DataFrame:
@@ -126,7 +129,9 @@ def _fingerprints(texts: DataFrame, guarantees: list[int], window: int) -> DataF
         "*",
         "guarantee + size(hashes) - size(words) AS width",
         "explode(sequence(-1, greatest(size(words) - guarantee, -1))) AS first",
-    ).withColumn("fingerprint", F.expr("IF(first >= 0, array_min(slice(hashes, first + 1, width)), NULL)"))
+    )
+    least = F.expr("IF(first < 0, 0, array_min(slice(hashes, first + 1, width)))")
+    sliding = computed_once(sliding, "fingerprint", least)
     # Of equal hashes the last is chosen. The choice moves when the hash that enters wins, or the one that left had won.
     moved = sliding.where("first <= 0 OR hashes[first + width - 1] = fingerprint OR hashes[first - 1] < fingerprint")
     from_end = "CAST(array_position(reverse(slice(hashes, first + 1, width)), fingerprint) AS INT)"
@@ -144,8 +149,8 @@ def _fingerprints(texts: DataFrame, guarantees: list[int], window: int) -> DataF
 
 def _equal_words(direction: str) -> Column:
     """How far the document and the item agree, going from a hit in one direction."""
-    agreeing = f"zip_with({direction}, item_{direction}, (ours, theirs) -> ours <=> theirs)"
-    return F.expr(f"CAST(array_position(array_append({agreeing}, FALSE), FALSE) - 1 AS INT)")
+    agreeing = F.zip_with(direction, f"item_{direction}", lambda a, b: ascii_lower(a).eqNullSafe(ascii_lower(b)))
+    return (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
 
 
 def _verdicts(evidence: DataFrame, one_word_in: int) -> DataFrame:
