@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from twinsift.llm.kernels.convnet import PADDING, ConvNet, Design, Sequences
-from twinsift.llm.kernels.texts import AT_PUNCTUATION, Words, by_portions, utf8
+from twinsift.llm.kernels.texts import AT_PUNCTUATION, Words, by_portions, portions, utf8
 
 _WORD_DESIGN = Design(
     dimensions=8, widths=(1, 2, 3) * 4, chunk=64, overlap=0, mean_dropout=0.2, embedding_rate=0.3, rate=0.01
@@ -22,6 +22,9 @@ _STEM_BYTES = 6
 
 _HASH_SLOTS = 2**20
 
+# Hashing takes some twenty times the memory of its text, so the examples are hashed so much at a time.
+_BYTES_PER_PORTION = 2**18
+
 # A word's evidence is smoothed by so many uses under the rarer label, and lowered by so many standard errors.
 _PRIOR_USES, _STANDARD_ERRORS = 0.3, 2.5
 
@@ -61,8 +64,12 @@ class WordClassifier(TextClassifier):
     """
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> None:
-        hashes, offsets = _hashed_words(texts)
-        counted = [np.unique(hashes[start:end], return_counts=True) for start, end in zip(offsets, offsets[1:])]
+        parts = [texts[rows] for rows in portions(texts, _BYTES_PER_PORTION)]
+        counted = [
+            np.unique(own, return_counts=True)
+            for hashes, offsets in map(_hashed_words, parts)
+            for own in np.split(hashes, offsets[1:-1])
+        ]
         known, texts_with = np.unique(np.concatenate([own for own, _ in counted]), return_counts=True)
         known, texts_with = known[texts_with > 1], texts_with[texts_with > 1]
         by_frequency = np.argsort(texts_with, kind="stable")
@@ -80,7 +87,7 @@ class WordClassifier(TextClassifier):
         # At first every filter looks for that evidence, and speaks for label 1.
         first_taps = self.network.filters[:, :: _WORD_DESIGN.dimensions]
         first_taps[:], self.network.output[:] = np.abs(first_taps), 0.3
-        self.network.fit(Sequences(self._looked_up(hashes), offsets), labels, positive_share)
+        self.network.fit(Sequences.joined([self.sequences(part) for part in parts]), labels, positive_share)
 
     def sequences(self, texts: pa.Array) -> Sequences:
         hashes, offsets = _hashed_words(texts)

@@ -25,6 +25,12 @@ class Sequences:
     symbols: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list["Sequences"]) -> "Sequences":
+        """The texts of all parts, in order."""
+        lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.symbols for part in parts]), offsets_of(lengths))
+
 
 @dataclass(frozen=True)
 class Design:
