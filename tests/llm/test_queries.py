@@ -106,8 +106,10 @@ def test_held_out_predictions_beat_the_majority_guess(name, label, on_samples, s
     assert fmean(row.predicted != labels[row.doc_id] for row in tested) <= 0.7 * min(share, 1 - share)
 
 
-def test_poor_documents_are_less_like_the_good_ones(on_samples, sample_dir):
-    labels, rows = column(sample_dir, "labels", "quality"), on_samples["entropy_differences"].result()
+def test_among_documents_without_copies_the_poor_are_less_like_the_good(on_samples, sample_dir):
+    alone = {row.doc_id for row in on_samples["duplicate_components"].result() if row.component_size == 1}
+    labels = {key: label for key, label in column(sample_dir, "labels", "quality").items() if key in alone}
+    rows = on_samples["entropy_differences"].result()
     poor, good = ([row.score for row in rows if labels.get(row.doc_id) == label] for label in (0, 1))
     assert fmean(ours < theirs for ours in good for theirs in poor) > 0.8
 

@@ -43,6 +43,7 @@ def cross_entropy_difference(
     Tokens are the words between white space, with A to Z in lower case, and the end of the text. The vocabulary is
     the words that occur twice in the target and make up a millionth of it; all others are counted and scored as one
     unknown word. A document's own counts are left out when it is scored, so it cannot vouch for itself.
+    Its copies still can, in whichever model they are counted, so scores say most after deduplication.
 
     A null or blank text has the one token of its end. Every row is counted and scored on its own, whatever its id.
     Without any target every word is unknown. Other columns are ignored, and an empty table gives an empty result.
