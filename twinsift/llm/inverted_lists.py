@@ -6,7 +6,7 @@ A set is named by its ``node``. Links are rows of ``id_a`` and ``id_b``, both no
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.kernels.shingles import spanning_links
@@ -32,10 +32,9 @@ def inverted_lists(sets: DataFrame, column: str, share: Fraction) -> DataFrame:
     """
     entries = sets.selectExpr("node", "size", f"size({column}) AS length", f"explode({column}) AS value")
     counted = entries.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    frequencies = stage(counted, skewed=f"count_if(frequency > {ROWS_PER_KEY.of(sets)}) > 0")
-    shared = lookup(
-        entries, frequencies, ["value"], count_in=frequencies.frame, weight="frequency", **frequencies.measures
-    )
+    frequencies = stage(counted, greatest="zeroifnull(max(frequency))")
+    skewed = frequencies.measures["greatest"] > ROWS_PER_KEY.of(sets)
+    shared = lookup(entries, frequencies, ["value"], count_in=frequencies.frame, weight="frequency", skewed=skewed)
     ranked = shared.withColumn("reach", F.expr("row_number() OVER (PARTITION BY node ORDER BY frequency DESC, value)"))
     return ranked.where(f"reach * {share.denominator}L >= length * {share.numerator}L").drop("length")
 
@@ -99,5 +98,5 @@ def _dealt(rows: DataFrame, group: str, piece: str) -> Staged:
     return stage(counted.selectExpr("node", group, f"xxhash64({group}, pmod(xxhash64(node), pieces)) AS {piece}"))
 
 
-def _extremes() -> list:
+def _extremes() -> list[Column]:
     return [F.min("size").alias("smallest"), F.max("room").alias("roomiest")]

@@ -1,5 +1,6 @@
 """Sets of hashed word shingles: making them, sketching them, and comparing a tile of them."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -67,7 +68,7 @@ def _intersection_sizes(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared
 
 
-def _incidence(sets: pa.Array, columns: np.ndarray):
+def _incidence(sets: pa.Array, columns: np.ndarray) -> Iterator[np.ndarray]:
     """Yields, a few columns at a time, the matrix that has a one where a set holds the column's value."""
     values, rows = sets.flatten().to_numpy(), np.arange(len(sets)).repeat(sets.value_lengths().to_numpy())
     places = np.searchsorted(columns, values)

@@ -40,13 +40,14 @@ def document_shards(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Write the documents as 40 shards of equal bytes, and list where each went, as read back from the files.
 
     They are ordered by a hash of the text, which mixes sources well and puts equal texts side by side.
+    A null text has no bytes, and so the checksum 0.
     """
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + _RECORD_OVERHEAD_BYTES
     sharded = shard_records(read_table(spark, data_dir, "documents"), 40, [F.xxhash64("text"), "doc_id"], size)
     return write_shards(sharded, folder or scratch_folder(spark)).select(
         "doc_id",
         size.alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -82,7 +82,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Texts of any length are read whole, and equal texts score alike. A null scores as an empty text does. A null or
     unfamiliar language has the default threshold.
     """
-    found = lookup(keyed(docs, F.col(lang_col).cast("string")), model.thresholds, ["key"], "left")
+    # Should the thresholds not be broadcast, this hash is what deals the rows of one language over several tasks.
+    by_language = keyed(docs, F.col(lang_col).cast("string")).withColumn("draw", F.hash(F.col("row").cast("string")))
+    found = lookup(by_language, model.thresholds, ["key"], "left")
     name = unused_name(docs, "_threshold")
     rows = found.select("row.*", F.coalesce("threshold", F.lit(model.default_threshold)).alias(name))
     scored = computed_once(rows, "score", model.scorer.score(text_col))
