@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import frame, in_order, rows_of
 from twinsift import Store, read_lines, write_lines
+from twinsift.sources.store import newest_rows
 from twinsift.sources.tables import read_table
 
 ROWS = "key string, value int"
@@ -46,7 +47,7 @@ def test_commits_add_upsert_and_replace(spark, tmp_path):
     assert reader.properties == {"size": 3}
     put(writer, Store.append, [("a", 2)], batch=1)
     assert rows_of(reader.read("table")) == [("a", 1), ("a", 2), ("b", 1)]
-    assert rows_of(reader.latest("table", ["key"])) == [("a", 2), ("b", 1)]
+    assert rows_of(newest_rows(reader.history("table"), ["key"])) == [("a", 2), ("b", 1)]
     assert reader.properties == {"size": 3, "batch": 1}
 
     put(writer, Store.replace, [("c", 3)])

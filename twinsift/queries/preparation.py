@@ -13,6 +13,7 @@ from twinsift.operators import records
 from twinsift.operators.signatures import custom_signatures, signatures, stored_min_hashes, usable_sets
 from twinsift.plans.screening import screen_lines
 from twinsift.queries.inputs import articles, empty_work_folder, shingled_records, work_folder
+from twinsift.scaling.staging import scratch_folder
 from twinsift.settings import Settings
 from twinsift.sources.store import Store
 from twinsift.sources.tables import read_table
@@ -26,8 +27,10 @@ def scan_corpus_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     tree, lines = empty_work_folder(spark, work_dir), read_table(spark, data_dir, "corpus_lines")
     formats = list(product(("\n", "\r\n"), ("none", "gzip")))
+    dealt, by_format = lines.withColumn("format", F.pmod(F.hash("line"), len(formats))), scratch_folder(spark)
+    dealt.write.partitionBy("format").parquet(by_format)
     for number, (line_ending, compression) in enumerate(formats):
-        share = lines.where(f"pmod(hash(line), {len(formats)}) = {number}")
+        share = spark.read.schema(dealt.schema).parquet(by_format).where(f"format = {number}")
         write_lines(share, tree, "corpus", line_ending=line_ending, compression=compression)
     return read_lines(spark, tree, "corpus")
 

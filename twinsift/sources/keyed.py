@@ -2,6 +2,7 @@
 
 A lookup opens just the shards of its keys. A few keys are pushed into the scan, which then skips most pages of those
 files; more are broadcast, to as many shards at a time as their size allows. Either way the table is not shuffled.
+Only if the keys of even one shard are too many to broadcast are the opened shards joined in the ordinary way.
 """
 
 import math
@@ -105,6 +106,20 @@ class KeyedTable:
             for some in batched(shards, at_a_time)
         )
 
+    def due_parts(self, fully: bool) -> list[Part]:
+        """The parts to rewrite: in every shard that has several or, unless ``fully``, in every one that has too many.
+
+        There, old parts that are larger than all newer ones together are left alone. So a row is rewritten only when
+        the data around it has doubled, and a small batch never causes the rewriting of a large table.
+        """
+        limit, due = 1 if fully else PARTS_BEFORE_COMPACTION.of(self.store.spark), []
+        for parts in self._parts_by_shard().values():
+            if len(parts) > limit:
+                while not fully and len(parts) > 2 and parts[0].bytes > sum(part.bytes for part in parts[1:]):
+                    parts = parts[1:]
+                due += parts
+        return due
+
     def _among(self, wanted: Staged, shards: Iterable[int]) -> DataFrame:
         by_shard = self._parts_by_shard()
         opened = [by_shard[shard] for shard in shards]
@@ -130,20 +145,6 @@ class KeyedTable:
         hashed = rows.withColumn("key_hash", F.hash(self.key))
         return hashed.withColumn("shard", F.expr(f"INT(shiftright((key_hash + {2**31}L) * {shards}, 32))"))
 
-    def due_parts(self, fully: bool) -> list[Part]:
-        """The parts to rewrite: in every shard that has several or, unless ``fully``, in every one that has too many.
-
-        There, old parts that are larger than all newer ones together are left alone. So a row is rewritten only when
-        the data around it has doubled, and a small batch never causes the rewriting of a large table.
-        """
-        limit, due = 1 if fully else PARTS_BEFORE_COMPACTION.of(self.store.spark), []
-        for parts in self._parts_by_shard().values():
-            if len(parts) > limit:
-                while not fully and len(parts) > 2 and parts[0].bytes > sum(part.bytes for part in parts[1:]):
-                    parts = parts[1:]
-                due += parts
-        return due
-
 
 def compact(tables: Sequence[KeyedTable], *, fully: bool) -> None:
     """Combine the ``due_parts`` of some tables of one store, as one commit. All other files stay untouched."""

@@ -145,10 +145,6 @@ class Store:
         """A table to which commits only add rows."""
         return self.history(table).drop("commit")
 
-    def latest(self, table: str, key: Sequence[str]) -> DataFrame:
-        """A table in which a commit's row takes the place of earlier rows with its key."""
-        return newest_rows(self.history(table), key)
-
     def _write(self, base: Commit, properties: dict[str, Any]) -> Iterator[Draft]:
         number = self.newest().number + 1
         name = f"{number:09d}-{uuid.uuid4().hex[:8]}"

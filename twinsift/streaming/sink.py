@@ -6,6 +6,7 @@ The jobs keep no state in Spark. What they must remember is in keyed tables, of
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.scaling.joins import lookup
@@ -54,7 +55,8 @@ def commit_new_submissions(submissions: DataFrame, tables: Sequence[KeyedTable],
     seen = KeyedTable(tables[0].store, "seen", "received_hour")
 
     def write_new(batch: DataFrame, draft: Draft) -> None:
-        new = stage(batch.dropDuplicates(["id"]).selectExpr("*", f"{hour_number('received_at')} AS received_hour"))
+        hour = F.zeroifnull(F.expr(hour_number("received_at")))
+        new = stage(batch.dropDuplicates(["id"]).withColumn("received_hour", hour))
         if seen.exists:
             again = stage(lookup(seen.matching(new.frame), new.select("id"), ["id"], "left_semi", skewed=False))
             if again.rows:
