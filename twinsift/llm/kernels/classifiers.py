@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from twinsift.llm.kernels.convnet import PADDING, ConvNet, Design, Sequences
-from twinsift.llm.kernels.texts import AT_PUNCTUATION, Words, by_portions, portions, utf8
+from twinsift.llm.kernels.texts import AT_PUNCTUATION, Words, portions, utf8
 
 _WORD_DESIGN = Design(
     dimensions=8, widths=(1, 2, 3) * 4, chunk=64, overlap=0, mean_dropout=0.2, embedding_rate=0.3, rate=0.01
@@ -22,9 +22,6 @@ _STEM_BYTES = 6
 
 _HASH_SLOTS = 2**20
 
-# Hashing takes some twenty times the memory of its text, so the examples are hashed so much at a time.
-_BYTES_PER_PORTION = 2**18
-
 # A word's evidence is smoothed by so many uses under the rarer label, and lowered by so many standard errors.
 _PRIOR_USES, _STANDARD_ERRORS = 0.3, 2.5
 
@@ -40,7 +37,7 @@ class TextClassifier:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text. A null is an empty text."""
-        return by_portions(lambda some: pa.array(self.network.probabilities(self.sequences(some))), texts)
+        return pa.array(self.network.probabilities(self.sequences(texts)))
 
 
 class ByteClassifier(TextClassifier):
@@ -64,7 +61,7 @@ class WordClassifier(TextClassifier):
     """
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> None:
-        parts = [texts[rows] for rows in portions(texts, _BYTES_PER_PORTION)]
+        parts = [texts[rows] for rows in portions(texts)]
         counted = [
             np.unique(own, return_counts=True)
             for hashes, offsets in map(_hashed_words, parts)

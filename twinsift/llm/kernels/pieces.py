@@ -8,14 +8,13 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from twinsift.llm.kernels.texts import as_lists, by_portions, offsets_of, utf8
+from twinsift.llm.kernels.texts import as_lists, offsets_of, portions, utf8
 from twinsift.llm.kernels.viterbi import Segmenter
 
 # How a model spells a space.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-# The more text is encoded at once, the more of its words repeat.
-_BYTES_PER_PORTION = 12 * 2**20
+_MOST_REMEMBERED_WORDS = 250_000
 
 
 class Encoder:
@@ -25,6 +24,7 @@ class Encoder:
         self, normalizer: SentencePieceProcessor, segmenter: Segmenter, ids: dict[str, int], byte_ids: list[int]
     ) -> None:
         self._normalizer, self._segmenter, self._ids, self._byte_ids = normalizer, segmenter, ids, byte_ids
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), self._segmented([])
         # For every two bytes, whether a word ends between them: the second starts a character, and no piece has both.
         self._ends_word = np.tile(np.arange(256) >> 6 != 0b10, (256, 1))
         for spelling in map(str.encode, ids):
@@ -33,9 +33,6 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; null for a null."""
-        return by_portions(self._encoded, texts, _BYTES_PER_PORTION)
-
-    def _encoded(self, texts: pa.Array) -> pa.Array:
         normal = (self._normalizer.normalize(text or "").replace(_SPACE_MARK, " ") for text in texts.to_pylist())
         data, offsets = utf8(pa.array(normal, pa.large_string()))
         is_edge = np.zeros(len(data) + 1, bool)
@@ -44,10 +41,26 @@ class Encoder:
         edges = np.flatnonzero(is_edge)
         words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
         words = words.dictionary_encode()
-        order = pc.sort_indices(words.dictionary).to_numpy()
+        by_word = self._ids_of(words.dictionary).take(words.indices)
+        ids, offsets = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        if not self._byte_ids:
+            ids, offsets = _without_repeats(ids, offsets, self._normalizer.unk_id())
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Those of the first words that a task meets are remembered."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(words.take(new))]
+        places[new] = len(self._known_words) + np.arange(len(new))
+        known_ids = pa.concat_arrays([self._known_ids, self._segmented(words.take(new).to_pylist())])
+        if len(self._known_words) < _MOST_REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), known_ids
+        return known_ids.take(places)
+
+    def _segmented(self, words: list[str]) -> pa.Array:
         ids, ends = array("i"), [0]
-        for pieces in self._segmenter.segment(words.dictionary.take(order).to_pylist()):
+        for pieces in self._segmenter.segment(words):
             for piece in pieces:
                 if piece in self._ids:
                     ids.append(self._ids[piece])
@@ -56,11 +69,7 @@ class Encoder:
                 else:
                     ids.append(self._normalizer.unk_id())
             ends.append(len(ids))
-        by_word = as_lists(np.array(ids, np.int32), ends).take(np.argsort(order)[words.indices.to_numpy()])
-        ids, offsets = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(edges, offsets)]
-        if not self._byte_ids:
-            ids, offsets = _without_repeats(ids, offsets, self._normalizer.unk_id())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
+        return as_lists(np.array(ids, np.int32), ends)
 
 
 class Decoder:
@@ -72,9 +81,6 @@ class Decoder:
 
     def __call__(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids; null for a null."""
-        return by_portions(self._decoded, id_lists)
-
-    def _decoded(self, id_lists: pa.Array) -> pa.Array:
         ids, size = id_lists.flatten().fill_null(-1).to_numpy(), len(self._is_silent)
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown_id)
         spoken = ~self._is_silent[ids]
@@ -115,7 +121,8 @@ def codec(model_file: bytes) -> tuple[Encoder, Decoder]:
 def checked_ids(texts: pa.Array, encoder: Encoder, decoder: Decoder) -> pa.Array:
     """Each text's ``ids``, and whether decoding them gives it back; ``round_trips`` is true for a null."""
     ids = encoder(texts)
-    return pa.StructArray.from_arrays([ids, pc.equal(decoder(ids), texts).fill_null(True)], ["ids", "round_trips"])
+    decoded = pa.concat_arrays([decoder(ids[rows]) for rows in portions(texts)])
+    return pa.StructArray.from_arrays([ids, pc.equal(decoded, texts).fill_null(True)], ["ids", "round_trips"])
 
 
 def _without_repeats(ids: np.ndarray, offsets: np.ndarray, repeated: int) -> tuple[np.ndarray, np.ndarray]:

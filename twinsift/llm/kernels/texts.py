@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The bytes of text that a kernel takes at a time. Its working arrays are some twenty times as large.
+PORTION_SIZE = 2**19
+
 _SPACE = ord(" ")
 
 # What a row counts for besides its length, so that a portion of empty texts is bounded too.
@@ -44,7 +47,7 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def portions(texts: pa.Array, size: int) -> Iterator[slice]:
+def portions(texts: pa.Array, size: int = PORTION_SIZE) -> Iterator[slice]:
     """Consecutive rows with about ``size`` bytes or list elements, which bounds the working arrays. No row is cut."""
     lengths = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
     starts = offsets_of(lengths.fill_null(0).to_numpy() + _ROW_OVERHEAD)[:-1]
@@ -52,9 +55,10 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([0, *firsts[1:].tolist(), len(texts)]))
 
 
-def by_portions(kernel: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = 2**20) -> pa.Array:
-    """A kernel's results for all texts, computed a portion at a time."""
-    return pa.concat_arrays([kernel(texts[rows]) for rows in portions(texts, size)])
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python processes outlive their work, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,12 +15,15 @@ _UNKNOWN_PENALTY = 10.0
 
 _NEVER = -math.inf
 
+_MOST_REMEMBERED_PAIRS = 150_000
+
 
 class Segmenter:
     """The automaton over some pieces with their scores. State 0 is the root."""
 
     def __init__(self, scores: dict[str, float], by_merges: bool) -> None:
-        self._scores, self._by_merges = scores, by_merges
+        self._scores = scores
+        self._apart = _Neighbours(scores) if by_merges else None
         self._next: list[dict[str, int]] = [{}]
         self._piece = [""]
         for piece in scores:
@@ -46,8 +49,7 @@ class Segmenter:
 
         The pass over a word goes on from the prefix that it shares with the word before, so sorted words are cheap.
         """
-        piece_at, output, step, scores = self._piece, self._output, self._step, self._scores
-        apart = _Neighbours(scores) if self._by_merges else None
+        piece_at, output, step, scores, apart = self._piece, self._output, self._step, self._scores, self._apart
         unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         states, totals, lasts, previous = [0], [0.0], [""], ""
         for word in words:
@@ -95,6 +97,8 @@ class _Neighbours(dict):
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
         left, right = pair
+        if len(self) >= _MOST_REMEMBERED_PAIRS:
+            self.clear()
         self[pair] = self._history(right)[-1][1] == right and not (left and self._merges_across(left, right))
         return self[pair]
 

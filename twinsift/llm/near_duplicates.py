@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from twinsift.llm.bloom import may_be_in
 from twinsift.llm.inverted_lists import confirmed, crowd_links, inverted_lists
 from twinsift.llm.kernels.shingles import sketches, whole_sets
-from twinsift.llm.kernels.texts import by_portions
-from twinsift.llm.rows import in_batches, keyed, row_key, valid_text, with_fields
+from twinsift.llm.rows import in_portions, keyed, row_key, valid_text, with_fields
 from twinsift.operators.graph import connected_components
 from twinsift.scaling.joins import lookup, lookup_both
 from twinsift.scaling.limits import task_count
@@ -96,8 +95,8 @@ def _grouped(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     texts = docs.select(id_col, row_key(id_col, text_col), valid_text(text_col)).toDF("id", "key", "text")
-    kernel = partial(by_portions, partial(sketches, shingle_size=shingle_size, sketch_size=sketch_size))
-    sketched = in_batches(kernel, "content binary, size bigint, sketch array<bigint>", F.col("text"))
+    kernel = partial(sketches, shingle_size=shingle_size, sketch_size=sketch_size)
+    sketched = in_portions(kernel, "content binary, size bigint, sketch array<bigint>", F.col("text"))
     members = stage_table(with_fields(texts, sketched).drop("text"))
     distinct = members.frame.where("size > 0").groupBy("content", "size")
     distinct = distinct.agg(
@@ -165,6 +164,6 @@ def _whole_sets(texts: DataFrame, wanted: Staged, shingle_size: int) -> Staged:
     """Read the corpus again for the ``shingles`` of the row with each wanted ``key``."""
     passing = texts.where(may_be_in(wanted, "key", F.col("key"))).select("key", "text")
     once = passing.repartition(task_count(texts), "key").dropDuplicates(["key"])
-    kernel = partial(by_portions, partial(whole_sets, shingle_size=shingle_size))
-    shingles = in_batches(kernel, "array<bigint>", F.col("text")).alias("shingles")
+    kernel = partial(whole_sets, shingle_size=shingle_size)
+    shingles = in_portions(kernel, "array<bigint>", F.col("text")).alias("shingles")
     return stage_table(lookup(once, wanted, ["key"], skewed=False).select("node", "size", "crowded", shingles))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.kernels.pieces import checked_ids, codec
-from twinsift.llm.rows import in_batches, valid_text, with_fields
+from twinsift.llm.rows import in_portions, valid_text, with_fields
+
+# The more text is encoded at once, the more of its words repeat, and the more memory it takes.
+_BYTES_AT_A_TIME = 3 * 2**20
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
@@ -25,7 +28,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> D
     """
     encoder, decoder = codec(Path(model_path).read_bytes())
     kernel = partial(checked_ids, encoder=encoder, decoder=decoder)
-    encoded = with_fields(docs, in_batches(kernel, "ids array<int>, round_trips boolean", valid_text(text_col)))
+    fields = in_portions(kernel, "ids array<int>, round_trips boolean", valid_text(text_col), _BYTES_AT_A_TIME)
+    encoded = with_fields(docs, fields)
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("ids")).cast("bigint"))
 
 
@@ -35,4 +39,4 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids", text_c
     Control ids are skipped, null and foreign ids read as the unknown piece, and broken UTF-8 becomes U+FFFD.
     """
     _, decoder = codec(Path(model_path).read_bytes())
-    return rows.withColumn(text_col, in_batches(decoder, "string", F.col(ids_col).cast("array<bigint>")))
+    return rows.withColumn(text_col, in_portions(decoder, "string", F.col(ids_col).cast("array<bigint>")))

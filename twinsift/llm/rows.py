@@ -1,6 +1,6 @@
 """Working on a caller's rows without disturbing their columns, whatever those are called."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
 from twinsift.llm.bloom import may_be_in
+from twinsift.llm.kernels.texts import PORTION_SIZE, portions, release_memory
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged
 
@@ -28,11 +29,19 @@ def row_key(*names: str) -> Column:
     return F.struct(F.xxhash64(*names).alias("high"), F.xxhash64(F.lit(1), *names).alias("low"))
 
 
-def in_batches(kernel: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """The result of a routine that maps an Arrow array to one of equal length."""
+def in_portions(
+    kernel: Callable[[pa.Array], pa.Array], result_type: str, values: Column, size: int = PORTION_SIZE
+) -> Column:
+    """The result of a routine that maps an Arrow array to one of equal length.
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return kernel(batch)
+    It is given about ``size`` bytes or list elements at a time, however large the session's Arrow batches are.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in portions(batch, size):
+                yield kernel(batch[rows])
+            release_memory()
 
     return F.arrow_udf(apply, result_type)(values)
 

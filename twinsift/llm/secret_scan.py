@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.evaluation import bound, computed_once
 from twinsift.llm.kernels.randomness import battery
 from twinsift.llm.kernels.secret_spans import LENGTH_BANDS, TOKEN, Cutoffs, find_secrets
-from twinsift.llm.kernels.texts import by_portions
-from twinsift.llm.rows import in_batches, unused_name, valid_text, with_fields
+from twinsift.llm.rows import in_portions, unused_name, valid_text, with_fields
 
 # One random token in 10,000 is more surprising than this. Such a token is no find, however the decoys fare.
 _REJECTED_SURPRISE = 40
@@ -37,7 +36,7 @@ def calibrate_cutoffs(docs: DataFrame, text_col: str = "text", false_discovery_r
     text = F.col(text_col).cast("string")
     both = F.posexplode(F.array(F.regexp_extract_all(text, F.lit(TOKEN), 0), _decoys(text))).alias("is_decoy", "tokens")
     samples = docs.select(both).selectExpr("is_decoy", "explode(tokens) AS token")
-    tests = in_batches(partial(by_portions, battery), "encoding string, surprise int", F.col("token"))
+    tests = in_portions(battery, "encoding string, surprise int", F.col("token"))
     band = F.coalesce(*(F.when(F.length("token") >= least, least) for least in reversed(LENGTH_BANDS)))
     histogram = with_fields(samples, tests).groupBy("is_decoy", "encoding", band, "surprise").count()
 
@@ -81,8 +80,7 @@ def redact_secrets(
 
 def _findings(docs: DataFrame, text_col: str, cutoffs: Cutoffs | None, mask: str) -> Column:
     cutoffs = calibrate_cutoffs(docs, text_col) if cutoffs is None else cutoffs
-    kernel = partial(by_portions, partial(find_secrets, cutoffs=cutoffs, mask=mask))
-    return in_batches(kernel, _FINDINGS, valid_text(text_col))
+    return in_portions(partial(find_secrets, cutoffs=cutoffs, mask=mask), _FINDINGS, valid_text(text_col))
 
 
 def _decoys(text: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.kernels.classifiers import TextClassifier
-from twinsift.llm.rows import in_batches, valid_text
+from twinsift.llm.kernels.texts import release_memory
+from twinsift.llm.rows import in_portions, valid_text
 from twinsift.scaling.joins import union_all
 from twinsift.scaling.staging import Staged, stage, stage_table
 
@@ -34,7 +35,7 @@ class Scorer:
 
     def score(self, text_col: str) -> Column:
         """The probability of label 1, from the whole text and nothing else. A null is an empty text."""
-        return in_batches(self.classifier, "double", valid_text(text_col)) if self.classifier else F.lit(self.constant)
+        return in_portions(self.classifier, "double", valid_text(text_col)) if self.classifier else F.lit(self.constant)
 
 
 def known_labels(docs: DataFrame, labels: DataFrame, id_col: str) -> Staged:
@@ -71,4 +72,7 @@ def fit_scorer(
     sample = sample.toArrow().sort_by("rank")
     if len(sample["label"].unique()) < 2:
         return Scorer(None, share)
-    return Scorer(fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), share))
+    classifier = fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), share)
+    del sample
+    release_memory()
+    return Scorer(classifier)
