@@ -141,7 +141,7 @@ def test_only_the_best_neighbours_in_a_flood_are_stored(spark, monkeypatch):
 
 
 def test_common_words_key_a_block_only_in_couples(spark):
-    common = "array_join(transform(sequence(1, 40), i -> STRING(pmod(hash(n DIV 2, i), 400))), ' ') || ' only' || n"
+    common = "array_join(transform(sequence(1, 40), i -> STRING(pmod(hash(n DIV 2, i), 300))), ' ') || ' only' || n"
     sides = Sides(copies_of(texts(spark, 3000, common), Settings(shingle_size=1)))
 
     def joined_rows(blocks):

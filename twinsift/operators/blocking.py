@@ -14,7 +14,7 @@ from twinsift.functions.scores import fewest_equal_positions
 from twinsift.operators.copies import Sides
 from twinsift.scaling.joins import crowded_keys, lookup, tiled_join, union_all
 from twinsift.scaling.limits import TILE_SIDE
-from twinsift.scaling.staging import Staged, stage
+from twinsift.scaling.staging import Staged, stage, stage_table
 
 # Sets must meet under this many tokens. The second costs one more entry per set and rules out chance meetings.
 _MEETINGS = 2
@@ -28,8 +28,9 @@ _LEAST_PRUNING_THRESHOLD = 0.5
 # Of a longer signature, the bits of these first positions are enough to rule out chance pairs.
 _MOST_CARRIED_BITS = 256
 
-# A word in more sets than this makes a block key only together with another.
-_COMMON_WORD = 32
+# A word in more sets than this makes a block key only together with another. Near copies meet under many more
+# couples than words, so the limit lies above the size of ordinary families.
+_COMMON_WORD = 256
 
 # A set with a longer prefix would have too many such couples, and stays filed under single words.
 _LONGEST_COUPLED_PREFIX = 48
@@ -161,8 +162,8 @@ def by_jaccard(
 ) -> Blocking:
     """At least every pair whose ``shingles`` have a similarity of ``threshold``, ``among`` some nodes or all.
 
-    ``single_words`` is SQL for the scopes whose shingles are single words. Even a text's rarest words are common,
-    so there the blocks are keyed by two of them.
+    ``single_words`` is SQL for the scopes whose shingles are single words. Even a text's rarest words are common, so
+    a search within one table keys their blocks by a class of sizes too, and by two words where these are very common.
     """
     if threshold <= 0:
         return by_scope(sides)
@@ -172,12 +173,10 @@ def by_jaccard(
     if sides.right is None:
         # The smaller set of a pair goes left. It needs more of itself shared, so its prefix is shorter.
         overlap = _Overlap(needed, _whole(2 * share, "size"), of_any, "(size_a, node_a) < (size_b, node_b)")
+        if single_words is not None:
+            overlap = replace(overlap, finer=_finer_keys(single_words, threshold))
     else:
         overlap = _Overlap(needed, of_any, of_any, "TRUE")
-    if single_words is not None:
-        longest = _LONGEST_COUPLED_PREFIX / max(1 - threshold, _TOLERANCE)
-        coupled, alone = f"{single_words} AND size <= {longest}D", f"size >= {threshold * longest - 1}D"
-        overlap = replace(overlap, coupled=coupled, alone=f"NOT ({single_words}) OR {alone}")
     return _by_overlap(sides, _shingle_tokens(sides, among), overlap)
 
 
@@ -191,19 +190,31 @@ def by_containment(sides: Sides, threshold: float) -> Blocking:
 
 
 @dataclass(frozen=True)
-class _Overlap:
-    """In SQL: the tokens that a pair must share, the fewest that a set can need on either side, and who may pair.
+class _FinerKeys:
+    """In SQL, how blocks are told apart by more than one token.
 
-    Sets for which ``coupled`` holds are filed under their frequent tokens two at a time. Those for which ``alone``
-    holds are also filed under each singly, because they may match a set that is not coupled.
+    Attributes:
+        coupled: Whether a set is filed under its common tokens two at a time.
+        alone: Whether it is filed under each singly, because it or a set that it may match is not coupled.
+        size_class: The class of a left set's size.
+        fitting_classes: The classes of all left sets that a right entry may match.
     """
 
+    coupled: str
+    alone: str
+    size_class: str
+    fitting_classes: str
+
+
+@dataclass(frozen=True)
+class _Overlap:
+    """In SQL: the tokens that a pair must share, the fewest that a set can need on either side, and who may pair."""
+
     needed: str
     fewest_left: str
     fewest_right: str
     condition: str
-    coupled: str | None = None
-    alone: str = "TRUE"
+    finer: _FinerKeys | None = None
 
 
 def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
@@ -216,7 +227,7 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     on = ["token", *sides.scope]
     has_partner = "count(*) > 1" if sides.right is None else "min(node) < 0 AND max(node) >= 0"
     counted = tokens.groupBy(*on).agg(F.expr(f"IF({has_partner}, count(*), NULL) AS frequency"))
-    frequencies = stage(counted.where("frequency IS NOT NULL"))
+    frequencies = stage_table(counted.where("frequency IS NOT NULL"))
     shared = lookup(tokens, frequencies, on, count_in=frequencies.frame, weight="frequency")
 
     # The greatest overlap that is possible if this token is among the first that a pair shares.
@@ -226,13 +237,15 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     in_right = f"{is_right} AND reach >= {overlap.fewest_right}"
     entries = shared.withColumn("reach", F.expr(reach)).where(f"{in_left} OR {in_right}")
     is_frequent, meetings = f"frequency > {TILE_SIDE.of(tokens)}", f"least({_MEETINGS}, {overlap.needed})"
-    if overlap.coupled is not None:
+    if overlap.finer:
         entries = entries.withColumn("mate", _mates(overlap, min(TILE_SIDE.of(tokens), _COMMON_WORD)))
-    prefixes = stage(entries, may_crowd=f"count_if({is_frequent}) > {TILE_SIDE.of(tokens)}")
+    prefixes = stage_table(entries, may_crowd=f"count_if({is_frequent}) > {TILE_SIDE.of(tokens)}")
     left, right = prefixes.frame.where(in_left), prefixes.frame.where(in_right)
-    if overlap.coupled is not None:
+    if overlap.finer:
         left, right = (side.withColumn("mate", F.explode("mate")) for side in (left, right))
-        on, meetings = ["mate", *on], f"IF(mate = token, {meetings}, 1)"
+        left = left.withColumn("size_class", F.expr(overlap.finer.size_class))
+        right = right.withColumn("size_class", F.explode(F.expr(overlap.finer.fitting_classes)))
+        on, meetings = ["mate", *on, "size_class"], f"IF(mate = token, {meetings}, 1)"
 
     crowded = None
     if prefixes.measures["may_crowd"]:
@@ -247,6 +260,22 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     )
 
 
+def _finer_keys(scopes: str, threshold: float) -> _FinerKeys:
+    """The finer keys, in some scopes, for a search by Jaccard similarity in which the left set is the smaller."""
+
+    def size_class(size: str) -> str:
+        return f"IF({scopes}, floor(log({1 + max(1 - threshold, 0.1) / 2}D, greatest({size}, 1))), 0)"
+
+    longest = _LONGEST_COUPLED_PREFIX / max(1 - threshold, _TOLERANCE)
+    largest_partner = f"least(size, reach * {(1 + threshold) / threshold}D - size + {_TOLERANCE}D)"
+    return _FinerKeys(
+        coupled=f"{scopes} AND size <= {longest}D",
+        alone=f"NOT ({scopes}) OR size >= {threshold * longest - 1}D",
+        size_class=size_class("size"),
+        fitting_classes=f"sequence({size_class(_whole(threshold, 'size'))}, {size_class(largest_partner)})",
+    )
+
+
 def _mates(overlap: _Overlap, common: int) -> Column:
     """The tokens that make a block key together with an entry's own: itself, or each rarer one of its prefix.
 
@@ -255,8 +284,8 @@ def _mates(overlap: _Overlap, common: int) -> Column:
     """
     later = f"ROWS BETWEEN 1 FOLLOWING AND {_LONGEST_COUPLED_PREFIX + _MEETINGS} FOLLOWING"
     rarer = f"collect_list(token) OVER (PARTITION BY node ORDER BY frequency DESC, token {later})"
-    couples = f"IF(frequency > {common} AND {overlap.coupled}, {rarer}, array())"
-    singly = f"frequency <= {common} OR {overlap.fewest_right} < {_MEETINGS} OR {overlap.alone}"
+    couples = f"IF(frequency > {common} AND {overlap.finer.coupled}, {rarer}, array())"
+    singly = f"frequency <= {common} OR {overlap.fewest_right} < {_MEETINGS} OR {overlap.finer.alone}"
     return F.expr(f"concat({couples}, IF({singly}, array(token), array()))")
 
 
