@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder with the labels and
 the benchmark. All but the last return their input's columns, extra ones included. Null and empty texts pass through
 like any other text that gives no offence, and an empty table stays empty.
+
+Unless the session limits the bytes of an Arrow batch itself, the stages that run Python set a low limit in it.
 """
 
 from collections.abc import Callable
@@ -17,15 +19,19 @@ from twinsift.llm.tables import piece_model_path, read_table, training_labels
 from twinsift.llm.toxicity import drop_toxic, fit_toxicity
 from twinsift.scaling.staging import scratch_folder
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labelled documents, rejects."""
+    _use_small_batches(spark)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic"))
     return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group linked by a similarity of 0.8 in five-word shingles."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,11 +42,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in the place of every secret, and correct ``n_chars`` where that changes a text."""
+    _use_small_batches(spark)
     return redact_secrets(docs, length_col="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``ids``, with ``round_trips`` and ``n_tokens``."""
+    _use_small_batches(spark)
     return encode_pieces(docs, piece_model_path()).drop("text")
 
 
@@ -60,3 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Batches of whole texts are copied several times outside the heap, which the shuffles of other stages fill."""
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, "2m"))
