@@ -52,7 +52,8 @@ def started(request, spark, folder):
         result = QUERIES[name](spark, folder)
         return result.columns, rows_of(result)
 
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    own = (item for item in request.session.items if item.module is request.module)
+    users = [item for item in own if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in reversed({item.callspec.params["name"]: 0 for item in users})}
 
