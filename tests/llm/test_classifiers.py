@@ -67,6 +67,23 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     assert np.mean((scores >= 0.5) == labels[4000:]) > 0.95
 
 
+@pytest.mark.parametrize("stem", ["zorfl", "grexling"])
+def test_an_insult_is_known_by_its_stem_under_endings_never_seen(stem):
+    texts = pa.array([with_insert(i, f"{stem}{chr(97 + i % 13)}" if i % 2 else "friend") for i in range(300)])
+    classifier = WordClassifier(texts, np.arange(300) % 2, 0.5)
+    unseen = [with_insert(1000 + i, f"{stem}{ending}") for i, ending in enumerate(["s", "ung", "ée"])]
+    assert min(classifier(pa.array(unseen)).to_pylist()) > 0.5
+
+
+def test_the_words_of_mislabelled_texts_are_not_learned_by_heart():
+    truth = np.arange(2000) % 10 == 0
+    mislabelled = np.arange(2000) % 100 == 1
+    texts = pa.array([with_insert(i, INSULTS[i % 3] if toxic else "friend") for i, toxic in enumerate(truth)])
+    labels = (truth | mislabelled).astype(int)
+    scores = WordClassifier(texts, labels, labels.mean())(texts).to_numpy()
+    assert scores[mislabelled].max() < 0.1 and scores[truth].min() > 0.5
+
+
 def test_toxicity_is_found_anywhere_in_odd_rows(spark):
     texts = [with_insert(i, INSULTS[i % 3] if i % 2 else "friend") for i in range(300)]
     model, rows = fit_toxicity(*labelled(spark, texts)), odd_rows(spark, "«VÜX!»")

@@ -1,5 +1,7 @@
 """The two text classifiers: how each turns texts into symbols, and the shape of its network."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +10,14 @@ from twinsift.llm.kernels.convnet import PADDING, ConvNet, Design, Sequences
 from twinsift.llm.kernels.texts import AT_PUNCTUATION, Words, portions, utf8
 
 _WORD_DESIGN = Design(
-    dimensions=8, widths=(1, 2, 3) * 4, chunk=64, overlap=0, mean_dropout=0.2, embedding_rate=0.3, rate=0.01
+    dimensions=8,
+    widths=(1, 2, 3) * 4,
+    chunk=64,
+    overlap=0,
+    mean_dropout=0.2,
+    embedding_rate=0.3,
+    rate=0.01,
+    label_trust=4.0,
 )
 _BYTE_DESIGN = Design(
     dimensions=8, widths=(5,) * 16, chunk=256, overlap=32, mean_dropout=0.0, embedding_rate=1.0, rate=0.02
@@ -17,8 +26,8 @@ _BYTE_DESIGN = Design(
 # The punctuation blocks beyond ASCII: Latin-1 signs, general punctuation and CJK symbols.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
-# A word's first bytes have an embedding too, which its inflected forms share.
-_STEM_BYTES = 6
+# A word's first bytes have embeddings too, which its inflected forms share. Stems differ in length, so there are two.
+_STEM_BYTES = (5, 7)
 
 _HASH_SLOTS = 2**20
 
@@ -62,43 +71,51 @@ class WordClassifier(TextClassifier):
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> None:
         parts = [texts[rows] for rows in portions(texts)]
-        counted = [
-            np.unique(own, return_counts=True)
-            for hashes, offsets in map(_hashed_words, parts)
-            for own in np.split(hashes, offsets[1:-1])
-        ]
-        known, texts_with = np.unique(np.concatenate([own for own, _ in counted]), return_counts=True)
-        known, texts_with = known[texts_with > 1], texts_with[texts_with > 1]
-        by_frequency = np.argsort(texts_with, kind="stable")
-        self._owners = np.concatenate(([np.uint64(0)], known[by_frequency]))
+        self._owners = np.concatenate(([np.uint64(0)], _recurring_hashes(parts)))
         self._symbols = np.zeros(_HASH_SLOTS, np.int32)
         np.maximum.at(self._symbols, _slots(self._owners), np.arange(len(self._owners), dtype=np.int32))
+        examples = Sequences.joined([self.sequences(part) for part in parts])
 
         embeddings = np.random.default_rng(1).normal(scale=0.01, size=(len(self._owners), _WORD_DESIGN.dimensions))
         users, uses = np.zeros((2, 2, len(self._owners)))
-        for label, (own, repeats) in zip(labels, counted):
-            users[label, self._looked_up(own)] += 1
-            uses[label, self._looked_up(own)] += 1 + np.log2(repeats)
+        for label, (own, repeats) in zip(labels, _counted_by_text(examples.symbols, examples.offsets)):
+            users[label, own] += 1
+            uses[label, own] += 1 + np.log2(repeats)
         embeddings[PADDING + 1 :, 0] = _evidence(users, uses, np.bincount(labels))[PADDING + 1 :]
         self.network = ConvNet(_WORD_DESIGN, embeddings)
         # At first every filter looks for that evidence, and speaks for label 1.
         first_taps = self.network.filters[:, :: _WORD_DESIGN.dimensions]
         first_taps[:], self.network.output[:] = np.abs(first_taps), 0.3
-        self.network.fit(Sequences.joined([self.sequences(part) for part in parts]), labels, positive_share)
+        self.network.fit(examples, labels, positive_share)
 
     def sequences(self, texts: pa.Array) -> Sequences:
         hashes, offsets = _hashed_words(texts)
-        return Sequences(self._looked_up(hashes), offsets)
-
-    def _looked_up(self, hashes: np.ndarray) -> np.ndarray:
         symbols = self._symbols[_slots(hashes)]
-        return np.where(self._owners[symbols] == hashes, symbols, PADDING)
+        return Sequences(np.where(self._owners[symbols] == hashes, symbols, PADDING), offsets)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word its own hash and that of its stem, and the offsets of the texts."""
+    """For every word its own hash and those of its stems, and the offsets of the texts."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), AT_PUNCTUATION)
-    return np.stack((words.hashes(), words.stem_hashes(_STEM_BYTES)), axis=1), words.offsets
+    stems = (words.stem_hashes(length) + length for length in _STEM_BYTES)
+    return np.stack((words.hashes(), *stems), axis=1), words.offsets
+
+
+def _counted_by_text(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct values, and how often it has them."""
+    return (np.unique(own, return_counts=True) for own in np.split(values, offsets[1:-1]))
+
+
+def _recurring_hashes(parts: list[pa.Array]) -> np.ndarray:
+    """The hashes of the words and stems that several texts have, the most widespread last."""
+    counted = [
+        np.unique(np.concatenate([own for own, _ in _counted_by_text(*_hashed_words(part))]), return_counts=True)
+        for part in parts
+    ]
+    hashes, counts = map(np.concatenate, zip(*counted))
+    known, same = np.unique(hashes, return_inverse=True)
+    texts_with = np.bincount(same, counts)
+    return known[texts_with > 1][np.argsort(texts_with[texts_with > 1], kind="stable")]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

@@ -46,6 +46,8 @@ class Design:
         embedding_rate: The step size for embeddings. They learn by plain gradient descent, under which a symbol that
             recurs moves far and one that is seen once does not.
         rate: The step size for all other weights, which learn by Adam.
+        label_trust: The log odds that a label is right. An example that the network contradicts more firmly than
+            this counts for little, so the chance features of a mislabelled text are not learned by heart.
     """
 
     dimensions: int
@@ -55,6 +57,7 @@ class Design:
     mean_dropout: float
     embedding_rate: float
     rate: float
+    label_trust: float = np.inf
 
 
 class ConvNet:
@@ -153,7 +156,8 @@ class ConvNet:
             seen.append(symbols[np.arange(len(symbols))[:, None, None], places])
             peaks.append(responses.max(axis=2).T)
         active, features, logits = self._combined(np.concatenate(peaks), counts, with_means / counts)
-        errors = (_logistic(logits) - labels) * weights
+        believed = _logistic(logits + np.where(labels, 1, -1) * self.design.label_trust)
+        errors = (_logistic(logits) - believed) * weights
 
         text = np.repeat(np.arange(len(batch)), counts)
         is_top = active == features[text, 0]
