@@ -54,6 +54,11 @@ def test_many_slabs_and_shards_equal_brute_force(spark, order):
     assert_same_rows(found, token_by_token(docs, order))
 
 
+def test_counts_that_pass_through_several_relays_equal_brute_force(spark):
+    docs = [(i, f"{text(i, 20)} hot pair", i % 4 == 0) for i in range(30)]
+    assert_same_rows(scored(frame(spark, DOCS, docs), slab_bytes=1, fan_in=4), token_by_token(docs, 2))
+
+
 def test_word_order_alone_tells_unseen_texts_of_the_target_kind(spark):
     def pairs(seed, turned):
         """Every word is frequent enough for the vocabulary, so only the counts could favour the target's members."""

@@ -3,7 +3,7 @@
 Both are n-gram models over one vocabulary, counted over all their documents and never pruned. Their counts are
 spread over shards by hash, and are not gathered anywhere. Each slab of documents sends its own counts to the shards,
 which add them up and answer with the totals of just those n-grams (Brants et al., 2007). However frequent an n-gram
-is, it travels once per slab.
+is, it travels once per slab. Where even that is too often for one task, relays add up the counts on their way.
 """
 
 import math
@@ -18,6 +18,7 @@ from twinsift.llm.kernels.ngrams import Smoothing, cross_entropies
 from twinsift.llm.rows import valid_text
 from twinsift.scaling.limits import task_count
 from twinsift.scaling.staging import stage
+from twinsift.validation import require_positive
 
 # At most a million words can each have this share of the target, which bounds the vocabulary that every task holds.
 _LEAST_WORD_SHARE = 1e-6
@@ -36,6 +37,7 @@ def cross_entropy_difference(
     prior_weight: float = 100.0,
     slab_bytes: int = 4 * 2**20,
     ngrams_per_shard: int = 2**21,
+    fan_in: int = 2**16,
 ) -> DataFrame:
     """For each row: its id, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference ``score``.
 
@@ -57,7 +59,11 @@ def cross_entropy_difference(
         prior_weight: An n-gram's estimate is mixed with that of the next shorter one, as if from so many examples.
         slab_bytes: About how much text a task works on at a time.
         ngrams_per_shard: About how many partial counts a task adds up at a time, at some 80 bytes each.
+        fan_in: About how many slabs or relays may send their counts to one task. It does not affect the result.
     """
+    require_positive(slab_bytes=slab_bytes, ngrams_per_shard=ngrams_per_shard)
+    if fan_in < 2:
+        raise ValueError(f"a task must be able to add up the counts of at least 2 slabs, not {fan_in}")
     if not 1 <= order <= 63 // ngrams.WORD_BITS or prior_weight <= 0:
         raise ValueError(f"the order must be 1, 2 or 3 and the prior positive, not {order} and {prior_weight}")
     texts = docs.select(
@@ -84,7 +90,16 @@ def cross_entropy_difference(
 
     parcels = slabs.frame.select("slab", "contents")
     parcels = parcels.mapInArrow(partial(ngrams.partial_counts, order=order, shards=shards), _PARCEL)
-    totals = parcels.groupBy("shard").applyInArrow(ngrams.total_counts, _PARCEL)
-    answered = slabs.frame.groupBy("slab").cogroup(totals.groupBy("slab"))
+    answered = slabs.frame.groupBy("slab").cogroup(_totals(parcels, slabs.rows, fan_in).groupBy("slab"))
     scored = answered.applyInArrow(score, f"id {id_type}, {_LOSSES}")
     return scored.selectExpr("*", "target_entropy - background_entropy AS score").withColumnRenamed("id", id_col)
+
+
+def _totals(parcels: DataFrame, senders: int, fan_in: int) -> DataFrame:
+    """The answer to each parcel. The shard of a frequent n-gram hears from every sender, so they must be few."""
+    if senders <= fan_in:
+        return parcels.groupBy("shard").applyInArrow(ngrams.total_counts, _PARCEL)
+    relays = math.ceil(senders / fan_in)
+    dealt = stage(parcels.withColumn("relay", F.pmod(F.xxhash64("slab"), relays))).frame.groupBy("shard", "relay")
+    answers = stage(_totals(dealt.applyInArrow(ngrams.relayed_counts, _PARCEL), relays, fan_in)).frame
+    return dealt.cogroup(answers.groupBy("shard", "slab")).applyInArrow(ngrams.relayed_totals, _PARCEL)

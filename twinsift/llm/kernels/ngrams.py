@@ -66,13 +66,20 @@ def partial_counts(batches: Batches, order: int, shards: int) -> Batches:
 
 def total_counts(parcels: pa.Table) -> pa.Table:
     """Add up one shard's parcels, and answer each with the totals of its n-grams, in its own order."""
-    opened = [_unpacked(contents.as_py(), 3) for contents in parcels["contents"]]
-    starts = offsets_of([parcel.shape[1] for parcel in opened])
-    keys, *counts = opened = np.concatenate(opened, axis=1)
-    same = np.unique(keys, return_inverse=True)[1]
-    totals = np.stack([np.bincount(same, each).astype(np.int64) for each in counts])
-    answers = [_packed(*totals[:, asked]) for asked in np.split(same, starts[1:-1])]
-    return pa.table({"slab": parcels["slab"], "shard": parcels["shard"], "contents": answers})
+    _, totals, asked = _added_up(parcels)
+    return _answers(parcels, totals, asked)
+
+
+def relayed_counts(parcels: pa.Table) -> pa.Table:
+    """Add up the parcels that one ``relay`` has for one shard, and send them on as if the relay were a slab."""
+    keys, sums, _ = _added_up(parcels)
+    return pa.table({"slab": parcels["relay"][:1], "shard": parcels["shard"][:1], "contents": [_packed(keys, *sums)]})
+
+
+def relayed_totals(parcels: pa.Table, answer: pa.Table) -> pa.Table:
+    """Share out the answer to the result of ``relayed_counts`` among the parcels that went into it."""
+    *_, asked = _added_up(parcels)
+    return _answers(parcels, _unpacked(answer["contents"][0].as_py(), 2), asked)
 
 
 def cross_entropies(slab: pa.Table, answers: pa.Table, smoothing: Smoothing, shards: int) -> pa.Table:
@@ -104,6 +111,21 @@ def cross_entropies(slab: pa.Table, answers: pa.Table, smoothing: Smoothing, sha
     return pa.table({"id": pc.list_flatten(slab["ids"]), "n_tokens": lengths, **losses})
 
 
+def _added_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of some parcels in ascending order, their two sums, and which of them each parcel holds."""
+    opened = [_unpacked(contents.as_py(), 3) for contents in parcels["contents"]]
+    starts = offsets_of([parcel.shape[1] for parcel in opened])
+    keys, *counts = opened = np.concatenate(opened, axis=1)
+    distinct, same = np.unique(keys, return_inverse=True)
+    sums = np.stack([np.bincount(same, each).astype(np.int64) for each in counts])
+    return distinct, sums, np.split(same, starts[1:-1])
+
+
+def _answers(parcels: pa.Table, totals: np.ndarray, asked: list[np.ndarray]) -> pa.Table:
+    contents = [_packed(*totals[:, own]) for own in asked]
+    return pa.table({"slab": parcels["slab"], "shard": parcels["shard"], "contents": contents})
+
+
 def _ngrams(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of every length up to ``order``, and by length and token which of them ends there."""
     opens_text = np.roll(tokens, 1) == _BOUNDARY
