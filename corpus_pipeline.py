@@ -5,6 +5,7 @@ the benchmark. All but the last return their input's columns, extra ones include
 like any other text that gives no offence, and an empty table stays empty.
 
 Unless the session limits the bytes of an Arrow batch itself, the stages that run Python set a low limit in it.
+``run`` lifts that limit again when it ends.
 """
 
 from collections.abc import Callable
@@ -64,9 +65,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
-    for name, apply in STAGES:
-        apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    own_limit = spark.conf.get(_BATCH_LIMIT, None)
+    try:
+        for name, apply in STAGES:
+            apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        if own_limit is None:
+            spark.conf.unset(_BATCH_LIMIT)
     return docs
 
 

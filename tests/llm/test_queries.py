@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.support import assert_clashing_columns_kept, with_clashing_columns, write_corpus
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, new_session
 from twinsift.llm import queries
 from twinsift.llm.sql import statement
 from twinsift.llm.tables import SCHEMAS, piece_model_path
@@ -114,6 +114,15 @@ def test_among_documents_without_copies_the_poor_are_less_like_the_good(on_sampl
     assert fmean(ours < theirs for ours in good for theirs in poor) > 0.8
 
 
+@pytest.mark.parametrize("limit", [None, "8m"])
+def test_the_pipeline_leaves_the_batch_limit_as_it_was(spark, sample_dir, monkeypatch, limit):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = new_session(spark, {setting: limit} if limit else {})
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secrets", corpus_pipeline.mask_secrets)])
+    corpus_pipeline.run(session, sample_dir)
+    assert session.conf.get(setting, None) == limit
+
+
 def test_every_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, on_samples, sample_dir, tmp_path):
     texts, toxic = column(sample_dir, "documents", "text"), column(sample_dir, "labels", "toxic")
     survivors = {row.doc_id for row in on_samples["pipeline"].result()}
