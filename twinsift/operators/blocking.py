@@ -35,6 +35,9 @@ _COMMON_WORD = 256
 # A set with a longer prefix would have too many such couples, and stays filed under single words.
 _LONGEST_COUPLED_PREFIX = 48
 
+# The SQL window over one set's tokens.
+_COMMONEST_FIRST = "PARTITION BY node ORDER BY frequency DESC, token"
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -231,7 +234,7 @@ def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
     shared = lookup(tokens, frequencies, on, count_in=frequencies.frame, weight="frequency")
 
     # The greatest overlap that is possible if this token is among the first that a pair shares.
-    reach = f"least(size, row_number() OVER (PARTITION BY node ORDER BY frequency DESC, token) + {_MEETINGS - 1})"
+    reach = f"least(size, row_number() OVER ({_COMMONEST_FIRST}) + {_MEETINGS - 1})"
     is_left, is_right = _side_tests(sides)
     in_left = f"{is_left} AND reach >= {overlap.fewest_left}"
     in_right = f"{is_right} AND reach >= {overlap.fewest_right}"
@@ -282,9 +285,11 @@ def _mates(overlap: _Overlap, common: int) -> Column:
     If the second token that two sets share is rare, so is the first, and they meet under each. If it is common, they
     meet under the two together, as very few other sets do. A pair that need share only one token must meet under it.
     """
-    later = f"ROWS BETWEEN 1 FOLLOWING AND {_LONGEST_COUPLED_PREFIX + _MEETINGS} FOLLOWING"
-    rarer = f"collect_list(token) OVER (PARTITION BY node ORDER BY frequency DESC, token {later})"
-    couples = f"IF(frequency > {common} AND {overlap.finer.coupled}, {rarer}, array())"
+    # A whole prefix is gathered once per set, where a sliding frame would be gathered anew for each of its entries.
+    whole = f"{_COMMONEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    prefix = f"collect_list(IF({overlap.finer.coupled}, token, NULL)) OVER ({whole})"
+    rarer = f"slice({prefix}, row_number() OVER ({_COMMONEST_FIRST}) + 1, {_LONGEST_COUPLED_PREFIX + _MEETINGS})"
+    couples = f"IF(frequency > {common}, {rarer}, array())"
     singly = f"frequency <= {common} OR {overlap.fewest_right} < {_MEETINGS} OR {overlap.finer.alone}"
     return F.expr(f"concat({couples}, IF({singly}, array(token), array()))")
 
