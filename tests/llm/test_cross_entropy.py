@@ -1,12 +1,15 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose, text, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 from twinsift.llm.cross_entropy import cross_entropy_difference
+from twinsift.llm.kernels import ngrams
 
 DOCS = "doc_id bigint, text string, wanted boolean"
 
@@ -59,6 +62,38 @@ def test_counts_that_pass_through_several_relays_equal_brute_force(spark):
     assert_same_rows(scored(frame(spark, DOCS, docs), slab_bytes=1, fan_in=4), token_by_token(docs, 2))
 
 
+def test_a_word_seen_twice_in_a_target_of_millions_is_not_unknown(spark):
+    docs = [(i, "a " * 100_000, True) for i in range(21)]
+    docs += [(21, "rare rare", True), (22, "rare", False), (23, "unseen", False)]
+    *_, rare, unseen = scored(frame(spark, DOCS, docs), order=1)
+    ends, symbols = 22, 4
+    size = 2_100_002 + ends + symbols
+    assert rare[2] == pytest.approx(-(math.log2(3 / size) + math.log2((ends + 1) / size)) / 2)
+    assert unseen[2] == pytest.approx(-(math.log2(1 / size) + math.log2((ends + 1) / size)) / 2)
+
+
+@pytest.mark.parametrize(("order", "head_words", "fan_in"), [(1, 1, 100), (2, 50, 4), (3, 500, 100)])
+def test_words_outside_the_head_equal_brute_force(spark, order, head_words, fan_in):
+    docs = [(i, text(i, i % 70) + " hot pair" * (i % 3 * 9), i % 2 == 0) for i in range(100)]
+    docs += [(100, "hot " * 600, True), (101, "hot " * 600, False), (102, None, True), (None, "", None)]
+    found = scored(frame(spark, DOCS, docs), order=order, head_words=head_words, fan_in=fan_in, slab_bytes=2000)
+    assert_same_rows(found, token_by_token(docs, order))
+
+
+@pytest.mark.parametrize("word_bits", [21, 22, 32, 50])
+def test_ngrams_of_large_word_numbers_stay_apart(word_bits):
+    def entropies(tokens):
+        bits, contents = int(tokens.max()).bit_length(), ngrams._packed(tokens, np.arange(600) < 300)
+        slab = pa.table({"slab": [0], "ids": [list(range(20))], "contents": [contents]})
+        (parcels,) = ngrams.partial_counts(slab.to_batches(), 3, bits, 5)
+        answers = ngrams.total_counts(pa.table(parcels))
+        return ngrams.cross_entropies(slab, answers, ngrams.Smoothing(3, 7, (300, 600), 10.0), bits, 5).to_pylist()
+
+    small = np.random.default_rng(1).integers(2, 8, 600)
+    small[29::30] = 1
+    assert entropies(np.where(small > 3, small << (word_bits - 3), small)) == entropies(small)
+
+
 def test_word_order_alone_tells_unseen_texts_of_the_target_kind(spark):
     def pairs(seed, turned):
         """Every word is frequent enough for the vocabulary, so only the counts could favour the target's members."""

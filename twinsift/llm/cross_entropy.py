@@ -4,6 +4,9 @@ Both are n-gram models over one vocabulary, counted over all their documents and
 spread over shards by hash, and are not gathered anywhere. Each slab of documents sends its own counts to the shards,
 which add them up and answer with the totals of just those n-grams (Brants et al., 2007). However frequent an n-gram
 is, it travels once per slab. Where even that is too often for one task, relays add up the counts on their way.
+
+The vocabulary is not gathered either. Tasks hold only its frequent *head*. Its *tail* is spread over shards too, and
+each slab asks them for the numbers of its other words in the same way.
 """
 
 import math
@@ -14,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.kernels import ngrams
-from twinsift.llm.kernels.ngrams import Smoothing, cross_entropies
+from twinsift.llm.kernels.ngrams import Smoothing, cross_entropies, renumbered, tail_numbers
 from twinsift.llm.rows import valid_text
 from twinsift.scaling.limits import task_count
-from twinsift.scaling.staging import stage
+from twinsift.scaling.staging import Staged, stage
 from twinsift.validation import require_positive
 
-# At most a million words can each have this share of the target, which bounds the vocabulary that every task holds.
-_LEAST_WORD_SHARE = 1e-6
-
+_SLAB = "contents binary, pending binary, tokens bigint, of_target bigint, n_pending bigint"
 _PARCEL = "slab bigint, shard bigint, contents binary"
 _LOSSES = "n_tokens bigint, target_entropy double, background_entropy double"
 
@@ -38,12 +39,13 @@ def cross_entropy_difference(
     slab_bytes: int = 4 * 2**20,
     ngrams_per_shard: int = 2**21,
     fan_in: int = 2**16,
+    head_words: int = 10**6,
 ) -> DataFrame:
     """For each row: its id, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their difference ``score``.
 
     Entropies are mean losses in bits per token, so the lower the score, the more a document is like the target.
     Tokens are the words between white space, with A to Z in lower case, and the end of the text. The vocabulary is
-    the words that occur twice in the target and make up a millionth of it; all others are counted and scored as one
+    all words that occur at least twice in the target, however large it is; the others are counted and scored as one
     unknown word. A document's own counts are left out when it is scored, so it cannot vouch for itself.
     Its copies still can, in whichever model they are counted, so scores say most after deduplication.
 
@@ -60,41 +62,71 @@ def cross_entropy_difference(
         slab_bytes: About how much text a task works on at a time.
         ngrams_per_shard: About how many partial counts a task adds up at a time, at some 80 bytes each.
         fan_in: About how many slabs or relays may send their counts to one task. It does not affect the result.
+        head_words: The most words that every task holds: those that make up ``1 / head_words`` of the target.
+            It does not affect the result.
     """
-    require_positive(slab_bytes=slab_bytes, ngrams_per_shard=ngrams_per_shard)
+    require_positive(slab_bytes=slab_bytes, ngrams_per_shard=ngrams_per_shard, head_words=head_words)
     if fan_in < 2:
         raise ValueError(f"a task must be able to add up the counts of at least 2 slabs, not {fan_in}")
-    if not 1 <= order <= 63 // ngrams.WORD_BITS or prior_weight <= 0:
+    if not 1 <= order <= 3 or prior_weight <= 0:
         raise ValueError(f"the order must be 1, 2 or 3 and the prior positive, not {order} and {prior_weight}")
     texts = docs.select(
         F.col(id_col).alias("id"), valid_text(text_col).alias("text"), in_target.eqNullSafe(True).alias("in_target")
     )
     counted = texts.where("in_target").select("text")
     counted = counted.mapInArrow(partial(ngrams.word_counts, slab_bytes=slab_bytes), "word bigint, count bigint")
-    words = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), total="zeroifnull(sum(count))")
-    frequent = words.frame.where(F.col("count") >= max(2, words.measures["total"] * _LEAST_WORD_SHARE))
-    vocabulary = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    words = stage(
+        counted.groupBy("word").agg(F.sum("count").alias("count")),
+        total="zeroifnull(sum(count))",
+        repeated="count_if(count >= 2)",
+    )
+    vocabulary, size = words.frame.where("count >= 2"), words.measures["repeated"]
+    in_head = F.col("count") >= words.measures["total"] / head_words
+    head = vocabulary.where(in_head).toArrow().sort_by([("count", "descending"), ("word", "ascending")])["word"]
+    tail_size = size - len(head)
 
     id_type = texts.schema["id"].dataType.simpleString()
-    packing = partial(ngrams.slabs, vocabulary=vocabulary, slab_bytes=slab_bytes)
-    packed = texts.mapInArrow(packing, f"ids array<{id_type}>, contents binary, tokens bigint, of_target bigint")
+    packing = partial(ngrams.slabs, head=head.to_numpy(), has_tail=tail_size > 0, slab_bytes=slab_bytes)
     slabs = stage(
-        packed.withColumn("slab", F.monotonically_increasing_id()),
+        texts.mapInArrow(packing, f"ids array<{id_type}>, {_SLAB}").withColumn("slab", F.monotonically_increasing_id()),
         tokens="array(zeroifnull(sum(of_target)), zeroifnull(sum(tokens)))",
+        pending="zeroifnull(sum(n_pending))",
     )
-    smoothing = Smoothing(order, len(vocabulary) + 2, tuple(slabs.measures["tokens"]), prior_weight)
+    smoothing = Smoothing(order, size + 2, tuple(slabs.measures["tokens"]), prior_weight)
+    word_bits = smoothing.symbols.bit_length()
+    if tail_size:
+        word_shards = max(math.ceil((tail_size + slabs.measures["pending"]) / ngrams_per_shard), task_count(docs))
+        slabs = _with_tail_words(slabs, vocabulary.where(~in_head), len(head), word_shards, fan_in)
+        word_bits = slabs.measures["greatest"].bit_length()
     shards = max(math.ceil(smoothing.tokens[1] * max(order - 1, 1) / ngrams_per_shard), task_count(docs))
 
     def score(slab: pa.Table, answers: pa.Table) -> pa.Table:
-        return cross_entropies(slab, answers, smoothing, shards)
+        return cross_entropies(slab, answers, smoothing, word_bits, shards)
 
-    parcels = slabs.frame.select("slab", "contents")
-    parcels = parcels.mapInArrow(partial(ngrams.partial_counts, order=order, shards=shards), _PARCEL)
+    counting = partial(ngrams.partial_counts, order=order, word_bits=word_bits, shards=shards)
+    parcels = slabs.frame.select("slab", "contents").mapInArrow(counting, _PARCEL)
     answered = slabs.frame.groupBy("slab").cogroup(_totals(parcels, slabs.rows, fan_in).groupBy("slab"))
     scored = answered.applyInArrow(score, f"id {id_type}, {_LOSSES}")
     return scored.selectExpr("*", "target_entropy - background_entropy AS score").withColumnRenamed("id", id_col)
 
 
+def _with_tail_words(slabs: Staged, tail: DataFrame, head_size: int, shards: int, fan_in: int) -> Staged:
+    """The slabs once their pending words have been looked up in the tail, and the ``greatest`` number of a word."""
+
+    def number(words: pa.Table) -> pa.Table:
+        return tail_numbers(words, head_size, shards)
+
+    def renumber(slab: pa.Table, answers: pa.Table) -> pa.Table:
+        return renumbered(slab, answers, head_size, shards)
+
+    known = tail.select("word", F.pmod("word", shards).alias("shard")).groupBy("shard").applyInArrow(number, _PARCEL)
+    asked = slabs.frame.select("slab", "pending").mapInArrow(partial(ngrams.pending_words, shards=shards), _PARCEL)
+    answers = _totals(asked.unionByName(known), slabs.rows + 1, fan_in).where(F.col("slab") != ngrams.VOCABULARY)
+    answered = slabs.frame.groupBy("slab").cogroup(answers.groupBy("slab"))
+    schema = f"slab bigint, ids {slabs.frame.schema['ids'].dataType.simpleString()}, contents binary, greatest bigint"
+    return stage(answered.applyInArrow(renumber, schema), greatest="max(greatest)")
+
+
 def _totals(parcels: DataFrame, senders: int, fan_in: int) -> DataFrame:
     """The answer to each parcel. The shard of a frequent n-gram hears from every sender, so they must be few."""
     if senders <= fan_in:

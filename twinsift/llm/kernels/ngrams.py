@@ -1,7 +1,9 @@
 """Counting and scoring n-grams a *slab* at a time: a few megabytes of documents as packed arrays of word numbers."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +11,12 @@ import pyarrow.compute as pc
 
 from twinsift.llm.kernels.texts import AT_WHITE_SPACE, Words, as_lists, mixed, offsets_of, portions
 
-# A word's number has so many bits, so that an n-gram of up to three words is one exact 64-bit key.
-WORD_BITS = 20
-
 # The numbers before the vocabulary's: the end of a text, which also stands before its start, and all other words.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
+# The sender of the parcels that hold the vocabulary's tail. No slab has this number.
+VOCABULARY = -1
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -36,32 +38,63 @@ def word_counts(batches: Batches, slab_bytes: int) -> Batches:
             yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def slabs(batches: Batches, vocabulary: np.ndarray, slab_bytes: int) -> Batches:
-    """One row per slab: its documents' ``ids``, their packed ``contents``, its ``tokens`` and those ``of_target``."""
-    known = pa.array(vocabulary)
+def slabs(batches: Batches, head: np.ndarray, has_tail: bool, slab_bytes: int) -> Batches:
+    """One row per slab: its documents' ``ids``, their packed ``contents``, its ``tokens`` and those ``of_target``.
+
+    If the vocabulary has a tail, the words outside its head are listed as ``pending``, and for now numbered on from
+    the head in the order of that list.
+    """
+    known = pa.array(head)
     for batch in batches:
         for rows in portions(batch["text"], slab_bytes):
             words = Words(batch["text"][rows], AT_WHITE_SPACE)
-            places = pc.index_in(words.hashes().view(np.int64), known).fill_null(_UNKNOWN - _FIRST_WORD)
-            tokens = np.insert(places.to_numpy() + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
+            hashes = words.hashes().view(np.int64)
+            numbers = pc.index_in(hashes, known).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
+            is_pending = (numbers == _UNKNOWN) & has_tail
+            pending, places = np.unique(hashes[is_pending], return_inverse=True)
+            numbers[is_pending] = _FIRST_WORD + len(head) + places
+            tokens = np.insert(numbers, words.offsets[1:], _BOUNDARY)
             in_target = batch["in_target"][rows].to_numpy(zero_copy_only=False).repeat(np.diff(words.offsets) + 1)
             ids, contents = as_lists(batch["id"][rows], [0, len(words.offsets) - 1]), [_packed(tokens, in_target)]
-            sizes = {"tokens": [len(tokens)], "of_target": [int(in_target.sum())]}
-            yield pa.record_batch({"ids": ids, "contents": contents, **sizes})
+            sizes = {"tokens": [len(tokens)], "of_target": [int(in_target.sum())], "n_pending": [len(pending)]}
+            yield pa.record_batch({"ids": ids, "contents": contents, "pending": [_packed(pending)], **sizes})
+
+
+def tail_numbers(words: pa.Table, head_size: int, shards: int) -> pa.Table:
+    """One ``shard`` of the vocabulary's tail as a parcel, with a number for each ``word`` that no other word has."""
+    shard = words["shard"][0].as_py()
+    numbers = _FIRST_WORD + head_size + np.arange(len(words)) * shards + shard
+    contents = _packed(np.sort(words["word"].to_numpy()), numbers, np.ones_like(numbers))
+    return pa.table({"slab": [VOCABULARY], "shard": [shard], "contents": [contents]})
+
+
+def pending_words(batches: Batches, shards: int) -> Batches:
+    """Each slab's ``pending`` words with counts of zero, so that their totals are what ``tail_numbers`` sent."""
+    for batch in batches:
+        for slab, pending in zip(batch["slab"].to_pylist(), batch["pending"]):
+            (words,) = _unpacked(pending.as_py())
+            if len(words):
+                yield _parcels(slab, np.stack((words, np.zeros_like(words), np.zeros_like(words))), words % shards)
 
 
-def partial_counts(batches: Batches, order: int, shards: int) -> Batches:
+def renumbered(slab: pa.Table, answers: pa.Table, head_size: int, shards: int) -> pa.Table:
+    """A slab whose pending words have their numbers in the tail, or are unknown, and its ``greatest`` number."""
+    tokens, in_target = _unpacked(slab["contents"][0].as_py())
+    (pending,) = _unpacked(slab["pending"][0].as_py())
+    numbers, in_tail = _received(answers, pending % shards)
+    tokens = np.concatenate((np.arange(_FIRST_WORD + head_size), np.where(in_tail, numbers, _UNKNOWN)))[tokens]
+    contents = [_packed(tokens, in_target)]
+    return pa.table({"slab": slab["slab"], "ids": slab["ids"], "contents": contents, "greatest": [int(tokens.max())]})
+
+
+def partial_counts(batches: Batches, order: int, word_bits: int, shards: int) -> Batches:
     """From each ``slab`` to each ``shard``, the packed n-grams that belong there, with their two counts."""
     for batch in batches:
         for slab, contents in zip(batch["slab"].to_pylist(), batch["contents"]):
-            tokens, in_target = _unpacked(contents.as_py(), 2)
-            keys, occurrences = _ngrams(tokens, order)
-            of_target = np.bincount(occurrences[:, in_target > 0].ravel(), minlength=len(keys))
-            route, homes = _routed(keys, shards)
-            columns = np.stack((keys, of_target, np.bincount(occurrences.ravel())))[:, route]
-            used, starts = np.unique(homes, return_index=True)
-            parcels = [_packed(*parcel) for parcel in np.split(columns, starts[1:], axis=1)]
-            yield pa.record_batch({"slab": np.full(len(used), slab), "shard": used, "contents": parcels})
+            tokens, in_target = _unpacked(contents.as_py())
+            keys, occurrences = _ngrams(tokens, order, word_bits)
+            of_target = np.bincount(occurrences[:, in_target > 0].ravel(), minlength=keys.shape[1])
+            yield _parcels(slab, np.stack((*keys, of_target, np.bincount(occurrences.ravel()))), _homes(keys, shards))
 
 
 def total_counts(parcels: pa.Table) -> pa.Table:
@@ -73,22 +106,20 @@ def total_counts(parcels: pa.Table) -> pa.Table:
 def relayed_counts(parcels: pa.Table) -> pa.Table:
     """Add up the parcels that one ``relay`` has for one shard, and send them on as if the relay were a slab."""
     keys, sums, _ = _added_up(parcels)
-    return pa.table({"slab": parcels["relay"][:1], "shard": parcels["shard"][:1], "contents": [_packed(keys, *sums)]})
+    return pa.table({"slab": parcels["relay"][:1], "shard": parcels["shard"][:1], "contents": [_packed(*keys, *sums)]})
 
 
 def relayed_totals(parcels: pa.Table, answer: pa.Table) -> pa.Table:
     """Share out the answer to the result of ``relayed_counts`` among the parcels that went into it."""
     *_, asked = _added_up(parcels)
-    return _answers(parcels, _unpacked(answer["contents"][0].as_py(), 2), asked)
+    return _answers(parcels, _unpacked(answer["contents"][0].as_py()), asked)
 
 
-def cross_entropies(slab: pa.Table, answers: pa.Table, smoothing: Smoothing, shards: int) -> pa.Table:
+def cross_entropies(slab: pa.Table, answers: pa.Table, smoothing: Smoothing, word_bits: int, shards: int) -> pa.Table:
     """Each document's ``n_tokens`` and its mean loss in bits under both models, less its own part in their counts."""
-    tokens, in_target = _unpacked(slab["contents"][0].as_py(), 2)
-    keys, occurrences = _ngrams(tokens, smoothing.order)
-    totals = np.empty((2, len(keys)))
-    in_order = answers.sort_by("shard")["contents"].to_pylist()
-    totals[:, _routed(keys, shards)[0]] = np.concatenate([_unpacked(answer, 2) for answer in in_order], axis=1)
+    tokens, in_target = _unpacked(slab["contents"][0].as_py())
+    keys, occurrences = _ngrams(tokens, smoothing.order, word_bits)
+    totals = _received(answers, _homes(keys, shards))
 
     ends = np.flatnonzero(tokens == _BOUNDARY)
     lengths = np.diff(ends, prepend=-1)
@@ -113,30 +144,62 @@ def cross_entropies(slab: pa.Table, answers: pa.Table, smoothing: Smoothing, sha
 
 def _added_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct n-grams of some parcels in ascending order, their two sums, and which of them each parcel holds."""
-    opened = [_unpacked(contents.as_py(), 3) for contents in parcels["contents"]]
+    opened = [_unpacked(contents.as_py()) for contents in parcels["contents"]]
     starts = offsets_of([parcel.shape[1] for parcel in opened])
-    keys, *counts = opened = np.concatenate(opened, axis=1)
-    distinct, same = np.unique(keys, return_inverse=True)
-    sums = np.stack([np.bincount(same, each).astype(np.int64) for each in counts])
+    opened = np.concatenate(opened, axis=1)
+    distinct, same = _distinct(opened[:-2])
+    sums = np.stack([np.bincount(same, each).astype(np.int64) for each in opened[-2:]])
     return distinct, sums, np.split(same, starts[1:-1])
 
 
+def _parcels(slab: int, columns: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
+    route = _route(homes)
+    used, starts = np.unique(homes[route], return_index=True)
+    contents = [_packed(*parcel) for parcel in np.split(columns[:, route], starts[1:], axis=1)]
+    return pa.record_batch({"slab": np.full(len(used), slab), "shard": used, "contents": contents})
+
+
 def _answers(parcels: pa.Table, totals: np.ndarray, asked: list[np.ndarray]) -> pa.Table:
     contents = [_packed(*totals[:, own]) for own in asked]
     return pa.table({"slab": parcels["slab"], "shard": parcels["shard"], "contents": contents})
 
 
-def _ngrams(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of every length up to ``order``, and by length and token which of them ends there."""
-    opens_text = np.roll(tokens, 1) == _BOUNDARY
-    grams, padding, keys, occurrences = np.zeros_like(tokens), 0, [], []
-    for _ in range(order):
-        grams = np.where(opens_text, padding, np.roll(grams, 1)) << WORD_BITS | tokens
-        padding = padding << WORD_BITS | _BOUNDARY
-        distinct, which = np.unique(grams, return_inverse=True)
-        occurrences.append(which + sum(map(len, keys)))
+def _received(answers: pa.Table, homes: np.ndarray) -> np.ndarray:
+    """The two totals of each key that a slab sent to these shards."""
+    totals = np.empty((2, len(homes)), np.int64)
+    if len(homes):
+        in_order = answers.sort_by("shard")["contents"].to_pylist()
+        totals[:, _route(homes)] = np.concatenate([_unpacked(answer) for answer in in_order], axis=1)
+    return totals
+
+
+def _ngrams(tokens: np.ndarray, order: int, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of every length up to ``order``, and by length and token which of them ends there.
+
+    An n-gram's key is its words' numbers side by side, in as many 64-bit columns as they need.
+    """
+    opens_text, per_column = np.roll(tokens, 1) == _BOUNDARY, 63 // word_bits
+    grams = np.zeros((math.ceil(order / per_column), len(tokens)), np.int64)
+    words, keys, occurrences = tokens, [], []
+    for back in range(order):
+        column, place = divmod(back, per_column)
+        grams[column] |= words << (place * word_bits)
+        words = np.where(opens_text, _BOUNDARY, np.roll(words, 1))
+        distinct, which = _distinct(grams)
+        occurrences.append(which + sum(shorter.shape[1] for shorter in keys))
         keys.append(distinct)
-    return np.concatenate(keys), np.stack(occurrences)
+    return np.concatenate(keys, axis=1), np.stack(occurrences)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among keys of one or more columns, in ascending order, and which of them each key is."""
+    found, which = np.unique(keys[0], return_inverse=True)
+    for column in keys[1:]:
+        values, ranks = np.unique(column, return_inverse=True)
+        found, which = np.unique(which * len(values) + ranks, return_inverse=True)
+    distinct = np.empty((len(keys), len(found)), np.int64)
+    distinct[:, which] = keys
+    return distinct, which
 
 
 def _multiplicities(values: np.ndarray) -> np.ndarray:
@@ -144,19 +207,22 @@ def _multiplicities(values: np.ndarray) -> np.ndarray:
     return counts[which]
 
 
-def _routed(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys by shard, and their shards in that order."""
-    homes = (mixed(keys.view(np.uint64)) % shards).view(np.int64)
-    homes, route = np.divmod(np.sort(homes * len(keys) + np.arange(len(keys))), len(keys))
-    return route, homes
+def _homes(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each n-gram."""
+    return (reduce(lambda hashes, column: mixed(hashes ^ column), keys.view(np.uint64), 0) % shards).view(np.int64)
+
+
+def _route(homes: np.ndarray) -> np.ndarray:
+    """The stable order that sorts keys by their shards."""
+    return np.sort(homes * len(homes) + np.arange(len(homes))) % len(homes)
 
 
 def _packed(*columns: np.ndarray) -> bytes:
     """Equally long columns of whole numbers. Their bytes are regrouped by significance, which compresses well."""
     planes = np.array(columns, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    return len(columns).to_bytes(1) + len(planes).to_bytes(7) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpacked(contents: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(contents[8:], int.from_bytes(contents[:8]), "zstd"), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view("<i8").reshape(columns, -1)
+def _unpacked(contents: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(contents[8:], int.from_bytes(contents[1:8]), "zstd"), np.uint8).reshape(8, -1)
+    return np.stack(list(planes), axis=1).view("<i8").reshape(contents[0], -1)
