@@ -1,6 +1,8 @@
 """Every credential here is made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, text, with_clashing_columns
 from tests.support import rows_of
 from twinsift.llm.kernels.randomness import ALPHABETS, battery
+from twinsift.llm.kernels.secret_spans import LENGTH_BANDS, surprise_counts
 from twinsift.llm.secret_scan import calibrate_cutoffs, redact_secrets, scan_secrets
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP" * 2
@@ -66,6 +69,25 @@ def test_random_tokens_are_found_among_long_words_with_few_false_finds(spark):
     assert len(found - planted) <= 0.1 * len(found)
 
 
+def test_one_long_text_has_decoys_enough_to_vouch_for_a_key(spark):
+    made_up_key = "".join(random.Random(3).choices(ALPHABETS["base62"], k=43))
+    assert secrets_in(documents(spark, [(1, f"{made_up_key} {text(1, 5000)}")])) == {1: [("random", 0, 43)]}
+
+
+def test_the_histogram_holds_every_window_of_every_text():
+    chance = random.Random(4)
+    odd = [" ".join("".join(chance.choices(each, k=7)) for _ in range(60)) for each in ALPHABETS.values()]
+    texts = [None, "", "é 😀", f"{text(1, 30)} {HEX} café, {text(2, 30)}", text(3, 130_000), *odd, "a " * 64, None]
+    expected = Counter({(False, "hex", 32, battery(pa.array([HEX]))[0]["surprise"].as_py()): 1})
+    runs = [re.sub("[A-Za-z0-9+/_-]{20,}|[^A-Za-z0-9]", "", body or "") for body in texts]
+    for band in LENGTH_BANDS:
+        windows = [run[end - band : end] for run in runs for end in range(band, len(run) + 1, band)]
+        expected.update((True, None, band, test["surprise"]) for test in battery(pa.array(windows)).to_pylist())
+    for rows in (1, 100):
+        (histogram,) = surprise_counts(pa.table({"text": texts}).to_batches(rows))
+        assert {tuple(cell): count for *cell, count in map(dict.values, histogram.to_pylist())} == expected
+
+
 def test_a_tiny_or_empty_corpus_gives_no_cutoffs(spark):
     docs = documents(spark, [(1, "Zq8Lm3Xv0Tp7Kd2Rw9Bn5Hs1 " + text(1, 50))])
     assert calibrate_cutoffs(docs) == calibrate_cutoffs(docs.limit(0)) == {}

@@ -24,50 +24,55 @@ ALPHABETS = {
 # A token's surprise is -10 log10 of the chance that a random one fails the tests as badly, up to this limit.
 MOST_SURPRISE = 60
 
+# For each byte, a bit for every alphabet that holds it.
+_MEMBERSHIP = sum(np.isin(np.arange(256), list(each.encode())) << i for i, each in enumerate(ALPHABETS.values()))
+
 
 def battery(tokens: pa.Array) -> pa.Array:
     """The ``encoding`` (null if there is none) and ``surprise`` of each token, which has two characters or more."""
     data, offsets = utf8(tokens)
-    membership = sum(np.isin(np.arange(256), list(each.encode())) << i for i, each in enumerate(ALPHABETS.values()))
-    holders = np.bitwise_and.reduceat(membership[data], offsets[:-1])
-    encodings, surprises = np.full(len(tokens), None), np.full(len(tokens), MOST_SURPRISE, np.int32)
-    for i, (name, alphabet) in enumerate(ALPHABETS.items()):
+    holders = np.bitwise_and.reduceat(_MEMBERSHIP.take(data), offsets[:-1])
+    encodings, surprises = np.full(len(tokens), len(ALPHABETS)), np.full(len(tokens), MOST_SURPRISE, np.int32)
+    for i, alphabet in enumerate(ALPHABETS.values()):
         if (chosen := holders & -holders == 1 << i).any():
             chances = _fisher(_p_values(*utf8(tokens.filter(chosen)), alphabet))
-            encodings[chosen] = name
+            encodings[chosen] = i
             surprises[chosen] = -10 * np.log10(np.maximum(chances, 10 ** (-MOST_SURPRISE / 10)))
-    return pa.StructArray.from_arrays([pa.array(encodings, pa.string()), surprises], ["encoding", "surprise"])
+    names = pa.array([*ALPHABETS, None]).take(encodings)
+    return pa.StructArray.from_arrays([names, surprises], ["encoding", "surprise"])
 
 
 def _p_values(data: np.ndarray, offsets: np.ndarray, alphabet: str) -> list[np.ndarray]:
     size, lengths = len(alphabet), np.diff(offsets)
     ranks = np.zeros(256, np.int64)
     ranks[list(alphabet.encode())] = np.arange(size)
-    values, token = ranks[data], np.arange(len(lengths)).repeat(lengths)
+    values = ranks.take(data)
+    cells = (np.arange(len(lengths)) * size).repeat(lengths) + values
+    counts = np.bincount(cells, minlength=len(lengths) * size).reshape(-1, size).astype(float)
 
-    def uniformity(cell_of: np.ndarray) -> np.ndarray:
+    def uniformity(observed: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """Pearson's chi-squared test over cells of symbols, by the approximation of Wilson and Hilferty."""
-        shares = np.bincount(cell_of) / size
-        counts = np.bincount(token * len(shares) + cell_of[values], minlength=len(lengths) * len(shares))
-        statistic = counts.reshape(len(lengths), -1) ** 2 @ (1 / shares) / lengths - lengths
+        statistic = observed**2 @ (1 / shares) / lengths - lengths
         variance = 2 / (9 * max(len(shares) - 1, 1))
         return _erfc((np.cbrt(statistic * variance * 4.5) - 1 + variance) / math.sqrt(2 * variance)) / 2
 
     def independence(scores: np.ndarray) -> np.ndarray:
-        """A two-sided test of the products of neighbours, for scores of mean 0 and variance 1."""
-        products = np.append(scores[:-1] * scores[1:], 0.0)
+        """A two-sided test of the products of neighbours, for symbols' scores of mean 0 and variance 1."""
+        products = scores.take(values)
+        products[:-1] *= products[1:]
         products[offsets[1:] - 1] = 0
         return _erfc(np.abs(np.add.reduceat(products, offsets[:-1])) / np.sqrt(2 * (lengths - 1)))
 
     # A short token fills few of the single symbols' cells, so they are also pooled into the classes that words skew.
     classes = [(char.isalpha(), char.isupper(), char in "aeiou") for char in alphabet]
+    in_class = np.array([[own == each for own in classes] for each in sorted(set(classes))], float).T
     return [
-        uniformity(np.arange(size)),
-        uniformity(np.unique(classes, axis=0, return_inverse=True)[1]),
+        uniformity(counts, np.full(size, 1 / size)),
+        uniformity(counts @ in_class, in_class.mean(axis=0)),
         # Runs above and below the alphabet's middle: each product of signs is -1 just where a run ends.
-        independence(np.where(values < size // 2, -1.0, 1.0)),
+        independence(np.where(np.arange(size) < size // 2, -1.0, 1.0)),
         # Serial correlation.
-        independence((values - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12)),
+        independence((np.arange(size) - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12)),
     ]
 
 
@@ -78,4 +83,6 @@ def _fisher(p_values: list[np.ndarray]) -> np.ndarray:
 
 
 def _erfc(values: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, values.tolist()), float, len(values))
+    """Statistics of short tokens take few distinct values, so each is worked out once."""
+    distinct, which = np.unique(values, return_inverse=True)
+    return np.fromiter(map(math.erfc, distinct.tolist()), float, len(distinct))[which]

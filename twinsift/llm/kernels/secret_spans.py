@@ -1,15 +1,17 @@
-"""Locating the secrets in a batch of texts."""
+"""Locating the secrets in a batch of texts, and measuring how random the prose around them looks."""
 
 import re
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from twinsift.llm.kernels.randomness import battery
+from twinsift.llm.kernels.texts import PORTION_SIZE, offsets_of, places_within, portions, release_memory
 
 # The known forms of secrets: a pattern, the group of it that is the secret, and that group's least length.
 KNOWN_KINDS = {
@@ -30,6 +32,8 @@ TOKEN = rf"[A-Za-z0-9+/_-]{{{LENGTH_BANDS[0]},}}"
 # For an encoding and a length band, the greatest surprise at which a token counts as random.
 Cutoffs = dict[tuple[str, int], int]
 
+_SEPARATORS = bytes(byte for byte in range(256) if not bytes([byte]).isalnum())
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -44,8 +48,7 @@ def find_secrets(texts: pa.Array, cutoffs: Cutoffs, mask: str) -> pa.Array:
     tokens = list(_matches(texts, f"({TOKEN})={{0,2}}"))
     tested = battery(pa.array([match[1] for _, match in tokens], pa.string())).to_pylist()
     for (row, match), test in zip(tokens, tested):
-        band = LENGTH_BANDS[bisect_right(LENGTH_BANDS, len(match[1])) - 1]
-        if test["surprise"] <= cutoffs.get((test["encoding"], band), -1):
+        if test["surprise"] <= cutoffs.get((test["encoding"], _band(match[1])), -1):
             found[row].append((RANDOM_KIND, *match.span()))
 
     secrets, redacted = [[]] * len(texts), [None] * len(texts)
@@ -58,6 +61,48 @@ def find_secrets(texts: pa.Array, cutoffs: Cutoffs, mask: str) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["secrets", "redacted"])
 
 
+def surprise_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One histogram for all of a task's texts: the ``count`` of tokens and of decoys by ``band`` and ``surprise``.
+
+    Tokens are also counted by ``encoding``. A row that ``is_decoy`` has none.
+    """
+    counts = Counter()
+    for batch in batches:
+        for rows in portions(batch["text"]):
+            texts = batch["text"][rows]
+            tokens = [match[0] for _, match in _matches(texts, TOKEN)]
+            for token, test in zip(tokens, battery(pa.array(tokens, pa.string())).to_pylist()):
+                counts[False, test["encoding"], _band(token), test["surprise"]] += 1
+            for band, decoys in _decoys(texts):
+                surprises, times = np.unique(battery(decoys).field("surprise"), return_counts=True)
+                for surprise, count in zip(surprises.tolist(), times.tolist()):
+                    counts[True, None, band, surprise] += count
+        release_memory()
+    if counts:
+        cells = {"is_decoy": pa.bool_(), "encoding": pa.string(), "band": pa.int32(), "surprise": pa.int32()}
+        yield pa.record_batch([*zip(*counts), list(counts.values())], schema=pa.schema(cells | {"count": pa.int64()}))
+
+
+def _decoys(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Each text's letters and digits outside its tokens, run together and cut into windows of each band's length.
+
+    What is left at a text's end is too short for a window. However long a text is, they come a portion at a time.
+    """
+    prose = pc.replace_substring_regex(texts.drop_null(), TOKEN, "").cast(pa.large_binary()).to_pylist()
+    runs = [text.translate(None, _SEPARATORS) for text in prose]
+    letters, lengths = np.frombuffer(b"".join(runs), np.uint8), np.fromiter(map(len, runs), np.int64)
+    for band in LENGTH_BANDS:
+        starts = offsets_of(lengths)[:-1].repeat(lengths // band) + places_within(lengths // band) * band
+        at_a_time = PORTION_SIZE // band
+        for first in range(0, len(starts), at_a_time):
+            windows = np.lib.stride_tricks.sliding_window_view(letters, band)[starts[first : first + at_a_time]]
+            yield band, pa.array(windows.view(f"S{band}").ravel(), pa.binary())
+
+
+def _band(token: str) -> int:
+    return LENGTH_BANDS[bisect_right(LENGTH_BANDS, len(token)) - 1]
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Arrow's automaton skips the texts without a match many times faster than Python could search them."""
     compiled = re.compile(pattern, re.ASCII)

@@ -1,7 +1,7 @@
 """Finding and masking credentials: by their known forms, and by tests of randomness.
 
 A long word can pass the tests by chance, and the shorter it is, the likelier. So the same tests are run on *decoys*,
-stretches of the corpus's own prose with the separators taken out. A token's p-value is the share of the decoys of
+windows over all of the corpus's prose with the separators taken out. A token's p-value is the share of the decoys of
 its length that look at least as random. Within each encoding and band of lengths, the procedure of Benjamini and
 Hochberg (1995) then sets the cutoff that keeps the expected share of mere text among the finds below a given rate.
 """
@@ -13,32 +13,26 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.evaluation import bound, computed_once
-from twinsift.llm.kernels.randomness import battery
-from twinsift.llm.kernels.secret_spans import LENGTH_BANDS, TOKEN, Cutoffs, find_secrets
+from twinsift.functions.evaluation import computed_once
+from twinsift.llm.kernels.secret_spans import Cutoffs, find_secrets, surprise_counts
 from twinsift.llm.rows import in_portions, unused_name, valid_text, with_fields
 
 # One random token in 10,000 is more surprising than this. Such a token is no find, however the decoys fare.
 _REJECTED_SURPRISE = 40
 
-# The characters of a text from which its decoys are made: enough to leave the longest band's worth of letters.
-_DECOY_SOURCE = 3 * LENGTH_BANDS[-1]
-
+_HISTOGRAM = "is_decoy boolean, encoding string, band int, surprise int, count bigint"
 _FINDINGS = "secrets array<struct<kind: string, start: int, end: int>>, redacted string"
 
 
 def calibrate_cutoffs(docs: DataFrame, text_col: str = "text", false_discovery_rate: float = 0.05) -> Cutoffs:
-    """Test every long token of a corpus, and a decoy of each length from every text, and set the cutoffs.
+    """Test every long token of a corpus, and the whole of every text as decoys of each length, and set the cutoffs.
 
-    Only a histogram of a few thousand cells is gathered. A corpus of fewer than ``1 / false_discovery_rate`` texts
-    cannot vouch for any find and gives no cutoffs; scan it with those of a larger one.
+    Each task keeps only a histogram of a few thousand cells, and only their sum is gathered. A band with fewer than
+    about ``1 / false_discovery_rate`` decoys cannot vouch for any find and gets no cutoffs; scan so small a corpus
+    with those of a larger one.
     """
-    text = F.col(text_col).cast("string")
-    both = F.posexplode(F.array(F.regexp_extract_all(text, F.lit(TOKEN), 0), _decoys(text))).alias("is_decoy", "tokens")
-    samples = docs.select(both).selectExpr("is_decoy", "explode(tokens) AS token")
-    tests = in_portions(battery, "encoding string, surprise int", F.col("token"))
-    band = F.coalesce(*(F.when(F.length("token") >= least, least) for least in reversed(LENGTH_BANDS)))
-    histogram = with_fields(samples, tests).groupBy("is_decoy", "encoding", band, "surprise").count()
+    counted = docs.select(valid_text(text_col).alias("text")).mapInArrow(surprise_counts, _HISTOGRAM)
+    histogram = counted.groupBy("is_decoy", "encoding", "band", "surprise").agg(F.sum("count"))
 
     tokens, decoys = defaultdict(Counter), defaultdict(Counter)
     for is_decoy, encoding, least, surprise, count in histogram.collect():
@@ -83,17 +77,6 @@ def _findings(docs: DataFrame, text_col: str, cutoffs: Cutoffs | None, mask: str
     return in_portions(partial(find_secrets, cutoffs=cutoffs, mask=mask), _FINDINGS, valid_text(text_col))
 
 
-def _decoys(text: Column) -> Column:
-    """From a place in the text that its hash picks, the letters and digits of its short whole words, run together."""
-    start = F.pmod(F.hash(text), F.greatest(F.length(text) - _DECOY_SOURCE, F.lit(1))) + 1
-    letters = F.regexp_replace(F.substring(text, start, _DECOY_SOURCE), rf"^\S+|\S+$|{TOKEN}|[^A-Za-z0-9]", "")
-
-    def of_each_length(run: Column) -> Column:
-        return F.array(*(F.when(F.length(run) >= least, F.substring(run, 1, least)) for least in LENGTH_BANDS))
-
-    return F.array_compact(bound(letters, of_each_length))
-
-
 def _cutoff(tokens: Counter, decoys: Counter, rate: float) -> int | None:
     """The greatest surprise whose p-value is within the rate times the share of the tokens that it lets in."""
     levels = range(_REJECTED_SURPRISE + 1)
