@@ -83,7 +83,7 @@ def test_every_document_round_trips_through_its_pieces(on_samples, sample_dir):
 
 def test_known_secrets_equal_plain_patterns(on_samples, sample_dir):
     patterns = {
-        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]{8,})""",
+        "assign": r"""(?ai)((?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[\w+/.=-]{8,})""",
         "access": "(AKIA[A-Z0-9]{12,})",
         "hex": "([0-9a-f]{32,})",
     }

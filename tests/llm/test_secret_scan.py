@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -13,6 +14,7 @@ from tests.llm.support import assert_clashing_columns_kept, documents, prose, te
 from tests.support import rows_of
 from twinsift.llm.kernels.randomness import ALPHABETS, battery
 from twinsift.llm.kernels.secret_spans import LENGTH_BANDS, surprise_counts
+from twinsift.llm.queries import secret_spans
 from twinsift.llm.secret_scan import calibrate_cutoffs, redact_secrets, scan_secrets
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP" * 2
@@ -54,6 +56,19 @@ def test_known_forms(spark):
     assert found == dict(enumerate(spans for _, spans in cases))
 
 
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        ('😀 My_PassWord"  =  "hunter2.hunter2"', (1, 0, 0), "assign:5:35"),
+        (f"secret={HEX} passwd:{ACCESS}", (2, 1, 1), "assign:0:39,hex:7:39,assign:40:63,access:47:63"),
+        ("token=secret: abcdefgh", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, enumerate(body for body, *_ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_spans(spark, str(tmp_path)).drop("n_random")) == [
+        (i, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for i, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_random_tokens_are_found_among_long_words_with_few_false_finds(spark):
     chance, docs, planted = random.Random(2), [], set()
     for i in range(1500):

@@ -37,13 +37,16 @@ _SEPARATORS = bytes(byte for byte in range(256) if not bytes([byte]).isalnum())
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
-def find_secrets(texts: pa.Array, cutoffs: Cutoffs, mask: str) -> pa.Array:
-    """Each text's ``secrets``, and the text ``redacted`` with the mask in their place; null if there are none."""
+def find_secrets(texts: pa.Array, cutoffs: Cutoffs, mask: str, whole_matches: bool = False) -> pa.Array:
+    """Each text's ``secrets``, and the text ``redacted`` with the mask in their place; null if there are none.
+
+    With ``whole_matches``, the span of a known form is all that its pattern matches, not just the secret in it.
+    """
     found = defaultdict(list)
     for kind, (pattern, group, shortest) in KNOWN_KINDS.items():
         for row, match in _matches(texts, pattern):
             if len(match[group]) >= shortest:
-                found[row].append((kind, *match.span(group)))
+                found[row].append((kind, *match.span(0 if whole_matches else group)))
 
     tokens = list(_matches(texts, f"({TOKEN})={{0,2}}"))
     tested = battery(pa.array([match[1] for _, match in tokens], pa.string())).to_pylist()
