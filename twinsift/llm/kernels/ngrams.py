@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from twinsift.kernels.packing import packed as _packed
+from twinsift.kernels.packing import unpacked as _unpacked
 from twinsift.llm.kernels.texts import AT_WHITE_SPACE, Words, as_lists, mixed, offsets_of, portions
 
 # The numbers before the vocabulary's: the end of a text, which also stands before its start, and all other words.
@@ -215,14 +217,3 @@ def _homes(keys: np.ndarray, shards: int) -> np.ndarray:
 def _route(homes: np.ndarray) -> np.ndarray:
     """The stable order that sorts keys by their shards."""
     return np.sort(homes * len(homes) + np.arange(len(homes))) % len(homes)
-
-
-def _packed(*columns: np.ndarray) -> bytes:
-    """Equally long columns of whole numbers. Their bytes are regrouped by significance, which compresses well."""
-    planes = np.array(columns, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(columns).to_bytes(1) + len(planes).to_bytes(7) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpacked(contents: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(contents[8:], int.from_bytes(contents[1:8]), "zstd"), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view("<i8").reshape(contents[0], -1)

@@ -7,11 +7,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import computed_once
 from twinsift.functions.scores import fewest_equal_positions
 from twinsift.operators.copies import Sides
+from twinsift.scaling.frequencies import rarest_tokens
 from twinsift.scaling.joins import crowded_keys, lookup, tiled_join, union_all
 from twinsift.scaling.limits import TILE_SIDE
 from twinsift.scaling.staging import Staged, stage, stage_table
@@ -150,11 +152,13 @@ def by_estimate(sides: Sides, hash_count: int, threshold: float, among: Staged |
     width = max(hash_count // (2 * differing + 1), 1)
     slices = math.ceil(hash_count / width)
     variants = _variants(sides, "signature", among)
-    tokens = variants.selectExpr("*", f"explode(sequence(1, {hash_count}, {width})) AS start").selectExpr(
-        "node", *sides.scope, f"{slices} AS size", f"xxhash64(start, slice(signature, start, {width})) AS token"
-    )
+    # Hashing a single 32-bit value to 64 bits would only make the token longer.
+    hashed = "hash" if width == 1 and dict(variants.dtypes)["signature"] == "array<int>" else "xxhash64"
+    tokens = f"transform(sequence(1, {hash_count}, {width}), at -> {hashed}(at, slice(signature, at, {width})))"
+    sets = computed_once(variants, "tokens", F.expr(tokens)).withColumn("size", F.lit(slices)).drop("signature")
     agreeing = str(slices - differing)
-    return _by_overlap(sides, tokens, _Overlap(agreeing, agreeing, agreeing, _each_once(sides)))
+    overlap = _Overlap(agreeing, agreeing, agreeing, _each_once(sides))
+    return _by_overlap(sides, sets, sides.column_bytes("signature"), overlap)
 
 
 def by_jaccard(
@@ -177,7 +181,7 @@ def by_jaccard(
             overlap = replace(overlap, finer=_finer_keys(single_words, threshold))
     else:
         overlap = _Overlap(needed, of_any, of_any, "TRUE")
-    return _by_overlap(sides, _shingle_tokens(sides, among), overlap)
+    return _by_overlap(sides, _shingle_tokens(sides, among), sides.column_bytes("shingles"), overlap)
 
 
 def by_containment(sides: Sides, threshold: float) -> Blocking:
@@ -186,7 +190,7 @@ def by_containment(sides: Sides, threshold: float) -> Blocking:
         raise ValueError(f"containment must be above 0 and at most 1, not {threshold}")
     may_pair = "size_a < size_b" if sides.right is None else "TRUE"
     overlap = _Overlap(_whole(threshold, "size_a"), _whole(threshold, "size"), "1", may_pair)
-    return _by_overlap(sides, _shingle_tokens(sides), overlap)
+    return _by_overlap(sides, _shingle_tokens(sides), sides.column_bytes("shingles"), overlap)
 
 
 @dataclass(frozen=True)
@@ -217,32 +221,32 @@ class _Overlap:
     finer: _FinerKeys | None = None
 
 
-def _by_overlap(sides: Sides, tokens: DataFrame, overlap: _Overlap) -> Blocking:
+def _by_overlap(sides: Sides, sets: DataFrame, set_bytes: int, overlap: _Overlap) -> Blocking:
     """Prefix and position filtering (Chaudhuri et al., 2006; Xiao et al., 2008; Wang et al., 2012).
 
     With all tokens in one order, the first that two sets share has all their other shared tokens behind it.
     A set therefore needs an entry only for tokens with enough behind them. The order is rarest first, which
     leaves widespread tokens out of almost every prefix; tokens that no possible partner has are dropped at once.
     """
-    on = ["token", *sides.scope]
-    has_partner = "count(*) > 1" if sides.right is None else "min(node) < 0 AND max(node) >= 0"
-    counted = tokens.groupBy(*on).agg(F.expr(f"IF({has_partner}, count(*), NULL) AS frequency"))
-    frequencies = stage_table(counted.where("frequency IS NOT NULL"))
-    shared = lookup(tokens, frequencies, on, count_in=frequencies.frame, weight="frequency")
+    on, tile_side = ["token", *sides.scope], TILE_SIDE.of(sets)
+    is_left, is_right = _side_tests(sides)
+    fewest = f"least(IF({is_left}, {overlap.fewest_left}, NULL), IF({is_right}, {overlap.fewest_right}, NULL))"
+    sets = sets.withColumn("skipped", F.expr(f"greatest({fewest} - {_MEETINGS}, 0)"))
+    prefixes = stage_table(
+        rarest_tokens(sets, set_bytes, sides.scope, across=sides.right is not None),
+        may_crowd=f"sum(size(filter(frequencies, each -> each > {tile_side}))) > {tile_side}",
+    )
 
     # The greatest overlap that is possible if this token is among the first that a pair shares.
-    reach = f"least(size, row_number() OVER (PARTITION BY node ORDER BY frequency DESC, token) + {_MEETINGS - 1})"
-    is_left, is_right = _side_tests(sides)
-    in_left = f"{is_left} AND reach >= {overlap.fewest_left}"
-    in_right = f"{is_right} AND reach >= {overlap.fewest_right}"
-    entries = shared.withColumn("reach", F.expr(reach)).where(f"{in_left} OR {in_right}")
-    is_frequent, meetings = f"frequency > {TILE_SIDE.of(tokens)}", f"least({_MEETINGS}, {overlap.needed})"
-    if overlap.finer:
-        entries = entries.withColumn("mate", _mates(overlap, min(TILE_SIDE.of(tokens), _COMMON_WORD)))
-    prefixes = stage_table(entries, may_crowd=f"count_if({is_frequent}) > {TILE_SIDE.of(tokens)}")
-    left, right = prefixes.frame.where(in_left), prefixes.frame.where(in_right)
+    reach = F.expr(f"INT(least(size, skipped + place + {_MEETINGS}))")
+    entries = prefixes.frame.selectExpr("*", "posexplode(tokens) AS (place, token)")
+    entries = entries.withColumns({"frequency": F.expr("frequencies[place]"), "reach": reach})
+    left = entries.where(f"{is_left} AND reach >= {overlap.fewest_left}")
+    right = entries.where(f"{is_right} AND reach >= {overlap.fewest_right}")
+    is_frequent, meetings = f"frequency > {tile_side}", f"least({_MEETINGS}, {overlap.needed})"
     if overlap.finer:
-        left, right = (side.withColumn("mate", F.explode("mate")) for side in (left, right))
+        mates = F.expr(_mates(overlap, min(tile_side, _COMMON_WORD)))
+        left, right = (side.withColumn("mate", F.explode(mates)) for side in (left, right))
         left = left.withColumn("size_class", F.expr(overlap.finer.size_class))
         right = right.withColumn("size_class", F.explode(F.expr(overlap.finer.fitting_classes)))
         on, meetings = ["mate", *on, "size_class"], f"IF(mate = token, {meetings}, 1)"
@@ -276,17 +280,15 @@ def _finer_keys(scopes: str, threshold: float) -> _FinerKeys:
     )
 
 
-def _mates(overlap: _Overlap, common: int) -> Column:
-    """The tokens that make a block key together with an entry's own: itself, or each rarer one of its prefix.
+def _mates(overlap: _Overlap, common: int) -> str:
+    """SQL for the tokens that make a block key together with an entry's own: itself, or each rarer one of its prefix.
 
     If the second token that two sets share is rare, so is the first, and they meet under each. If it is common, they
     meet under the two together, as very few other sets do. A pair that need share only one token must meet under it.
     """
-    later = f"ROWS BETWEEN 1 FOLLOWING AND {_LONGEST_COUPLED_PREFIX + _MEETINGS} FOLLOWING"
-    rarer = f"collect_list(token) OVER (PARTITION BY node ORDER BY frequency DESC, token {later})"
-    couples = f"IF(frequency > {common} AND {overlap.finer.coupled}, {rarer}, array())"
+    couples = f"IF(frequency > {common} AND {overlap.finer.coupled}, slice(tokens, place + 2, size(tokens)), array())"
     singly = f"frequency <= {common} OR {overlap.fewest_right} < {_MEETINGS} OR {overlap.finer.alone}"
-    return F.expr(f"concat({couples}, IF({singly}, array(token), array()))")
+    return f"concat({couples}, IF({singly}, array(token), array()))"
 
 
 def _relieved(sides: Sides, buckets: Blocking, by_score: Callable[[Staged], Blocking]) -> list[Blocking]:
@@ -309,13 +311,18 @@ def _variants(sides: Sides, column: str, among: Staged | None) -> DataFrame:
 
 
 def _shingle_tokens(sides: Sides, among: Staged | None = None) -> DataFrame:
-    sized = _variants(sides, "shingles", among).withColumn("size", F.size("shingles"))
-    tokens = sized.selectExpr("node", *sides.scope, "size", "explode(shingles) AS token")
+    variants = _variants(sides, "shingles", among)
+    is_hashed = dict(variants.dtypes)["shingles"] in ("array<int>", "array<bigint>")
+    tokens = "shingles" if is_hashed else "transform(shingles, each -> xxhash64(each))"
+    sets = variants.selectExpr("node", *sides.scope, "size(shingles) AS size", f"{tokens} AS tokens")
     if sides.right is None or sides.right.variants.fits_broadcast or not sides.left.variants.fits_broadcast:
-        return tokens
+        return sets
     # A small batch against a large archive: only the batch's shingles ever enter a shuffle.
-    wanted = stage(sides.left.variants.frame.selectExpr("explode(shingles) AS token").distinct())
-    return lookup(tokens, wanted, ["token"], "left_semi") if wanted.fits_broadcast else tokens
+    wanted = stage(sets.where("node >= 0").selectExpr("explode(tokens) AS token").distinct())
+    if not wanted.fits_broadcast:
+        return sets
+    shared = lookup(sets.withColumn("token", F.explode("tokens")), wanted, ["token"], "left_semi")
+    return shared.groupBy("node", *sides.scope, "size").agg(F.collect_list("token").alias("tokens"))
 
 
 def _bucket_entries(variants: DataFrame, *keep: str) -> DataFrame:

@@ -108,6 +108,10 @@ class Sides:
         left = self.left.variants.frame.select(*names)
         return left if self.right is None else left.union(self._right_variants(*names).frame)
 
+    def column_bytes(self, column: str) -> int:
+        """The size in memory of one column of all variants."""
+        return sum(side.variants.column_bytes[column] for side in (self.left, self.right) if side is not None)
+
     def pair_up(self, candidates: DataFrame, *columns: str) -> DataFrame:
         """Give each candidate (``node_a``, ``node_b``) the identity and the named columns of both its variants.
 

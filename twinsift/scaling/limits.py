@@ -26,6 +26,9 @@ ROWS_PER_KEY = Limit("spark.twinsift.rowsPerKey", 10_000)
 # A bucket with more entries than this is crowded, and is cut into tiles of this side.
 TILE_SIDE = Limit("spark.twinsift.tileSide", 500)
 
+# About how many bytes of sets a task takes at a time when their tokens are counted.
+SLAB_BYTES = Limit("spark.twinsift.slabBytes", 8 * 2**20)
+
 # The most edges of one graph that a single task may work through.
 EDGES_PER_TASK = Limit("spark.twinsift.edgesPerTask", 250_000)
 
