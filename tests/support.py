@@ -44,6 +44,20 @@ def rows_of(table):
     return in_order(tuple(row) for row in table.collect())
 
 
+def shuffled_rows(table):
+    """The rows that went into shuffles when a frame was collected, by the metrics of its plan."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

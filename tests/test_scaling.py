@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, new_session, rows_of
+from tests.support import frame, new_session, rows_of, shuffled_rows
 from twinsift import Settings
 from twinsift.analysis import matches, provenance, sketches, stories, tuning
 from twinsift.analysis.texts import copies_of, sets_of, signatures_of
@@ -18,7 +18,7 @@ from twinsift.operators.graph import connected_components
 from twinsift.operators.grouping import matched_on_left, spanning_links
 from twinsift.operators.search import banded_search, banded_signatures, jaccard_search
 from twinsift.queries.inputs import pair_requests
-from twinsift.scaling.joins import crowded_keys, lookup, tiled_join
+from twinsift.scaling.joins import crowded_keys, lookup, lookup_both, tiled_join
 from twinsift.scaling.limits import task_count
 from twinsift.scaling.ordering import first_rows, running_totals
 from twinsift.scaling.staging import shared_folder, stage
@@ -80,6 +80,14 @@ def test_lookup_broadcasts_only_what_was_measured_as_small(spark):
     assert "Broadcast" not in plan_of(lookup(session.range(99), table, ["id"]))
 
 
+def test_rows_that_no_pair_names_are_not_shuffled_however_many_the_pairs(cluster):
+    table = stage(cluster.range(30_000).selectExpr("id", "repeat(STRING(id), 30) AS text"))
+    pairs = cluster.range(0, 30_000, 100).selectExpr("id AS id_a", "id + 1 AS id_b")
+    joined = lookup_both(pairs, table, table, "id").select("id_a", "text_a", "text_b")
+    assert rows_of(joined) == [(n, str(n) * 30, str(n + 1) * 30) for n in range(0, 30_000, 100)]
+    assert 0 < shuffled_rows(joined) < 3000
+
+
 def test_tiled_join_spreads_a_crowded_key_and_pairs_each_combination_once(cluster):
     left, right = (cluster.range(420).selectExpr("IF(id < 400, 0, id) AS key", f"id AS {end}") for end in "ab")
     joined = tiled_join(left, right, ["key"], crowded_keys(left, right, ["key"]))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
 from twinsift.functions.text import split_words
-from twinsift.llm.bloom import may_be_in
 from twinsift.llm.rows import ascii_lower, keyed, row_key, sparse_lookup
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import stage, stage_table
 from twinsift.validation import require_positive

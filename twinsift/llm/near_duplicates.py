@@ -13,11 +13,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.bloom import may_be_in
 from twinsift.llm.inverted_lists import confirmed, crowd_links, inverted_lists
 from twinsift.llm.kernels.shingles import sketches, whole_sets
 from twinsift.llm.rows import in_portions, keyed, row_key, valid_text, with_fields
 from twinsift.operators.graph import connected_components
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.joins import lookup, lookup_both
 from twinsift.scaling.limits import task_count
 from twinsift.scaling.ordering import first_rows

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
-from twinsift.llm.bloom import may_be_in
 from twinsift.llm.kernels.texts import PORTION_SIZE, portions, release_memory
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged
 

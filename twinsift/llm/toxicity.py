@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
-from twinsift.llm.bloom import may_be_in
 from twinsift.llm.kernels.classifiers import WordClassifier
 from twinsift.llm.rows import keyed, unused_name
 from twinsift.llm.training import SampleBound, Scorer, fit_scorer, known_labels
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.staging import Staged, stage
 

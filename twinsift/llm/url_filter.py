@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import bound, computed_once
-from twinsift.llm.bloom import MOST_WORDS, filter_words, passes
 from twinsift.llm.rows import ascii_lower, unused_name
+from twinsift.scaling.bloom import MOST_WORDS, filter_words, passes
 from twinsift.scaling.joins import union_all
 from twinsift.scaling.staging import Staged, stage
 

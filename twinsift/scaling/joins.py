@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.limits import ROWS_PER_KEY, TILE_SIDE, task_count
 from twinsift.scaling.staging import Staged, stage
 
@@ -21,6 +22,9 @@ _PIECES_PER_TASK = 4
 # Pairs that point into a smaller table than this are compared before a further shuffle would pay off.
 _BYTES_WORTH_SPREADING = 2 * 1024**2
 
+# A smaller table than this is shuffled faster than a filter for it is built.
+_BYTES_WORTH_FILTERING = 2 * 1024**2
+
 
 def lookup(
     rows: DataFrame,
@@ -76,6 +80,8 @@ def lookup_both(
             # Few pairs name few rows, and the rest of a large table need not be shuffled.
             named = F.broadcast(pairs.selectExpr(f"explode(array({key}_a, {key}_b)) AS {key}").distinct())
             left, right = (replace(side, frame=side.frame.join(named, key, "left_semi")) for side in (left, right))
+        else:
+            left, right = (_likely_named(side, staged, key, end) for side, end in ((left, "_a"), (right, "_b")))
     with_left = lookup(pairs, left.suffixed("_a"), [f"{key}_a"], how, skewed=skewed)
     return lookup(with_left, right.suffixed("_b"), [f"{key}_b"], how, count_in=pairs, skewed=skewed)
 
@@ -112,6 +118,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda some, more: some.union(more), frames)
 
 
+def _likely_named(table: Staged, pairs: Staged, key: str, end: str) -> Staged:
+    """The rows that one end of the pairs names, and few others, found without shuffling the table."""
+    if table.bytes < _BYTES_WORTH_FILTERING or dict(table.frame.dtypes)[key] != dict(pairs.frame.dtypes)[key + end]:
+        return table
+    named = replace(pairs, rows=min(pairs.rows, table.rows))
+    return replace(table, frame=table.frame.where(may_be_in(named, key + end, F.col(key))))
+
+
 def _on_grid(rows: DataFrame, on: Sequence[str], crowded: Staged, dealt: str, copied: str) -> DataFrame:
     side = TILE_SIDE.of(rows)
     return (
