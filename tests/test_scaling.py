@@ -159,6 +159,12 @@ def test_common_words_key_a_block_only_in_couples(spark):
     assert jaccard_search(sides, 0.8, single_words="TRUE").variant_pairs().count() == 1500
 
 
+def test_long_texts_that_share_a_few_rare_shingles_are_not_proposed(spark):
+    drawn = "array_distinct(transform(sequence(1, 1000), i -> pmod(hash(IF(i > 900, id, -1 - id DIV 2), i), 50000)))"
+    sides = Sides(collapse(spark.range(200).selectExpr("id", f"{drawn} AS shingles"), "shingles"))
+    assert all_candidates([by_jaccard(sides, 0.5)]).count() == 100
+
+
 def test_more_pairs_get_more_tasks(cluster):
     assert [task_count(cluster.range(0), pairs) for pairs in (0, 1e6, 2e9)] == [TASKS, TASKS, 100]
 

@@ -21,6 +21,9 @@ from twinsift.scaling.staging import Staged, stage, stage_table
 # Sets must meet under this many tokens. The second costs one more entry per set and rules out chance meetings.
 _MEETINGS = 2
 
+# Long prefixes share more tokens by chance, so a pair must meet once more for every so many tokens that it may lack.
+_SPARE_PER_MEETING = 12
+
 # Taken off every required overlap, so that floating-point error can only let more pairs through.
 _TOLERANCE = 1e-6
 
@@ -157,7 +160,7 @@ def by_estimate(sides: Sides, hash_count: int, threshold: float, among: Staged |
     tokens = f"transform(sequence(1, {hash_count}, {width}), at -> {hashed}(at, slice(signature, at, {width})))"
     sets = computed_once(variants, "tokens", F.expr(tokens)).withColumn("size", F.lit(slices)).drop("signature")
     agreeing = str(slices - differing)
-    overlap = _Overlap(agreeing, agreeing, agreeing, _each_once(sides))
+    overlap = _Overlap(1 - differing / slices, agreeing, agreeing, agreeing, _each_once(sides))
     return _by_overlap(sides, sets, sides.column_bytes("signature"), overlap)
 
 
@@ -176,11 +179,11 @@ def by_jaccard(
     needed, of_any = _whole(share, "size_a + size_b"), _whole(threshold, "size")
     if sides.right is None:
         # The smaller set of a pair goes left. It needs more of itself shared, so its prefix is shorter.
-        overlap = _Overlap(needed, _whole(2 * share, "size"), of_any, "(size_a, node_a) < (size_b, node_b)")
+        overlap = _Overlap(threshold, needed, _whole(2 * share, "size"), of_any, "(size_a, node_a) < (size_b, node_b)")
         if single_words is not None:
             overlap = replace(overlap, finer=_finer_keys(single_words, threshold))
     else:
-        overlap = _Overlap(needed, of_any, of_any, "TRUE")
+        overlap = _Overlap(threshold, needed, of_any, of_any, "TRUE")
     return _by_overlap(sides, _shingle_tokens(sides, among), sides.column_bytes("shingles"), overlap)
 
 
@@ -189,7 +192,7 @@ def by_containment(sides: Sides, threshold: float) -> Blocking:
     if not 0 < threshold <= 1:
         raise ValueError(f"containment must be above 0 and at most 1, not {threshold}")
     may_pair = "size_a < size_b" if sides.right is None else "TRUE"
-    overlap = _Overlap(_whole(threshold, "size_a"), _whole(threshold, "size"), "1", may_pair)
+    overlap = _Overlap(threshold, _whole(threshold, "size_a"), _whole(threshold, "size"), "1", may_pair)
     return _by_overlap(sides, _shingle_tokens(sides), sides.column_bytes("shingles"), overlap)
 
 
@@ -212,14 +215,22 @@ class _FinerKeys:
 
 @dataclass(frozen=True)
 class _Overlap:
-    """In SQL: the tokens that a pair must share, the fewest that a set can need on either side, and who may pair."""
+    """What a match shares: at least the ``threshold`` of a set.
+
+    In SQL: the tokens that a pair must share, the fewest that a set can need on either side, and who may pair.
+    """
 
+    threshold: float
     needed: str
     fewest_left: str
     fewest_right: str
     condition: str
     finer: _FinerKeys | None = None
 
+    def meetings(self, size: str) -> str:
+        """SQL for how many of the tokens that it shares with any match the prefix of a set must hold."""
+        return f"({_MEETINGS} + floor({(1 - self.threshold) / _SPARE_PER_MEETING}D * {size}))"
+
 
 def _by_overlap(sides: Sides, sets: DataFrame, set_bytes: int, overlap: _Overlap) -> Blocking:
     """Prefix and position filtering (Chaudhuri et al., 2006; Xiao et al., 2008; Wang et al., 2012).
@@ -231,19 +242,20 @@ def _by_overlap(sides: Sides, sets: DataFrame, set_bytes: int, overlap: _Overlap
     on, tile_side = ["token", *sides.scope], TILE_SIDE.of(sets)
     is_left, is_right = _side_tests(sides)
     fewest = f"least(IF({is_left}, {overlap.fewest_left}, NULL), IF({is_right}, {overlap.fewest_right}, NULL))"
-    sets = sets.withColumn("skipped", F.expr(f"greatest({fewest} - {_MEETINGS}, 0)"))
+    sets = sets.withColumn("skipped", F.expr(f"greatest({fewest} - {overlap.meetings('size')}, 0)"))
     prefixes = stage_table(
         rarest_tokens(sets, set_bytes, sides.scope, across=sides.right is not None),
         may_crowd=f"sum(size(filter(frequencies, each -> each > {tile_side}))) > {tile_side}",
     )
 
     # The greatest overlap that is possible if this token is among the first that a pair shares.
-    reach = F.expr(f"INT(least(size, skipped + place + {_MEETINGS}))")
+    reach = F.expr(f"INT(least(size, skipped + place + {overlap.meetings('size')}))")
     entries = prefixes.frame.selectExpr("*", "posexplode(tokens) AS (place, token)")
     entries = entries.withColumns({"frequency": F.expr("frequencies[place]"), "reach": reach})
     left = entries.where(f"{is_left} AND reach >= {overlap.fewest_left}")
     right = entries.where(f"{is_right} AND reach >= {overlap.fewest_right}")
-    is_frequent, meetings = f"frequency > {tile_side}", f"least({_MEETINGS}, {overlap.needed})"
+    is_frequent = f"frequency > {tile_side}"
+    meetings = f"least({overlap.meetings('least(size_a, size_b)')}, {overlap.needed})"
     if overlap.finer:
         mates = F.expr(_mates(overlap, min(tile_side, _COMMON_WORD)))
         left, right = (side.withColumn("mate", F.explode(mates)) for side in (left, right))
