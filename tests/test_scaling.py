@@ -159,6 +159,12 @@ def test_common_words_key_a_block_only_in_couples(spark):
     assert jaccard_search(sides, 0.8, single_words="TRUE").variant_pairs().count() == 1500
 
 
+def test_sets_of_words_that_meet_by_chance_are_not_proposed(spark):
+    drawn = "array_join(transform(sequence(1, 60), i -> STRING(pmod(hash(n DIV 2, i), 500))), ' ') || ' only' || n"
+    sides = Sides(copies_of(texts(spark, 1000, drawn), Settings(shingle_size=1)))
+    assert all_candidates([by_jaccard(sides, 0.8, single_words="TRUE")]).count() == 500
+
+
 def test_long_texts_that_share_a_few_rare_shingles_are_not_proposed(spark):
     drawn = "array_distinct(transform(sequence(1, 1000), i -> pmod(hash(IF(i > 900, id, -1 - id DIV 2), i), 50000)))"
     sides = Sides(collapse(spark.range(200).selectExpr("id", f"{drawn} AS shingles"), "shingles"))

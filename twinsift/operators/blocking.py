@@ -37,6 +37,13 @@ _MOST_CARRIED_BITS = 256
 # couples than words, so the limit lies above the size of ordinary families.
 _COMMON_WORD = 256
 
+# In a large table, a word must also be in one of so many sets, up to a bound. Below that, comparing the bits of all
+# the sets that hold it costs less than shuffling their couples.
+_SETS_PER_COMMON_WORD, _ALWAYS_COMMON_WORD = 200, 32_768
+
+# A set of words carries this many 64-bit numbers, in which each of its words flips one bit.
+_PARITY_WORDS = 2
+
 # A set with a longer prefix would have too many such couples, and stays filed under single words.
 _LONGEST_COUPLED_PREFIX = 48
 
@@ -171,6 +178,7 @@ def by_jaccard(
 
     ``single_words`` is SQL for the scopes whose shingles are single words. Even a text's rarest words are common, so
     a search within one table keys their blocks by a class of sizes too, and by two words where these are very common.
+    Its entries also carry parity bits, which rule out most sets that meet by chance before their pair is shuffled.
     """
     if threshold <= 0:
         return by_scope(sides)
@@ -201,12 +209,14 @@ class _FinerKeys:
     """In SQL, how blocks are told apart by more than one token.
 
     Attributes:
+        parities: By name, bits of which two sets differ in no more than they do in tokens (Sandes et al., 2020).
         coupled: Whether a set is filed under its common tokens two at a time.
         alone: Whether it is filed under each singly, because it or a set that it may match is not coupled.
         size_class: The class of a left set's size.
         fitting_classes: The classes of all left sets that a right entry may match.
     """
 
+    parities: dict[str, str]
     coupled: str
     alone: str
     size_class: str
@@ -243,6 +253,8 @@ def _by_overlap(sides: Sides, sets: DataFrame, set_bytes: int, overlap: _Overlap
     is_left, is_right = _side_tests(sides)
     fewest = f"least(IF({is_left}, {overlap.fewest_left}, NULL), IF({is_right}, {overlap.fewest_right}, NULL))"
     sets = sets.withColumn("skipped", F.expr(f"greatest({fewest} - {overlap.meetings('size')}, 0)"))
+    parities = overlap.finer.parities if overlap.finer else {}
+    sets = sets.selectExpr("*", *(f"{bits} AS {name}" for name, bits in parities.items()))
     prefixes = stage_table(
         rarest_tokens(sets, set_bytes, sides.scope, across=sides.right is not None),
         may_crowd=f"sum(size(filter(frequencies, each -> each > {tile_side}))) > {tile_side}",
@@ -256,8 +268,12 @@ def _by_overlap(sides: Sides, sets: DataFrame, set_bytes: int, overlap: _Overlap
     right = entries.where(f"{is_right} AND reach >= {overlap.fewest_right}")
     is_frequent = f"frequency > {tile_side}"
     meetings = f"least({overlap.meetings('least(size_a, size_b)')}, {overlap.needed})"
+    condition = f"{overlap.condition} AND least(reach_a, reach_b) >= {overlap.needed}"
     if overlap.finer:
-        mates = F.expr(_mates(overlap, min(tile_side, _COMMON_WORD)))
+        differing = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in parities)
+        condition += f" AND {differing} <= size_a + size_b - 2 * {overlap.needed}"
+        by_share = min(sides.left.variants.rows // _SETS_PER_COMMON_WORD, _ALWAYS_COMMON_WORD)
+        mates = F.expr(_mates(overlap, max(min(tile_side, _COMMON_WORD), by_share)))
         left, right = (side.withColumn("mate", F.explode(mates)) for side in (left, right))
         left = left.withColumn("size_class", F.expr(overlap.finer.size_class))
         right = right.withColumn("size_class", F.explode(F.expr(overlap.finer.fitting_classes)))
@@ -266,25 +282,27 @@ def _by_overlap(sides: Sides, sets: DataFrame, set_bytes: int, overlap: _Overlap
     crowded = None
     if prefixes.measures["may_crowd"]:
         crowded = crowded_keys(left.where(is_frequent), right.where(is_frequent), on)
-    return Blocking(
-        left.selectExpr(*on, "node AS node_a", "size AS size_a", "reach AS reach_a"),
-        right.selectExpr(*on, "node AS node_b", "size AS size_b", "reach AS reach_b"),
-        on,
-        crowded,
-        condition=f"{overlap.condition} AND least(reach_a, reach_b) >= {overlap.needed}",
-        meetings=meetings,
+    left, right = (
+        side.selectExpr(*on, *(f"{name} AS {name}{suffix}" for name in ("node", "size", "reach", *parities)))
+        for side, suffix in ((left, "_a"), (right, "_b"))
     )
+    return Blocking(left, right, on, crowded, condition, meetings)
 
 
 def _finer_keys(scopes: str, threshold: float) -> _FinerKeys:
     """The finer keys, in some scopes, for a search by Jaccard similarity in which the left set is the smaller."""
 
     def size_class(size: str) -> str:
-        return f"IF({scopes}, floor(log({1 + max(1 - threshold, 0.1) / 2}D, greatest({size}, 1))), 0)"
+        return f"IF({scopes}, floor(log({1 + max(1 - threshold, 0.1) * 2}D, greatest({size}, 1))), 0)"
+
+    def parity(word: int) -> str:
+        flipped = f"IF(pmod(hash(each) >> 6, {_PARITY_WORDS}) = {word}, shiftleft(1L, hash(each) & 63), 0L)"
+        return f"IF({scopes}, aggregate(tokens, 0L, (bits, each) -> bits ^ {flipped}), 0L)"
 
     longest = _LONGEST_COUPLED_PREFIX / max(1 - threshold, _TOLERANCE)
     largest_partner = f"least(size, reach * {(1 + threshold) / threshold}D - size + {_TOLERANCE}D)"
     return _FinerKeys(
+        parities={f"parity_{word}": parity(word) for word in range(_PARITY_WORDS)},
         coupled=f"{scopes} AND size <= {longest}D",
         alone=f"NOT ({scopes}) OR size >= {threshold * longest - 1}D",
         size_class=size_class("size"),
