@@ -93,3 +93,14 @@ def test_one_edit_stages_a_small_share_of_what_grouping_the_archive_does(spark,
     building = sum(staged.bytes for staged in sizes)
     assert len(groups.apply(edit(spark, "A", story)).collect()) == moves
     assert sum(staged.bytes for staged in sizes) - building < building / 50
+
+
+def test_a_build_files_the_prefixes_that_an_edit_withdraws_without_joining_every_shingle(spark, tmp_path, monkeypatch):
+    groups = GroupStore(spark, tmp_path)
+    rows = [(f"a{n}", " ".join(f"w{n // 2 * 3 + i}" for i in range(3 + n // 2 % 25))) for n in range(200)]
+    with monkeypatch.context() as patch:
+        patch.delattr(GroupStore, "_prefix_entries")
+        groups.build(frame(spark, "id string, body string", rows))
+    sets = groups._sets.rows().selectExpr("id", "shingles", "1 AS weight")
+    assert groups._common.rows().count() > 0
+    assert rows_of(groups._prefixes.rows()) == rows_of(groups._prefix_entries(sets, groups._common.rows()))

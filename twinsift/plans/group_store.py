@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import words_of
 from twinsift.operators.changes import VERSION, first_versions, newer_versions
-from twinsift.operators.copies import Sides, collapse
+from twinsift.operators.copies import Copies, Sides, collapse
 from twinsift.operators.graph import connected_components
 from twinsift.operators.grouping import spanning_links, with_group
 from twinsift.operators.search import jaccard_search
+from twinsift.scaling.frequencies import rarest_tokens
 from twinsift.scaling.joins import lookup
-from twinsift.scaling.staging import Staged, stage
+from twinsift.scaling.staging import Staged, stage, stage_table
 from twinsift.settings import Settings
 from twinsift.sources.keyed import KeyedTable, compact, entry_changes, net_entries, newest_per
 from twinsift.sources.store import Draft, Store
@@ -43,8 +44,8 @@ class GroupStore:
             sets = self._write_sets(draft, first_versions(texts))
             copies = collapse(sets, "shingles")
             counts = _tokens(copies.variants.frame).groupBy("token").agg(F.count("*").alias("frequency"))
-            common = self._common.add(draft, counts.where(f"frequency > {_COMMON}"))
-            self._prefixes.add(draft, self._prefix_entries(entry_changes(sets), common))
+            self._common.add(draft, counts.where(f"frequency > {_COMMON}"))
+            self._prefixes.add(draft, self._first_entries(copies))
             links = spanning_links(jaccard_search(Sides(copies), self.settings.threshold))
             grouped = with_group(copies.members_with("first_id"), connected_components(links), "new_group")
             self._write_moves(draft, grouped.selectExpr("id", "STRING(NULL) AS old_group", "new_group"))
@@ -84,6 +85,17 @@ class GroupStore:
         names = ("separator", "regex", "shingle_size", "wide_hashes", "threshold")
         return {name: getattr(self.settings, name) for name in names}
 
+    def _first_entries(self, copies: Copies) -> DataFrame:
+        """The ``_prefix_entries`` of the very sets that ``common`` counts, without a shuffled row for every shingle."""
+        threshold = min(self.settings.threshold, 1.0)
+        if threshold <= 0:
+            return copies.members_with("shingles").selectExpr("shingles[0] * 0 AS token", "id", "1 AS weight")
+        skipped = f"greatest(floor({threshold}D * size(shingles)) - 1, 0) AS skipped"
+        sets = copies.variants.frame.selectExpr("node", "content", skipped, "shingles AS tokens")
+        rarest = rarest_tokens(sets, copies.variants.column_bytes["shingles"], least=_COMMON + 1, keep_rare=True)
+        prefixes = lookup(copies.members.frame, stage_table(rarest).select("content", "tokens"), ["content"])
+        return prefixes.selectExpr("explode(tokens) AS token", "id", "1 AS weight")
+
     def _prefix_entries(self, sets: DataFrame, common: DataFrame) -> DataFrame:
         """``token``, ``id`` and ``weight`` for each of a set's rarest shingles that has enough others behind it."""
         threshold = min(self.settings.threshold, 1.0)
