@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, new_session, rows_of, shuffled_rows
 from twinsift import Settings
-from twinsift.analysis import matches, provenance, sketches, stories, tuning
+from twinsift.analysis import matches, profiles, provenance, sketches, stories, tuning
 from twinsift.analysis.texts import copies_of, sets_of, signatures_of
 from twinsift.operators.blocking import all_candidates, by_bucket, by_jaccard
 from twinsift.operators.comparison import method_search
@@ -171,6 +171,17 @@ def test_long_texts_that_share_a_few_rare_shingles_are_not_proposed(spark):
     assert all_candidates([by_jaccard(sides, 0.5)]).count() == 100
 
 
+def test_only_the_runs_of_colliding_shingles_are_shuffled_a_second_time(cluster, monkeypatch):
+    steps = []
+    monkeypatch.setattr(profiles, "stage", lambda rows, **measures: steps.append(rows) or stage(rows, **measures))
+    ending = "CASE n WHEN 0 THEN ' a;b c d' WHEN 1 THEN ' a b;c d' ELSE '' END"
+    found = profiles.shingle_collisions(texts(cluster, 50, f"{words('n', 202)} || {ending}"), Settings())
+    assert [row[1:] for row in rows_of(found)] == [(2, "a b;c d", "a;b c d", 2)]
+    for step in steps:
+        step.collect()
+    assert 50 * 200 < sum(map(shuffled_rows, [*steps, found])) < 1.1 * 50 * 200
+
+
 def test_more_pairs_get_more_tasks(cluster):
     assert [task_count(cluster.range(0), pairs) for pairs in (0, 1e6, 2e9)] == [TASKS, TASKS, 100]
 

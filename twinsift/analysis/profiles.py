@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import sets_of, words_of
-from twinsift.functions.text import narrow_hash, run_text, wide_hash
+from twinsift.functions.evaluation import computed_once
+from twinsift.functions.scores import runs_within
+from twinsift.functions.text import narrow_hash, run_text, wide_hash, word_runs
 from twinsift.operators.buckets import BUCKET
 from twinsift.operators.records import drop_short, exploded_runs, shingle
+from twinsift.scaling.frequencies import rarest_tokens
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.ordering import top_rows
 from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
 
+# About what a word and its shingle take together.
+_BYTES_PER_RUN = 10
+
 
 def corpus_profile(records: DataFrame, shingle_size: int) -> DataFrame:
     """Per ``corpus``, over its comparable records: counts of records, ids, words and shingles, and the median length.
@@ -68,17 +74,31 @@ def common_shingles(texts: DataFrame, settings: Settings, count: int) -> DataFra
 def shingle_collisions(texts: DataFrame, settings: Settings) -> DataFrame:
     """Each ``shingle`` that different word runs share: ``n_runs``, ``first_run``, ``last_run`` and ``n_articles``.
 
-    A first pass compares 64-bit hashes to find the shingles in question; only their runs are shuffled as text.
+    A first pass compares 64-bit hashes to find the shingles in question. Each text then learns which of them it
+    holds, so that only their runs get a row of text, however many they are.
     """
-    runs, run = exploded_runs(words_of(texts, settings), settings.shingle_size)
-    runs = runs.select(
+    size = settings.shingle_size
+    runs, run = exploded_runs(words_of(texts, settings), size)
+    hashed = runs.select(narrow_hash(*run).alias("shingle"), wide_hash(*run).alias("wide"))
+    judged = hashed.groupBy("shingle").agg(F.expr("min(wide) != max(wide) AS mixed"), F.count("*").alias("runs"))
+    listed = judged.groupBy(F.expr("-1L - IF(mixed, shingle & 65535, 0) AS node")).agg(
+        F.expr("collect_list(shingle) FILTER (WHERE mixed) AS tokens"), F.sum("runs").alias("runs")
+    )
+    mixed = stage(listed, runs="zeroifnull(sum(runs))")
+
+    records = drop_short(words_of(texts.withColumn("raw", F.col("body").cast("binary")), settings), size)
+    own = computed_once(records, "tokens", word_runs("words", size))
+    own = own.selectExpr("shiftrightunsigned(xxhash64(id), 1) AS node", "id", "raw", "tokens")
+    both = own.unionByName(mixed.frame.drop("runs"), allowMissingColumns=True).withColumn("skipped", F.lit(0))
+    holders = rarest_tokens(both, mixed.measures["runs"] * _BYTES_PER_RUN, across=True).where("node >= 0")
+    holders = words_of(holders.selectExpr("id", "STRING(raw) AS body", "tokens"), settings)
+    stretches = holders.select("id", "words", F.inline(runs_within(word_runs("words", size), "tokens")))
+    found = stretches.selectExpr("id", f"explode(transform(sequence(first, last), at -> slice(words, at, {size}))) run")
+    clashing = found.select(
         "id",
-        narrow_hash(*run).alias("shingle"),
-        wide_hash(*run).alias("wide"),
-        F.concat_ws(" " if settings.regex else settings.separator, *run).alias("run"),
+        narrow_hash(*(F.col("run")[place] for place in range(size))).alias("shingle"),
+        F.array_join("run", " " if settings.regex else settings.separator).alias("run"),
     )
-    mixed = runs.groupBy("shingle").agg(F.expr("min(wide) != max(wide) AS mixed"))
-    clashing = stage(lookup(runs, stage(mixed.where("mixed").drop("mixed")), ["shingle"], "left_semi")).frame
     return clashing.groupBy("shingle").agg(
         F.count_distinct("run").alias("n_runs"),
         F.min("run").alias("first_run"),
