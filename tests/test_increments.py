@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import frame, new_session, rows_of
+from tests.support import frame, new_session, rows_of, shuffled_rows
 from twinsift import Store
 from twinsift.plans.group_store import GroupStore
 from twinsift.plans.pair_index import PairIndex
@@ -73,6 +73,17 @@ def test_more_keys_than_can_be_broadcast_do_not_shuffle_the_table(spark, tmp_pat
     assert len(exchanges) > 1 and set(exchanges) == {"BroadcastExchange"}
 
 
+def test_very_many_keys_are_looked_up_in_one_pass_that_shuffles_few_other_rows(spark, tmp_path, monkeypatch):
+    session = new_session(spark, {"spark.twinsift.shards": "16", "spark.sql.autoBroadcastJoinThreshold": "16k"})
+    table = KeyedTable(Store(session, tmp_path), "numbers", "id")
+    with table.store.replace() as draft:
+        table.add(draft, session.range(100_000))
+    monkeypatch.delattr("twinsift.sources.keyed.stage_table")
+    keys = session.range(0, 100_000, 50)
+    found = table.matching(keys)
+    assert rows_of(found) == rows_of(keys) and shuffled_rows(found) < 6000
+
+
 def test_small_commits_are_compacted_without_rewriting_a_large_one(spark, tmp_path):
     session = new_session(spark, {"spark.twinsift.shards": "1", "spark.twinsift.commitsBeforeCompaction": "3"})
     table = KeyedTable(Store(session, tmp_path), "numbers", "id", newest_per("id"))

@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.joins import lookup, union_all
 from twinsift.scaling.limits import PARTS_BEFORE_COMPACTION, SHARDS, broadcast_bytes, task_count
 from twinsift.scaling.staging import Staged, stage, stage_table
@@ -29,6 +30,10 @@ _MOST_PUSHED_KEYS = 200
 # A lookup reads at least one page per key and file.
 _ROWS_PER_PAGE = 1000
 
+# Keys too many for one broadcast are looked up in passes, one after another. Beyond this many, a single pass through
+# a Bloom filter is faster, though it shuffles the rows that it finds.
+_MOST_PASSES = 4
+
 # Reduces the rows of consecutive commits, each with its ``commit``, to what one commit would have written for them.
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -99,7 +104,7 @@ class KeyedTable:
         shards, limit = wanted.measures["shards"], broadcast_bytes(keys)
         # Half the limit leaves room for uneven shards.
         at_a_time = math.floor(len(shards) * limit / 2 / max(wanted.broadcast_bytes, 1))
-        if wanted.fits_broadcast or wanted.rows <= _MOST_PUSHED_KEYS or at_a_time < 1:
+        if wanted.fits_broadcast or wanted.rows <= _MOST_PUSHED_KEYS or at_a_time * _MOST_PASSES < len(shards):
             return self._among(wanted, shards)
         return union_all(
             stage_table(self._among(stage(wanted.frame.where(F.col("shard").between(some[0], some[-1]))), some)).frame
@@ -130,7 +135,10 @@ class KeyedTable:
             found = stored.where(reduce(or_, (F.col("key_hash").isin(*hashes) for hashes in lists), F.lit(False)))
             found = found.where(F.col(self.key).isin([row[self.key] for row in rows]))
         else:
-            found = lookup(stored, wanted.select(self.key), [self.key], "left_semi", skewed=False)
+            likely = stored
+            if not wanted.fits_broadcast:
+                likely = stored.where(may_be_in(wanted, "key_hash", F.col("key_hash")))
+            found = lookup(likely, wanted.select(self.key), [self.key], "left_semi", skewed=False)
         combined = self.combine(found) if any(len(parts) > 1 for parts in opened) else found
         return combined.select(stored.drop("commit", "key_hash").columns)
 
