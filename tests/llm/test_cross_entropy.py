@@ -10,6 +10,7 @@ from tests.llm.support import prose, text, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 from twinsift.llm.cross_entropy import cross_entropy_difference
 from twinsift.llm.kernels import ngrams
+from twinsift.scaling import staging
 
 DOCS = "doc_id bigint, text string, wanted boolean"
 
@@ -80,6 +81,14 @@ def test_words_outside_the_head_equal_brute_force(spark, order, head_words, fan_
     assert_same_rows(found, token_by_token(docs, order))
 
 
+def test_a_vocabulary_with_a_tail_does_not_store_the_texts_twice(spark, monkeypatch):
+    stored, measured = [], staging._measured
+    monkeypatch.setattr(staging, "_measured", lambda *found: stored.append(measured(*found)) or stored[-1])
+    docs = [(i, text(i % 10, 30), True) for i in range(20)]
+    assert_same_rows(scored(frame(spark, DOCS, docs), head_words=5), token_by_token(docs, 2))
+    assert sum("ids" in staged.column_bytes for staged in stored) == 1
+
+
 @pytest.mark.parametrize("word_bits", [21, 22, 32, 50])
 def test_ngrams_of_large_word_numbers_stay_apart(word_bits):
     def entropies(tokens):

@@ -13,6 +13,7 @@ import math
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,38 +94,41 @@ def cross_entropy_difference(
         pending="zeroifnull(sum(n_pending))",
     )
     smoothing = Smoothing(order, size + 2, tuple(slabs.measures["tokens"]), prior_weight)
-    word_bits = smoothing.symbols.bit_length()
+    word_shards = max(math.ceil((tail_size + slabs.measures["pending"]) / ngrams_per_shard), task_count(docs))
+    numbers, tail_range = docs.sparkSession.createDataFrame([], _PARCEL).limit(0), 0
     if tail_size:
-        word_shards = max(math.ceil((tail_size + slabs.measures["pending"]) / ngrams_per_shard), task_count(docs))
-        slabs = _with_tail_words(slabs, vocabulary.where(~in_head), len(head), word_shards, fan_in)
-        word_bits = slabs.measures["greatest"].bit_length()
+        numbers, tail_range = _pending_numbers(slabs, vocabulary.where(~in_head), len(head), word_shards, fan_in)
+    head_size, word_bits = len(head), (smoothing.symbols - tail_size + tail_range).bit_length()
     shards = max(math.ceil(smoothing.tokens[1] * max(order - 1, 1) / ngrams_per_shard), task_count(docs))
 
+    # Both steps renumber a slab for themselves. So they share one shuffle of the slabs, and no second copy is stored.
+    def count(slab: pa.Table, of_words: pa.Table) -> pa.Table:
+        slab = renumbered(slab, of_words, head_size, word_shards)
+        return pa.Table.from_batches(ngrams.partial_counts(slab.to_batches(), order, word_bits, shards))
+
     def score(slab: pa.Table, answers: pa.Table) -> pa.Table:
-        return cross_entropies(slab, answers, smoothing, word_bits, shards)
+        slab = renumbered(slab, answers.filter(answers["of_words"]), head_size, word_shards)
+        return cross_entropies(slab, answers.filter(pc.invert(answers["of_words"])), smoothing, word_bits, shards)
 
-    counting = partial(ngrams.partial_counts, order=order, word_bits=word_bits, shards=shards)
-    parcels = slabs.frame.select("slab", "contents").mapInArrow(counting, _PARCEL)
-    answered = slabs.frame.groupBy("slab").cogroup(_totals(parcels, slabs.rows, fan_in).groupBy("slab"))
+    dealt = slabs.frame.groupBy("slab")
+    totals = _totals(dealt.cogroup(numbers.groupBy("slab")).applyInArrow(count, _PARCEL), slabs.rows, fan_in)
+    answers = numbers.withColumn("of_words", F.lit(True)).union(totals.withColumn("of_words", F.lit(False)))
+    answered = dealt.cogroup(answers.groupBy("slab"))
     scored = answered.applyInArrow(score, f"id {id_type}, {_LOSSES}")
     return scored.selectExpr("*", "target_entropy - background_entropy AS score").withColumnRenamed("id", id_col)
 
 
-def _with_tail_words(slabs: Staged, tail: DataFrame, head_size: int, shards: int, fan_in: int) -> Staged:
-    """The slabs once their pending words have been looked up in the tail, and the ``greatest`` number of a word."""
+def _pending_numbers(slabs: Staged, tail: DataFrame, head_size: int, shards: int, fan_in: int) -> tuple[DataFrame, int]:
+    """The tail's answers to each slab's pending words, and how many numbers the tail takes up, gaps included."""
 
     def number(words: pa.Table) -> pa.Table:
         return tail_numbers(words, head_size, shards)
 
-    def renumber(slab: pa.Table, answers: pa.Table) -> pa.Table:
-        return renumbered(slab, answers, head_size, shards)
-
-    known = tail.select("word", F.pmod("word", shards).alias("shard")).groupBy("shard").applyInArrow(number, _PARCEL)
+    sharded = tail.select("word", F.pmod("word", shards).alias("shard")).groupBy("shard")
+    known, fullest = sharded.applyInArrow(number, _PARCEL), sharded.count().agg(F.max("count")).first()[0]
     asked = slabs.frame.select("slab", "pending").mapInArrow(partial(ngrams.pending_words, shards=shards), _PARCEL)
     answers = _totals(asked.unionByName(known), slabs.rows + 1, fan_in).where(F.col("slab") != ngrams.VOCABULARY)
-    answered = slabs.frame.groupBy("slab").cogroup(answers.groupBy("slab"))
-    schema = f"slab bigint, ids {slabs.frame.schema['ids'].dataType.simpleString()}, contents binary, greatest bigint"
-    return stage(answered.applyInArrow(renumber, schema), greatest="max(greatest)")
+    return stage(answers).frame, fullest * shards
 
 
 def _totals(parcels: DataFrame, senders: int, fan_in: int) -> DataFrame:
