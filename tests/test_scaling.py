@@ -11,7 +11,7 @@ from tests.support import frame, new_session, rows_of, shuffled_rows
 from twinsift import Settings
 from twinsift.analysis import matches, profiles, provenance, sketches, stories, tuning
 from twinsift.analysis.texts import copies_of, sets_of, signatures_of
-from twinsift.operators.blocking import all_candidates, by_bucket, by_jaccard
+from twinsift.operators.blocking import all_candidates, by_bucket, by_estimate, by_jaccard
 from twinsift.operators.comparison import method_search
 from twinsift.operators.copies import Sides, collapse
 from twinsift.operators.graph import connected_components
@@ -182,6 +182,14 @@ def test_only_the_runs_of_colliding_shingles_are_shuffled_a_second_time(cluster,
     assert 50 * 200 < sum(map(shuffled_rows, [*steps, found])) < 1.1 * 50 * 200
 
 
+def test_short_signatures_with_too_few_equal_positions_do_not_leave_the_join(spark):
+    values = "CASE WHEN i = id % 20 THEN i WHEN pmod(i - id, 20) < 3 THEN hash(id % 200, i) ELSE hash(-1 - id, i) END"
+    signed = spark.range(400).selectExpr("id", f"transform(sequence(0, 19), i -> {values}) AS signature")
+    blocks = by_estimate(Sides(collapse(signed, "signature")), 20, 0.15)
+    assert all_candidates([blocks]).count() == 200
+    assert tiled_join(blocks.left, blocks.right, blocks.on, blocks.crowded).where(blocks.condition).count() < 4 * 200
+
+
 def test_more_pairs_get_more_tasks(cluster):
     assert [task_count(cluster.range(0), pairs) for pairs in (0, 1e6, 2e9)] == [TASKS, TASKS, 100]
 
