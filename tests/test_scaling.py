@@ -118,6 +118,16 @@ def test_a_text_with_many_copies_is_counted_not_paired(cluster):
     assert matches.nearest_neighbours(copies, Settings(), 5).count() == 5 * count
 
 
+def test_a_sweep_over_shingle_sizes_stores_each_set_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tuning, "collapse", lambda *args, **more: stored.append(collapse(*args, **more)) or stored[-1])
+    bodies = ["a b c d"] * 3 + ["d c b a"] * 2 + ["x y", "x y", "x y x y", "", None]
+    table = frame(spark, "id string, body string", [(str(n), body) for n, body in enumerate(bodies)])
+    found = tuning.shingle_size_sweep(table, Settings(), (1, 2, 3))
+    assert rows_of(found) == [(1, 8, 26, 13, 8), (2, 8, 19, 5, 0), (3, 6, 12, 4, 0)]
+    assert len(stored) == 1
+
+
 def test_a_flood_of_near_copies_is_grouped_with_few_links(cluster):
     flood = texts(cluster, 600, NOTICE + " || ' number' || n")
     links = stage(spanning_links(jaccard_search(Sides(copies_of(flood, Settings())), 0.8)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import both_ways, copies_of, sets_of, signatures_of, summary_rows, words_of
+from twinsift.functions.hashing import fingerprint
 from twinsift.functions.scores import equal_positions
 from twinsift.operators import blocking
 from twinsift.operators.comparison import method_search
@@ -18,7 +19,7 @@ from twinsift.operators.copies import RECORD_PAIRS, Sides, collapse
 from twinsift.operators.records import drop_short
 from twinsift.operators.scoring import with_shared_bands
 from twinsift.operators.search import Search, banded_sets, estimate_search, jaccard_search
-from twinsift.scaling.joins import lookup_both
+from twinsift.scaling.staging import stage
 from twinsift.settings import Settings
 
 
@@ -134,18 +135,29 @@ def threshold_sweep(texts: DataFrame, settings: Settings, percentages: Sequence[
 def shingle_size_sweep(texts: DataFrame, settings: Settings, sizes: Sequence[int]) -> DataFrame:
     """Per shingle size: the comparable texts, their shingles, the matching pairs, and those that match at no other."""
     sets = {f"shingles_{size}": replace(settings, shingle_size=size).shingles() for size in sizes}
-    copies = collapse(drop_short(words_of(texts, settings), min(sizes)).withColumns(sets).select("id", *sets), *sets)
+    described = drop_short(words_of(texts, settings), min(sizes)).withColumns(sets)
+    marked = described.select("id", *sets, fingerprint(*sets).alias("text"))
 
-    # The variants of all sizes together are the records of one search, which keeps the sizes apart as scopes.
+    # The sets of all sizes together are the records of one search, which keeps the sizes apart as scopes.
     by_size = ", ".join(f"struct({size} AS k, {name} AS shingles)" for size, name in zip(sizes, sets))
-    each = copies.variants.frame.selectExpr("node AS id", "copies", f"inline(array({by_size}))")
-    each = each.where("shingles IS NOT NULL")
-    sides = Sides(collapse(each.drop("copies"), "shingles", scope=["k"]))
-    between = jaccard_search(sides, settings.threshold, single_words="k = 1").record_pairs()
-    matches = between.union(each.where("copies > 1").select("k", "id", "id")).toDF("k", "node_a", "node_b")
-    weights = copies.variants.select("node", "copies")
-    sizes_per_pair = matches.groupBy("node_a", "node_b").agg(F.collect_set("k").alias("ks"))
-    pairs = lookup_both(sizes_per_pair, weights, weights, "node")
+    records = marked.selectExpr("id", "text", f"inline(array({by_size}))").where("shingles IS NOT NULL")
+    copies = collapse(records, "shingles", scope=["k"])
+    found = jaccard_search(Sides(copies), settings.threshold, single_words="k = 1").variant_pairs()
+
+    # Texts that are equal at every size are one member of each of their variants, and are counted instead of paired.
+    equal = copies.members.frame.groupBy("content", "text").agg(
+        F.min("id").alias("id"), F.min("slot").alias("slot"), F.count("*").alias("copies")
+    )
+    sides = Sides(replace(copies, members=stage(equal.drop("text"))))
+    matches = sides.members(found, of_left=["copies"], of_right=["copies"])
+    ends = "struct(id_a AS id, copies_a AS copies), struct(id_b AS id, copies_b AS copies)"
+    pairs = (
+        matches.where("content_a != content_b OR id_a <= id_b")
+        .groupBy(F.expr(f"least({ends}) AS a"), F.expr(f"greatest({ends}) AS b"))
+        .agg(F.collect_set("k").alias("ks"))
+        .selectExpr("a.id AS node_a", "b.id AS node_b", "a.copies AS copies_a", "b.copies AS copies_b", "ks")
+    )
+    each = copies.variants.frame.select("k", "copies", "shingles")
     counts = [
         F.struct(
             F.lit(size).alias("shingle_size"),
