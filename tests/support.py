@@ -46,13 +46,21 @@ def rows_of(table):
 
 def shuffled_rows(table):
     """The rows that went into shuffles when a frame was collected, by the metrics of its plan."""
+    return _over_shuffles(table, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(table):
+    """The size of those rows before compression."""
+    return _over_shuffles(table, "dataSize")
+
+
+def _over_shuffles(table, metric):
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
 
     return below(table._jdf.queryExecution().executedPlan())

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, new_session, rows_of, shuffled_rows
+from tests.support import frame, new_session, rows_of, shuffled_bytes, shuffled_rows
 from twinsift import Settings
 from twinsift.analysis import matches, profiles, provenance, sketches, stories, tuning
 from twinsift.analysis.texts import copies_of, sets_of, signatures_of
@@ -135,6 +135,17 @@ def test_a_flood_of_near_copies_is_grouped_with_few_links(cluster):
     assert rows_of(connected_components(links.frame).frame.groupBy("group_id").count()) == [("0", 600)]
 
 
+def test_a_family_of_near_copies_does_not_shuffle_a_set_per_pair(spark):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.twinsift.tileSide": "40"}
+    session = new_session(spark, limits | {"spark.twinsift.carriedBytes": "0"})
+    drawn = "array_append(transform(sequence(1, 999), i -> hash(i)), INT(id % 120)) AS shingles"
+    sides = Sides(collapse(session.range(121).selectExpr("id", drawn), "shingles"))
+    scored = jaccard_search(sides, 0.99).variant_pairs()
+    scored = scored.selectExpr("least(first_id_a, first_id_b)", "greatest(first_id_a, first_id_b)", "n_shared")
+    assert rows_of(scored) == [(0, 0, 1000), *((a, b, 999) for a in range(120) for b in range(a + 1, 120))]
+    assert 0 < shuffled_bytes(scored) < 15 * 120 * 4000
+
+
 def test_a_flood_in_two_tables_is_linked_with_few_pairs(cluster):
     left, right = (texts(cluster, 300, NOTICE + f" || ' {end}' || n") for end in ("left", "right"))
     right = right.withColumn("id", F.concat(F.lit("r"), "id"))
