@@ -21,7 +21,7 @@ from twinsift.queries.inputs import pair_requests
 from twinsift.scaling.joins import crowded_keys, lookup, lookup_both, tiled_join
 from twinsift.scaling.limits import task_count
 from twinsift.scaling.ordering import first_rows, running_totals
-from twinsift.scaling.staging import shared_folder, stage
+from twinsift.scaling.staging import shared_folder, stage, stage_table
 
 TASKS = 8
 
@@ -88,6 +88,14 @@ def test_rows_that_no_pair_names_are_not_shuffled_however_many_the_pairs(cluster
     assert 0 < shuffled_rows(joined) < 3000
 
 
+def test_a_table_that_both_ends_name_is_shuffled_once(cluster):
+    table = stage_table(cluster.range(600).selectExpr("id", "repeat('x', 5000) AS text"))
+    pairs = cluster.range(300).selectExpr("id AS id_a", "id + 1 AS id_b")
+    joined = lookup_both(pairs, table, table, "id").selectExpr("id_a", "id_b", "text_a = text_b")
+    assert rows_of(joined) == [(n, n + 1, True) for n in range(300)]
+    assert 0 < shuffled_bytes(joined) < 2.5 * 300 * 5000
+
+
 def test_tiled_join_spreads_a_crowded_key_and_pairs_each_combination_once(cluster):
     left, right = (cluster.range(420).selectExpr("IF(id < 400, 0, id) AS key", f"id AS {end}") for end in "ab")
     joined = tiled_join(left, right, ["key"], crowded_keys(left, right, ["key"]))

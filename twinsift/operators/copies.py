@@ -121,7 +121,8 @@ class Sides:
         if self.right is None:
             candidates = candidates.union(self.left.variants.frame.where("copies > 1").select("node", "node"))
         side_a = self.left.variants.select(*_IDENTITY, *self.scope, *columns)
-        pairs = lookup_both(candidates, side_a, self._right_variants(*_IDENTITY, *columns), "node", distinct=distinct)
+        side_b = side_a if self.right is None and not self.scope else self._right_variants(*_IDENTITY, *columns)
+        pairs = lookup_both(candidates, side_a, side_b, "node", distinct=distinct)
         return pairs.withColumnsRenamed({f"{name}_a": name for name in self.scope})
 
     def expand(self, pairs: DataFrame, *columns: str, ordered: bool = False) -> DataFrame:

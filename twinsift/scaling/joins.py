@@ -93,6 +93,9 @@ def lookup_both(
             # Few pairs name few rows, and the rest of a large table need not be shuffled.
             named = F.broadcast(pairs.selectExpr(f"explode(array({key}_a, {key}_b)) AS {key}").distinct())
             left, right = (replace(side, frame=side.frame.join(named, key, "left_semi")) for side in (left, right))
+        elif left is right and left.frame.inputFiles():
+            # With one filter for both ends, both joins read one shuffle of a Parquet table, though not of a checkpoint.
+            left = right = _likely_named(left, staged, key, "_a", "_b")
         else:
             left, right = (_likely_named(side, staged, key, end) for side, end in ((left, "_a"), (right, "_b")))
         if distinct and how == "inner" and len(pairs.columns) == 2 and _worth_packing(staged, left):
@@ -157,12 +160,14 @@ def _lookup_in_packs(pairs: DataFrame, left: Staged, right: Staged, key_a: str,
     return met.where(F.array_contains("_partners", F.col(key_b))).drop("_pack", "_partners")
 
 
-def _likely_named(table: Staged, pairs: Staged, key: str, end: str) -> Staged:
-    """The rows that one end of the pairs names, and few others, found without shuffling the table."""
-    if table.bytes < _BYTES_WORTH_FILTERING or dict(table.frame.dtypes)[key] != dict(pairs.frame.dtypes)[key + end]:
+def _likely_named(table: Staged, pairs: Staged, key: str, *ends: str) -> Staged:
+    """The rows that some ends of the pairs name, and few others, found without shuffling the table."""
+    names, types = [key + end for end in ends], dict(pairs.frame.dtypes)
+    if table.bytes < _BYTES_WORTH_FILTERING or any(types[name] != dict(table.frame.dtypes)[key] for name in names):
         return table
-    named = replace(pairs, rows=min(pairs.rows, table.rows))
-    return replace(table, frame=table.frame.where(may_be_in(named, key + end, F.col(key))))
+    keys = pairs.frame.select(F.explode(F.array(*names)).alias(names[0]))
+    named = replace(pairs, frame=keys, rows=min(len(ends) * pairs.rows, table.rows))
+    return replace(table, frame=table.frame.where(may_be_in(named, names[0], F.col(key))))
 
 
 def _on_grid(rows: DataFrame, on: Sequence[str], crowded: Staged, dealt: str, copied: str) -> DataFrame:
