@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, shuffled_rows
 from twinsift import Store, read_lines, write_lines
 from twinsift.sources.store import newest_rows
 from twinsift.sources.tables import read_table
@@ -74,3 +74,13 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 def test_reading_an_empty_store_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, tmp_path).read("table")
+
+
+@pytest.mark.parametrize(("files", "shuffled"), [(1, 600), (6, 0)])
+def test_a_table_is_dealt_out_only_if_its_files_are_too_few(spark, tmp_path, files, shuffled):
+    documents = spark.range(600, numPartitions=files).selectExpr("id AS doc_id", "STRING(id) AS text")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    table = read_table(spark, str(tmp_path), "documents", spread=True)
+    assert rows_of(table) == [(n, str(n)) for n in range(600)]
+    assert shuffled_rows(table) == shuffled
+    assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

@@ -16,6 +16,13 @@ class Folder:
         """The size of all files in it."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def largest_file_bytes(self) -> int:
+        """The size of the largest file in it, at any depth; 0 if there is none."""
+        files, largest = self._fs.listFiles(self._path, True), 0
+        while files.hasNext():
+            largest = max(largest, files.next().getLen())
+        return largest
+
     def names(self) -> list[str]:
         """Its entries in ascending order; none if it does not exist."""
         if not self._fs.exists(self._path):

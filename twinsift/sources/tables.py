@@ -31,20 +31,28 @@ SCHEMAS = {
 # The usual size of a Parquet row group, which is the least that one task can read.
 _ROW_GROUP_BYTES = 128 * 1024**2
 
+# A table is spread well enough if no file holds more than this many cores' shares of it.
+_MOST_SHARES_PER_FILE = 1.75
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, once_per: str | None = None
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    Set ``spread`` when heavy work per row follows. A table too small to give every core a row group is then
-    dealt out evenly first; a larger one is not shuffled for this. ``once_per`` names a column whose repeated
-    values mark repeated deliveries of one row, and keeps one of them.
+    Set ``spread`` when heavy work per row follows. A table whose row groups may be too few to keep the cores busy is
+    then dealt out evenly first; a large one, or one in many files, is not shuffled for this. ``once_per`` names a
+    column whose repeated values mark repeated deliveries of one row, and keeps one of them.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     key = [once_per] if once_per else []
     cores = spark.sparkContext.defaultParallelism
-    if spread and Folder(spark, path).total_bytes() < cores * _ROW_GROUP_BYTES:
+    if spread and _leaves_cores_idle(Folder(spark, path), cores):
         table = table.repartition(cores, *key)
     return table.dropDuplicates(key) if key else table
+
+
+def _leaves_cores_idle(folder: Folder, cores: int) -> bool:
+    total = folder.total_bytes()
+    return total < cores * _ROW_GROUP_BYTES and folder.largest_file_bytes() * cores > _MOST_SHARES_PER_FILE * total
