@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests import brute_force
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_rows
 from twinsift import drop_short, parse_records, shingle, tokenize, unique_records
 
 
@@ -84,3 +84,11 @@ def test_the_least_usable_line_of_an_id_counts(spark):
 def test_a_shingle_needs_at_least_one_word(spark):
     with pytest.raises(ValueError, match="shingle_size must be at least 1"):
         shingle(parse_records(lines(spark, "d1 a")), 0)
+
+
+@pytest.mark.parametrize(("sep", "regex"), [(r"[ \t]+", True), (" ", False)])
+def test_only_the_lines_of_repeated_ids_are_shuffled(spark, sep, regex):
+    corpus = lines(spark, *(f"d{n} x y z" for n in range(1000)), "d7 a b c", "d8 z z z", "d9 a")
+    records = unique_records(corpus, 3, sep, regex=regex).select("id", "words")
+    assert dict(rows_of(records)) == {f"d{n}": list("abc" if n == 7 else "xyz") for n in range(1000)}
+    assert 0 < shuffled_rows(records) < 20 and records.count() == 1000

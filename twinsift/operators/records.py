@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
 from twinsift.functions.text import RunFunction, narrow_hash, shingle_set, split_words
+from twinsift.scaling.bloom import may_be_in
+from twinsift.scaling.staging import stage
 from twinsift.validation import require_pattern, require_positive
 
 
@@ -43,12 +45,19 @@ def unique_records(
 ) -> DataFrame:
     """One record per id (within ``scope``): of the id's lines that are long enough, the bytewise least.
 
-    Taking the least line makes the result independent of the order in which files are read.
+    Taking the least line makes the result independent of the order in which files are read. The ids are counted
+    at once, so that the lines need be shuffled only for those that repeat.
     """
-    usable = drop_short(split_lines(lines, sep, regex=regex), shingle_size)
-    least = usable.groupBy(*scope, "id").agg(F.min(F.struct("line", F.lit(sep).alias("sep"))).alias("least"))
+    usable, key = drop_short(split_lines(lines, sep, regex=regex), shingle_size), F.xxhash64(*scope, "id")
+    columns = [*scope, "id", "line", "words", "n_words"]
+    repeated = stage(usable.groupBy(key.alias("key")).count().where("count > 1"))
+    if not repeated.rows:
+        return usable.select(columns)
+    may_repeat = may_be_in(repeated, "key", key)
+    rivals = usable.where(may_repeat).groupBy(*scope, "id")
+    least = rivals.agg(F.min(F.struct("line", F.lit(sep).alias("sep"))).alias("least"))
     records = split_lines(least.select(*scope, "least.*"), sep if isinstance(sep, str) else F.col("sep"), regex=regex)
-    return records.select(*scope, "id", "line", "words", "n_words")
+    return usable.where(~may_repeat).select(columns).union(records.select(columns))
 
 
 def tokenize(
