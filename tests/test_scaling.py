@@ -177,6 +177,17 @@ def test_only_the_best_neighbours_in_a_flood_are_stored(spark, monkeypatch):
     assert max(each.rows for each in staged) <= 6 * 150
 
 
+def test_passages_are_found_without_storing_a_source_per_match(either_spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(matches, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    story = words("'story'", 1000)
+    sent, sources = (texts(either_spark, 3, f"'{end}' || n || ' ' || {story}") for end in ("sent", "source"))
+    passage = " ".join(f"story_{i}" for i in range(1, 1001))
+    found = matches.shared_passages(sent, sources, Settings())
+    assert rows_of(found) == [(a, b, 2, 1001, passage) for a in "012" for b in "012"]
+    assert 0 < sum(each.bytes for each in staged) < 9 * 400
+
+
 def test_common_words_key_a_block_only_in_couples(spark):
     common = "array_join(transform(sequence(1, 40), i -> STRING(pmod(hash(n DIV 2, i), 300))), ' ') || ' only' || n"
     sides = Sides(copies_of(texts(spark, 3000, common), Settings(shingle_size=1)))

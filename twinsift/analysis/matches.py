@@ -1,9 +1,12 @@
 """Which texts match which, and the evidence for it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.analysis.texts import both_ways, copies_of, sets_of, words_of
+from twinsift.functions.evaluation import computed_once
 from twinsift.functions.hashing import fingerprint
 from twinsift.functions.scores import runs_within
 from twinsift.functions.text import word_runs
@@ -11,6 +14,7 @@ from twinsift.operators.copies import Sides, collapse
 from twinsift.operators.records import drop_short
 from twinsift.operators.scoring import named_in, with_estimate, with_jaccard, with_records, with_shared_bands
 from twinsift.operators.search import banded_sets, confirmed_search, containment_search, jaccard_search
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.joins import lookup
 from twinsift.scaling.ordering import first_rows
 from twinsift.scaling.staging import stage
@@ -98,9 +102,15 @@ def shared_passages(texts: DataFrame, sources: DataFrame, settings: Settings) ->
     worded = drop_short(words_of(texts, settings), size).select("id", "words")
     sides = Sides(collapse(worded, "words", shingles=settings.shingles()), copies_of(sources, settings))
     matches = jaccard_search(sides, settings.threshold).variant_pairs()
-    narrow = stage(matches.select("content_a", "slots_a", "content_b", "slots_b", "shingles_b")).frame
-    with_words = lookup(narrow, sides.left.variants.select("words", content_a="content"), ["content_a"])
-    runs = runs_within(word_runs("words", size, settings.run_hash), "shingles_b")
+    # A match is kept as the shingles that its source lacks, which for a near copy are few.
+    lacking = F.array_except("shingles_a", "shingles_b").alias("lacking")
+    narrow = stage(matches.select("content_a", "slots_a", "content_b", "slots_b", lacking))
+    words = sides.left.variants.select("words", content_a="content")
+    if not words.fits_broadcast:
+        words = replace(words, frame=words.frame.where(may_be_in(narrow, "content_a", F.col("content_a"))))
+    with_words = lookup(narrow.frame, words, ["content_a"])
+    with_words = computed_once(with_words, "sequence", word_runs("words", size, settings.run_hash))
+    runs = runs_within("sequence", F.array_except("sequence", "lacking"))
     passages = with_words.withColumn("run", F.explode(runs)).selectExpr(
         "*",
         "run.first AS first_word",
