@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, new_session, rows_of, shuffled_bytes, shuffled_rows
+from tests.support import TIGHT_LIMITS, frame, new_session, rows_of, shuffled_bytes, shuffled_rows
 from twinsift import Settings
 from twinsift.analysis import matches, profiles, provenance, sketches, stories, tuning
 from twinsift.analysis.texts import copies_of, sets_of, signatures_of
@@ -154,6 +154,15 @@ def test_a_family_of_near_copies_does_not_shuffle_a_set_per_pair(spark):
     assert 0 < shuffled_bytes(scored) < 15 * 120 * 4000
 
 
+def test_packs_lose_no_pair_between_two_tables(spark):
+    session = new_session(spark, TIGHT_LIMITS | {"spark.twinsift.carriedBytes": "0"})
+    sets = session.range(30).selectExpr("id", "id % 2 AS k", "array_append(sequence(-9, -1), INT(id)) AS shingles")
+    sides = Sides(*(collapse(sets.where(some), "shingles", scope=["k"]) for some in ("id < 12", "id >= 10")))
+    found = jaccard_search(sides, 0.8).record_pairs("n_shared")
+    pairs = [(a, b) for a in range(12) for b in range(10, 30) if a % 2 == b % 2]
+    assert rows_of(found) == sorted((a % 2, a, b, 9 + (a == b)) for a, b in pairs)
+
+
 def test_a_flood_in_two_tables_is_linked_with_few_pairs(cluster):
     left, right = (texts(cluster, 300, NOTICE + f" || ' {end}' || n") for end in ("left", "right"))
     right = right.withColumn("id", F.concat(F.lit("r"), "id"))
