@@ -239,6 +239,19 @@ def test_short_signatures_with_too_few_equal_positions_do_not_leave_the_join(spa
     assert tiled_join(blocks.left, blocks.right, blocks.on, blocks.crowded).where(blocks.condition).count() < 4 * 200
 
 
+@pytest.mark.parametrize("wide_hashes", [False, True])
+def test_short_texts_are_scored_without_shuffling_their_signatures(cluster, wide_hashes):
+    settings = Settings(0.7, hash_count=400, band_size=20, do_jaccard=True, wide_hashes=wide_hashes)
+    twins = texts(cluster, 60, words("n DIV 2", 20) + " || ' ' || n")
+    signed = dict(rows_of(signatures_of(twins, settings)))
+    pairs = method_search(sets_of(twins, settings), settings).variant_pairs()
+    scored = pairs.select("first_id_a", "first_id_b", "estimate")
+    rows = rows_of(scored)
+    assert len(rows) == 30
+    assert all(estimate == sum(x == y for x, y in zip(signed[a], signed[b])) / 400 for a, b, estimate in rows)
+    assert 0 < shuffled_bytes(scored) < 60 * 400 * (8 if wide_hashes else 4)
+
+
 def test_more_pairs_get_more_tasks(cluster):
     assert [task_count(cluster.range(0), pairs) for pairs in (0, 1e6, 2e9)] == [TASKS, TASKS, 100]
 

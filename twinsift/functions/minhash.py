@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinsift.kernels.lists import min_hashes
+from twinsift.kernels.lists import equal_min_hashes, min_hashes
 from twinsift.validation import require_positive
 
 # The least prime above 2^32: the modulus of the hash functions, and the seed of their coefficients.
@@ -79,6 +79,19 @@ class HashFamily:
 
         return F.arrow_udf(sign, "array<int>" if modulus else "array<bigint>")(shingles)
 
+    def equal_positions(self, key_a: str, set_a: str, key_b: str, set_b: str) -> Column:
+        """At how many positions the signatures of two non-empty sets agree, computed from the sets themselves.
+
+        A key is a whole number that stands for its set, which is then signed once per batch of pairs.
+        """
+        a, b, modulus = self.a, self.b, self.modulus
+
+        def compare(keys_a: pa.Array, sets_a: pa.Array, keys_b: pa.Array, sets_b: pa.Array) -> pa.Array:
+            keys, sets = pa.concat_arrays([keys_a, keys_b]), pa.concat_arrays([sets_a, sets_b])
+            return equal_min_hashes(keys, sets, a, b, modulus)
+
+        return F.arrow_udf(compare, "int")(key_a, set_a, key_b, set_b)
+
 
 def signature_fault(signature: Column | str, length: int | None = None) -> Column:
     """Why a stored signature is unusable (``missing``, ``empty``, ``null_value``, ``wrong_length``), else null."""

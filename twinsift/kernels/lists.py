@@ -53,6 +53,19 @@ def min_hashes(sets: pa.Array, a: Sequence[int], b: Sequence[int], modulus: int
     return pa.ListArray.from_arrays(offsets, pa.array(least.ravel()), mask=pa.array(~filled))
 
 
+def equal_min_hashes(
+    keys: pa.Array, sets: pa.Array, a: Sequence[int], b: Sequence[int], modulus: int | None
+) -> pa.Array:
+    """In how many ``min_hashes`` each set of the first half agrees with its counterpart in the second.
+
+    No set may be empty. Sets with the same key are taken to be equal, and are hashed once.
+    """
+    _, firsts, same = np.unique(keys.to_numpy(), return_index=True, return_inverse=True)
+    signed = min_hashes(sets.take(firsts), a, b, modulus).flatten().to_numpy().reshape(-1, len(a))
+    left, right = np.split(same, 2)
+    return pa.array((signed[left] == signed[right]).sum(axis=1), pa.int32())
+
+
 def hit_runs(sequences: pa.Array, sets: pa.Array) -> pa.Array:
     """For each row, the maximal runs of positions (from 1) at which the sequence holds a member of the set."""
     values, lengths = _flattened(sequences)

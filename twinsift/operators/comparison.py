@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.operators import blocking
 from twinsift.operators.copies import RECORD_PAIRS, Sides
 from twinsift.operators.records import shingle_sets
-from twinsift.operators.scoring import with_estimate, with_jaccard, with_shared_bands
+from twinsift.operators.scoring import with_estimate, with_estimate_from_sets, with_jaccard, with_shared_bands
 from twinsift.operators.search import Search, banded_sets, banded_signatures
 from twinsift.operators.signatures import signatures
 from twinsift.scaling.joins import union_all
@@ -16,6 +16,9 @@ from twinsift.settings import Settings
 
 METHODS = ("jaccard", "minhash", "lsh")
 
+# Sets up to this many times the size of their signatures are signed again for scoring, so that they travel alone.
+_SHORT_SET = 2
+
 
 def find_similar(records: DataFrame, settings: Settings = Settings(), scope: Sequence[str] = ()) -> DataFrame:
     """The whole search, from records of ``id`` and ``words`` to one row per pair that any method finds.
@@ -55,6 +58,7 @@ def method_search(shingled: DataFrame, settings: Settings, scope: Sequence[str]
 
     The methods' candidates are pooled and scored together, so every set and signature is fetched once per pair.
     Methods that are switched off cost nothing: without exact Jaccard, no shingle set is ever stored or shuffled.
+    With it, the signatures of short texts stay out of the shuffles for scoring, since they follow from the sets.
     """
     threshold = settings.threshold
     if settings.do_jaccard:
@@ -68,9 +72,12 @@ def method_search(shingled: DataFrame, settings: Settings, scope: Sequence[str]
         blockings.append(blocking.by_estimate(sides, settings.hash_count, threshold))
     else:
         blockings += blocking.by_bucket_and_estimate(sides, settings.hash_count, threshold)
+    from_sets = settings.do_jaccard and _worth_signing_again(sides)
+    columns += ["bands"] if from_sets else ["signature", "bands"]
 
     def verify(pairs: DataFrame) -> DataFrame:
-        scored = with_shared_bands(with_estimate(pairs))
+        estimated = with_estimate_from_sets(pairs, settings.family) if from_sets else with_estimate(pairs)
+        scored = with_shared_bands(estimated)
         found = F.col("estimate") >= threshold
         if not settings.do_all_minhash:
             found &= F.col("n_bands") > 0
@@ -78,7 +85,7 @@ def method_search(shingled: DataFrame, settings: Settings, scope: Sequence[str]
             scored, found = with_jaccard(scored), found | (F.col("jaccard") >= threshold)
         return scored.where(found)
 
-    return Search(sides, blockings, [*columns, "signature", "bands"], verify)
+    return Search(sides, blockings, columns, verify)
 
 
 def compare_methods(
@@ -99,6 +106,11 @@ def compare_methods(
     return union_all(results).groupBy("id_a", "id_b").agg(*(F.max(method).alias(method) for method in METHODS))
 
 
+def _worth_signing_again(sides: Sides) -> bool:
+    is_short = sides.column_bytes("shingles") <= _SHORT_SET * sides.column_bytes("signature")
+    return is_short and not sides.left.variants.fits_broadcast
+
+
 def _with_method_scores(pairs: DataFrame, settings: Settings) -> DataFrame:
     def reaching(score: str, switched_on: bool = True) -> Column:
         value = F.expr(score if switched_on else "DOUBLE(NULL)")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import computed_once
-from twinsift.functions.minhash import signature_fault
+from twinsift.functions.minhash import HashFamily, signature_fault
 from twinsift.functions.scores import equal_positions, shared_count
 from twinsift.functions.text import as_shingle_set
 from twinsift.scaling.joins import lookup, lookup_both
@@ -24,6 +24,12 @@ def with_estimate(pairs: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "n_equal / size(signature_a) AS estimate")
 
 
+def with_estimate_from_sets(pairs: DataFrame, family: HashFamily) -> DataFrame:
+    """``with_estimate`` for pairs of variants that carry ``shingles_a`` and ``shingles_b`` but no signatures."""
+    n_equal = family.equal_positions("node_a", "shingles_a", "node_b", "shingles_b")
+    return computed_once(pairs, "n_equal", n_equal).selectExpr("*", f"n_equal / {len(family.a)} AS estimate")
+
+
 def with_shared_bands(pairs: DataFrame) -> DataFrame:
     """Add ``n_bands``, the number of buckets that a pair shares, from ``bands_a`` and ``bands_b``."""
     return computed_once(pairs, "n_bands", equal_positions("bands_a", "bands_b"))
