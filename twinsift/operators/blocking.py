@@ -6,6 +6,7 @@ Each method files every variant under a few block keys, chosen so that all pairs
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from twinsift.functions.evaluation import computed_once
 from twinsift.functions.scores import fewest_equal_positions
 from twinsift.operators.copies import Sides
+from twinsift.scaling.bloom import may_be_in
 from twinsift.scaling.frequencies import rarest_tokens
 from twinsift.scaling.joins import crowded_keys, lookup, tiled_join, union_all
-from twinsift.scaling.limits import TILE_SIDE
+from twinsift.scaling.limits import SLAB_BYTES, TILE_SIDE
 from twinsift.scaling.staging import Staged, stage, stage_table
 
 # Sets must meet under this many tokens. The second costs one more entry per set and rules out chance meetings.
@@ -137,20 +139,20 @@ def by_bucket_and_estimate(sides: Sides, hash_count: int, threshold: float) -> l
         for start in range(1, min(hash_count, _MOST_CARRIED_BITS) + 1, 64)
     }
     variants = sides.variants("signature", "bands").withColumns(words).drop("signature")
-    buckets = _by_block(sides, _bucket_entries(variants))
-    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in words)
     allowed = hash_count - fewest_equal_positions(hash_count, threshold)
-    buckets = replace(buckets, condition=f"{buckets.condition} AND {differing} <= {allowed}")
     if threshold < _LEAST_PRUNING_THRESHOLD:
-        return [buckets]
-    return _relieved(sides, buckets, lambda in_crowd: by_estimate(sides, hash_count, threshold, in_crowd))
+        buckets, crowds = _by_block(sides, _bucket_entries(variants)), []
+    else:
+        buckets, *crowds = _relieved(sides, variants, partial(by_estimate, sides, hash_count, threshold), allowed)
+    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in words)
+    return [replace(buckets, condition=f"{buckets.condition} AND {differing} <= {allowed}"), *crowds]
 
 
 def by_bucket_and_jaccard(sides: Sides, threshold: float) -> list[Blocking]:
     """At least every pair that both shares a bucket and has a Jaccard similarity of ``threshold``."""
     if threshold <= 0:
         return [by_bucket(sides)]
-    return _relieved(sides, by_bucket(sides), lambda in_crowd: by_jaccard(sides, threshold, in_crowd))
+    return _relieved(sides, sides.variants("bands"), lambda in_crowd: by_jaccard(sides, threshold, in_crowd))
 
 
 def by_estimate(sides: Sides, hash_count: int, threshold: float, among: Staged | None = None) -> Blocking:
@@ -338,23 +340,65 @@ def _mates(overlap: _Overlap, common: int) -> str:
     return f"concat({couples}, IF({singly}, array(token), array()))"
 
 
-def _relieved(sides: Sides, buckets: Blocking, by_score: Callable[[Staged], Blocking]) -> list[Blocking]:
+def _relieved(
+    sides: Sides, variants: DataFrame, by_score: Callable[[Staged], Blocking], most_differing: int | None = None
+) -> list[Blocking]:
     """Pair off the ordinary buckets, and search the variants of the crowded ones ``by_score`` instead.
 
     Boilerplate crowds some buckets with unrelated texts. A search by score finds the matches among them from
-    each text's rarest values, without proposing all their pairs.
+    each text's rarest values, without proposing all their pairs. ``most_differing`` is the number of bands in which
+    a match can differ, if there is such a bound.
     """
+    if sides.column_bytes("bands") > SLAB_BYTES.of(variants):
+        buckets, in_crowd = _shared_buckets(sides, variants, most_differing)
+    else:
+        buckets, in_crowd = _uncrowded_buckets(sides, variants)
+    return [buckets] if in_crowd is None else [buckets, by_score(in_crowd)]
+
+
+def _uncrowded_buckets(sides: Sides, variants: DataFrame) -> tuple[Blocking, Staged | None]:
+    """The buckets that are not crowded, and the nodes in the others, if there are any."""
+    buckets = _by_block(sides, _bucket_entries(variants))
     if buckets.crowded is None:
-        return [buckets]
+        return buckets, None
     crowded = buckets.crowded.select(*buckets.on)
     left, right = (lookup(entries, crowded, buckets.on, "left_anti") for entries in (buckets.left, buckets.right))
     crowd_entries = lookup(_bucket_entries(sides.variants("bands")), crowded, buckets.on, "left_semi")
-    in_crowd = stage(crowd_entries.select("node").distinct())
-    return [replace(buckets, left=left, right=right, crowded=None), by_score(in_crowd)]
+    return replace(buckets, left=left, right=right, crowded=None), stage(crowd_entries.select("node").distinct())
+
+
+def _shared_buckets(sides: Sides, variants: DataFrame, most_differing: int | None) -> tuple[Blocking, Staged | None]:
+    """``_uncrowded_buckets`` without those that hold no pair, which are most of a large table's.
+
+    Buckets are counted in packed form, so only the entries that have a partner ever become rows. Where a match
+    must share ``k`` buckets, each variant also leaves out its ``k - 1`` fullest, which is where boilerplate lies.
+    The emptiest bucket that a match shares is never among these.
+    """
+    hashed = "hash" if dict(variants.dtypes)["bands"] == "array<int>" else "xxhash64"
+    tokens = F.expr(f"transform(bands, (band_hash, band_idx) -> {hashed}(band_idx, band_hash))")
+    skipped = "0" if most_differing is None else f"greatest(size(bands) - {most_differing + 1}, 0)"
+    sets = computed_once(variants, "tokens", tokens).withColumn("skipped", F.expr(skipped)).drop("bands")
+    tile_side = TILE_SIDE.of(variants)
+    is_in_crowd = f"array_max(frequencies) > {tile_side}"
+    shared = stage_table(
+        rarest_tokens(sets, sides.column_bytes("bands"), sides.scope, across=sides.right is not None),
+        in_crowd=f"count(IF({is_in_crowd}, 1, NULL))",
+    )
+    each = shared.frame.selectExpr("*", "inline(arrays_zip(tokens, frequencies)) AS (block, frequency)")
+    entries = each.where(f"frequency <= {tile_side}").select(*variants.drop("bands").columns, "block")
+    in_crowd = stage(shared.frame.where(is_in_crowd).select("node")) if shared.measures["in_crowd"] else None
+    return _by_block(sides, entries, may_crowd=False), in_crowd
 
 
 def _variants(sides: Sides, column: str, among: Staged | None) -> DataFrame:
-    return sides.variants(column) if among is None else lookup(sides.variants(column), among, ["node"], "left_semi")
+    variants = sides.variants(column)
+    if among is None:
+        return variants
+    if among.fits_broadcast or sides.column_bytes(column) <= SLAB_BYTES.of(variants):
+        return lookup(variants, among, ["node"], "left_semi", skewed=False)
+    # Few other variants enter the shuffle, and the steps that follow read one stored result instead of joining again.
+    likely = variants.where(may_be_in(among, "node", F.col("node")))
+    return stage_table(lookup(likely, among, ["node"], "left_semi", skewed=False)).frame
 
 
 def _shingle_tokens(sides: Sides, among: Staged | None = None) -> DataFrame:
@@ -378,14 +422,14 @@ def _bucket_entries(variants: DataFrame, *keep: str) -> DataFrame:
     return each.select(*variants.drop("bands").columns, *keep, F.xxhash64("band_idx", "band_hash").alias("block"))
 
 
-def _by_block(sides: Sides, entries: DataFrame) -> Blocking:
+def _by_block(sides: Sides, entries: DataFrame, *, may_crowd: bool = True) -> Blocking:
     on = ["block", *sides.scope]
     left, right = (entries, entries) if sides.right is None else map(entries.where, _side_tests(sides))
     renamed = (
         side.toDF(*(name if name in on else name + suffix for name in entries.columns))
         for side, suffix in ((left, "_a"), (right, "_b"))
     )
-    may_crowd = max(sides.left.variants.rows, (sides.right or sides.left).variants.rows) > TILE_SIDE.of(entries)
+    may_crowd &= max(sides.left.variants.rows, (sides.right or sides.left).variants.rows) > TILE_SIDE.of(entries)
     return Blocking(*renamed, on, crowded_keys(left, right, on) if may_crowd else None, _each_once(sides))
 
 
