@@ -8,9 +8,14 @@ import pytest
 from tests.support import frame, new_session, rows_of, shuffled_rows
 from twinsift import Store
 from twinsift.plans.group_store import GroupStore
+from twinsift.plans.index import SignatureIndex
 from twinsift.plans.pair_index import PairIndex
 from twinsift.scaling import staging
 from twinsift.sources.keyed import KeyedTable, compact, newest_per
+from twinsift.sources.tables import SCHEMAS
+from twinsift.streaming.archive import raise_alerts
+from twinsift.streaming.arrivals import arriving_submissions
+from twinsift.streaming.sink import catch_up
 
 TEXTS = 6000
 CHANGES = "id string, op string, changed_at timestamp_ntz, change_id bigint, body string"
@@ -61,6 +66,19 @@ def test_a_probe_and_a_merge_read_a_small_share_and_compaction_skips_untouched_s
     assert len(set(built["pairs"]) - set(compacted["pairs"])) <= 4
 
 
+def test_alerts_do_not_fetch_the_articles_that_share_only_a_sign_off(spark, tmp_path, lookups):
+    sign_off = " ".join(f"footer_{i}" for i in range(25))
+    index, store = SignatureIndex(spark, tmp_path / "index"), Store(spark, tmp_path / "alerts")
+    index.build(frame(spark, "id string, body string", [(f"a{n}", f"{body(n)} {sign_off}") for n in range(300)]))
+    sent = [(f"s{n}", 1, "wire", None, datetime(2024, 1, 1), f"{body(n)} {sign_off}") for n in range(299, 400)]
+    landing = str(tmp_path / "landing")
+    frame(spark, SCHEMAS["submissions"], sent).write.parquet(landing)
+    catch_up(raise_alerts(arriving_submissions(spark, landing), index, store))
+    assert rows_of(store.read("alerts")) == [("s299", "a299", "wire", 1.0)]
+    entries, signatures = lookups
+    assert 0 < signatures.count() < entries.select("id").distinct().count() / 5
+
+
 def test_more_keys_than_can_be_broadcast_do_not_shuffle_the_table(spark, tmp_path, monkeypatch, capsys):
     session = new_session(spark, {"spark.twinsift.shards": "8", "spark.sql.autoBroadcastJoinThreshold": "64k"})
     table = KeyedTable(Store(session, tmp_path), "numbers", "id")

@@ -73,10 +73,14 @@ class SignatureIndex:
         in_order = F.expr("sort_array(collect_list(struct(band_idx, band_hash))).band_hash AS band_hashes")
         return self.signatures().join(self.bands().groupBy("id").agg(in_order).hint("merge"), "id")
 
-    def against(self, signed: DataFrame) -> Sides:
-        """Some signatures on the left, and on the right the indexed texts that may share a bucket with them."""
+    def against(self, signed: DataFrame, buckets: int = 1) -> Sides:
+        """Some signatures on the left, and on the right the indexed texts that may share so many ``buckets`` with one.
+
+        A search for matches alone can ask for ``Settings.fewest_shared_bands``. It then does not fetch the texts that
+        meet a batch by chance or through boilerplate, whose number grows with both the batch and the archive.
+        """
         probes = banded_signatures(signed, self.settings)
-        return Sides(probes, banded_signatures(self._near(probes), self.settings))
+        return Sides(probes, banded_signatures(self._near(probes, buckets), self.settings))
 
     def probe(self, texts: DataFrame) -> DataFrame:
         """Every text's ``id``, ``n_candidates``, ``n_matches`` and best match (``best_id``, ``best_estimate``)."""
@@ -125,10 +129,12 @@ class SignatureIndex:
         self._require_same_parameters()
         return table.rows()
 
-    def _near(self, probes: Copies) -> DataFrame:
-        """``id`` and ``signature`` of the texts that have a band hash of the probes."""
+    def _near(self, probes: Copies, buckets: int) -> DataFrame:
+        """``id`` and ``signature`` of the texts with a band hash of the probes in so many ``buckets`` or more."""
         self._require_same_parameters()
         entries = self._bands.matching(probes.variants.frame.selectExpr("explode(bands) AS band_hash"))
+        if buckets > 1:
+            entries = entries.groupBy("id").count().where(f"count >= {buckets}")
         return _signed(self._signatures.matching(entries))
 
     def _write_versions(self, draft: Draft, versions: DataFrame, replaced: DataFrame | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ class PairIndex(SignatureIndex):
         changed_ids, settings = versions.select("id"), self.settings
         signed = self._write_versions(draft, versions.frame, replaced)
         changed = banded_signatures(signed, settings)
-        unchanged = lookup(self._near(changed), changed_ids, ["id"], "left_anti", skewed=False)
+        near = self._near(changed, settings.fewest_shared_bands)
+        unchanged = lookup(near, changed_ids, ["id"], "left_anti", skewed=False)
         search = banded_search(Sides(changed, banded_signatures(unchanged.union(signed), settings)), settings)
         after = _as_added(search.record_pairs("estimate").where("id_a != id_b"))
 

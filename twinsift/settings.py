@@ -81,6 +81,11 @@ class Settings:
         """Bands per signature; a shorter last band counts."""
         return math.ceil(self.hash_count / self.band_size)
 
+    @property
+    def fewest_shared_bands(self) -> int:
+        """The fewest buckets that a match found by banding shares: a differing position spoils only its own band."""
+        return max(self.band_count - self.hash_count + fewest_equal_positions(self.hash_count, self.threshold), 1)
+
     @property
     def banding_is_lossless(self) -> bool:
         """Whether every match shares a bucket, because it differs in fewer positions than there are bands."""

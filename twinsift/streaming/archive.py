@@ -75,4 +75,6 @@ def _figures(store: Store) -> KeyedTable:
 
 
 def _search(batch: DataFrame, archive: SignatureIndex, *keep: str) -> Search:
-    return banded_search(archive.against(signatures_of(batch, archive.settings, *keep)), archive.settings)
+    settings = archive.settings
+    sides = archive.against(signatures_of(batch, settings, *keep), settings.fewest_shared_bands)
+    return banded_search(sides, settings)
